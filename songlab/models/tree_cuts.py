@@ -1,0 +1,107 @@
+"""Scoring shallower trees and smaller forests with one large fitted model.
+
+A tree grows level by level, so its top levels are the tree of a smaller depth limit, and the first
+trees of a forest are a smaller forest. A grid over depth and tree count therefore needs one fit.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from songlab.sources.storage import scratch_folder
+
+# Tasks receive what they use of this module with their closure, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A depth limit and a number of trees.
+Cut = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Nodes:
+    """The nodes of all trees in flat arrays. A leaf is its own left and right child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    class_shares: np.ndarray
+
+    def predict(self, features: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+        """Return the predicted class of each row under each cut."""
+        rows = np.arange(len(features))
+        at = np.repeat(self.roots[:, None], len(features), axis=1)
+        classes = np.zeros((len(features), len(cuts)))
+        for level in range(max(depth for depth, _ in cuts) + 1):
+            for column, (depth, n_trees) in enumerate(cuts):
+                if depth == level:
+                    classes[:, column] = self.class_shares[at[:n_trees]].sum(axis=0).argmax(axis=1)
+            goes_left = features[rows, self.feature[at]] <= self.threshold[at]
+            at = np.where(goes_left, self.left[at], self.right[at])
+        return classes
+
+
+@contextmanager
+def cut_predictions(
+    model: Model, rows: DataFrame, cuts: Sequence[Cut]
+) -> Iterator[list[DataFrame]]:
+    """Give, for each cut, the rows' label and prediction. All cuts share one pass over the rows.
+
+    The nodes are broadcast, as Spark ML does with a forest that it applies. There are fewer than
+    2 ** (depth + 1) per tree, however many rows the model was fitted to.
+    """
+    spark = rows.sparkSession
+    arrays = spark.sparkContext.broadcast(vars(read_nodes(spark, model)))
+
+    @F.arrow_udf("array<double>")
+    def predict(features: pa.Array) -> pa.Array:
+        matrix = features.flatten().to_numpy().reshape(len(features), -1)
+        return pa.array(Nodes(**arrays.value).predict(matrix, cuts).tolist())
+
+    scored = rows.select("label", predict(vector_to_array("features")).alias("classes")).persist()
+    try:
+        yield [
+            scored.select("label", F.get("classes", column).alias("prediction"))
+            for column in range(len(cuts))
+        ]
+    finally:
+        scored.unpersist()
+        arrays.destroy()
+
+
+def read_nodes(spark: SparkSession, model: Model) -> Nodes:
+    """Get the nodes of a tree or forest over numeric features; Python sees them only when saved."""
+    path = f"{scratch_folder(spark, 'trees')}/model"
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    if "treeID" in saved.columns:
+        saved = saved.select("treeID", "nodeData.*")
+    else:
+        saved = saved.withColumn("treeID", F.lit(0))
+    threshold = F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold")
+    columns = ["treeID", "id", "leftChild", "rightChild", "split.featureIndex", "impurityStats"]
+    table = saved.select(*columns, threshold).toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+    own = np.arange(len(table))
+    root = own - table["id"].to_numpy()
+    is_leaf = table["leftChild"].to_numpy() < 0
+    counts = table["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    return Nodes(
+        roots=np.unique(root),
+        feature=np.where(is_leaf, 0, table["featureIndex"].to_numpy()),
+        threshold=table["threshold"].to_numpy(),
+        left=np.where(is_leaf, own, root + table["leftChild"].to_numpy()),
+        right=np.where(is_leaf, own, root + table["rightChild"].to_numpy()),
+        class_shares=counts / np.maximum(counts.sum(axis=1, keepdims=True), 1),
+    )
