@@ -39,11 +39,11 @@ from songlab.sources.tables import (
 
 
 def run_genre_join(
-    spark: SparkSession, prepared_path: str, labels_path: str, output: str, *, replace: bool = False
+    spark: SparkSession, prepared_path: str, genres_path: str, output: str, *, replace: bool = False
 ) -> DataFrame:
     """Write ``labelled``: each prepared track with the genre that its labels agree on, or null."""
     folder = OutputFolder(spark, output, replace=replace)
-    genres = labels.agreed_genres(read_table(spark, labels_path))
+    genres = labels.agreed_genres(read_table(spark, genres_path))
     labelled = labels.with_genre(read_table(spark, prepared_path), genres, "left")
     return folder.write("labelled", labelled)
 
