@@ -18,6 +18,7 @@ JOBS: dict[str, Callable] = {
     "import": importing.run_import,
     "quarantine": importing.run_quarantine,
     "upsert": importing.run_upsert,
+    "export-catalog": importing.run_catalog_export,
     "import-labels": importing.run_label_import,
     "prepare": preparation.run_preparation,
     "prune-columns": preparation.run_column_pruning,
@@ -60,6 +61,7 @@ ARGUMENTS: dict[str, dict] = {
     "family": {"choices": list(FAMILIES), "help": "kind of classifier"},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "key": {"help": "column that identifies a row (default: %(default)s)"},
+    "split_by": {"help": "column whose equal values stay on one side (default: %(default)s)"},
     "genres": {"nargs": "+", "help": "names for the topics, in order"},
     "seed": {"type": int, "help": "seed of all random choices (default: %(default)s)"},
     "folds": {"type": int, "help": "number of cross-validation folds (default: %(default)s)"},
@@ -73,8 +75,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="songlab", description="Jobs on a song catalogue.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)
@@ -102,6 +104,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         )
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
     elif parameter.kind is parameter.KEYWORD_ONLY:
-        command.add_argument(f"--{name}", default=parameter.default, **ARGUMENTS[name])
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, default=parameter.default, **ARGUMENTS[name])
     else:
         command.add_argument(name, **ARGUMENTS[name])

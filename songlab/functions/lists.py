@@ -1,5 +1,7 @@
 """Expressions over list columns."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,12 @@ def has_items(items: Column | str) -> Column:
 
 
 def has_bad_number(items: Column | str) -> Column:
-    """True where a list holds a null, NaN or infinite item."""
-    return F.exists(items, lambda item: item.isNull() | ~is_finite(item))
+    """True where a list of doubles is null or holds a null, NaN or infinite item.
+
+    Unlike ``exists``, ``array_contains`` is compiled. It gives null where only a null might match.
+    """
+    nan, high, low = (F.array_contains(items, bad) for bad in (math.nan, math.inf, -math.inf))
+    return F.coalesce(nan | high | low, F.lit(True))
 
 
 def list_sum(items: Column | str) -> Column:
@@ -26,6 +32,11 @@ def add_lists(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, _add)
 
 
+def subtract_lists(left: Column, right: Column) -> Column:
+    """Subtract one list from an equally long one position by position."""
+    return F.zip_with(left, right, lambda total, item: total - item)
+
+
 def finite_mean(items: Column | str) -> Column:
     """The mean of a list's finite items; null without any.
 

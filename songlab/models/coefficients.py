@@ -15,18 +15,20 @@ from songlab.sources.tables import local_table
 
 L2_PENALTY = 0.05
 
-# The objective is convex and well scaled; it reaches this tolerance long before the limit.
-TOLERANCE = 1e-10
+# A genre moves the objective in proportion to its share of the tracks, so the tolerance is this
+# part of the smallest share. The objective is convex and gets there long before the limit.
+TOLERANCE = 1e-5
 ITERATION_LIMIT = 1_000
 
 
 def genre_coefficients(
     tracks: DataFrame, features: Sequence[str], l2_penalty: float = L2_PENALTY
 ) -> DataFrame:
-    """Fit standardised features to convergence: genre, feature (or 'intercept') and coefficient."""
+    """Fit standardised features to convergence: genre, feature or 'intercept', coefficient."""
     spark = tracks.sparkSession
     tracks = checkpoint(tracks.select("genre", *features))
     counts = count_genres(tracks)
+    n_tracks = sum(counts.values())
     table = np.zeros((len(counts), len(features) + 1))
     if len(counts) > 1:
         vector = array_to_vector(F.array(*standardised(learn_scales(tracks, features))))
@@ -35,9 +37,9 @@ def genre_coefficients(
             family="multinomial",
             regParam=l2_penalty,
             standardization=False,
-            tol=TOLERANCE,
+            tol=TOLERANCE * min(counts.values()) / n_tracks,
             maxIter=ITERATION_LIMIT,
-        ).fit(matrix.coalesce(task_count(spark, sum(counts.values()))))
+        ).fit(matrix.coalesce(task_count(spark, n_tracks)))
         table[:, :-1] = model.coefficientMatrix.toArray()
         table[:, -1] = model.interceptVector.toArray()
     rows = [

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab import schemas
-from songlab.functions.lists import add_lists
+from songlab.functions.lists import add_lists, subtract_lists
 from songlab.functions.values import finite
 from songlab.operators.joins import Lookup
 from songlab.operators.statistics import finite_values
@@ -70,8 +70,10 @@ class FeatureEncoder:
         return cls(**json.loads(text), tallies=tallies)
 
     def save(self, folder: OutputFolder) -> None:
-        """Write the lookup tables and then, last of all, the table ``encoding``."""
-        folder.write_all(**{column: lookup.table for column, lookup in self.tallies.items()})
+        """Write what predicting needs: the lookup tables and then, last of all, ``encoding``."""
+        folder.write_all(
+            **{name: lookup.table.drop(f"_{name}_cells") for name, lookup in self.tallies.items()}
+        )
         small = {name: value for name, value in vars(self).items() if name != "tallies"}
         folder.write("encoding", local_table(folder.spark, [[json.dumps(small)]], "json string"))
 
@@ -81,9 +83,10 @@ class FeatureEncoder:
         return list(self.genre_counts)
 
     @property
-    def width(self) -> int:
-        """The length of a feature vector."""
-        return len(self.scales) + len(self.tonal_values) + len(self.tallies) * len(self.genres)
+    def sources(self) -> list[str]:
+        """For each position of a feature vector, the column that it comes from."""
+        mixes = [column for column in self.tallies for _ in self.genres]
+        return [*self.scales, *self.tonal_values, *mixes]
 
     def attach(self, songs: DataFrame) -> DataFrame:
         """Add the helper columns that ``vector`` reads. This is the only step that joins."""
@@ -109,10 +112,12 @@ class FeatureEncoder:
         nothing = F.array_repeat(F.lit(0.0), n_genres + 1)
         mixes = []
         for column in self.tallies:
-            cells = F.coalesce(f"_{column}_cells", F.array())
+            hidden = F.array().cast("array<array<double>>")
             if hidden_folds:
-                cells = F.filter(cells, lambda cell: ~cell["fold"].isin(*hidden_folds))
-            mixes.append(F.aggregate(cells["counts"], nothing, add_lists, departure_from_overall))
+                cells = F.filter(f"_{column}_cells", lambda cell: cell["fold"].isin(*hidden_folds))
+                hidden = F.coalesce(cells["counts"], hidden)
+            counts = F.coalesce(f"_{column}_counts", nothing)
+            mixes.append(F.aggregate(hidden, counts, subtract_lists, departure_from_overall))
         return array_to_vector(F.concat("_plain", *mixes)).alias("features")
 
 
@@ -168,13 +173,14 @@ def _tonal_values(tracks: DataFrame) -> dict[str, list[str]]:
 
 
 def _tally(tracks: DataFrame, column: str, genres: Sequence[str]) -> Lookup:
-    """For each value, one cell per fold: its tracks of each genre, followed by their total."""
+    """For each value, its tracks of each genre followed by their total: by fold, and in all."""
     counts = [*[F.count_if(F.col("genre") == genre) for genre in genres], F.count("*")]
     cells = F.sort_array(F.collect_list(F.struct("fold", "counts")))
+    in_all = F.aggregate(cells["counts"], F.array_repeat(F.lit(0.0), len(counts)), add_lists)
     table = (
         tracks.groupBy(column, "fold")
         .agg(F.array(*counts).cast("array<double>").alias("counts"))
         .groupBy(column)
-        .agg(cells.alias(f"_{column}_cells"))
+        .agg(cells.alias(f"_{column}_cells"), in_all.alias(f"_{column}_counts"))
     )
     return Lookup.build(table, column)

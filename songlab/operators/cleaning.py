@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlab import schemas
@@ -23,10 +23,18 @@ REQUIRED_LISTS = tuple(name for name in schemas.LIST_COLUMNS if name != "segment
 REQUIRED_COLUMNS = tuple(name for name in schemas.SONGS.names if name not in SPARSE_COLUMNS)
 
 
+def cleaning_rules() -> dict[str, Column]:
+    """What a raw song must meet, by name: no empty required list, and no null or NaN."""
+    # Not ``dropna``: from its one test over many columns, Spark's planner derives a number of
+    # constraints that doubles with every column renamed afterwards.
+    present = [~is_absent(schemas.SONGS[name]) for name in REQUIRED_COLUMNS]
+    filled = {name: has_items(name) for name in REQUIRED_LISTS}
+    return {**filled, "null_or_nan": reduce(operator.and_, present)}
+
+
 def complete_songs(songs: DataFrame) -> DataFrame:
-    """Keep songs with no null or NaN in a required column and no empty required list."""
-    lists_filled = reduce(operator.and_, map(has_items, REQUIRED_LISTS))
-    return songs.dropna(subset=REQUIRED_COLUMNS).where(lists_filled)
+    """Keep the songs that meet every cleaning rule."""
+    return songs.where(reduce(operator.and_, cleaning_rules().values()))
 
 
 def with_derived(songs: DataFrame, *names: str) -> DataFrame:
@@ -42,23 +50,29 @@ def select_measures(songs: DataFrame, *names: str) -> DataFrame:
     return with_derived(songs, *names).select(*names)
 
 
-def cleaned_songs(songs: DataFrame) -> DataFrame:
-    """Complete songs with the derived columns in place of the bulky onset lists."""
-    derived = with_derived(complete_songs(songs))
-    return reshape(derived, drop=[*SPARSE_COLUMNS, *schemas.ONSET_LISTS])
+def condensed_songs(songs: DataFrame) -> DataFrame:
+    """All songs with the derived columns, and just enough of each onset list to show it is there.
+
+    The onset lists are nine tenths of the raw table, yet profiles and cleaning give the same
+    results on these small rows.
+    """
+    first_onsets = {name: F.slice(name, 1, 1) for name in schemas.ONSET_LISTS}
+    return with_derived(songs).withColumns(first_onsets)
+
+
+def cleaned_songs(derived: DataFrame) -> DataFrame:
+    """Of songs with the derived columns, the complete ones without sparse columns and onsets."""
+    return reshape(complete_songs(derived), drop=[*SPARSE_COLUMNS, *schemas.ONSET_LISTS])
 
 
 def prepared_songs(songs: DataFrame) -> DataFrame:
     """The prepared table, with year. Columns beyond the raw 28 pass through. Works on streams."""
-    return reshape(cleaned_songs(songs), drop=UNANALYSED_COLUMNS)
+    return reshape(cleaned_songs(with_derived(songs)), drop=UNANALYSED_COLUMNS)
 
 
 def losses_by_rule(songs: DataFrame) -> DataFrame:
     """For each cleaning rule: the rows that fail it, that it removes first, and that are left."""
-    failures = {name: ~has_items(name) for name in REQUIRED_LISTS}
-    failures["null_or_nan"] = reduce(
-        operator.or_, [is_absent(songs.schema[name]) for name in REQUIRED_COLUMNS]
-    )
+    failures = {name: ~rule for name, rule in cleaning_rules().items()}
     flags = songs.select(F.array(*failures.values()).alias("fails"))
     flags = flags.withColumn("first", F.array_position("fails", True))
     first = F.col("first")

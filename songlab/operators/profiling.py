@@ -1,18 +1,16 @@
 """Counts of missing values. However many columns there are, a profile is one pass over the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlab.functions.values import is_missing
 from songlab.operators.columns import reshape
-from songlab.sources.tables import local_table
 
 SPARSE_FROM = 0.5
 MOSTLY_ZERO_ABOVE = 0.5
-_COUNTS = "column_name string, n_rows long, n_null long, n_missing long, n_zero long"
 
 
 def scalar_columns(rows: DataFrame) -> list[str]:
@@ -28,24 +26,9 @@ def missing_profile(
     Columns named in ``positive`` also count as missing at 0 and below. Zeros are counted only in
     columns of doubles.
     """
-    counts = rows.agg(_counts(rows, columns, positive))
-    return _with_fraction(counts.select(F.inline("counts")))
-
-
-def observe_missing(
-    rows: DataFrame, columns: Sequence[str], positive: Sequence[str] = ()
-) -> tuple[DataFrame, Callable[[], DataFrame]]:
-    """Profile rows while another action reads them, which saves a scan.
-
-    Returns the rows to use in that action, and a function to call after it for the same table
-    that ``missing_profile`` gives.
-    """
-    observation = Observation()
-
-    def profile() -> DataFrame:
-        return _with_fraction(local_table(rows.sparkSession, observation.get["counts"], _COUNTS))
-
-    return rows.observe(observation, _counts(rows, columns, positive)), profile
+    entries = [_column_counts(rows.schema[name], name in positive) for name in columns]
+    counts = rows.agg(F.array(*entries).alias("counts")).select(F.inline("counts"))
+    return counts.withColumn("fraction", F.try_divide("n_missing", "n_rows"))
 
 
 def column_decisions(
@@ -74,20 +57,13 @@ def keep_decided_columns(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     return reshape(rows, drop=[name for (name,) in unwanted])
 
 
-def _counts(rows: DataFrame, columns: Sequence[str], positive: Sequence[str]) -> Column:
-    n_rows = F.count("*")
-    entries = []
-    for name in columns:
-        field = rows.schema[name]
-        missing = is_missing(field, name in positive)
-        is_double = isinstance(field.dataType, T.DoubleType)
-        n_zero = F.count_if(F.col(name) == 0) if is_double else F.lit(None)
-        entry = F.struct(
-            F.lit(name), n_rows, F.count_if(F.isnull(name)), F.count_if(missing), n_zero
-        )
-        entries.append(entry.cast(f"struct<{_COUNTS}>"))
-    return F.array(*entries).alias("counts")
-
-
-def _with_fraction(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("fraction", F.try_divide("n_missing", "n_rows"))
+def _column_counts(field: T.StructField, positive: bool) -> Column:
+    is_double = isinstance(field.dataType, T.DoubleType)
+    n_zero = F.count_if(F.col(field.name) == 0) if is_double else F.lit(None).cast("long")
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull(field.name)).alias("n_null"),
+        F.count_if(is_missing(field, positive)).alias("n_missing"),
+        n_zero.alias("n_zero"),
+    )

@@ -84,7 +84,7 @@ def top_per_group(
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, name: str) -> DataFrame:
-    """Keep the first ``n`` rows in the given order, numbered from 1.
+    """Keep a short list, the first ``n`` rows in the given order, numbered from 1.
 
     Each task keeps only its own first ``n``, and the window sees no more than ``n`` rows.
     """

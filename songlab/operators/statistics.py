@@ -99,20 +99,22 @@ def extremes_of(rows: DataFrame, measures: Sequence[str]) -> Extremes:
     return {name: known.get(name, (None, None)) for name in measures}
 
 
-def histograms(rows: DataFrame, extremes: Extremes, bins: int = BINS) -> DataFrame:
-    """Count each measure's values in equal-width bins: measure, bin, n, low, high."""
+def histograms(
+    rows: DataFrame, extremes: Extremes, bins: int = BINS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count each measure's values in equal-width bins: ``by``, measure, bin, n, low, high."""
     limits = local_table(
         rows.sparkSession,
         [(position, name, *span) for position, (name, span) in enumerate(extremes.items())],
         "position int, measure string, low double, high double",
     )
     return (
-        rows.select(F.posexplode(F.array(*_bins(extremes, bins))).alias("position", "bin"))
+        rows.select(*by, F.posexplode(F.array(*_bins(extremes, bins))).alias("position", "bin"))
         .where(F.isnotnull("bin"))
-        .groupBy("position", "bin")
+        .groupBy(*by, "position", "bin")
         .agg(F.count("*").alias("n"))
         .join(limits, "position")
-        .select("measure", "bin", "n", "low", "high")
+        .select(*by, "measure", "bin", "n", "low", "high")
     )
 
 

@@ -6,12 +6,12 @@ same terms compare equal, and puts the repeats of a term side by side.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlab.functions.music import leading_terms
 from songlab.operators.joins import Lookup
-from songlab.operators.ranking import first_rows
+from songlab.operators.ranking import number_rows
 
 VOCABULARY_SIZE = 262_144
 
@@ -61,23 +61,23 @@ def term_totals(documents: DataFrame) -> DataFrame:
     )
 
 
-def inverse_frequency(n_documents: Column) -> Column:
-    """The smoothed inverse document frequency of a row's ``df``."""
-    return F.ln((n_documents + 1) / (F.col("df") + 1))
+def with_idf(totals: DataFrame) -> DataFrame:
+    """The terms of ``term_totals``, each with its smoothed inverse document frequency."""
+    n_documents = totals.where(F.isnull("term")).select("df").scalar()
+    idf = F.ln((n_documents + 1) / (F.col("df") + 1))
+    return totals.where(F.isnotnull("term")).withColumn("idf", idf)
 
 
 def vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` commonest terms: term, term_id from 0, n_occurrences, df and idf."""
-    order = [F.isnotnull("term"), F.desc("n_occurrences"), F.col("term")]
-    commonest = first_rows(term_totals(documents), order, size + 1, "position")
-    n_documents = F.first("df").over(Window.orderBy(*order))
-    return commonest.select(
-        "term",
-        (F.col("position") - 2).alias("term_id"),
-        "n_occurrences",
-        "df",
-        inverse_frequency(n_documents).alias("idf"),
-    ).where(F.isnotnull("term"))
+    """The ``size`` commonest terms: term, term_id from 0, n_occurrences, df and idf.
+
+    A sort with so large a limit would send nearly all terms to one task, so all are numbered.
+    """
+    order = [F.isnull("term"), F.desc("n_occurrences"), "term"]
+    numbered = with_idf(number_rows(term_totals(documents), [], order, "term_id"))
+    return numbered.where(F.col("term_id") < size).select(
+        "term", F.col("term_id").cast("int"), "n_occurrences", "df", "idf"
+    )
 
 
 def learn_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> Lookup:

@@ -21,16 +21,28 @@ def newest_versions(songs: DataFrame, **totals: Column) -> DataFrame:
     )
 
 
-def merge_deliveries(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The catalogue after the deliveries: each track once, in its newest version.
+def settle_versions(rows: DataFrame) -> DataFrame:
+    """Like ``newest_versions``, for a large table in which most tracks have a single row.
 
     Only tracks with several rows need a decision. While their ids are few enough to broadcast,
     all other rows, with their long lists, pass through without a shuffle.
     """
-    rows = catalog.unionByName(deliveries, allowMissingColumns=True)
     repeated = rows.groupBy("track_id").count().where(F.col("count") > 1).select("track_id")
     contested = Lookup.build(repeated, "track_id")
     if not contested.is_small:
         return newest_versions(rows)
     decided = newest_versions(contested.attach(rows, "left_semi"))
     return contested.attach(rows, "left_anti").unionByName(decided)
+
+
+def delivery_actions(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each delivered track_id with its action: 'updated' if the catalogue has it, or 'inserted'."""
+    return (
+        catalog.select("track_id", F.lit(False).alias("delivered"))
+        .union(deliveries.select("track_id", F.lit(True)))
+        .groupBy("track_id")
+        .agg(F.bool_or("delivered").alias("delivered"), F.bool_and("delivered").alias("is_new"))
+        .where("delivered")
+        .withColumn("action", F.when(F.col("is_new"), "inserted").otherwise("updated"))
+        .select("track_id", "action")
+    )

@@ -119,6 +119,13 @@ def genre_feature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.group_distribution(tracks, "genre", GENRE_MEASURES)
 
 
+def genre_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strip charts: each genre's counts of eight measures, in 20 bins that all genres share."""
+    tracks = checkpoint(_dated_with_genre(spark, data_dir, GENRE_MEASURES).drop("track_id"))
+    extremes = statistics.extremes_of(tracks, GENRE_MEASURES)
+    return statistics.histograms(tracks, extremes, by=["genre"])
+
+
 def genre_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks per release year and genre, and their share of that year and of that genre."""
     tracks = _dated_with_genre(spark, data_dir, ["year"])

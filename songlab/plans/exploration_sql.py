@@ -21,11 +21,14 @@ duration"""
 _NUMBERED_SONGS = f"(SELECT row_number() OVER () AS song, * FROM {COMPLETE_SONGS})"
 _WORDS = f"unnest(string_split({lower_ascii('term')}, ' '))"
 
+_LOW_HIGH_BIN = """
+min(value) OVER (PARTITION BY name) AS low, max(value) OVER (PARTITION BY name) AS high,
+CASE WHEN high = low THEN 0
+     ELSE least(19, floor((value - low) / (high - low) * 20)) END::INTEGER AS bin
+"""
+
 _BINNED = f"""
-SELECT song, place, name,
-       min(value) OVER (PARTITION BY name) AS low, max(value) OVER (PARTITION BY name) AS high,
-       CASE WHEN high = low THEN 0
-            ELSE least(19, floor((value - low) / (high - low) * 20)) END::INTEGER AS bin
+SELECT song, place, name, {_LOW_HIGH_BIN}
 FROM {finite_values(_NUMBERED_SONGS, _PLOTTED)} WHERE year > 1920
 """
 
@@ -75,7 +78,8 @@ FROM {TRACKS} LEFT JOIN {GENRES} USING (track_id) GROUP BY genre
 GENRE_SPREAD = f"""
 SELECT genre, measure, len(sorted) AS n, sorted[1] AS min_value,
        sorted[ceil(0.25 * n)::BIGINT] AS q25, sorted[ceil(0.5 * n)::BIGINT] AS q50,
-       sorted[ceil(0.75 * n)::BIGINT] AS q75, sorted[n] AS max_value, list_avg(sorted) AS mean_value
+       sorted[ceil(0.75 * n)::BIGINT] AS q75, sorted[n] AS max_value,
+       list_avg(sorted) AS mean_value
 FROM (
     SELECT genre, name AS measure, list(value ORDER BY value) AS sorted
     FROM {finite_values(TRACKS, _BY_GENRE)} JOIN {GENRES} USING (track_id)
@@ -83,6 +87,15 @@ FROM (
 )
 """
 
+GENRE_HISTOGRAMS = f"""
+SELECT genre, name AS measure, bin, count(*) AS n, low, high
+FROM (
+    SELECT genre, name, {_LOW_HIGH_BIN}
+    FROM {finite_values(TRACKS, _BY_GENRE)} JOIN {GENRES} USING (track_id) WHERE year > 1920
+)
+GROUP BY ALL
+"""
+
 GENRES_BY_YEAR = f"""
 SELECT year, genre, count(*) AS n_tracks,
        n_tracks / sum(n_tracks) OVER (PARTITION BY year) AS share_of_year,

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from songlab import schemas
 from songlab.functions.music import leading_terms
-from songlab.operators.joins import balanced_join, merge_with_suffixes
+from songlab.operators.joins import Lookup, balanced_join, merge_with_suffixes
 from songlab.operators.ranking import first_rows
-from songlab.operators.versions import merge_deliveries, newest_versions
+from songlab.operators.versions import delivery_actions, settle_versions
 from songlab.sources.containers import decode_containers, read_containers
 from songlab.sources.label_files import malformed_lines, read_lines, typed_labels
 from songlab.sources.song_files import readable_songs, rejected_files
@@ -64,29 +64,33 @@ def run_quarantine(
 def run_upsert(spark: SparkSession, songs_path: str, files_path: str, catalog: str) -> DataFrame:
     """Merge delivered files into the catalogue and tell what happened to each track.
 
-    The first run starts from the raw table at ``songs_path``, later ones from the catalogue's
-    last finished version. Rows remember their delivery, so repeating a merge changes nothing and
-    a late old file never replaces a newer one.
+    The first run starts from the raw table at ``songs_path``. Later runs on a large catalogue
+    write only the delivered tracks. Rows remember their delivery, so repeating a merge changes
+    nothing and a late old file never replaces a newer one.
     """
-    table = VersionedTable(spark, catalog, schemas.CATALOG, newest_versions)
-    is_new = table.last_step() is None
-    before = read_table(spark, songs_path, schemas.SONGS) if is_new else table.read()
+    table = _catalog(spark, catalog)
     files = read_table(spark, files_path, schemas.SONG_FILES)
     deliveries = readable_songs(files, *schemas.PROVENANCE)
-    after = table.publish(merge_deliveries(before, deliveries))
-
-    action = (
-        F.when(F.bool_and("delivered"), "inserted")
-        .when(F.bool_or("delivered"), "updated")
-        .otherwise("kept")
-    )
-    actions = (
-        before.select("track_id", F.lit(False).alias("delivered"))
-        .union(deliveries.select("track_id", F.lit(True)))
-        .groupBy("track_id")
-        .agg(action.alias("action"))
-    )
-    return actions.join(after, "track_id")
+    last = table.last_step()
+    if last is None:
+        before = read_table(spark, songs_path, schemas.SONGS)
+        table.apply(0, before.unionByName(deliveries, allowMissingColumns=True))
+    else:
+        before = table.read_unmerged()
+        table.apply(last + 1, deliveries)
+    actions = Lookup.build(delivery_actions(before, deliveries), "track_id")
+    return actions.attach(table.read()).fillna({"action": "kept"})
+
+
+def run_catalog_export(
+    spark: SparkSession, catalog: str, output: str, *, replace: bool = False
+) -> DataFrame:
+    """Write a merged or streamed catalogue's current rows as the plain raw table ``songs``."""
+    folder = OutputFolder(spark, output, replace=replace)
+    table = _catalog(spark, catalog)
+    if table.last_step() is None:
+        raise FileNotFoundError(f"{catalog} holds no catalogue")
+    return folder.write("songs", table.read().select(schemas.SONGS.names))
 
 
 def run_label_import(
@@ -165,6 +169,10 @@ def merge_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_with_suffixes(catalogued, delivered, "track_id")
 
 
+def _catalog(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, folder, schemas.CATALOG, settle_versions)
+
+
 def _write_labels(lines: DataFrame, folder: OutputFolder) -> DataFrame:
     written = folder.write_all(labels=typed_labels(lines), malformed_lines=malformed_lines(lines))
     return written["labels"]

@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songlab import schemas
 from songlab.functions.draws import split_of
 from songlab.functions.lists import has_items
 from songlab.functions.music import GENRES, genre_name
 from songlab.operators.cleaning import prepared_songs
 from songlab.operators.joins import Lookup
+from songlab.operators.labels import with_genre
 from songlab.operators.terms import leading_document, leading_documents
 from songlab.sources.storage import checkpoint, scratch_folder
 from songlab.sources.tables import OutputFolder, load, read_table, scratch_table, table_path
 from songlab.topics import description
 from songlab.topics.inference import infer_mixtures, mixture_rows
 from songlab.topics.lda import TOPIC_COUNTS, TOPIC_SEED, Corpus, held_out_fit, stacked_tables
-from songlab.topics.matching import match_topics
+from songlab.topics.matching import match_genres, match_topics
 from songlab.topics.model import TopicModel, with_probability
 from songlab.topics.stored import VotingLabeller, adapt
 
@@ -78,11 +80,12 @@ def run_stored_labelling(
 ) -> DataFrame:
     """Label songs by a stored topic model, without refitting and without a shuffle.
 
-    Writes ``labelled``: every input row with topic, strength and genre.
+    Writes ``labelled``: every input row with topic, strength and genre, but without onset lists.
     """
     folder = OutputFolder(spark, output, replace=replace)
     labeller = VotingLabeller(TopicModel.load(spark, topics_path))
-    return folder.write("labelled", labeller.label(read_table(spark, songs_path)))
+    songs = read_table(spark, songs_path).drop(*schemas.ONSET_LISTS)
+    return folder.write("labelled", labeller.label(songs))
 
 
 def run_topic_update(
@@ -112,12 +115,10 @@ def run_topic_refit(
     Writes ``topic_matching`` and ``song_topics``, which is returned. Songs without terms get none.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    documents = leading_documents(read_table(spark, songs_path))
-    corpus = Corpus.of(documents)
-    (model,) = corpus.fit([len(GENRES)], seed=seed).values()
+    documents, corpus, model = _fit_genre_topics(read_table(spark, songs_path), seed)
     matching = match_topics(model, TopicModel.load(spark, topics_path))
     song_topics = (
-        corpus.with_topic(documents.where(has_items("terms")), model)
+        corpus.with_topic(documents, model)
         .withColumnRenamed("topic", "new_topic")
         .join(F.broadcast(matching), "new_topic")
         .select("track_id", "new_topic", "stored_topic", genre_name("stored_topic").alias("genre"))
@@ -139,11 +140,9 @@ def fit_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution over ten freshly fitted topics of each track that has terms."""
-    documents = leading_documents(load(spark, data_dir, "songs"))
-    corpus = Corpus.of(documents)
-    (model,) = corpus.fit([len(GENRES)]).values()
+    documents, corpus, model = _fit_genre_topics(load(spark, data_dir, "songs"))
     mixtures = Lookup.build(corpus.mixtures(model), "terms")
-    rows = mixture_rows(mixtures.attach(documents.where(has_items("terms"))), "track_id", model)
+    rows = mixture_rows(mixtures.attach(documents), "track_id", model)
     return rows.withColumn("topic", F.col("topic").cast("int"))
 
 
@@ -152,6 +151,13 @@ def refit_topics_keep_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_topic_refit(spark, *_songs_and_topics(data_dir), scratch_folder(spark, "refit"))
 
 
+def name_topics_by_known_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that suits each of ten freshly fitted topics, judged by its labelled tracks."""
+    documents, corpus, model = _fit_genre_topics(load(spark, data_dir, "songs"))
+    labelled = with_genre(documents, load(spark, data_dir, "song_genres"))
+    return match_genres(corpus.with_topic(labelled, model), model.topics)
+
+
 def choose_topic_count(spark: SparkSession, data_dir: str, seed: int = TOPIC_SEED) -> DataFrame:
     """The held-out perplexity of models with 3, 5, 8 and 10 topics; is_best marks the lowest.
 
@@ -201,6 +207,16 @@ def update_stored_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_probability(updated).drop("weight")
 
 
+def _fit_genre_topics(
+    songs: DataFrame, seed: int = TOPIC_SEED
+) -> tuple[DataFrame, Corpus, TopicModel]:
+    """Return the documents that have terms, the corpus, and a model with one topic per genre."""
+    documents = leading_documents(songs)
+    corpus = Corpus.of(documents)
+    (model,) = corpus.fit([len(GENRES)], seed=seed).values()
+    return documents.where(has_items("terms")), corpus, model
+
+
 def _songs_and_topics(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "songs"), table_path(data_dir, "topic_terms")
 

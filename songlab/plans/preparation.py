@@ -14,9 +14,6 @@ from songlab.sources.storage import scratch_folder
 from songlab.sources.tables import OutputFolder, load, read_table, stage_table, table_path
 
 SUMMARISED_COLUMNS = (*schemas.NUMERIC_FEATURES, *cleaning.UNANALYSED_COLUMNS, "year")
-_LISTS_AND_YEAR = (*schemas.LIST_COLUMNS, "year")
-_MISSING_VALUES = ("column_name", "n_rows", "n_missing", "fraction")
-_EMPTY_LISTS = ("column_name", "n_rows", "n_null", "n_missing", "fraction")
 
 
 def run_preparation(
@@ -34,18 +31,16 @@ def run_preparation(
 def write_prepared(songs: DataFrame, folder: OutputFolder) -> DataFrame:
     """Do the work of ``run_preparation`` on raw songs and return the table with year.
 
-    The onset lists are nine tenths of the raw table, so it is read only once: both profiles are
-    taken while the cleaned rows are staged, and everything else starts from those.
+    The bulky raw table is read only once; all five tables are made from its condensed rows.
     """
-    songs, missing_values = profiling.observe_missing(songs, schemas.SCALAR_COLUMNS)
-    songs, empty_lists = profiling.observe_missing(songs, _LISTS_AND_YEAR, positive=["year"])
-    cleaned = stage_table(cleaning.cleaned_songs(songs))
+    condensed = stage_table(cleaning.condensed_songs(songs))
+    cleaned = cleaning.cleaned_songs(condensed)
     prepared = reshape(cleaned, drop=cleaning.UNANALYSED_COLUMNS)
     written = folder.write_all(
         prepared_with_year=prepared,
         prepared=reshape(prepared, drop=["year"]),
-        missing_values=missing_values().select(*_MISSING_VALUES).coalesce(1),
-        empty_lists=empty_lists().select(*_EMPTY_LISTS).coalesce(1),
+        missing_values=_missing_values(condensed),
+        empty_lists=_empty_lists(condensed),
         summary=_summary(cleaned),
     )
     return written["prepared_with_year"]
@@ -72,15 +67,12 @@ def prepare_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each scalar column of the raw table is missing, in any spelling."""
-    songs = load(spark, data_dir, "songs")
-    return profiling.missing_profile(songs, schemas.SCALAR_COLUMNS).select(*_MISSING_VALUES)
+    return _missing_values(load(spark, data_dir, "songs"))
 
 
 def empty_list_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many songs lack terms, each onset list, or a known year."""
-    songs = load(spark, data_dir, "songs")
-    profile = profiling.missing_profile(songs, _LISTS_AND_YEAR, positive=["year"])
-    return profile.select(*_EMPTY_LISTS)
+    return _empty_lists(load(spark, data_dir, "songs"))
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +87,7 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of the cleaned songs' numeric columns."""
-    return _summary(cleaning.cleaned_songs(load(spark, data_dir, "songs")))
+    return _summary(cleaning.cleaned_songs(cleaning.with_derived(load(spark, data_dir, "songs"))))
 
 
 def validate_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +149,15 @@ def distinct_tonalities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _missing_values(songs: DataFrame) -> DataFrame:
+    return profiling.missing_profile(songs, schemas.SCALAR_COLUMNS).drop("n_null", "n_zero")
+
+
+def _empty_lists(songs: DataFrame) -> DataFrame:
+    columns = [*schemas.LIST_COLUMNS, "year"]
+    return profiling.missing_profile(songs, columns, positive=["year"]).drop("n_zero")
+
+
 def _summary(cleaned: DataFrame) -> DataFrame:
     summary = statistics.summarise(cleaned, SUMMARISED_COLUMNS)
     return reshape(summary, rename={"measure": "column_name"})

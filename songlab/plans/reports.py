@@ -31,6 +31,7 @@ REPORTS = {
         exploration.pair_density_grid,
         exploration.genre_counts,
         exploration.genre_feature_spread,
+        exploration.genre_feature_histograms,
         exploration.genre_year_grid,
         exploration.scatter_sample,
         exploration.genre_term_clouds,
@@ -46,10 +47,14 @@ REPORTS = {
         features.train_test_split,
         labelling.song_topic_mixtures,
         labelling.choose_topic_count,
+        labelling.name_topics_by_known_genres,
         labelling.stored_topic_top_terms,
         labelling.topic_coherence,
         labelling.infer_topic_mixtures,
         training.logistic_coefficients,
+        training.forest_feature_importances,
+        training.held_out_genre_scores,
+        training.unseen_artist_accuracy,
         agreement.label_agreement_metrics,
         agreement.label_confusion_matrix,
     )

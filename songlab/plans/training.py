@@ -6,6 +6,7 @@ it or as ``run_genre_join`` makes it from labels of another origin.
 
 import json
 import uuid
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from songlab.sources.tables import (
     OutputFolder,
     is_finished,
     load,
+    local_table,
     read_table,
     scratch_table,
     table_path,
@@ -57,18 +59,23 @@ def run_training(
     tune: bool = True,
     folds: int = FOLDS,
     key: str = "track_id",
+    split_by: str = "track_id",
     seed: int = DEFAULT_SEED,
     replace: bool = False,
 ) -> DataFrame:
     """Split the tracks 80:20, train a classifier on the larger side and score both sides.
 
     With ``tune`` the parameters are chosen by cross-validation on the training side; otherwise the
-    family's defaults are used. Writes ``predictions``, one row per ``key``, which is returned,
-    ``report``, the ``model``, and after tuning the ``search`` scores.
+    family's defaults are used. Rows that are equal in ``split_by`` share a side and a fold.
+    Writes ``predictions``, one row per ``key``, which is returned, ``report``, ``genre_scores``,
+    the ``model``, and after tuning the ``search`` scores.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    tracks = _split(read_labelled(spark, labelled_path, key, family), seed)
-    training = TrainingSet.of(tracks.where("split = 'train'"), seed, folds, family.extra_columns)
+    labelled = read_labelled(spark, labelled_path, [split_by, *family.extra_columns], key)
+    tracks = _split(labelled, seed, split_by)
+    training = TrainingSet.of(
+        tracks.where("split = 'train'"), seed, folds, family.extra_columns, split_by
+    )
     parameters, tables = family.default, {}
     if tune:
         scores = search.cross_validate(training, family)
@@ -84,7 +91,8 @@ def run_training(
             partial(classifier.save, spark, f"{output}/model"),
         ],
     )
-    folder.write_all(report=_report(predictions, family, parameters), **tables)
+    per_genre = folder.write("genre_scores", _genre_scores(predictions))
+    folder.write_all(report=_report(per_genre, family, parameters), **tables)
     return predictions
 
 
@@ -103,7 +111,7 @@ def run_comparison(
 
     def assess(family: Family) -> DataFrame:
         predictions = folder.write(family.name, _predict(training.fit(family), tracks))
-        return _report(predictions, family, family.default)
+        return _report(_genre_scores(predictions), family, family.default)
 
     reports = run_together(spark, [partial(assess, each) for each in families.COMPARED_FAMILIES])
     run = {"run_id": F.lit(run_id), "seed": F.lit(seed).cast("long")}
@@ -139,7 +147,7 @@ def run_grid_search(
         for path in set(fits) - {*finished, f"{results}/{storage.REPLACED_FOLDER}"}:
             storage.set_aside(spark, path)
         stored = spark.read.schema(search.score_schema(family)).parquet(*finished)
-        tracks = storage.checkpoint(read_labelled(spark, labelled_path, family=family))
+        tracks = storage.checkpoint(read_labelled(spark, labelled_path, family.extra_columns))
         training = TrainingSet.of(tracks, seed, folds, family.extra_columns)
         scores = search.cross_validate(training, family, search.scores_in(stored, family), keep)
         OutputFolder(spark, stage).write("summary", search.search_summary(spark, scores, family))
@@ -158,7 +166,7 @@ def run_fitting(
 ) -> None:
     """Fit a family's default classifier to all labelled tracks and save it as ``model``."""
     folder = OutputFolder(spark, output, replace=replace)
-    tracks = storage.checkpoint(read_labelled(spark, labelled_path, family=family))
+    tracks = storage.checkpoint(read_labelled(spark, labelled_path, family.extra_columns))
     training = TrainingSet.of(tracks, seed, extra_columns=family.extra_columns)
     training.fit(family).save(spark, f"{folder.folder}/model")
 
@@ -179,10 +187,9 @@ def run_scoring(
 
 
 def read_labelled(
-    spark: SparkSession, path: str, key: str = "track_id", family: Family | None = None
+    spark: SparkSession, path: str, extra_columns: Sequence[str] = (), key: str = "track_id"
 ) -> DataFrame:
     """The model inputs of a labelled table's rows that have a genre, one row per key."""
-    extra_columns = family.extra_columns if family else ()
     columns = list(dict.fromkeys([key, "track_id", "genre", *FEATURE_COLUMNS, *extra_columns]))
     table = read_table(spark, path)
     require_columns(table, columns)
@@ -190,11 +197,13 @@ def read_labelled(
     return cast_numeric(tracks, schemas.NUMERIC_FEATURES)
 
 
-def stage_labelled(spark: SparkSession, data_dir: str, genres: DataFrame | None = None) -> str:
+def stage_labelled(
+    spark: SparkSession, data_dir: str, *extra_columns: str, genres: DataFrame | None = None
+) -> str:
     """Write a data folder's prepared tracks with their genre, if any, and return the path."""
     genres = load(spark, data_dir, "song_genres") if genres is None else genres
     prepared = prepared_songs(load(spark, data_dir, "songs"))
-    used = prepared.select("track_id", *FEATURE_COLUMNS, "artist_terms")
+    used = prepared.select("track_id", *FEATURE_COLUMNS, *extra_columns)
     return scratch_table(labels.with_genre(used, genres, "left"))
 
 
@@ -219,14 +228,53 @@ def train_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_with_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled track's prediction by a logistic regression that also sees its artist terms."""
-    return _train(spark, stage_labelled(spark, data_dir), families.LogisticWithTerms(), tune=False)
+    """Each labelled track's prediction by a logistic regression that also sees its terms."""
+    family = families.LogisticWithTerms()
+    return _train(spark, stage_labelled(spark, data_dir, *family.extra_columns), family, tune=False)
 
 
 def train_on_external_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a logistic regression that is trained and tested on the external labels."""
     genres = labels.agreed_genres(label_fields(load(spark, data_dir, "label_lines")))
-    return _train(spark, stage_labelled(spark, data_dir, genres), families.Logistic(), tune=False)
+    labelled = stage_labelled(spark, data_dir, genres=genres)
+    return _train(spark, labelled, families.Logistic(), tune=False)
+
+
+def held_out_genre_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each genre on the test tracks, for the logistic regression."""
+    predictions = _train(spark, stage_labelled(spark, data_dir), families.Logistic(), tune=False)
+    scores = _genre_scores(predictions.where("split = 'test'")).drop("split")
+    return scores.withColumns(
+        {
+            "precision": F.try_divide("n_correct", "n_predicted"),
+            "recall": F.try_divide("n_correct", "n_true"),
+        }
+    )
+
+
+def unseen_artist_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic regression's scores with tracks held out, and with whole artists held out.
+
+    An artist's tracks mostly share a genre, so the first says little about new artists.
+    """
+    labelled = stage_labelled(spark, data_dir, "artist_id")
+
+    def assess(split_by: str) -> DataFrame:
+        output = scratch_folder(spark, "train")
+        run_training(spark, labelled, output, families.Logistic(), tune=False, split_by=split_by)
+        report = read_table(spark, table_path(output, "report")).drop("model", "parameters")
+        return report.select(F.lit(split_by).alias("split_by"), "*")
+
+    runs = [partial(assess, split_by) for split_by in ("track_id", "artist_id")]
+    return reduce(DataFrame.union, run_together(spark, runs))
+
+
+def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input columns ranked by how much a random forest of all labelled tracks gains by them."""
+    tracks = read_table(spark, stage_labelled(spark, data_dir)).dropna(subset="genre")
+    forest = TrainingSet.of(tracks, DEFAULT_SEED).fit(families.RandomForest())
+    rows = [(rank, *entry) for rank, entry in enumerate(forest.importances(), start=1)]
+    return local_table(spark, rows, "rank int, feature string, importance double")
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,9 +311,8 @@ def _train(spark: SparkSession, labelled_path: str, family: Family, tune: bool =
     return run_training(spark, labelled_path, scratch_folder(spark, "train"), family, tune=tune)
 
 
-def _split(tracks: DataFrame, seed: int) -> DataFrame:
-    """The split goes by track id, so all versions of a track fall on the same side."""
-    return storage.checkpoint(tracks.withColumn("split", split_of("track_id", seed)))
+def _split(tracks: DataFrame, seed: int, by: str = "track_id") -> DataFrame:
+    return storage.checkpoint(tracks.withColumn("split", split_of(by, seed)))
 
 
 def _predict(classifier: GenreClassifier, tracks: DataFrame, key: str = "track_id") -> DataFrame:
@@ -273,8 +320,11 @@ def _predict(classifier: GenreClassifier, tracks: DataFrame, key: str = "track_i
     return classifier.predict(tracks).select(*keys, "split", "genre", "predicted_genre")
 
 
-def _report(predictions: DataFrame, family: Family, parameters: Parameters) -> DataFrame:
-    per_genre = labels.genre_scores(predictions, "genre", "predicted_genre", ["split"])
+def _genre_scores(predictions: DataFrame) -> DataFrame:
+    return labels.genre_scores(predictions, "genre", "predicted_genre", ["split"])
+
+
+def _report(per_genre: DataFrame, family: Family, parameters: Parameters) -> DataFrame:
     return labels.overall_scores(per_genre, ["split"]).select(
         F.lit(family.name).alias("model"), F.lit(json.dumps(parameters)).alias("parameters"), "*"
     )

@@ -8,6 +8,13 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results do not depend on these. Checkpoints are released once nothing refers to them, and PySpark
+# is spared from recording a call site for every column expression.
+RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # A task with fewer rows costs more to schedule than to run; one with more strains its memory.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
@@ -31,14 +38,13 @@ BROADCAST_BYTES = Setting("spark.songlab.broadcastBytes", 64 * 1024 * 1024)
 # A join key that yields more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.songlab.hotKeyRows", 100_000)
 
+# A versioned table of up to this size is rewritten at every step; a larger one gains only changes.
+REWRITE_BYTES = Setting("spark.songlab.rewriteBytes", 4 * 1024 * 1024)
+
 
 def start_session(name: str) -> SparkSession:
     """Return a session for a job. Master, memory and scratch space are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def task_count(spark: SparkSession, n_rows: int, concurrent_jobs: int = 1) -> int:

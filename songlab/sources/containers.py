@@ -57,7 +57,8 @@ def decode_containers(files: DataFrame) -> DataFrame:
     A damaged file gives nulls and says why in ``error``; the import then sets it aside. An absent
     array or field is null. A missing h5py fails the job, since that is no fault of the file.
     """
-    decoded = T.StructType([schemas.SONG_FILES[name] for name in ARRAY_NAMES]).add("error", "string")
+    record = [schemas.SONG_FILES[name] for name in ARRAY_NAMES]
+    decoded = T.StructType(record).add("error", "string")
     carried = [field for field in files.schema if field.name != "content"]
     decode = partial(_decode_batches, to_arrow_schema(decoded))
     return files.mapInArrow(decode, T.StructType([*carried, *decoded]))
@@ -105,4 +106,5 @@ def _read(array: np.ndarray, kind: pa.DataType) -> list | dict:
         return array.tolist()
     if array.shape != (1,):
         raise ValueError(f"expected one song, found {array.size}")
-    return {field.name: array[field.name].item() for field in kind if field.name in array.dtype.names}
+    present = [field.name for field in kind if field.name in array.dtype.names]
+    return {name: array[name].item() for name in present}

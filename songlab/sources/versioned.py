@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from songlab.session import REWRITE_BYTES
 from songlab.sources import storage
 from songlab.sources.tables import is_finished, local_table, write_table
 
-# Up to this size a table is rewritten at every step, so its newest folder always holds all of it.
-SMALL_TABLE_BYTES = 4 * 1024 * 1024
 _STEP_NAME = re.compile(r"(\d{12})-(whole|changes)\.parquet")
 
 
@@ -29,7 +28,6 @@ class VersionedTable:
     folder: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
-    small_bytes: int = SMALL_TABLE_BYTES
 
     def last_step(self) -> int | None:
         """Return the number of the newest finished step; None before the first."""
@@ -38,16 +36,12 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """Return the current table, which is empty before the first step."""
-        paths = [path for _, path in self._live_steps()]
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if len(paths) == 1 else self.merge(rows)
+        live = self._live_steps()
+        return self.merge(self._rows(live)) if len(live) > 1 else self._rows(live)
 
-    def publish(self, table: DataFrame) -> DataFrame:
-        """Write a whole new table as the next step and return it as written."""
-        last = self.last_step()
-        return self._write(0 if last is None else last + 1, "whole", table)
+    def read_unmerged(self) -> DataFrame:
+        """Return the rows that make up the current table, superseded ones included."""
+        return self._rows(self._live_steps())
 
     def apply(self, step: int, changes: DataFrame) -> None:
         """Merge changes in as the given step. Repeating a finished step does nothing.
@@ -58,18 +52,17 @@ class VersionedTable:
         live = self._live_steps()
         if live and step <= live[-1][0]:
             return
-        paths = [path for _, path in live]
-        whole, *pending = [storage.size_in_bytes(self.spark, path) for path in paths] or [0]
-        if whole > max(self.small_bytes, sum(pending)):
-            self._write(step, "changes", self.merge(changes))
-            return
-        if paths:
-            changes = self.spark.read.schema(self.schema).parquet(*paths).unionByName(changes)
-        self._write(step, "whole", self.merge(changes))
-
-    def _write(self, step: int, kind: str, rows: DataFrame) -> DataFrame:
+        whole, *pending = [storage.size_in_bytes(self.spark, path) for _, path in live] or [0]
+        kind = "changes" if whole > max(REWRITE_BYTES.of(self.spark), sum(pending)) else "whole"
+        if live and kind == "whole":
+            changes = self._rows(live).unionByName(changes)
         path = f"{self.folder}/{step:012d}-{kind}.parquet"
-        return write_table(rows.to(self.schema), path, replace=True)
+        write_table(self.merge(changes).to(self.schema), path, replace=True)
+
+    def _rows(self, steps: list[tuple[int, str]]) -> DataFrame:
+        if not steps:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[path for _, path in steps])
 
     def _live_steps(self) -> list[tuple[int, str]]:
         """Number and path of the newest whole step and the finished steps after it, in order."""

@@ -63,20 +63,18 @@ def start_term_monitor(
     Writes ``term_counts``, to be read with ``term_frequencies``.
     """
     songs = runner.read_stream(spark, songs_path, schemas.SONGS, pace)
-    documents = runner.first_sightings(songs.select("track_id", terms.leading_document()), "track_id")
+    documents = songs.select("track_id", terms.leading_document())
     counts = _term_counts(spark, output)
 
     def handle(batch: DataFrame, number: int) -> None:
         counts.apply(number, terms.term_totals(batch))
 
-    return runner.start_batches(documents, handle, output, pace)
+    return runner.start_batches(runner.first_sightings(documents, "track_id"), handle, output, pace)
 
 
 def term_frequencies(spark: SparkSession, output: str) -> DataFrame:
     """Each term's counts and idf. Every new track changes all idfs, so they are not stored."""
-    counts = _term_counts(spark, output).read()
-    n_tracks = counts.where(F.isnull("term")).agg(F.sum("df")).scalar()
-    return counts.where(F.isnotnull("term")).withColumn("idf", terms.inverse_frequency(n_tracks))
+    return terms.with_idf(_term_counts(spark, output).read())
 
 
 def stream_daily_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ from songlab.topics.tasks import Reweighting
 
 # The documents' mixtures are saved after this many iterations. In between, a task works them out
 # again from the saved ones, which is cheaper than writing or caching them every time.
-CHECKPOINT_INTERVAL = 10
+CHECKPOINT_INTERVAL = 5
+
+# The term sums of up to this many tasks are fetched as they are; more are combined by a shuffle.
+UNCOMBINED_TASKS = 4
 
 
 def estimate_weights(
@@ -61,6 +64,7 @@ def _iterate_by_broadcast(
     first = start.toArrow()
     weights = _as_matrix(first, (step.width, len(first)))
     unit_sums = slot_sums("units", step.width)
+    combine = state.rdd.getNumPartitions() > UNCOMBINED_TASKS
     history: list[Broadcast] = []
     for _ in range(iterations):
         if len(history) == CHECKPOINT_INTERVAL:
@@ -69,8 +73,9 @@ def _iterate_by_broadcast(
             _release(history)
         history.append(spark.sparkContext.broadcast(weights / weights.sum(axis=1, keepdims=True)))
         units = state.mapInArrow(partial(tasks.sum_units, step, history), tasks.TERM_UNITS)
-        totals = units.groupBy("term_id").agg(unit_sums).toArrow()
-        weights = TERM_PRIOR + _as_matrix(totals, weights.shape)
+        if combine:
+            units = units.groupBy("term_id").agg(unit_sums)
+        weights = TERM_PRIOR + _as_matrix(units.toArrow(), weights.shape)
     _release(history)
     term_ids = np.arange(weights.shape[1], dtype=np.int32)
     return spark.createDataFrame(
@@ -89,7 +94,8 @@ def _iterate_by_join(
     for _ in range(iterations):
         phi = term_probabilities(weights, "term_id", step.width)
         gathered = gather_items(state.select(*keys, F.inline(item)), keys, phi)
-        state = checkpoint(gathered.mapInArrow(partial(tasks.step_joined, step), tasks.JOINED_STATE))
+        stepped = gathered.mapInArrow(partial(tasks.step_joined, step), tasks.JOINED_STATE)
+        state = checkpoint(stepped)
         units = state.select("units", F.posexplode("term_ids").alias("position", "term_id"))
         weights = checkpoint(
             priors.union(units.select("term_id", own_units))
@@ -100,10 +106,10 @@ def _iterate_by_join(
 
 
 def _as_matrix(rows: pa.Table, shape: tuple[int, int]) -> np.ndarray:
-    """Lay rows of a term id and a list out as (topic, term), with zeros for absent terms."""
+    """Add rows of a term id and a list up as (topic, term), with zeros for absent terms."""
     matrix = np.zeros(shape)
     if len(rows):
-        matrix[:, rows[0].to_numpy()] = tasks.padded(rows[1].combine_chunks())
+        np.add.at(matrix.T, rows[0].to_numpy(), tasks.padded(rows[1].combine_chunks()).T)
     return matrix
 
 

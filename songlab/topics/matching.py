@@ -1,9 +1,13 @@
-"""Pairing the topics of a new model with those of a stored one, so that their names carry over."""
+"""Naming the topics of a new model, by pairing them with stored topics or with known genres."""
+
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songlab.operators.ranking import top_per_group
+from songlab.sources.storage import checkpoint
 from songlab.sources.tables import local_table
 from songlab.topics.model import TopicModel, slot_sums
 
@@ -28,6 +32,31 @@ def match_topics(new: TopicModel, stored: TopicModel) -> DataFrame:
     return local_table(new.terms.sparkSession, rows, schema)
 
 
+def match_genres(tracks: DataFrame, topics: Sequence[int]) -> DataFrame:
+    """Give topics distinct genre names so that the most tracks keep the genre they are known by.
+
+    From tracks with a topic and a genre, make: topic, genre, n_labelled and n_agreeing. A topic
+    that shares no track with any free genre gets none. With k topics, the best pairing never needs
+    a genre beyond a topic's k commonest, since the other topics can take only k - 1 of them.
+    """
+    counts = checkpoint(tracks.groupBy("topic", "genre").count())
+    n_labelled = dict(counts.groupBy("topic").sum("count").collect())
+    commonest = top_per_group(counts, ["topic"], [F.desc("count"), "genre"], len(topics)).collect()
+    genres = sorted({row.genre for row in commonest})
+    shared = np.zeros((len(topics), len(genres)), dtype=np.int64)
+    for row in commonest:
+        shared[topics.index(row.topic), genres.index(row.genre)] = row["count"]
+
+    partner = best_pairing(shared)
+    rows = []
+    for slot, topic in enumerate(topics):
+        n_agreeing = int(shared[slot, partner[slot]]) if slot in partner else 0
+        genre = genres[partner[slot]] if n_agreeing else None
+        rows.append((topic, genre, n_labelled.get(topic, 0), n_agreeing))
+    schema = "topic int, genre string, n_labelled long, n_agreeing long"
+    return local_table(tracks.sparkSession, rows, schema)
+
+
 def cosine_similarities(new: TopicModel, stored: TopicModel) -> np.ndarray:
     """Return a (new topic, stored topic) array. Spark sums over the terms of both models."""
     n_new = len(new.topics)
