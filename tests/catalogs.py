@@ -78,10 +78,12 @@ def as_arrow(table: str, rows: list[dict]) -> pa.Table:
 
 
 def add_part(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one more Parquet file to a table of a data folder."""
+    """Add one more Parquet file to a table of a data folder. It appears only once it is whole."""
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), parts / f"part-{len(list(parts.iterdir())):03}.parquet")
+    name = f"part-{len(list(parts.iterdir())):03}.parquet"
+    pq.write_table(as_arrow(table, rows), parts / f"_{name}")
+    (parts / f"_{name}").rename(parts / name)
 
 
 def write(folder: Path | str, parts: int = 3, **tables: list[dict]) -> str:
@@ -113,7 +115,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 def _odd_song(rng: random.Random, track_id: str) -> dict:
     def onsets() -> list:
         clean = [rng.randrange(400) / 4 for _ in range(rng.randrange(1, 6))]
-        return rng.choices([clean, [*clean, None, NAN, INF], [None], [NAN], []], [20, 2, 1, 1, 1])[0]
+        kinds = [clean, [*clean, None, NAN, INF], [None], [NAN], []]
+        return rng.choices(kinds, [20, 2, 1, 1, 1])[0]
 
     terms = [*ODD_TERMS, *map("tag {}".format, range(12)), None]
     row = song(
@@ -149,8 +152,9 @@ def _odd_deliveries(rng: random.Random, track_ids: list[str]) -> list[dict]:
         {**nothing, "path": "notes.txt"},
     ]
     known = [*track_ids[:40], *map("NEW{}".format, range(40)), *["HOT"] * 40]
+    hours = [0, 12, 23.99, 24, 71]
     files = [
-        delivery(number, _odd_song(rng, rng.choice(known)), rng.choice([0, 12, 23.99, 24, 71]), **fault)
+        delivery(number, _odd_song(rng, rng.choice(known)), rng.choice(hours), **fault)
         for number, fault in enumerate([*faults, *[{}] * 140])
     ]
     return files + files[::7] + [files[-1]] * 60
@@ -161,7 +165,8 @@ def _odd_label_lines(rng: random.Random, track_ids: list[str]) -> list[dict]:
     numbers = ["0.5", " 1 ", "+2e-1", "-3E2", "n/a", "NaN", "0,85", "0.91d", ".5", "1.", "1\n", ""]
     ids = [*track_ids, *["HOT"] * 60, "t1", "T1 "]
     labels = ["\t".join(map(rng.choice, (ids, genres, numbers))) for _ in range(240)]
-    lines = labels + labels[:10] + ["", "# a comment", "T1\trock", "T1\trock\t1\t", "\t\t", "\tpop\t"]
+    malformed = ["", "# a comment", "T1\trock", "T1\trock\t1\t", "\t\t", "\tpop\t"]
+    lines = labels + labels[:10] + malformed
     header = "track_id\tgenre\tconfidence"
     return [
         {"file_name": name, "line_no": number, "line": line}

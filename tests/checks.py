@@ -10,14 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from songlab.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from songlab.plans.shared_sql import COMPLETE_TRACKS, GENRES
+from songlab.session import BROADCAST_BYTES, HOT_KEY_ROWS, REWRITE_BYTES
 from songlab.sources.tables import CATALOG_TABLES
 
 # Makes a few hundred rows take the paths of a large catalogue: no broadcasts of looked-up tables,
-# split hot keys, and many slices.
+# split hot keys, many slices, and versioned tables that store changes.
 AS_IF_LARGE = {
     BROADCAST_BYTES.key: -1,
     HOT_KEY_ROWS.key: 10,
+    REWRITE_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
@@ -56,6 +58,16 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, sql))
 
 
+def usual_genres(data_dir: str) -> dict[str, list[str]]:
+    """Each artist's commonest genres among their complete tracks."""
+    commonest = f"""
+    SELECT artist_id, genre FROM {COMPLETE_TRACKS} JOIN {GENRES} USING (track_id)
+    GROUP BY artist_id, genre
+    QUALIFY rank() OVER (PARTITION BY artist_id ORDER BY count(*) DESC) = 1
+    """
+    return dict(sql_rows(data_dir, f"SELECT artist_id, list(genre) FROM ({commonest}) GROUP BY 1"))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples in a fixed order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from songlab.session import RECOMMENDED_SETTINGS
 from tests import catalogs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC, so that nothing can rely on the session's time zone."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "8g")
@@ -22,6 +24,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
@@ -35,6 +39,11 @@ def small_catalog() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_catalog() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_catalog(tmp_path_factory) -> str:
     return catalogs.write(tmp_path_factory.mktemp("odd"), **catalogs.odd_tables())

@@ -41,6 +41,7 @@ STATEMENTS = {
     exploration.pair_density_grid: exploration_sql.PAIR_DENSITIES,
     exploration.genre_counts: exploration_sql.GENRE_BALANCE,
     exploration.genre_feature_spread: exploration_sql.GENRE_SPREAD,
+    exploration.genre_feature_histograms: exploration_sql.GENRE_HISTOGRAMS,
     exploration.genre_year_grid: exploration_sql.GENRES_BY_YEAR,
     exploration.genre_term_clouds: exploration_sql.GENRE_CLOUDS,
     exploration.topic_cloud_weights: exploration_sql.TOPIC_CLOUDS,
