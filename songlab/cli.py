@@ -53,6 +53,8 @@ ARGUMENTS: dict[str, dict] = {
     "text_path": {"help": "tab-separated label file, or a folder of them"},
     "prepared_path": {"help": "Parquet table of prepared songs"},
     "labelled_path": {"help": "Parquet table of prepared songs with a genre column"},
+    "prepared": {"help": "Parquet table of prepared songs"},
+    "labelled": {"help": "Parquet table of prepared songs with a genre column"},
     "genres_path": {"help": "Parquet table with track_id and genre"},
     "topics_path": {"help": "Parquet table with topic, term and weight"},
     "model_path": {"help": "folder of a saved classifier"},

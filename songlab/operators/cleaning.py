@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from songlab import schemas
 from songlab.functions.lists import has_items
-from songlab.functions.music import DERIVED_COLUMNS
+from songlab.functions.music import DERIVED_COLUMNS, density, variability
 from songlab.functions.values import is_absent
 from songlab.operators.columns import reshape
 
@@ -37,17 +37,21 @@ def complete_songs(songs: DataFrame) -> DataFrame:
     return songs.where(reduce(operator.and_, cleaning_rules().values()))
 
 
-def with_derived(songs: DataFrame, *names: str) -> DataFrame:
-    """Add those of the named columns that are derived ones; without names, all derived columns."""
-    wanted = names or DERIVED_COLUMNS
-    return songs.withColumns(
-        {name: derive() for name, derive in DERIVED_COLUMNS.items() if name in wanted}
-    )
+def select_measures(songs: DataFrame, *names: str) -> DataFrame:
+    """Select columns by name, working out the derived ones that the songs do not have yet."""
+    absent = [name for name in names if name in DERIVED_COLUMNS and name not in songs.columns]
+    return songs.withColumns({name: DERIVED_COLUMNS[name]() for name in absent}).select(*names)
 
 
-def select_measures(songs: DataFrame, *names: str) -> DataFrame:
-    """Select raw and derived columns of raw songs by name."""
-    return with_derived(songs, *names).select(*names)
+def with_derived(songs: DataFrame) -> DataFrame:
+    """Add all derived columns.
+
+    List means run outside Spark's compiled code, which must first copy out every list still in
+    use. A one-row generator takes the lengths of the longest lists first, so they are not copied.
+    """
+    from_lengths = F.struct(density().alias("density"), variability().alias("variability"))
+    measured = songs.select("*", F.inline(F.array(from_lengths)))
+    return select_measures(measured, *songs.columns, *DERIVED_COLUMNS)
 
 
 def condensed_songs(songs: DataFrame) -> DataFrame:

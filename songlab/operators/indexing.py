@@ -5,12 +5,15 @@ one process, which rules out columns such as title and track_id; here the index
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlab.operators.joins import Lookup
 from songlab.operators.ranking import number_rows
+from songlab.session import run_together
+from songlab.sources.tables import stage_table
 
 UNSEEN_POLICIES = ("keep", "skip", "error")
 
@@ -27,37 +30,34 @@ def learn_indices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def apply_indices(
-    rows: DataFrame, key: str, indices: DataFrame, columns: Sequence[str], unseen: str = "keep"
+    rows: DataFrame, indices: DataFrame, columns: Sequence[str], unseen: str = "keep"
 ) -> DataFrame:
-    """For rows with a unique key: the key, ``<column>_index`` for each column, and n_unseen.
+    """Add ``<column>_index`` for each column, and n_unseen.
 
     With ``unseen="keep"`` a null or unknown value gets the number after the column's last one;
-    'skip' leaves its row out and 'error' fails the job.
+    'skip' leaves its row out and 'error' fails the job. Each column is looked up on its own, so
+    those with few values cost no shuffle however large the others are.
     """
     if unseen not in UNSEEN_POLICIES:
         raise ValueError(f"unseen must be one of {UNSEEN_POLICIES}, not {unseen!r}")
-    entry = F.struct("column_name", "value").alias("entry")
-    index = Lookup.build(indices.select(entry, "value_index"), "entry")
-    sizes = dict(index.table.groupBy("entry.column_name").count().collect())
-
-    cells = rows.select(F.col(key).alias("_key"), *columns)
-    cells = cells.unpivot("_key", list(columns), "column_name", "value").select("_key", entry)
-    numbers = [
-        F.coalesce(
-            F.max(F.when(F.col("entry.column_name") == name, F.col("value_index"))),
-            F.lit(sizes.get(name, 0)),
-        ).alias(f"{name}_index")
-        for name in columns
-    ]
-    indexed = (
-        index.attach(cells)
-        .groupBy(F.col("_key").alias(key))
-        .agg(*numbers, F.count_if(F.isnull("value_index")).cast("int").alias("n_unseen"))
-    )
+    stored = stage_table(indices.select("column_name", "value", "value_index"))
+
+    def lookup_of(name: str) -> Lookup:
+        own = stored.where(F.col("column_name") == name).drop("column_name")
+        return Lookup.measure(own.toDF(name, f"{name}_index"), name)
+
+    lookups = run_together(rows.sparkSession, [partial(lookup_of, name) for name in columns])
+    indexed = rows
+    for lookup in lookups:
+        indexed = lookup.attach(indexed, keys=rows)
+    sizes = {f"{lookup.on}_index": lookup.n_rows for lookup in lookups}
+    n_unseen = len(sizes) - F.size(F.array_compact(F.array(*sizes)))
+    indexed = indexed.select(*rows.columns, *sizes, n_unseen.alias("n_unseen")).fillna(sizes)
+
     all_seen = F.col("n_unseen") == 0
     if unseen == "skip":
         return indexed.where(all_seen)
     if unseen == "error":
-        complaint = F.concat(F.lit(f"unseen value at {key} "), F.col(key).cast("string"))
+        complaint = F.concat(F.lit("unseen value in "), F.to_json(F.struct(*columns)))
         return indexed.where(F.isnull(F.assert_true(all_seen, complaint)))
     return indexed

@@ -14,7 +14,7 @@ from songlab.operators.clouds import word_weights
 from songlab.operators.labels import with_genre
 from songlab.operators.ranking import top_per_group
 from songlab.sources.storage import checkpoint, scratch_folder
-from songlab.sources.tables import OutputFolder, load, read_table, scratch_table, table_path
+from songlab.sources.tables import OutputFolder, Source, load, open_source, read_table, table_path
 from songlab.topics.description import top_terms
 
 # The measures of the pair plot, of the charts by year, and of the charts by genre.
@@ -45,7 +45,7 @@ SAMPLE_SIZE = 100
 
 def run_exploration(
     spark: SparkSession,
-    prepared_path: str,
+    prepared: Source,
     genres_path: str,
     topics_path: str,
     output: str,
@@ -59,8 +59,8 @@ def run_exploration(
     ``pair_densities``, ``correlations`` and ``topic_clouds``. Each track counts once.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    prepared = read_table(spark, prepared_path).select("track_id", "year", *schemas.SONG_MEASURES)
-    tracks = checkpoint(with_genre(prepared, read_table(spark, genres_path), "left"))
+    measures = open_source(spark, prepared).select("track_id", "year", *schemas.SONG_MEASURES)
+    tracks = checkpoint(with_genre(measures, read_table(spark, genres_path), "left"))
     dated = tracks.where(is_dated())
     extremes = statistics.extremes_of(dated, PLOTTED_MEASURES)
     written = folder.write_all(
@@ -75,10 +75,9 @@ def run_exploration(
 
 def explore_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and mean of the charted measures by year and by genre, from the exploration job."""
-    prepared = prepared_songs(load(spark, data_dir, "songs"))
     return run_exploration(
         spark,
-        scratch_table(prepared.select("track_id", "year", *schemas.SONG_MEASURES)),
+        prepared_songs(load(spark, data_dir, "songs")),
         table_path(data_dir, "song_genres"),
         table_path(data_dir, "topic_terms"),
         scratch_folder(spark, "explore"),

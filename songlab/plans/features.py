@@ -66,7 +66,7 @@ def index_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("file_id", *[f"metadata.{name}" for name in columns])
         .dropDuplicates(["file_id"])
     )
-    return apply_indices(deliveries, "file_id", learn_indices(tracks, columns), columns)
+    return apply_indices(deliveries, learn_indices(tracks, columns), columns).drop(*columns)
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,8 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~has_bad_number("numbers"))
     )
     indexed = [*TEXT_COLUMNS, "genre"]
-    indices = apply_indices(tracks, "track_id", learn_indices(tracks, indexed), indexed)
     text_numbers = F.array(*[f"{name}_index" for name in TEXT_COLUMNS]).cast("array<double>")
-    return tracks.join(indices, "track_id").select(
+    return apply_indices(tracks, learn_indices(tracks, indexed), indexed).select(
         "track_id",
         F.concat("numbers", text_numbers).alias("features"),
         F.col("genre_index").cast("double").alias("label"),

@@ -7,13 +7,13 @@ from songlab import schemas
 from songlab.functions.music import leading_terms
 from songlab.operators.joins import Lookup, balanced_join, merge_with_suffixes
 from songlab.operators.ranking import first_rows
-from songlab.operators.versions import delivery_actions, settle_versions
+from songlab.operators.versions import delivery_actions
+from songlab.sources.catalog import open_catalog
 from songlab.sources.containers import decode_containers, read_containers
 from songlab.sources.label_files import malformed_lines, read_lines, typed_labels
 from songlab.sources.song_files import readable_songs, rejected_files
 from songlab.sources.storage import scratch_folder
 from songlab.sources.tables import OutputFolder, load, read_table, table_path
-from songlab.sources.versioned import VersionedTable
 
 PAGE_SIZE = 20
 
@@ -68,7 +68,7 @@ def run_upsert(spark: SparkSession, songs_path: str, files_path: str, catalog: s
     write only the delivered tracks. Rows remember their delivery, so repeating a merge changes
     nothing and a late old file never replaces a newer one.
     """
-    table = _catalog(spark, catalog)
+    table = open_catalog(spark, catalog)
     files = read_table(spark, files_path, schemas.SONG_FILES)
     deliveries = readable_songs(files, *schemas.PROVENANCE)
     last = table.last_step()
@@ -87,7 +87,7 @@ def run_catalog_export(
 ) -> DataFrame:
     """Write a merged or streamed catalogue's current rows as the plain raw table ``songs``."""
     folder = OutputFolder(spark, output, replace=replace)
-    table = _catalog(spark, catalog)
+    table = open_catalog(spark, catalog)
     if table.last_step() is None:
         raise FileNotFoundError(f"{catalog} holds no catalogue")
     return folder.write("songs", table.read().select(schemas.SONGS.names))
@@ -169,10 +169,6 @@ def merge_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_with_suffixes(catalogued, delivered, "track_id")
 
 
-def _catalog(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, schemas.CATALOG, settle_versions)
-
-
 def _write_labels(lines: DataFrame, folder: OutputFolder) -> DataFrame:
     written = folder.write_all(labels=typed_labels(lines), malformed_lines=malformed_lines(lines))
     return written["labels"]

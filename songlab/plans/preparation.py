@@ -99,7 +99,7 @@ def validate_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "bad_key": ~F.col("key").between(0, len(NOTE_NAMES) - 1),
         "bad_mode": ~F.col("mode").between(0, len(MODE_NAMES) - 1),
         "zero_duration": F.col("duration") == 0,
-        "infinite_value": F.exists(F.array(*reals), is_infinite),
+        "infinite_value": F.greatest(*map(is_infinite, reals)),
         "bad_onset": has_bad_number("bars_start") | has_bad_number("beats_start"),
     }
     complete = cleaning.complete_songs(load(spark, data_dir, "songs"))
@@ -142,7 +142,7 @@ def distinct_tonalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note names, modes and tonalities that occur, null included, with their song counts."""
     codes = load(spark, data_dir, "songs").groupBy("key", "mode").count()
     return (
-        cleaning.with_derived(codes, *schemas.TONAL_COLUMNS)
+        cleaning.select_measures(codes, "count", *schemas.TONAL_COLUMNS)
         .unpivot("count", list(schemas.TONAL_COLUMNS), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.sum("count").alias("n"))

@@ -30,15 +30,20 @@ from songlab.sources.resume import ResumableFolder
 from songlab.sources.storage import scratch_folder
 from songlab.sources.tables import (
     OutputFolder,
+    Source,
     is_finished,
     load,
     local_table,
+    open_source,
     read_table,
     scratch_table,
+    stage_table,
     table_path,
     write_table,
 )
 
+INPUT_COLUMNS = ("track_id", "genre", *FEATURE_COLUMNS)
+
 
 def run_genre_join(
     spark: SparkSession, prepared_path: str, genres_path: str, output: str, *, replace: bool = False
@@ -52,7 +57,7 @@ def run_genre_join(
 
 def run_training(
     spark: SparkSession,
-    labelled_path: str,
+    labelled: Source,
     output: str,
     family: Family,
     *,
@@ -71,8 +76,8 @@ def run_training(
     the ``model``, and after tuning the ``search`` scores.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    labelled = read_labelled(spark, labelled_path, [split_by, *family.extra_columns], key)
-    tracks = _split(labelled, seed, split_by)
+    inputs = model_inputs(open_source(spark, labelled), [split_by, *family.extra_columns], key)
+    tracks = _split(inputs, seed, split_by)
     training = TrainingSet.of(
         tracks.where("split = 'train'"), seed, folds, family.extra_columns, split_by
     )
@@ -97,7 +102,7 @@ def run_training(
 
 
 def run_comparison(
-    spark: SparkSession, labelled_path: str, output: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession, labelled: Source, output: str, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train the four kinds of classifier on one split and return this run's metrics.
 
@@ -106,7 +111,7 @@ def run_comparison(
     """
     run_id = storage.unique_stamp()
     folder = OutputFolder(spark, f"{output}/runs/{run_id}")
-    tracks = _split(read_labelled(spark, labelled_path), seed)
+    tracks = _split(model_inputs(open_source(spark, labelled)), seed)
     training = TrainingSet.of(tracks.where("split = 'train'"), seed)
 
     def assess(family: Family) -> DataFrame:
@@ -147,8 +152,7 @@ def run_grid_search(
         for path in set(fits) - {*finished, f"{results}/{storage.REPLACED_FOLDER}"}:
             storage.set_aside(spark, path)
         stored = spark.read.schema(search.score_schema(family)).parquet(*finished)
-        tracks = storage.checkpoint(read_labelled(spark, labelled_path, family.extra_columns))
-        training = TrainingSet.of(tracks, seed, folds, family.extra_columns)
+        training = _all_for_training(read_table(spark, labelled_path), family, seed, folds)
         scores = search.cross_validate(training, family, search.scores_in(stored, family), keep)
         OutputFolder(spark, stage).write("summary", search.search_summary(spark, scores, family))
 
@@ -157,7 +161,7 @@ def run_grid_search(
 
 def run_fitting(
     spark: SparkSession,
-    labelled_path: str,
+    labelled: Source,
     output: str,
     family: Family,
     *,
@@ -166,83 +170,77 @@ def run_fitting(
 ) -> None:
     """Fit a family's default classifier to all labelled tracks and save it as ``model``."""
     folder = OutputFolder(spark, output, replace=replace)
-    tracks = storage.checkpoint(read_labelled(spark, labelled_path, family.extra_columns))
-    training = TrainingSet.of(tracks, seed, extra_columns=family.extra_columns)
+    training = _all_for_training(open_source(spark, labelled), family, seed)
     training.fit(family).save(spark, f"{folder.folder}/model")
 
 
 def run_scoring(
-    spark: SparkSession, model_path: str, prepared_path: str, output: str, *, replace: bool = False
+    spark: SparkSession, model_path: str, prepared: Source, output: str, *, replace: bool = False
 ) -> DataFrame:
     """Give a genre, by a saved classifier, to every prepared track that does not have one yet.
 
     Writes ``predictions``: track_id, predicted_genre and its probability.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    songs = cast_numeric(read_table(spark, prepared_path), schemas.NUMERIC_FEATURES)
+    songs = cast_numeric(open_source(spark, prepared), schemas.NUMERIC_FEATURES)
     if "genre" in songs.columns:
         songs = songs.where(F.isnull("genre"))
     scored = GenreClassifier.load(spark, model_path).predict(songs.dropDuplicates(["track_id"]))
     return folder.write("predictions", scored.select("track_id", "predicted_genre", "probability"))
 
 
-def read_labelled(
-    spark: SparkSession, path: str, extra_columns: Sequence[str] = (), key: str = "track_id"
+def model_inputs(
+    labelled: DataFrame, extra_columns: Sequence[str] = (), key: str = "track_id"
 ) -> DataFrame:
-    """The model inputs of a labelled table's rows that have a genre, one row per key."""
-    columns = list(dict.fromkeys([key, "track_id", "genre", *FEATURE_COLUMNS, *extra_columns]))
-    table = read_table(spark, path)
-    require_columns(table, columns)
-    tracks = table.select(*columns).dropna(subset="genre").dropDuplicates([key])
+    """The columns that a model uses, of the rows that have a genre, one row per key."""
+    columns = list(dict.fromkeys([key, *INPUT_COLUMNS, *extra_columns]))
+    require_columns(labelled, columns)
+    tracks = labelled.select(*columns).where(F.isnotnull("genre")).dropDuplicates([key])
     return cast_numeric(tracks, schemas.NUMERIC_FEATURES)
 
 
-def stage_labelled(
-    spark: SparkSession, data_dir: str, *extra_columns: str, genres: DataFrame | None = None
-) -> str:
-    """Write a data folder's prepared tracks with their genre, if any, and return the path."""
+def labelled_tracks(
+    spark: SparkSession, data_dir: str, genres: DataFrame | None = None
+) -> DataFrame:
+    """A data folder's prepared tracks, each with its genre or null."""
     genres = load(spark, data_dir, "song_genres") if genres is None else genres
-    prepared = prepared_songs(load(spark, data_dir, "songs"))
-    used = prepared.select("track_id", *FEATURE_COLUMNS, *extra_columns)
-    return scratch_table(labels.with_genre(used, genres, "left"))
+    return labels.with_genre(prepared_songs(load(spark, data_dir, "songs")), genres, "left")
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled track's prediction by the cross-validated decision tree."""
-    return _train(spark, stage_labelled(spark, data_dir), families.DecisionTree())
+    return _train(labelled_tracks(spark, data_dir), families.DecisionTree())
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled track's prediction by the cross-validated random forest."""
-    return _train(spark, stage_labelled(spark, data_dir), families.RandomForest())
+    return _train(labelled_tracks(spark, data_dir), families.RandomForest())
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled track's prediction by the cross-validated logistic regression."""
-    return _train(spark, stage_labelled(spark, data_dir), families.Logistic())
+    return _train(labelled_tracks(spark, data_dir), families.Logistic())
 
 
 def train_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled track's prediction by the cross-validated multi-layer perceptron."""
-    return _train(spark, stage_labelled(spark, data_dir), families.Perceptron())
+    return _train(labelled_tracks(spark, data_dir), families.Perceptron())
 
 
 def train_with_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled track's prediction by a logistic regression that also sees its terms."""
-    family = families.LogisticWithTerms()
-    return _train(spark, stage_labelled(spark, data_dir, *family.extra_columns), family, tune=False)
+    return _train(labelled_tracks(spark, data_dir), families.LogisticWithTerms(), tune=False)
 
 
 def train_on_external_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a logistic regression that is trained and tested on the external labels."""
     genres = labels.agreed_genres(label_fields(load(spark, data_dir, "label_lines")))
-    labelled = stage_labelled(spark, data_dir, genres=genres)
-    return _train(spark, labelled, families.Logistic(), tune=False)
+    return _train(labelled_tracks(spark, data_dir, genres), families.Logistic(), tune=False)
 
 
 def held_out_genre_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of each genre on the test tracks, for the logistic regression."""
-    predictions = _train(spark, stage_labelled(spark, data_dir), families.Logistic(), tune=False)
+    predictions = _train(labelled_tracks(spark, data_dir), families.Logistic(), tune=False)
     scores = _genre_scores(predictions.where("split = 'test'")).drop("split")
     return scores.withColumns(
         {
@@ -257,7 +255,7 @@ def unseen_artist_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An artist's tracks mostly share a genre, so the first says little about new artists.
     """
-    labelled = stage_labelled(spark, data_dir, "artist_id")
+    labelled = stage_table(labelled_tracks(spark, data_dir).select(*INPUT_COLUMNS, "artist_id"))
 
     def assess(split_by: str) -> DataFrame:
         output = scratch_folder(spark, "train")
@@ -271,8 +269,8 @@ def unseen_artist_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input columns ranked by how much a random forest of all labelled tracks gains by them."""
-    tracks = read_table(spark, stage_labelled(spark, data_dir)).dropna(subset="genre")
-    forest = TrainingSet.of(tracks, DEFAULT_SEED).fit(families.RandomForest())
+    family = families.RandomForest()
+    forest = _all_for_training(labelled_tracks(spark, data_dir), family, DEFAULT_SEED).fit(family)
     rows = [(rank, *entry) for rank, entry in enumerate(forest.importances(), start=1)]
     return local_table(spark, rows, "rank int, feature string, importance double")
 
@@ -280,19 +278,20 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of the four kinds of classifier on the same train and test sides."""
     output = scratch_folder(spark, "compare")
-    metrics = run_comparison(spark, stage_labelled(spark, data_dir), output)
+    metrics = run_comparison(spark, labelled_tracks(spark, data_dir), output)
     return metrics.drop("parameters", "run_id", "seed")
 
 
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's score in the logistic regression's grid search, with the winner marked."""
-    output = scratch_folder(spark, "search")
-    return run_grid_search(spark, stage_labelled(spark, data_dir), output, families.Logistic())
+    path = scratch_table(labelled_tracks(spark, data_dir).select(*INPUT_COLUMNS))
+    return run_grid_search(spark, path, scratch_folder(spark, "search"), families.Logistic())
 
 
 def score_unlabelled_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for each complete track without one, by a saved and reloaded random forest."""
-    tracks, fitted = stage_labelled(spark, data_dir), scratch_folder(spark, "fit")
+    tracks = stage_table(labelled_tracks(spark, data_dir).select(*INPUT_COLUMNS))
+    fitted = scratch_folder(spark, "fit")
     run_fitting(spark, tracks, fitted, families.RandomForest())
     return run_scoring(spark, f"{fitted}/model", tracks, scratch_folder(spark, "score"))
 
@@ -307,8 +306,16 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_coefficients(tracks, schemas.RAW_FEATURES)
 
 
-def _train(spark: SparkSession, labelled_path: str, family: Family, tune: bool = True) -> DataFrame:
-    return run_training(spark, labelled_path, scratch_folder(spark, "train"), family, tune=tune)
+def _train(labelled: DataFrame, family: Family, tune: bool = True) -> DataFrame:
+    spark = labelled.sparkSession
+    return run_training(spark, labelled, scratch_folder(spark, "train"), family, tune=tune)
+
+
+def _all_for_training(
+    labelled: DataFrame, family: Family, seed: int, folds: int = FOLDS
+) -> TrainingSet:
+    tracks = storage.checkpoint(model_inputs(labelled, family.extra_columns))
+    return TrainingSet.of(tracks, seed, folds, family.extra_columns)
 
 
 def _split(tracks: DataFrame, seed: int, by: str = "track_id") -> DataFrame:

@@ -49,9 +49,9 @@ def start_session(name: str) -> SparkSession:
 
 def task_count(spark: SparkSession, n_rows: int, concurrent_jobs: int = 1) -> int:
     """Return the number of partitions for rows that an iterative fit passes over many times."""
-    cores = spark.sparkContext.defaultParallelism // concurrent_jobs
-    worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores)
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    worthwhile = math.ceil(n_rows / (MIN_ROWS_PER_TASK * concurrent_jobs))
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(worthwhile, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def run_together(

@@ -14,6 +14,9 @@ from songlab.sources import storage
 
 Schema = StructType | str
 
+# A job's input: the path of a Parquet table, or rows that the caller has at hand.
+Source = DataFrame | str
+
 CATALOG_TABLES = {
     "songs": schemas.SONGS,
     "song_files": schemas.SONG_FILES,
@@ -34,6 +37,11 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
     return reader.parquet(path)
 
 
+def open_source(spark: SparkSession, source: Source) -> DataFrame:
+    """Return the rows themselves, or the table at that path."""
+    return read_table(spark, source) if isinstance(source, str) else source
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the catalogue's tables from a data folder with its declared schema."""
     return read_table(spark, table_path(data_dir, name), CATALOG_TABLES[name])

@@ -54,6 +54,7 @@ class VersionedTable:
             return
         whole, *pending = [storage.size_in_bytes(self.spark, path) for _, path in live] or [0]
         kind = "changes" if whole > max(REWRITE_BYTES.of(self.spark), sum(pending)) else "whole"
+        changes = changes.select(self.schema.names)
         if live and kind == "whole":
             changes = self._rows(live).unionByName(changes)
         path = f"{self.folder}/{step:012d}-{kind}.parquet"
@@ -88,3 +89,8 @@ def counter_table(
         return rows.groupBy(*key_names).agg(*[F.sum(name).alias(name) for name in counters])
 
     return VersionedTable(spark, folder, schema, add_up)
+
+
+def distinct_table(spark: SparkSession, folder: str, columns: str) -> VersionedTable:
+    """A versioned table that holds each row once, however often it is added."""
+    return VersionedTable(spark, folder, StructType.fromDDL(columns), lambda rows: rows.distinct())

@@ -11,10 +11,10 @@ from songlab.models.classifier import GenreClassifier
 from songlab.models.encoding import FEATURE_COLUMNS
 from songlab.models.families import Logistic
 from songlab.operators.cleaning import prepared_songs
-from songlab.plans.training import run_fitting, stage_labelled
+from songlab.plans.training import labelled_tracks, run_fitting
 from songlab.sources.song_files import readable_songs
 from songlab.sources.storage import scratch_folder
-from songlab.sources.tables import table_path
+from songlab.sources.tables import Source, table_path
 from songlab.sources.versioned import VersionedTable, counter_table
 from songlab.streaming import runner
 from songlab.streaming.runner import CATCH_UP, Pace
@@ -53,7 +53,7 @@ def daily_genres(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_prediction(
-    spark: SparkSession, files_path: str, labelled_path: str, output: str, *, pace: Pace = CATCH_UP
+    spark: SparkSession, files_path: str, labelled: Source, output: str, *, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Predict the genre of arriving song files and append it to ``predictions``.
 
@@ -61,7 +61,7 @@ def start_prediction(
     Later starts load that model, so all files are judged by the same one.
     """
     if not GenreClassifier.is_saved(spark, f"{output}/model"):
-        run_fitting(spark, labelled_path, output, Logistic(), replace=True)
+        run_fitting(spark, labelled, output, Logistic(), replace=True)
     classifier = GenreClassifier.load(spark, f"{output}/model")
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -86,7 +86,7 @@ def stream_genre_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable delivery's predicted genre, once the streaming classifier has caught up."""
     output = scratch_folder(spark, "stream-predictions")
     files = table_path(data_dir, "song_files")
-    start_prediction(spark, files, stage_labelled(spark, data_dir), output).awaitTermination()
+    start_prediction(spark, files, labelled_tracks(spark, data_dir), output).awaitTermination()
     schema = "file_id long, track_id string, predicted_genre string"
     return runner.read_appended(spark, table_path(output, "predictions"), schema)
 

@@ -1,46 +1,59 @@
 """Importing and preparing songs as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from songlab import schemas
 from songlab.functions.music import DERIVED_COLUMNS
 from songlab.operators.cleaning import prepared_songs
-from songlab.operators.versions import newest_versions
+from songlab.session import run_together
+from songlab.sources.catalog import open_catalog
 from songlab.sources.song_files import readable_songs, rejected_files
 from songlab.sources.storage import scratch_folder
 from songlab.sources.tables import load, table_path
-from songlab.sources.versioned import VersionedTable
+from songlab.sources.versioned import VersionedTable, distinct_table
 from songlab.streaming import runner
 from songlab.streaming.runner import CATCH_UP, Pace
 
-_CATALOG = StructType(list(schemas.CATALOG)).add("n_versions", "long")
-
 
 def start_import(
     spark: SparkSession, files_path: str, output: str, *, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the newest version of every track in a catalogue, and set unreadable files aside.
 
-    Writes ``catalog``, to be read with ``imported_catalog``, and ``rejected_files``.
+    Writes ``catalog``, ``versions`` and ``rejected_files``, to be read with ``imported_catalog``
+    and ``files_set_aside``. A repeated delivery changes none of them, so the stream has no state.
     """
-    catalog = _catalog(spark, output)
+    catalog, versions, rejected = _import_tables(spark, output)
 
     def handle(files: DataFrame, number: int) -> None:
-        rejected = rejected_files(files).select("file_id", "path", "reason")
-        runner.append_batch(rejected, table_path(output, "rejected_files"), number)
-        versions = readable_songs(files, *schemas.PROVENANCE)
-        catalog.apply(number, versions.withColumn("n_versions", F.lit(1)))
+        songs = readable_songs(files, *schemas.PROVENANCE)
+        steps = [
+            partial(catalog.apply, number, songs),
+            partial(versions.apply, number, songs),
+            partial(rejected.apply, number, rejected_files(files)),
+        ]
+        run_together(spark, steps)
 
     files = runner.read_stream(spark, files_path, schemas.SONG_FILES, pace)
-    return runner.start_batches(runner.first_sightings(files, "file_id"), handle, output, pace)
+    return runner.start_batches(files, handle, output, pace)
+
 
+def imported_catalog(spark: SparkSession, output: str, *columns: Column | str) -> DataFrame:
+    """Each track's newest row, or its track_id and the given columns, and its n_versions."""
+    catalog, versions, _ = _import_tables(spark, output)
+    newest = catalog.read().select("track_id", *columns) if columns else catalog.read()
+    counts = versions.read().groupBy("track_id").agg(F.count("*").alias("n_versions"))
+    return newest.join(counts, "track_id", "left")
 
-def imported_catalog(spark: SparkSession, output: str) -> DataFrame:
-    """Each track's newest raw row, its file_id and modified_at, and its number of versions."""
-    return _catalog(spark, output).read()
+
+def files_set_aside(spark: SparkSession, output: str) -> DataFrame:
+    """The file_id, path and reason of each delivery that the stream could not import."""
+    _, _, rejected = _import_tables(spark, output)
+    return rejected.read()
 
 
 def start_preparation(
@@ -58,7 +71,7 @@ def stream_import_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     start_import(spark, table_path(data_dir, "song_files"), output).awaitTermination()
     shown = [*schemas.PROVENANCE, "title", "artist_id", "tempo", "year", "artist_terms"]
     n_beats = F.array_size("beats_start").alias("n_beats")
-    return imported_catalog(spark, output).select("track_id", *shown, n_beats, "n_versions")
+    return imported_catalog(spark, output, *shown, n_beats)
 
 
 def stream_prepare_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +83,10 @@ def stream_prepare_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.select("track_id", "year", *DERIVED_COLUMNS)
 
 
-def _catalog(spark: SparkSession, output: str) -> VersionedTable:
-    def merge(versions: DataFrame) -> DataFrame:
-        return newest_versions(versions, n_versions=F.sum("n_versions"))
-
-    return VersionedTable(spark, f"{output}/catalog", _CATALOG, merge)
+def _import_tables(spark: SparkSession, output: str) -> tuple[VersionedTable, ...]:
+    rejections = "file_id long, path string, reason string"
+    return (
+        open_catalog(spark, f"{output}/catalog"),
+        distinct_table(spark, f"{output}/versions", "track_id string, file_id long"),
+        distinct_table(spark, f"{output}/rejected_files", rejections),
+    )

@@ -4,11 +4,12 @@ A job keeps its progress in ``_progress`` inside its output folder, so its table
 what went into them cannot be parted by accident.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -43,11 +44,15 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
     """Pass each key on once, however late it comes again.
 
     No watermark may end that memory, so the keys, and only they, are kept in the state store.
-    Streaming deduplication does not combine rows before its shuffle, so a first step thins the
-    copies out per input partition; one much-repeated key then cannot swamp a task.
+    Streaming deduplication does not combine rows before its shuffle, so each task first drops the
+    copies within its Arrow batches; one much-repeated key then cannot swamp a task.
     """
-    salted = stream.withColumn("_origin", F.spark_partition_id())
-    return salted.dropDuplicates([key, "_origin"]).drop("_origin").dropDuplicates([key])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def start_appending(stream: DataFrame, path: str, output: str, pace: Pace) -> StreamingQuery:

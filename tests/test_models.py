@@ -25,7 +25,7 @@ from tests.checks import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql_r
 
 @pytest.fixture(scope="module")
 def tracks(spark, small_catalog):
-    return checkpoint(training.read_labelled(spark, training.stage_labelled(spark, small_catalog)))
+    return checkpoint(training.model_inputs(training.labelled_tracks(spark, small_catalog)))
 
 
 @pytest.fixture(scope="module")

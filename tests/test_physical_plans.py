@@ -19,7 +19,7 @@ def steps(plan: str) -> list[str]:
 
 def test_import_and_preparation_need_neither_a_shuffle_nor_python(spark, tiny_catalog):
     plan = plan_of(prepared_songs(readable_songs(load(spark, tiny_catalog, "song_files"))))
-    assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
+    assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Generate", "Project"}
     assert "StringEndsWith(path,.h5)" in plan and "audio_md5" not in plan
     assert "IsNotNull(analysis.tempo)" in plan and "atleastnnonnulls" not in plan
 

@@ -70,11 +70,12 @@ def test_indices_are_those_of_the_string_indexer(rows):
 
 def test_unseen_values_are_kept_skipped_or_refused(spark):
     indices = learn_indices(local_table(spark, ["b", "a", "b"], "text string"), ["text"])
-    new = local_table(spark, [(1, "a"), (2, "c"), (3, None)], "id int, text string")
-    assert_same_rows(apply_indices(new, "id", indices, ["text"]), [(1, 1, 0), (2, 2, 1), (3, 2, 1)])
-    assert_same_rows(apply_indices(new, "id", indices, ["text"], "skip"), [(1, 1, 0)])
-    with pytest.raises(PySparkException, match="unseen value at id"):
-        apply_indices(new, "id", indices, ["text"], "error").collect()
+    new = local_table(spark, [["a"], ["c"], [None]], "text string")
+    kept = [("a", 1, 0), ("c", 2, 1), (None, 2, 1)]
+    assert_same_rows(apply_indices(new, indices, ["text"]), kept)
+    assert_same_rows(apply_indices(new, indices, ["text"], "skip"), kept[:1])
+    with pytest.raises(PySparkException, match="unseen value in"):
+        apply_indices(new, indices, ["text"], "error").collect()
 
 
 def test_a_full_vocabulary_keeps_the_commonest_terms_with_the_idf_of_spark_ml(spark, tiny_catalog):

@@ -68,7 +68,7 @@ def test_the_import_keeps_the_newest_version(spark, odd_catalog, feed):
     catalog = intake.imported_catalog(spark, feed.output)
     catalog = catalog.withColumn("n_beats", F.array_size("beats_start"))
     assert_same_rows(catalog.select(expected.column_names), expected)
-    rejected = stored(feed.output, "rejected_files").drop_columns("batch")
+    rejected = intake.files_set_aside(spark, feed.output)
     assert_same_rows(rejected, run_sql(odd_catalog, importing_sql.REJECTED_FILES))
 
 
@@ -116,7 +116,7 @@ def test_prediction_fits_one_model_and_judges_each_file_once(spark, odd_catalog,
         fits.append(training.run_fitting(*arguments, **options))
 
     monkeypatch.setattr(genres, "run_fitting", fit_and_count)
-    labelled = training.stage_labelled(spark, odd_catalog)
+    labelled = training.labelled_tracks(spark, odd_catalog)
     feed.run_with_stop(genres.start_prediction, "song_files", labelled)
     assert len(fits) == 1
 

@@ -21,12 +21,12 @@ LABELLED_TRACKS = f"SELECT track_id, genre FROM {COMPLETE_TRACKS} JOIN {GENRES}
 
 @pytest.fixture(scope="module")
 def labelled(spark, small_catalog):
-    return training.stage_labelled(spark, small_catalog, "artist_id")
+    return scratch_table(training.labelled_tracks(spark, small_catalog))
 
 
 @pytest.fixture(scope="module")
 def odd_labelled(spark, odd_catalog):
-    return training.stage_labelled(spark, odd_catalog, "artist_terms")
+    return scratch_table(training.labelled_tracks(spark, odd_catalog))
 
 
 def pairs_of(predictions: list[dict], split: str) -> list[tuple[str, str]]:
