@@ -18,7 +18,7 @@ from songlab.sources.tables import OutputFolder, load, read_table, scratch_table
 from songlab.topics import description
 from songlab.topics.inference import infer_mixtures, mixture_rows
 from songlab.topics.lda import TOPIC_COUNTS, TOPIC_SEED, Corpus, held_out_fit, stacked_tables
-from songlab.topics.matching import match_genres, match_topics
+from songlab.topics.matching import match_genres, match_topics, renumbered
 from songlab.topics.model import TopicModel, with_probability
 from songlab.topics.stored import VotingLabeller, adapt
 
@@ -112,7 +112,8 @@ def run_topic_refit(
 ) -> DataFrame:
     """Fit topics from scratch and let each inherit the genre of its match in a stored model.
 
-    Writes ``topic_matching`` and ``song_topics``, which is returned. Songs without terms get none.
+    Writes ``topic_matching``, the new model under the stored numbers as ``topic_terms``, and
+    ``song_topics``, which is returned. Songs without terms get no topic.
     """
     folder = OutputFolder(spark, output, replace=replace)
     documents, corpus, model = _fit_genre_topics(read_table(spark, songs_path), seed)
@@ -123,7 +124,11 @@ def run_topic_refit(
         .join(F.broadcast(matching), "new_topic")
         .select("track_id", "new_topic", "stored_topic", genre_name("stored_topic").alias("genre"))
     )
-    written = folder.write_all(topic_matching=matching.coalesce(1), song_topics=song_topics)
+    written = folder.write_all(
+        topic_matching=matching.coalesce(1),
+        topic_terms=renumbered(model, matching, first_free=len(GENRES)).to_table(),
+        song_topics=song_topics,
+    )
     return written["song_topics"]
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from songlab.session import BROADCAST_BYTES, task_count
 from songlab.sources.storage import checkpoint
+from songlab.sources.tables import stage_table
 from songlab.topics import tasks
 from songlab.topics.inference import gather_items
 from songlab.topics.model import TERM_PRIOR, slot_sums, term_probabilities
@@ -97,7 +98,9 @@ def _iterate_by_join(
         stepped = gathered.mapInArrow(partial(tasks.step_joined, step), tasks.JOINED_STATE)
         state = checkpoint(stepped)
         units = state.select("units", F.posexplode("term_ids").alias("position", "term_id"))
-        weights = checkpoint(
+        # A checkpoint would keep the planner's size estimate, which each join then squares until
+        # planning takes hours. A written table is judged by its files.
+        weights = stage_table(
             priors.union(units.select("term_id", own_units))
             .groupBy("term_id")
             .agg(slot_sums("units", step.width).alias("topic_weights"))

@@ -1,6 +1,8 @@
 """Naming the topics of a new model, by pairing them with stored topics or with known genres."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,6 +34,14 @@ def match_topics(new: TopicModel, stored: TopicModel) -> DataFrame:
     return local_table(new.terms.sparkSession, rows, schema)
 
 
+def renumbered(new: TopicModel, matching: DataFrame, first_free: int) -> TopicModel:
+    """Return the model with each topic under its match's number, or else under a free one."""
+    matches = dict(matching.select("new_topic", "stored_topic").dropna().collect())
+    free = (number for number in count(first_free) if number not in matches.values())
+    numbers = [matches[topic] if topic in matches else next(free) for topic in new.topics]
+    return replace(new, topics=numbers)
+
+
 def match_genres(tracks: DataFrame, topics: Sequence[int]) -> DataFrame:
     """Give topics distinct genre names so that the most tracks keep the genre they are known by.
 

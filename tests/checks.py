@@ -85,9 +85,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected, tolerance: float =
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 

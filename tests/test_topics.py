@@ -14,7 +14,7 @@ from songlab.plans.shared_sql import COMPLETE_TRACKS
 from songlab.sources.tables import load, local_table, table_path
 from songlab.topics import em
 from songlab.topics.lda import FITTING_PRIOR, Corpus, held_out_fit
-from songlab.topics.matching import best_pairing, match_genres, match_topics
+from songlab.topics.matching import best_pairing, match_genres, match_topics, renumbered
 from songlab.topics.model import TopicModel
 from songlab.topics.stored import adapt
 from tests import brute_force
@@ -75,7 +75,9 @@ def test_a_model_too_large_to_broadcast_is_updated_alike(spark, odd_catalog):
     with settings(spark, AS_IF_LARGE):
         model = TopicModel.load(spark, table_path(odd_catalog, "topic_terms"))
         documents = leading_documents(load(spark, odd_catalog, "songs"))
-        assert_same_weights(adapt(model, documents, iterations=3), expected)
+        adapted = adapt(model, documents, iterations=3)
+    assert_same_weights(adapted, expected)
+    assert "E+" not in plan_of(adapted.terms, "cost"), "size estimates grow with the iterations"
 
 
 @pytest.mark.parametrize("n_tasks", [3, em.UNCOMBINED_TASKS + 3])
@@ -150,8 +152,9 @@ def test_top_terms_of_fitted_topics_occur_together(spark, small_catalog):
     assert len(tracks) >= 30 and np.mean(attract) >= 0.5
 
 
-def test_refitted_topics_find_their_stored_genres(spark, small_catalog):
-    rows = rows_of(labelling.refit_topics_keep_labels(spark, small_catalog))
+def test_refitted_topics_find_their_stored_genres(spark, small_catalog, tmp_path):
+    paths = [table_path(small_catalog, name) for name in ("songs", "topic_terms")]
+    rows = rows_of(labelling.run_topic_refit(spark, *paths, str(tmp_path)))
     corpus = brute_force.documents(small_catalog)
     topics, weights = brute_force.stored_model(small_catalog)
     assert sorted(row[0] for row in rows) == sorted(track for track in corpus if corpus[track])
@@ -165,6 +168,12 @@ def test_refitted_topics_find_their_stored_genres(spark, small_catalog):
     ]
     assert np.mean(kept) >= 0.4
 
+    saved_topics, saved = brute_force.stored_model(tmp_path)
+    phi, worth = brute_force.probabilities(saved), brute_force.idf(corpus)
+    assert saved_topics == topics
+    for track, _, old, _ in rows:
+        assert old == topics[brute_force.mixture(corpus[track], phi, FITTING_PRIOR, worth).argmax()]
+
 
 def test_the_topic_count_with_the_lowest_perplexity_is_chosen(spark, small_catalog):
     rows = labelling.choose_topic_count(spark, small_catalog).collect()
@@ -196,7 +205,9 @@ def test_renumbered_topics_are_matched_and_a_spare_one_is_not(spark):
     new = [(0, "a", 3.0), (0, "b", 4.0), (1, "c", 1.0), (2, "d", 1.0)]
     old = [(7, "c", 9.0), (8, "b", 2.0)]
     models = [TopicModel.from_table(local_table(spark, rows, schema)) for rows in (new, old)]
-    assert_same_rows(match_topics(*models), [(0, 8, 0.8), (1, 7, 1.0), (2, None, None)])
+    matching = match_topics(*models)
+    assert_same_rows(matching, [(0, 8, 0.8), (1, 7, 1.0), (2, None, None)])
+    assert renumbered(models[0], matching, first_free=10).topics == [8, 7, 10]
 
 
 @pytest.mark.parametrize("shape", [(4, 4), (3, 6), (6, 3), (2, 0)])
