@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from songlab.errors import UnusableInputError
 from songlab.models.families import FAMILIES
 from songlab.plans import end_to_end, exploration, importing, labelling, preparation, training
 from songlab.plans.reports import REPORTS, run_report
@@ -93,7 +96,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["family"] = FAMILIES[arguments["family"]]
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
-    result = JOBS[job](start_session(f"songlab {job}"), **arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("songlab").setLevel(logging.INFO)
+    try:
+        result = JOBS[job](start_session(f"songlab {job}"), **arguments)
+    except (AnalysisException, FileExistsError, UnusableInputError) as error:
+        raise SystemExit(f"songlab {job}: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab import schemas
+from songlab.errors import UnusableInputError
 from songlab.functions.lists import add_lists, subtract_lists
 from songlab.functions.values import finite
 from songlab.operators.joins import Lookup
@@ -126,7 +127,7 @@ def count_genres(tracks: DataFrame) -> dict[str, int]:
     counts = tracks.groupBy("genre").count().orderBy(F.desc("count"), "genre")
     found = counts.take(MAX_GENRES + 1)
     if len(found) > MAX_GENRES:
-        raise ValueError(f"a classifier can tell at most {MAX_GENRES} genres apart")
+        raise UnusableInputError(f"a classifier can tell at most {MAX_GENRES} genres apart")
     return dict(found)
 
 

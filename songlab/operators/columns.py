@@ -5,12 +5,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songlab.errors import UnusableInputError
+
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Raise a ValueError that names every expected column the rows lack."""
+    """Raise an error that names every expected column the rows lack."""
     unknown = sorted(set(names) - set(rows.columns))
     if unknown:
-        raise ValueError(f"missing columns {unknown}; found {rows.columns}")
+        raise UnusableInputError(f"missing columns {unknown}; found {rows.columns}")
 
 
 def reshape(

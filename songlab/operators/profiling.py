@@ -34,7 +34,7 @@ def missing_profile(
 def column_decisions(
     rows: DataFrame, sparse_from: float = SPARSE_FROM, mostly_zero_above: float = MOSTLY_ZERO_ABOVE
 ) -> DataFrame:
-    """Judge each scalar column as 'sparse', 'mostly_zero' or 'keep' by its share of such rows."""
+    """Class each scalar column as 'sparse', 'mostly_zero' or 'keep' by its share of such rows."""
     decision = (
         F.when(F.col("missing_fraction") >= sparse_from, "sparse")
         .when(F.col("zero_fraction") > mostly_zero_above, "mostly_zero")

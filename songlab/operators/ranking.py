@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlab.operators.joins import Lookup
+from songlab.session import MAX_SKETCHES
 from songlab.sources.storage import checkpoint
 
 # Up to this rank Spark itself trims each task's rows before it shuffles them to a window.
 _TRIMMED_BY_SPARK = "spark.sql.optimizer.windowGroupLimitThreshold"
 _HEATS = 256
+_LOOKAHEAD = 5
 
 
 def number_rows(
@@ -92,6 +94,19 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, name: str
     return rows.orderBy(*order).limit(n).select(position.alias(name), "*")
 
 
+def first_distinct(rows: DataFrame, key: str, n: int, name: str) -> DataFrame:
+    """Keep one row for each of the ``n`` smallest keys, which are never null, numbered from 1.
+
+    A scan of the key alone nearly always finds the last key wanted, so that only rows up to it
+    are read and shuffled. If a heap of copies hides that key, all rows are.
+    """
+    keys = rows.select(key).coalesce(MAX_SKETCHES).orderBy(key).take(_LOOKAHEAD * n)
+    smallest = list(dict.fromkeys(value for (value,) in keys))
+    if 0 < n <= len(smallest):
+        rows = rows.where(F.col(key) <= smallest[n - 1])
+    return first_rows(rows.dropDuplicates([key]), [key], n, name)
+
+
 def _cut_into_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlab.operators.ranking import first_rows
+from songlab.session import MAX_SKETCHES
 from songlab.sources.tables import local_table
 
-# Scans are coalesced to this many tasks, which bounds the sketches that the last task must merge.
-MAX_SKETCHES = 4_096
-
 # The relative standard error of a distinct count.
 DISTINCT_ERROR = 0.01
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from songlab.functions.values import finite, is_finite
 from songlab.operators.ranking import values_at_shares
-from songlab.operators.sketches import MAX_SKETCHES
+from songlab.session import MAX_SKETCHES
 from songlab.sources.storage import checkpoint
 from songlab.sources.tables import local_table
 

@@ -11,7 +11,7 @@ from songlab.plans.preparation import write_prepared
 from songlab.plans.training import run_training
 from songlab.sources.resume import ResumableFolder
 from songlab.sources.storage import scratch_folder
-from songlab.sources.tables import OutputFolder, read_table, table_path
+from songlab.sources.tables import OutputFolder, read_input, read_table, table_path
 
 
 def run_all_stages(
@@ -25,7 +25,7 @@ def run_all_stages(
     job = ResumableFolder(spark, output, files=files_path, seed=seed)
 
     def import_files(folder: str) -> None:
-        files = read_table(spark, files_path, schemas.SONG_FILES)
+        files = read_input(spark, files_path, schemas.SONG_FILES)
         write_imported(files, OutputFolder(spark, folder), "file_id")
 
     raw = table_path(job.stage("import", import_files), "songs")

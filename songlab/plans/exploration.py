@@ -14,7 +14,15 @@ from songlab.operators.clouds import word_weights
 from songlab.operators.labels import with_genre
 from songlab.operators.ranking import top_per_group
 from songlab.sources.storage import checkpoint, scratch_folder
-from songlab.sources.tables import OutputFolder, Source, load, open_source, read_table, table_path
+from songlab.sources.tables import (
+    OutputFolder,
+    Source,
+    load,
+    open_source,
+    read_input,
+    read_table,
+    table_path,
+)
 from songlab.topics.description import top_terms
 
 # The measures of the pair plot, of the charts by year, and of the charts by genre.
@@ -68,7 +76,7 @@ def run_exploration(
         histograms=statistics.histograms(dated, extremes),
         pair_densities=statistics.pair_densities(dated, extremes),
         correlations=statistics.correlations(tracks, schemas.SONG_MEASURES),
-        topic_clouds=_topic_clouds(read_table(spark, topics_path, schemas.TOPIC_TERMS)),
+        topic_clouds=_topic_clouds(read_input(spark, topics_path, schemas.TOPIC_TERMS)),
     )
     return written["series"]
 

@@ -11,6 +11,7 @@ from songlab.operators.cleaning import prepared_songs, select_measures
 from songlab.operators.columns import reshape
 from songlab.operators.indexing import apply_indices, learn_indices
 from songlab.operators.labels import known_genres, with_genre
+from songlab.sources.storage import checkpoint
 from songlab.sources.tables import load, stage_table
 
 TEXT_COLUMNS = (*schemas.TONAL_COLUMNS, *schemas.NAME_COLUMNS)
@@ -60,7 +61,7 @@ def index_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's artist and release numbers of each delivery, with its unseen values."""
     columns = ["artist_id", "artist_name", "release"]
     tracks = load(spark, data_dir, "songs").select("track_id", *columns).distinct()
-    deliveries = (
+    deliveries = checkpoint(
         load(spark, data_dir, "song_files")
         .where(F.isnotnull("metadata"))
         .select("file_id", *[f"metadata.{name}" for name in columns])

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab import schemas
+from songlab.errors import UnusableInputError
 from songlab.functions.music import leading_terms
 from songlab.operators.joins import Lookup, balanced_join, merge_with_suffixes
-from songlab.operators.ranking import first_rows
+from songlab.operators.ranking import first_distinct
 from songlab.operators.versions import delivery_actions
 from songlab.sources.catalog import open_catalog
 from songlab.sources.containers import decode_containers, read_containers
 from songlab.sources.label_files import malformed_lines, read_lines, typed_labels
 from songlab.sources.song_files import readable_songs, rejected_files
 from songlab.sources.storage import scratch_folder
-from songlab.sources.tables import OutputFolder, load, read_table, table_path
+from songlab.sources.tables import OutputFolder, load, read_input, read_table, table_path
 
 PAGE_SIZE = 20
 
@@ -37,7 +38,7 @@ def run_import(
     Writes ``songs`` and ``rejected_files``; every input record is in exactly one of them.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    return write_imported(read_table(spark, files_path, schemas.SONG_FILES), folder)
+    return write_imported(read_input(spark, files_path, schemas.SONG_FILES), folder)
 
 
 def write_imported(files: DataFrame, folder: OutputFolder, *keep: str) -> DataFrame:
@@ -69,11 +70,11 @@ def run_upsert(spark: SparkSession, songs_path: str, files_path: str, catalog: s
     nothing and a late old file never replaces a newer one.
     """
     table = open_catalog(spark, catalog)
-    files = read_table(spark, files_path, schemas.SONG_FILES)
+    files = read_input(spark, files_path, schemas.SONG_FILES)
     deliveries = readable_songs(files, *schemas.PROVENANCE)
     last = table.last_step()
     if last is None:
-        before = read_table(spark, songs_path, schemas.SONGS)
+        before = read_input(spark, songs_path, schemas.SONGS)
         table.apply(0, before.unionByName(deliveries, allowMissingColumns=True))
     else:
         before = table.read_unmerged()
@@ -89,7 +90,7 @@ def run_catalog_export(
     folder = OutputFolder(spark, output, replace=replace)
     table = open_catalog(spark, catalog)
     if table.last_step() is None:
-        raise FileNotFoundError(f"{catalog} holds no catalogue")
+        raise UnusableInputError(f"{catalog} holds no catalogue")
     return folder.write("songs", table.read().select(schemas.SONGS.names))
 
 
@@ -130,16 +131,9 @@ def upsert_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_songs(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The first tracks by id with their leading terms; the same page on every run."""
-    songs = load(spark, data_dir, "songs")
-    page = first_rows(songs.select("track_id").distinct(), ["track_id"], page_size, "position")
     shown = ["track_id", "artist_name", "title", "year", leading_terms().alias("leading_terms")]
-    return (
-        songs.join(F.broadcast(page), "track_id")
-        .select("position", *shown)
-        .dropDuplicates(["position"])
-        .orderBy("position")
-        .limit(page_size)
-    )
+    songs = load(spark, data_dir, "songs").select(*shown)
+    return first_distinct(songs, "track_id", page_size, "position")
 
 
 def read_label_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,18 +42,18 @@ def run_labelling(
     """
     folder = OutputFolder(spark, output, replace=replace)
     prepared = read_table(spark, prepared_path)
-    documents = leading_documents(prepared, key)
-    corpus = Corpus.of(documents)
+    corpus = Corpus.of(leading_documents(prepared, key))
     models = corpus.fit(sorted({*TOPIC_COUNTS, len(genres)}), seed=seed)
-    songs = prepared.dropDuplicates([key]).select("*", leading_document())
-    labelled = corpus.with_topic(songs, models[len(genres)])
-    labelled = labelled.withColumn("genre", genre_name("topic", genres))
-    written = folder.write_all(
-        labelled=labelled.select(*prepared.columns, "genre"),
-        song_topics=labelled.select(key, "topic", "genre"),
-        **_model_tables(models, len(genres)),
-    )
-    return written["song_topics"]
+    topics = corpus.best_topics(models[len(genres)])
+
+    def label(songs: DataFrame) -> DataFrame:
+        keys = prepared.select(leading_document())
+        with_topic = topics.attach(songs.select("*", leading_document()), keys=keys)
+        return with_topic.withColumn("genre", genre_name("topic", genres))
+
+    labelled = label(prepared.dropDuplicates([key])).drop("terms", "topic")
+    written = folder.write_all(labelled=labelled, **_model_tables(models, len(genres)))
+    return folder.write("song_topics", label(written["labelled"]).select(key, "topic", "genre"))
 
 
 def run_topic_fitting(
@@ -119,7 +119,8 @@ def run_topic_refit(
     documents, corpus, model = _fit_genre_topics(read_table(spark, songs_path), seed)
     matching = match_topics(model, TopicModel.load(spark, topics_path))
     song_topics = (
-        corpus.with_topic(documents, model)
+        corpus.best_topics(model)
+        .attach(documents)
         .withColumnRenamed("topic", "new_topic")
         .join(F.broadcast(matching), "new_topic")
         .select("track_id", "new_topic", "stored_topic", genre_name("stored_topic").alias("genre"))
@@ -157,10 +158,10 @@ def refit_topics_keep_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_topics_by_known_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name that suits each of ten freshly fitted topics, judged by its labelled tracks."""
+    """The name that suits each of ten freshly fitted topics, going by its labelled tracks."""
     documents, corpus, model = _fit_genre_topics(load(spark, data_dir, "songs"))
     labelled = with_genre(documents, load(spark, data_dir, "song_genres"))
-    return match_genres(corpus.with_topic(labelled, model), model.topics)
+    return match_genres(corpus.best_topics(model).attach(labelled), model.topics)
 
 
 def choose_topic_count(spark: SparkSession, data_dir: str, seed: int = TOPIC_SEED) -> DataFrame:
@@ -169,7 +170,7 @@ def choose_topic_count(spark: SparkSession, data_dir: str, seed: int = TOPIC_SEE
     A fifth of the distinct term lists is held out. Holding out tracks would leak, because an
     artist's other tracks have the same terms. Ties go to the smaller model.
     """
-    documents = leading_documents(load(spark, data_dir, "songs"))
+    documents = checkpoint(leading_documents(load(spark, data_dir, "songs")))
     is_held_out = split_of("terms", seed) == "test"
     corpus = Corpus.of(documents.where(~is_held_out))
     models = corpus.fit(TOPIC_COUNTS, seed=seed)
@@ -216,7 +217,7 @@ def _fit_genre_topics(
     songs: DataFrame, seed: int = TOPIC_SEED
 ) -> tuple[DataFrame, Corpus, TopicModel]:
     """Return the documents that have terms, the corpus, and a model with one topic per genre."""
-    documents = leading_documents(songs)
+    documents = checkpoint(leading_documents(songs))
     corpus = Corpus.of(documents)
     (model,) = corpus.fit([len(GENRES)], seed=seed).values()
     return documents.where(has_items("terms")), corpus, model

@@ -11,7 +11,7 @@ from songlab.operators import cleaning, profiling, statistics
 from songlab.operators.columns import reshape
 from songlab.operators.labels import with_genre
 from songlab.sources.storage import scratch_folder
-from songlab.sources.tables import OutputFolder, load, read_table, stage_table, table_path
+from songlab.sources.tables import OutputFolder, load, read_input, stage_table, table_path
 
 SUMMARISED_COLUMNS = (*schemas.NUMERIC_FEATURES, *cleaning.UNANALYSED_COLUMNS, "year")
 
@@ -25,7 +25,7 @@ def run_preparation(
     ``missing_values``, ``empty_lists`` and ``summary``.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    return write_prepared(read_table(spark, songs_path, schemas.SONGS), folder)
+    return write_prepared(read_input(spark, songs_path, schemas.SONGS), folder)
 
 
 def write_prepared(songs: DataFrame, folder: OutputFolder) -> DataFrame:
@@ -54,7 +54,7 @@ def run_column_pruning(
     Writes ``songs`` without them, and ``column_decisions``, which is returned.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    songs = read_table(spark, songs_path, schemas.SONGS)
+    songs = read_input(spark, songs_path, schemas.SONGS)
     decisions = folder.write("column_decisions", profiling.column_decisions(songs))
     folder.write("songs", profiling.keep_decided_columns(songs, decisions))
     return decisions

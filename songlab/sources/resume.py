@@ -1,6 +1,7 @@
 """Output folders of jobs that can be stopped and started again."""
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from songlab.sources.tables import is_finished, local_table, read_table, write_t
 _SETTINGS = "settings.parquet"
 _DONE = "_DONE"
 
+_log = logging.getLogger(__name__)
+
 
 class ResumableFolder:
     """A job's folder that remembers the job's settings and which of its stages are finished.
@@ -38,7 +41,9 @@ class ResumableFolder:
         The mark is made only after ``work`` returns. What a stopped attempt left is set aside.
         """
         folder = f"{self.folder}/{name}"
-        if not storage.exists(self.spark, f"{folder}/{_DONE}"):
+        if storage.exists(self.spark, f"{folder}/{_DONE}"):
+            _log.info("reusing the finished stage %s", folder)
+        else:
             storage.set_aside(self.spark, folder)
             work(folder)
             storage.make_folder(self.spark, f"{folder}/{_DONE}")

@@ -4,8 +4,11 @@ Everything goes through Hadoop's file system API, so a path may be local, on HDF
 store. Nothing here deletes data that an earlier run or anyone else wrote.
 """
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark's readers skip names that begin with an underscore.
 REPLACED_FOLDER = "_replaced"
 
+_log = logging.getLogger(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
@@ -61,14 +66,30 @@ def unique_stamp() -> str:
 
 def set_aside(spark: SparkSession, path: str) -> None:
     """Free a path by moving what it holds into ``_replaced`` beside it, where it is kept."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
+    if exists(spark, path):
+        target = _beside(spark, path, f"{REPLACED_FOLDER}/")
+        move(spark, path, target)
+        _log.info("moved %s to %s", path, target)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a free path to write to. What ``path`` holds makes way only once the block succeeds."""
+    if not exists(spark, path):
+        yield path
         return
-    parent = files.makeQualified(location).getParent().toString()
-    _, target = _locate(spark, f"{parent}/{REPLACED_FOLDER}/{unique_stamp()}-{location.getName()}")
-    files.mkdirs(target.getParent())
-    if not files.rename(location, target):
-        raise OSError(f"could not move {path} to {target.toString()}")
+    draft = _beside(spark, path, "_draft-")
+    yield draft
+    set_aside(spark, path)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder."""
+    (files, origin), (_, location) = _locate(spark, source), _locate(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(origin, location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -98,6 +119,12 @@ def _scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _beside(spark: SparkSession, path: str, prefix: str) -> str:
+    files, location = _locate(spark, path)
+    parent = files.makeQualified(location).getParent().toString().rstrip("/")
+    return f"{parent}/{prefix}{unique_stamp()}-{location.getName()}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,8 @@
 """Parquet tables: reading with a declared schema, and writing without ever losing older data."""
 
+import logging
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from songlab import schemas
+from songlab.operators.columns import require_columns
 from songlab.session import run_together
 from songlab.sources import storage
 
@@ -25,6 +28,8 @@ CATALOG_TABLES = {
     "topic_terms": schemas.TOPIC_TERMS,
 }
 
+_log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     """Return where the table of that name lies in a data or output folder."""
@@ -37,6 +42,15 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
     return reader.parquet(path)
 
 
+def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a job's input with a declared schema, refusing a table that lacks some of its columns.
+
+    Spark would fill those with nulls, and a job given the wrong table would quietly write nothing.
+    """
+    require_columns(read_table(spark, path), schema.names)
+    return read_table(spark, path, schema)
+
+
 def open_source(spark: SparkSession, source: Source) -> DataFrame:
     """Return the rows themselves, or the table at that path."""
     return read_table(spark, source) if isinstance(source, str) else source
@@ -59,13 +73,13 @@ def write_table(
 ) -> DataFrame:
     """Write rows as Parquet and return the written table, which has no lineage to recompute.
 
-    An existing table is an error, unless ``replace`` is set; then it is set aside and kept.
+    An existing table is an error, unless ``replace`` is set. Then it stays in place until the new
+    one is complete, and is set aside and kept.
     """
     spark = rows.sparkSession
-    if replace:
-        storage.set_aside(spark, path)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    with storage.replacing(spark, path) if replace else nullcontext(path) as target:
+        writer.parquet(target, mode="errorifexists", partitionBy=list(partition_by) or None)
     return read_table(spark, path, rows.schema)
 
 
@@ -102,7 +116,10 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table into the folder and return it as written."""
-        return write_table(rows, table_path(self.folder, name), replace=self.replace)
+        path = table_path(self.folder, name)
+        written = write_table(rows, path, replace=self.replace)
+        _log.info("wrote %s", path)
+        return written
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as written, by name."""

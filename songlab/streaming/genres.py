@@ -58,7 +58,7 @@ def start_prediction(
     """Predict the genre of arriving song files and append it to ``predictions``.
 
     The first start fits a logistic regression to the labelled table and saves it as ``model``.
-    Later starts load that model, so all files are judged by the same one.
+    Later starts load that model, so all files are scored by the same one.
     """
     if not GenreClassifier.is_saved(spark, f"{output}/model"):
         run_fitting(spark, labelled, output, Logistic(), replace=True)

@@ -4,6 +4,7 @@ A job keeps its progress in ``_progress`` inside its output folder, so its table
 what went into them cannot be parted by accident.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from songlab.sources.tables import is_finished, local_table, read_table, write_t
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -71,8 +74,9 @@ def start_batches(
         try:
             # The state store advances only if the whole batch is read, even when every table
             # already has it from before a stop.
-            batch.count()
+            n_rows = batch.count()
             handle(batch, number)
+            _log.info("added batch %d with %d rows to %s", number, n_rows, output)
         finally:
             batch.unpersist()
 

@@ -8,6 +8,7 @@ Documents stay where they are and only sums per term are shuffled. A model too l
 is joined to the documents instead, with the same result.
 """
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -31,6 +32,8 @@ CHECKPOINT_INTERVAL = 5
 # The term sums of up to this many tasks are fetched as they are; more are combined by a shuffle.
 UNCOMBINED_TASKS = 4
 
+_log = logging.getLogger(__name__)
+
 
 def estimate_weights(
     documents: DataFrame, start: DataFrame, step: Reweighting, iterations: int
@@ -49,7 +52,9 @@ def estimate_weights(
         documents.where(F.size("term_ids") > 0).select("copies", "term_ids", "weights")
     )
     even = F.lit(step.even_mixtures(1).ravel().tolist())
-    spread = documents.repartition(task_count(spark, documents.count()), "term_ids")
+    n_documents = documents.count()
+    _log.info("fitting %s topics to %d documents with %d terms", step.sizes, n_documents, n_terms)
+    spread = documents.repartition(task_count(spark, n_documents), "term_ids")
     state = checkpoint(spread.sortWithinPartitions("term_ids").withColumn("theta", even))
 
     fits_broadcast = n_terms * step.width * np.dtype(float).itemsize <= BROADCAST_BYTES.of(spark)
@@ -99,7 +104,7 @@ def _iterate_by_join(
         state = checkpoint(stepped)
         units = state.select("units", F.posexplode("term_ids").alias("position", "term_id"))
         # A checkpoint would keep the planner's size estimate, which each join then squares until
-        # planning takes hours. A written table is judged by its files.
+        # planning takes hours. A written table is sized by its files.
         weights = stage_table(
             priors.union(units.select("term_id", own_units))
             .groupBy("term_id")

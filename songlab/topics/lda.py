@@ -72,10 +72,10 @@ class Corpus:
         items = self.weigh(self.documents.select("terms", F.explode_outer("terms").alias("term")))
         return infer_mixtures(items, ["terms"], model)
 
-    def with_topic(self, documents: DataFrame, model: TopicModel) -> DataFrame:
-        """Add the most probable topic, the lowest on ties, to rows with the corpus's documents."""
+    def best_topics(self, model: TopicModel) -> Lookup:
+        """Each distinct document's most probable topic, the lowest on ties, by its terms."""
         best = self.mixtures(model).select("terms", argmax("mixture").alias("topic"))
-        return Lookup.build(best, "terms").attach(documents)
+        return Lookup.build(best, "terms")
 
     def weigh(self, items: DataFrame) -> DataFrame:
         """Give each single use of a ``term`` its weight: the term's idf, null if it is unknown."""

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab import schemas
+from songlab.errors import UnusableInputError
 from songlab.functions.values import is_finite
 from songlab.operators.joins import Lookup
 from songlab.sources.storage import checkpoint
-from songlab.sources.tables import read_table
+from songlab.sources.tables import read_input
 
 # Pseudo-counts that each term adds to each topic, and each topic to each document.
 TERM_PRIOR = 0.1
@@ -33,7 +34,7 @@ class TopicModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
         """Read a model that is stored as a table of topic, term and weight."""
-        return cls.from_table(read_table(spark, path, schemas.TOPIC_TERMS))
+        return cls.from_table(read_input(spark, path, schemas.TOPIC_TERMS))
 
     @classmethod
     def from_table(cls, topic_terms: DataFrame) -> "TopicModel":
@@ -41,7 +42,7 @@ class TopicModel:
         usable = usable_weights(topic_terms)
         found = usable.select("topic").distinct().orderBy("topic").take(MAX_TOPICS + 1)
         if len(found) > MAX_TOPICS:
-            raise ValueError(f"a topic model may have at most {MAX_TOPICS} topics")
+            raise UnusableInputError(f"a topic model may have at most {MAX_TOPICS} topics")
         topics = [topic for (topic,) in found]
         by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "weight")))
         dense = F.transform(

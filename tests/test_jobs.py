@@ -6,8 +6,15 @@ from statistics import fmean
 import pytest
 
 from songlab import cli, schemas
-from songlab.plans import end_to_end, importing, importing_sql, preparation, preparation_sql
-from songlab.sources.tables import table_path
+from songlab.plans import (
+    end_to_end,
+    importing,
+    importing_sql,
+    preparation,
+    preparation_sql,
+    training,
+)
+from songlab.sources.tables import scratch_table, table_path
 from tests import catalogs
 from tests.catalogs import delivery, song
 from tests.checks import AS_IF_LARGE, assert_same_rows, rows_of, run_sql, settings, stored
@@ -145,6 +152,20 @@ def test_the_command_line_chains_the_jobs(spark, tiny_catalog, tmp_path):
     assert list((tmp_path / "terms" / "term_counts").iterdir())
 
 
+def test_a_job_says_what_is_wrong_with_its_input(spark, tiny_catalog, tmp_path):
+    labelled = scratch_table(training.labelled_tracks(spark, tiny_catalog))
+    output, nowhere = str(tmp_path / "output"), str(tmp_path / "nowhere")
+    mistakes = {
+        "missing columns": ["prepare", table_path(tiny_catalog, "song_files"), output],
+        "does not exist": ["prepare", nowhere, output],
+        "holds no catalogue": ["export-catalog", nowhere, output],
+        "at least two folds": ["train", labelled, output, "perceptron", "--folds", "1"],
+    }
+    for complaint, command in mistakes.items():
+        with pytest.raises(SystemExit, match=complaint):
+            cli.main(command)
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stop:

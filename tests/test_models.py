@@ -25,12 +25,13 @@ from tests.checks import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql_r
 
 @pytest.fixture(scope="module")
 def tracks(spark, small_catalog):
-    return checkpoint(training.model_inputs(training.labelled_tracks(spark, small_catalog)))
+    labelled = training.labelled_tracks(spark, small_catalog)
+    return checkpoint(training.model_inputs(labelled, ["artist_terms"]))
 
 
 @pytest.fixture(scope="module")
 def training_set(tracks):
-    return TrainingSet.of(tracks, seed=3, folds=2)
+    return TrainingSet.of(tracks, seed=3, folds=2, extra_columns=["artist_terms"])
 
 
 def prepared(spark, *songs):
@@ -78,9 +79,10 @@ def test_unseen_names_and_bad_numbers_give_finite_features(spark, training_set):
     [
         (families.DecisionTree(), {"max_depth": (2, 6, 20), "min_leaf_rows": (5, 25)}),
         (families.Logistic(), {"max_iterations": (3, 50, 100), "l2_penalty": (0.5,)}),
+        (families.LogisticWithTerms(), {"max_iterations": (2, 5), "l2_penalty": (0.5,)}),
         (families.Perceptron(), {"hidden_layers": ("5-5",), "max_iterations": (20, 50, 60)}),
     ],
-    ids=["tree", "logistic", "perceptron"],
+    ids=["tree", "logistic", "logistic with terms", "perceptron"],
 )
 def test_shared_fits_score_like_separate_fits(training_set, family, grid):
     family.grid = grid

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from songlab.operators import terms
 from songlab.operators.indexing import apply_indices, learn_indices
-from songlab.operators.ranking import number_rows, top_per_group, values_at_shares
+from songlab.operators.ranking import first_distinct, number_rows, top_per_group, values_at_shares
 from songlab.sources.tables import load, local_table
 from tests.checks import AS_IF_LARGE, assert_same_rows, settings
 
@@ -50,6 +50,12 @@ def test_top_lists_are_exact_for_short_and_long_lists(rows, k):
     assert_same_rows(top_per_group(rows, ["grp"], ["value"], k), expected)
 
 
+@pytest.mark.parametrize("copies", [2, 500])
+def test_the_first_distinct_keys_are_found_behind_any_number_of_copies(spark, copies):
+    keys = local_table(spark, [*"edcb", *"a" * copies], "key string")
+    assert_same_rows(first_distinct(keys, "key", 3, "place"), [(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_quantiles_are_exact_with_repeated_values(rows):
     shares = {"low": 0.0, "q25": 0.25, "q50": 0.5, "high": 1.0}
     tallies = rows.groupBy("grp", (F.col("value") % 97).alias("value")).count()

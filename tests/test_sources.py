@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException, PySparkException, PythonException
 
 from songlab.plans import importing
 from songlab.session import REWRITE_BYTES
@@ -110,6 +110,15 @@ def test_a_table_is_replaced_only_on_request_and_the_old_one_is_kept(spark, tmp_
     assert (replaced.count(), read_table(spark, str(kept)).count()) == (5, 3)
 
 
+def test_a_table_stays_until_its_replacement_is_complete(spark, tmp_path):
+    path = table_path(str(tmp_path), "numbers")
+    old = write_table(spark.range(3), path)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        write_table(old.selectExpr("1 / id AS id"), path, replace=True)
+    new = write_table(old.selectExpr("id + 1 AS id"), path, replace=True)
+    assert_same_rows(new, [(1,), (2,), (3,)])
+
+
 @pytest.mark.parametrize("rewrite_bytes", [0, REWRITE_BYTES.default])
 def test_a_versioned_table_ignores_repeated_and_unfinished_steps(spark, tmp_path, rewrite_bytes):
     table = counter_table(spark, str(tmp_path), "id long", ["n"])

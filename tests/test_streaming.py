@@ -109,7 +109,7 @@ def test_labelling_recovers_from_a_stop_between_its_tables(spark, odd_catalog, f
     assert_same_rows(stored(feed.output, "file_genres").select(["file_id", "track_id"]), files)
 
 
-def test_prediction_fits_one_model_and_judges_each_file_once(spark, odd_catalog, feed, monkeypatch):
+def test_prediction_fits_one_model_and_scores_each_file_once(spark, odd_catalog, feed, monkeypatch):
     fits = []
 
     def fit_and_count(*arguments, **options):

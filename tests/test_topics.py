@@ -18,7 +18,7 @@ from songlab.topics.matching import best_pairing, match_genres, match_topics, re
 from songlab.topics.model import TopicModel
 from songlab.topics.stored import adapt
 from tests import brute_force
-from tests.checks import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql_rows
+from tests.checks import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings, sql_rows
 
 
 @pytest.fixture(scope="module")

@@ -198,10 +198,11 @@ def test_the_artist_matters_more_to_a_forest_than_the_key(spark, small_catalog):
 
 
 def test_a_few_equal_tracks_of_one_genre_can_be_learned(spark, tmp_path):
-    songs = [catalogs.song(f"T{number}") for number in range(12)]
+    songs = [catalogs.song(f"T{number}", artist_terms=[None]) for number in range(12)]
     genres = [{"track_id": song["track_id"], "genre": "rock"} for song in songs]
     data_dir = catalogs.write(tmp_path, songs=songs, song_genres=genres)
     assert {row.accuracy for row in training.compare_classifiers(spark, data_dir).collect()} == {1}
+    assert training.train_with_term_features(spark, data_dir).count() == len(songs)
     coefficients = training.logistic_coefficients(spark, data_dir).collect()
     assert [row.coefficient for row in coefficients] == [0] * 11
 
