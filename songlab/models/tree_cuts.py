@@ -5,8 +5,7 @@ trees of a forest are a smaller forest. A grid over depth and tree count therefo
 """
 
 import sys
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlab.sources.storage import scratch_folder
+from songlab.functions.lists import argmax
+from songlab.session import BROADCAST_BYTES
+from songlab.sources.storage import checkpoint, scratch_folder
 
 # Tasks receive what they use of this module with their closure, so executors need no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,11 +26,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A depth limit and a number of trees.
 Cut = tuple[int, int]
 
+# The fields used here of a node as Spark ML saves it.
+_SAVED_NODE = """id int, leftChild int, rightChild int, impurityStats array<double>,
+                 split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"""
+
 
 @dataclass(frozen=True)
-class Nodes:
-    """The nodes of all trees in flat arrays. A leaf is its own left and right child."""
+class Trees:
+    """The nodes of some trees in flat arrays. A leaf is its own left and right child."""
 
+    numbers: np.ndarray
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
@@ -37,67 +43,83 @@ class Nodes:
     right: np.ndarray
     class_shares: np.ndarray
 
-    def predict(self, features: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
-        """Return the predicted class of each row under each cut."""
+    @staticmethod
+    def node_bytes(n_classes: int) -> int:
+        """Return the room that one node takes: four numbers and its class shares."""
+        return np.dtype(float).itemsize * (4 + n_classes)
+
+    def votes(self, features: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+        """Return these trees' votes as a (row, cut, class) array."""
         rows = np.arange(len(features))
         at = np.repeat(self.roots[:, None], len(features), axis=1)
-        classes = np.zeros((len(features), len(cuts)))
+        votes = np.zeros((len(features), len(cuts), self.class_shares.shape[1]))
         for level in range(max(depth for depth, _ in cuts) + 1):
-            for column, (depth, n_trees) in enumerate(cuts):
+            for place, (depth, n_trees) in enumerate(cuts):
                 if depth == level:
-                    classes[:, column] = self.class_shares[at[:n_trees]].sum(axis=0).argmax(axis=1)
+                    votes[:, place] = self.class_shares[at[self.numbers < n_trees]].sum(axis=0)
             goes_left = features[rows, self.feature[at]] <= self.threshold[at]
             at = np.where(goes_left, self.left[at], self.right[at])
-        return classes
+        return votes
 
 
-@contextmanager
-def cut_predictions(
-    model: Model, rows: DataFrame, cuts: Sequence[Cut]
-) -> Iterator[list[DataFrame]]:
-    """Give, for each cut, the rows' label and prediction. All cuts share one pass over the rows.
+def cut_predictions(model: Model, rows: DataFrame, cuts: Sequence[Cut]) -> list[DataFrame]:
+    """Return, for each cut of a model over numeric features, the rows' label and prediction.
 
-    The nodes are broadcast, as Spark ML does with a forest that it applies. There are fewer than
-    2 ** (depth + 1) per tree, however many rows the model was fitted to.
+    As many trees as the broadcast limit allows vote in one pass over the rows, for all cuts at
+    once. That is at least one tree, which has fewer than 2 ** (depth + 1) nodes.
     """
     spark = rows.sparkSession
-    arrays = spark.sparkContext.broadcast(vars(read_nodes(spark, model)))
+    n_classes = model.numClasses
+    sizes = [tree.numNodes for tree in getattr(model, "trees", [model])]
+    at_once = max(1, BROADCAST_BYTES.of(spark) // (max(sizes) * Trees.node_bytes(n_classes)))
+    nodes = _node_table(spark, model)
+
+    no_votes = F.array_repeat(F.lit(0.0), len(cuts) * n_classes).alias("votes")
+    voted = rows.select("label", vector_to_array("features").alias("features"), no_votes)
+    for first in range(0, len(sizes), at_once):
+        trees = _fetch_trees(nodes.where(F.col("treeID").between(first, first + at_once - 1)))
+        voted = _add_votes(voted, trees, cuts)
+
+    own_votes = [F.slice("votes", place * n_classes + 1, n_classes) for place in range(len(cuts))]
+    winners = [argmax(votes).cast("double").alias("prediction") for votes in own_votes]
+    return [voted.select("label", winner) for winner in winners]
+
+
+def _add_votes(rows: DataFrame, trees: Trees, cuts: Sequence[Cut]) -> DataFrame:
+    arrays = rows.sparkSession.sparkContext.broadcast(vars(trees))
 
     @F.arrow_udf("array<double>")
-    def predict(features: pa.Array) -> pa.Array:
-        matrix = features.flatten().to_numpy().reshape(len(features), -1)
-        return pa.array(Nodes(**arrays.value).predict(matrix, cuts).tolist())
-
-    scored = rows.select("label", predict(vector_to_array("features")).alias("classes")).persist()
-    try:
-        yield [
-            scored.select("label", F.get("classes", column).alias("prediction"))
-            for column in range(len(cuts))
-        ]
-    finally:
-        scored.unpersist()
-        arrays.destroy()
-
-
-def read_nodes(spark: SparkSession, model: Model) -> Nodes:
-    """Get the nodes of a tree or forest over numeric features; Python sees them only when saved."""
+    def add(features: pa.Array, earlier: pa.Array) -> pa.Array:
+        votes = Trees(**arrays.value).votes(_as_matrix(features), cuts)
+        return pa.array(list(_as_matrix(earlier) + votes.reshape(len(features), -1)))
+
+    voted = checkpoint(rows.withColumn("votes", add("features", "votes")))
+    arrays.destroy()
+    return voted
+
+
+def _node_table(spark: SparkSession, model: Model) -> DataFrame:
+    """Python can see the nodes of a tree or forest only once it is saved."""
     path = f"{scratch_folder(spark, 'trees')}/model"
     model.save(path)
-    saved = spark.read.parquet(f"{path}/data")
-    if "treeID" in saved.columns:
-        saved = saved.select("treeID", "nodeData.*")
-    else:
-        saved = saved.withColumn("treeID", F.lit(0))
+    if model.hasParam("numTrees"):
+        reader = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>")
+        return reader.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    return spark.read.schema(_SAVED_NODE).parquet(f"{path}/data").withColumn("treeID", F.lit(0))
+
+
+def _fetch_trees(nodes: DataFrame) -> Trees:
     threshold = F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold")
     columns = ["treeID", "id", "leftChild", "rightChild", "split.featureIndex", "impurityStats"]
-    table = saved.select(*columns, threshold).toArrow()
+    table = nodes.select(*columns, threshold).toArrow()
     table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
 
     own = np.arange(len(table))
     root = own - table["id"].to_numpy()
     is_leaf = table["leftChild"].to_numpy() < 0
-    counts = table["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    return Nodes(
+    counts = _as_matrix(table["impurityStats"].combine_chunks())
+    return Trees(
+        numbers=np.unique(table["treeID"].to_numpy()),
         roots=np.unique(root),
         feature=np.where(is_leaf, 0, table["featureIndex"].to_numpy()),
         threshold=table["threshold"].to_numpy(),
@@ -105,3 +127,7 @@ def read_nodes(spark: SparkSession, model: Model) -> Nodes:
         right=np.where(is_leaf, own, root + table["rightChild"].to_numpy()),
         class_shares=counts / np.maximum(counts.sum(axis=1, keepdims=True), 1),
     )
+
+
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

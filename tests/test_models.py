@@ -16,6 +16,7 @@ from songlab.models.tree_cuts import cut_predictions
 from songlab.operators.cleaning import prepared_songs
 from songlab.plans import training
 from songlab.plans.shared_sql import GENRES, TRACKS
+from songlab.session import BROADCAST_BYTES
 from songlab.sources.storage import checkpoint
 from songlab.sources.tables import local_table
 from tests import brute_force
@@ -96,13 +97,15 @@ def test_shared_fits_score_like_separate_fits(training_set, family, grid):
             assert found.score == pytest.approx(evaluator.evaluate(alone))
 
 
-def test_cut_forests_predict_like_their_trees(training_set):
+@pytest.mark.parametrize("limit", [0, 25_000, BROADCAST_BYTES.default], ids=["one", "some", "all"])
+def test_cut_forests_predict_alike_however_many_trees_vote_at_once(spark, training_set, limit):
     family = families.RandomForest()
     with training_set.matrix(family) as matrix:
         forest = family.fit(training_set.problem(matrix), {"max_depth": 5, "n_trees": 4})
-        with cut_predictions(forest, matrix, [(5, 4), (5, 1)]) as (whole, first):
-            assert_same_rows(whole, forest.transform(matrix).select("label", "prediction"))
-            assert_same_rows(first, forest.trees[0].transform(matrix).select("label", "prediction"))
+        with settings(spark, {BROADCAST_BYTES.key: limit}):
+            whole, first = cut_predictions(forest, matrix, [(5, 4), (5, 1)])
+        assert_same_rows(whole, forest.transform(matrix).select("label", "prediction"))
+        assert_same_rows(first, forest.trees[0].transform(matrix).select("label", "prediction"))
 
 
 def test_the_first_grid_point_wins_a_tie_and_empty_folds_do_not_count():
