@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from songlab.errors import UnusableInputError
 from songlab.models.families import FAMILIES
 from songlab.plans import end_to_end, exploration, importing, labelling, preparation, training
-from songlab.plans.reports import REPORTS, run_report
+from songlab.plans.reports import REPORTS, run_report, show_table
 from songlab.session import start_session
 from songlab.streaming import genres, intake, monitoring
 from songlab.streaming.runner import CATCH_UP, Pace
@@ -39,6 +39,7 @@ JOBS: dict[str, Callable] = {
     "score": training.run_scoring,
     "all-stages": end_to_end.run_all_stages,
     "report": run_report,
+    "show": show_table,
     "stream-import": intake.start_import,
     "stream-prepare": intake.start_preparation,
     "stream-missing": monitoring.start_missing_monitor,
@@ -51,6 +52,7 @@ JOBS: dict[str, Callable] = {
 ARGUMENTS: dict[str, dict] = {
     "root": {"help": "folder with per-song containers at any depth"},
     "data_dir": {"help": "folder with the catalogue's tables, each named <table>.parquet"},
+    "path": {"help": "Parquet table"},
     "files_path": {"help": "Parquet table of song files"},
     "songs_path": {"help": "Parquet table of raw songs"},
     "text_path": {"help": "tab-separated label file, or a folder of them"},
@@ -70,6 +72,7 @@ ARGUMENTS: dict[str, dict] = {
     "genres": {"nargs": "+", "help": "names for the topics, in order"},
     "seed": {"type": int, "help": "seed of all random choices (default: %(default)s)"},
     "folds": {"type": int, "help": "number of cross-validation folds (default: %(default)s)"},
+    "rows": {"type": int, "help": "number of rows (default: %(default)s)"},
     "tune": {"action": argparse.BooleanOptionalAction, "help": "search the parameter grid"},
     "replace": {"action": "store_true", "help": "set existing tables aside instead of failing"},
 }

@@ -11,7 +11,7 @@ from songlab.plans import (
     preparation,
     training,
 )
-from songlab.sources.tables import OutputFolder
+from songlab.sources.tables import OutputFolder, read_table
 
 REPORTS = {
     report.__name__: report
@@ -67,3 +67,8 @@ def run_report(
     """Work out one report on a data folder and write it as a table of the same name."""
     folder = OutputFolder(spark, output, replace=replace)
     return folder.write(report, REPORTS[report](spark, data_dir))
+
+
+def show_table(spark: SparkSession, path: str, *, rows: int = importing.PAGE_SIZE) -> None:
+    """Print the first rows of a written table, such as a report."""
+    read_table(spark, path).show(rows, truncate=False)

@@ -115,7 +115,7 @@ def test_all_stages_resume_after_a_stop_and_learn(spark, large_catalog, tmp_path
     assert commonest <= 0.5 and accuracy >= commonest + 0.1
 
 
-def test_the_command_line_chains_the_jobs(spark, tiny_catalog, tmp_path):
+def test_the_command_line_chains_the_jobs(spark, tiny_catalog, tmp_path, capsys):
     commands = """
         import {data}/song_files.parquet {out}/raw
         prepare {out}/raw/songs.parquet {out}/clean
@@ -123,6 +123,7 @@ def test_the_command_line_chains_the_jobs(spark, tiny_catalog, tmp_path):
         label {prepared} {out}/topics --genres loud soft --seed 2
         explore {dated} {labelled} {out}/topics/topic_terms.parquet {out}/charts
         train {labelled} {out}/tree decision_tree --folds 2
+        show {out}/tree/report.parquet
         score {out}/tree/model {prepared} {out}/scored
         join-genres {prepared} {data}/song_genres.parquet {out}/known
         report genre_counts {data} {out}/report
@@ -138,6 +139,7 @@ def test_the_command_line_chains_the_jobs(spark, tiny_catalog, tmp_path):
     for command in commands.strip().splitlines():
         cli.main([word.format(**paths) for word in command.split()])
 
+    assert "|decision_tree|" in capsys.readouterr().out
     prepared = stored(tmp_path / "clean", "prepared")
     labelled = stored(tmp_path / "topics", "labelled")
     assert labelled.column_names == [*prepared.column_names, "genre"]

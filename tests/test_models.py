@@ -89,23 +89,23 @@ def test_shared_fits_score_like_separate_fits(training_set, family, grid):
     family.grid = grid
     shared = search.cross_validate(training_set, family)
     evaluator = MulticlassClassificationEvaluator(metricName=family.metric)
-    with training_set.matrix(family, 1) as matrix:
-        problem = training_set.problem(matrix.where("fold = 0"))
-        for parameters in family.candidates():
-            alone = family.fit(problem, parameters).transform(matrix.where("fold = 1"))
-            (found,) = [each for each in shared if (each.parameters, each.fold) == (parameters, 1)]
-            assert found.score == pytest.approx(evaluator.evaluate(alone))
+    matrix = training_set.matrix(family, 1)
+    problem = training_set.problem(matrix.where("fold = 0"))
+    for parameters in family.candidates():
+        alone = family.fit(problem, parameters).transform(matrix.where("fold = 1"))
+        (found,) = [each for each in shared if (each.parameters, each.fold) == (parameters, 1)]
+        assert found.score == pytest.approx(evaluator.evaluate(alone))
 
 
 @pytest.mark.parametrize("limit", [0, 25_000, BROADCAST_BYTES.default], ids=["one", "some", "all"])
 def test_cut_forests_predict_alike_however_many_trees_vote_at_once(spark, training_set, limit):
     family = families.RandomForest()
-    with training_set.matrix(family) as matrix:
-        forest = family.fit(training_set.problem(matrix), {"max_depth": 5, "n_trees": 4})
-        with settings(spark, {BROADCAST_BYTES.key: limit}):
-            whole, first = cut_predictions(forest, matrix, [(5, 4), (5, 1)])
-        assert_same_rows(whole, forest.transform(matrix).select("label", "prediction"))
-        assert_same_rows(first, forest.trees[0].transform(matrix).select("label", "prediction"))
+    matrix = training_set.matrix(family)
+    forest = family.fit(training_set.problem(matrix), {"max_depth": 5, "n_trees": 4})
+    with settings(spark, {BROADCAST_BYTES.key: limit}):
+        whole, first = cut_predictions(forest, matrix, [(5, 4), (5, 1)])
+    assert_same_rows(whole, forest.transform(matrix).select("label", "prediction"))
+    assert_same_rows(first, forest.trees[0].transform(matrix).select("label", "prediction"))
 
 
 def test_the_first_grid_point_wins_a_tie_and_empty_folds_do_not_count():
