@@ -9,6 +9,8 @@ is joined to the documents instead, with the same result.
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -36,17 +38,18 @@ _log = logging.getLogger(__name__)
 
 
 def estimate_weights(
-    documents: DataFrame, start: DataFrame, step: Reweighting, iterations: int
+    documents: DataFrame, start: DataFrame, step: Reweighting, iterations: int, warm_up: int = 0
 ) -> DataFrame:
     """Return term and topic_weights after the iterations.
 
     ``documents`` has copies, term_ids and weights. ``start`` has term, a term_id from 0 without
-    gaps, and the positive topic_weights to begin with. All mixtures begin even.
+    gaps, and the positive topic_weights to begin with. All mixtures begin even. In the first
+    ``warm_up`` iterations each document counts once, whatever its copies.
     """
     spark = documents.sparkSession
     start = checkpoint(start)
     n_terms = start.count()
-    if n_terms == 0:
+    if n_terms == 0 or iterations == 0:
         return start.select("term", "topic_weights")
     documents = checkpoint(
         documents.where(F.size("term_ids") > 0).select("copies", "term_ids", "weights")
@@ -54,33 +57,35 @@ def estimate_weights(
     even = F.lit(step.even_mixtures(1).ravel().tolist())
     n_documents = documents.count()
     _log.info("fitting %s topics to %d documents with %d terms", step.sizes, n_documents, n_terms)
-    spread = documents.repartition(task_count(spark, n_documents), "term_ids")
+    n_tasks = task_count(spark, n_documents)
+    spread = documents.repartition(n_tasks, "term_ids")
     state = checkpoint(spread.sortWithinPartitions("term_ids").withColumn("theta", even))
 
-    fits_broadcast = n_terms * step.width * np.dtype(float).itemsize <= BROADCAST_BYTES.of(spark)
-    iterate = _iterate_by_broadcast if fits_broadcast else _iterate_by_join
-    weights = iterate(state, start.select("term_id", "topic_weights"), step, iterations)
+    steps = [replace(step, counts_copies=done >= warm_up) for done in range(iterations)]
+    weights = start.select("term_id", "topic_weights")
+    if n_terms * step.width * np.dtype(float).itemsize <= BROADCAST_BYTES.of(spark):
+        weights = _iterate_by_broadcast(state, weights, steps, n_tasks)
+    else:
+        weights = _iterate_by_join(state, weights, steps)
     return checkpoint(start.select("term_id", "term").join(weights, "term_id").drop("term_id"))
 
 
 def _iterate_by_broadcast(
-    state: DataFrame, start: DataFrame, step: Reweighting, iterations: int
+    state: DataFrame, start: DataFrame, steps: Sequence[Reweighting], n_tasks: int
 ) -> DataFrame:
     spark = state.sparkSession
     first = start.toArrow()
-    weights = _as_matrix(first, (step.width, len(first)))
-    unit_sums = slot_sums("units", step.width)
-    combine = state.rdd.getNumPartitions() > UNCOMBINED_TASKS
+    weights = _as_matrix(first, (steps[0].width, len(first)))
     history: list[Broadcast] = []
-    for _ in range(iterations):
+    for step in steps:
         if len(history) == CHECKPOINT_INTERVAL:
             catch_up = partial(tasks.advance_mixtures, step, history)
             state = checkpoint(state.mapInArrow(catch_up, tasks.STATE))
             _release(history)
         history.append(spark.sparkContext.broadcast(weights / weights.sum(axis=1, keepdims=True)))
         units = state.mapInArrow(partial(tasks.sum_units, step, history), tasks.TERM_UNITS)
-        if combine:
-            units = units.groupBy("term_id").agg(unit_sums)
+        if n_tasks > UNCOMBINED_TASKS:
+            units = units.groupBy("term_id").agg(slot_sums("units", step.width))
         weights = TERM_PRIOR + _as_matrix(units.toArrow(), weights.shape)
     _release(history)
     term_ids = np.arange(weights.shape[1], dtype=np.int32)
@@ -90,15 +95,16 @@ def _iterate_by_broadcast(
 
 
 def _iterate_by_join(
-    state: DataFrame, weights: DataFrame, step: Reweighting, iterations: int
+    state: DataFrame, weights: DataFrame, steps: Sequence[Reweighting]
 ) -> DataFrame:
-    priors = weights.select("term_id", F.array_repeat(F.lit(TERM_PRIOR), step.width).alias("units"))
+    width = steps[0].width
+    priors = weights.select("term_id", F.array_repeat(F.lit(TERM_PRIOR), width).alias("units"))
     item = F.arrays_zip(F.col("term_ids").alias("term_id"), F.col("weights").alias("weight"))
-    own_units = F.slice("units", F.col("position") * step.width + 1, step.width)
+    own_units = F.slice("units", F.col("position") * width + 1, width)
     state = checkpoint(state.withColumn("document", F.monotonically_increasing_id()))
     keys = ["document", "copies", "theta"]
-    for _ in range(iterations):
-        phi = term_probabilities(weights, "term_id", step.width)
+    for step in steps:
+        phi = term_probabilities(weights, "term_id", width)
         gathered = gather_items(state.select(*keys, F.inline(item)), keys, phi)
         stepped = gathered.mapInArrow(partial(tasks.step_joined, step), tasks.JOINED_STATE)
         state = checkpoint(stepped)
@@ -108,7 +114,7 @@ def _iterate_by_join(
         weights = stage_table(
             priors.union(units.select("term_id", own_units))
             .groupBy("term_id")
-            .agg(slot_sums("units", step.width).alias("topic_weights"))
+            .agg(slot_sums("units", width).alias("topic_weights"))
         )
     return weights
 

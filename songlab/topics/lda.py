@@ -49,7 +49,8 @@ class Corpus:
     ) -> dict[int, TopicModel]:
         """Fit one model for each number of topics. They share every pass over the documents.
 
-        A model does not depend on which others are fitted with it.
+        A model does not depend on which others are fitted with it. Copies count only in the second
+        half of the iterations, so that a prolific artist cannot claim a topic before genres form.
         """
         noise = [
             1 + START_NOISE * uniform("term", seed, f"topic {topic} of {size}")
@@ -60,7 +61,8 @@ class Corpus:
             "term", "term_id", F.array(*noise).alias("topic_weights")
         )
         vectors = terms.term_vectors(self.documents, self.vocabulary, ["terms", "copies"])
-        fitted = estimate_weights(vectors, start, Reweighting(sizes, FITTING_PRIOR), iterations)
+        step = Reweighting(sizes, FITTING_PRIOR)
+        fitted = estimate_weights(vectors, start, step, iterations, warm_up=iterations // 2)
         models = {}
         for size, first in zip(sizes, accumulate(sizes, initial=1)):
             own = fitted.withColumn("topic_weights", F.slice("topic_weights", first, size))

@@ -28,6 +28,7 @@ class Reweighting:
 
     sizes: Sequence[int]
     document_prior: float
+    counts_copies: bool = True
 
     @property
     def width(self) -> int:
@@ -38,6 +39,10 @@ class Reweighting:
         """Return theta with equal shares for each model's topics."""
         return self._normalise(np.ones((self.width, n_documents)))
 
+    def copies(self, documents: pa.RecordBatch) -> np.ndarray | int:
+        """Return how many times each document adds its units to the topics."""
+        return documents["copies"].to_numpy() if self.counts_copies else 1
+
     def share_out(self, theta: np.ndarray, phi: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Split each item's weight over each model's topics in proportion to theta * phi."""
         return self._normalise(phi * theta[:, None, :], weights)
@@ -59,7 +64,7 @@ def sum_units(step: Reweighting, history: Sequence[Broadcast], batches: Batches)
     totals = np.zeros_like(phi)
     for batch in batches:
         term_ids = padded(batch["term_ids"])
-        weights = padded(batch["weights"]) * batch["copies"].to_numpy()
+        weights = padded(batch["weights"]) * step.copies(batch)
         theta = _replay(step, history[:-1], batch)
         units = step.share_out(theta, phi.take(term_ids, axis=1), weights)
         for topic_totals, topic_units in zip(totals, units):
@@ -87,7 +92,7 @@ def step_joined(step: Reweighting, batches: Batches) -> Batches:
                 "term_ids": batch["known"],
                 "weights": batch["weights"],
                 "theta": as_lists(step.next_mixtures(units)),
-                "units": as_lists(units * batch["copies"].to_numpy()),
+                "units": as_lists(units * step.copies(batch)),
             }
         )
 

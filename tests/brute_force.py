@@ -62,20 +62,26 @@ def estimate(
     prior: float = PRIOR,
     worth: dict | None = None,
     iterations: int = ITERATIONS,
+    warm_up: int = 0,
 ) -> dict[str, np.ndarray]:
-    """Each term's topic weights after re-estimating topics and mixtures together."""
+    """Each term's topic weights after re-estimating topics and mixtures together.
+
+    During the warm-up, the tracks with the same terms weigh as much together as one does later.
+    """
+    copies = Counter(tuple(sorted(terms)) for terms in corpus.values())
     size = len(next(iter(start.values())))
     thetas = dict.fromkeys(corpus, np.full(size, 1 / size))
     weights = start
-    for _ in range(iterations):
+    for done in range(iterations):
         phi = probabilities(weights)
         weights = {term: np.full(size, PRIOR) for term in start}
         for track, terms in corpus.items():
             received = np.full(size, prior)
+            share = 1 / copies[tuple(sorted(terms))] if done < warm_up else 1
             for term in terms:
                 if term in phi:
                     units = _units(term, thetas[track], phi, worth)
-                    weights[term] += units
+                    weights[term] += share * units
                     received += units
             thetas[track] = _shares(received)
     return weights

@@ -85,13 +85,21 @@ def test_models_fitted_together_match_brute_force(odd_catalog, odd_corpus, monke
     monkeypatch.setattr(em, "task_count", lambda spark, n_rows: n_tasks)
     corpus = brute_force.documents(odd_catalog)
     worth = brute_force.idf(corpus)
-    iterations = 2 * em.CHECKPOINT_INTERVAL + 1
+    warm_up = em.CHECKPOINT_INTERVAL
+    iterations = 2 * warm_up + 1
     for size, model in odd_corpus.fit([2, 3], iterations).items():
         start = weights_of(odd_corpus.fit([size], iterations=0)[size])
-        expected = brute_force.estimate(corpus, start, FITTING_PRIOR, worth, iterations)
+        expected = brute_force.estimate(corpus, start, FITTING_PRIOR, worth, iterations, warm_up)
         assert_same_weights(model, expected)
 
 
+def test_models_too_large_to_broadcast_are_fitted_alike(spark, odd_corpus):
+    expected = odd_corpus.fit([2, 3], iterations=2)
+    with settings(spark, AS_IF_LARGE):
+        for size, model in odd_corpus.fit([2, 3], iterations=2).items():
+            assert_same_weights(model, weights_of(expected[size]))
+
+
 def test_held_out_fit_matches_brute_force(spark, odd_catalog, odd_corpus):
     models = odd_corpus.fit([3], iterations=4)
     phi = brute_force.probabilities(weights_of(models[3]))
