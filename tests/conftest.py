@@ -12,8 +12,8 @@ from tests import catalogs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that nothing can rely on the session's time zone."""
-    session = (
+    """A session far from UTC, started in a folder where tasks cannot import the library."""
+    builder = (
         SparkSession.builder.master("local[*]")
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
@@ -21,8 +21,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -31,17 +33,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_catalog() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_catalog() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_catalog() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -31,6 +31,13 @@ def test_every_file_is_imported_or_set_aside(spark, odd_catalog, tmp_path):
         importing.run_import(spark, files_path, str(tmp_path))
 
 
+def test_several_tables_of_files_are_imported_by_a_pattern(spark, tmp_path):
+    for number, track_id in enumerate("AB"):
+        catalogs.write(tmp_path / "in" / track_id, song_files=[delivery(number, song(track_id))])
+    songs = importing.run_import(spark, f"{tmp_path}/in/*/song_files.parquet", f"{tmp_path}/out")
+    assert_same_rows(songs.select("track_id"), [("A",), ("B",)])
+
+
 def test_quarantined_records_are_whole(spark, small_catalog, tmp_path):
     importing.run_quarantine(spark, table_path(small_catalog, "song_files"), str(tmp_path))
     quarantine, files = stored(tmp_path, "quarantine"), stored(small_catalog, "song_files")

@@ -8,17 +8,19 @@ import numpy as np
 import pytest
 
 from songlab.functions.music import GENRES
+from songlab.operators.cleaning import prepared_songs
 from songlab.operators.terms import leading_documents
 from songlab.plans import labelling
 from songlab.plans.shared_sql import COMPLETE_TRACKS
-from songlab.sources.tables import load, local_table, table_path
+from songlab.session import Setting
+from songlab.sources.tables import load, local_table, scratch_table, table_path
 from songlab.topics import em
 from songlab.topics.lda import FITTING_PRIOR, Corpus, held_out_fit
 from songlab.topics.matching import best_pairing, match_genres, match_topics, renumbered
 from songlab.topics.model import TopicModel
 from songlab.topics.stored import adapt
 from tests import brute_force
-from tests.checks import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings, sql_rows
+from tests.checks import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings, sql_rows, stored
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +118,27 @@ def test_held_out_fit_matches_brute_force(spark, odd_catalog, odd_corpus):
     documents = local_table(spark, [[terms] for terms in held_out], "terms array<string>")
     expected = [(3, len(chances), total, math.exp(-total / len(chances)))]
     assert_same_rows(held_out_fit(odd_corpus, models, documents), expected)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(held_out_fit(odd_corpus, models, documents), expected)
+
+
+def test_songs_joined_to_their_topics_get_the_strongest(spark, odd_catalog, tmp_path, monkeypatch):
+    # As in a large catalogue, the model is broadcast but the table of distinct documents is not.
+    monkeypatch.setattr(em, "BROADCAST_BYTES", Setting("spark.songlab.unset", 1_000_000))
+    prepared = scratch_table(prepared_songs(load(spark, odd_catalog, "songs")))
+    with settings(spark, AS_IF_LARGE):
+        rows = rows_of(labelling.run_labelling(spark, prepared, str(tmp_path)))
+    complete = sql_rows(odd_catalog, f"SELECT track_id FROM {COMPLETE_TRACKS}")
+    assert [row[:1] for row in rows] == complete
+    labelled = stored(tmp_path, "labelled").select(["track_id", "genre"])
+    assert_same_rows(labelled, [(track, GENRES[topic]) for track, topic, _ in rows])
+
+    corpus = brute_force.documents(odd_catalog)
+    worth = brute_force.idf({track: corpus[track] for (track,) in complete})
+    phi = brute_force.probabilities(brute_force.stored_model(tmp_path)[1])
+    for track, topic, _ in rows:
+        mixture = brute_force.mixture(corpus[track], phi, FITTING_PRIOR, worth)
+        assert mixture[topic] == pytest.approx(mixture.max())
 
 
 def test_generated_labels_follow_the_terms(spark, small_catalog):
