@@ -32,6 +32,17 @@ def number_rows(
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add a column with the sum of ``value`` over a row and its group's earlier rows."""
+    sliced = checkpoint(_cut_into_slices(rows, group, order))
+    earlier = _slice_totals(sliced, group, F.sum(value)).select("_slice", "_before")
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = (F.col("_before") + F.sum(value).over(so_far)).alias(name)
+    return Lookup.build(earlier, "_slice").attach(sliced, "inner").select(*rows.columns, total)
+
+
 def values_at_shares(
     tallies: DataFrame, group: Sequence[str], value: str, count: str, shares: dict[str, float]
 ) -> DataFrame:
