@@ -63,14 +63,26 @@ def add_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.drop(*names).withColumnsRenamed(drafts)
 
 
-def add_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join one row of findings per doc_id, in place of any columns with the same names.
+def add_findings(documents: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
+    """Left-join one row of findings per ``key``, in place of any columns with the same names.
 
     The findings are measured. If they are small they are broadcast, and no text is shuffled.
     """
-    measured = Lookup.build(findings, "doc_id")
+    measured = Lookup.build(findings, "key")
     table = F.broadcast(measured.table) if measured.is_small else measured.table
-    return documents.drop(*findings.drop("doc_id").columns).join(table, "doc_id", "left")
+    others = documents.drop(*findings.drop("key").columns)
+    return others.join(table, key == table["key"], "left").drop(table["key"])
+
+
+def whole_row() -> Column:
+    """All of a caller's columns in one struct, where working columns cannot clash with them."""
+    return F.struct("*").alias("row")
+
+
+def unpack_row(rows: DataFrame, *added: str) -> DataFrame:
+    """Undo ``whole_row`` and add some working columns, in place of any with the same names."""
+    row = F.col("row").dropFields(*added) if added else F.col("row")
+    return rows.select(row.alias("row"), *added).select("row.*", *added)
 
 
 def as_threshold(similarity: float) -> Fraction:

@@ -54,10 +54,8 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
         kept = _verify(pairs, texts, threshold).attach(kept).where("matched IS NOT TRUE")
 
     # The kept line numbers travel under the name of the column that will replace them.
-    by_document = kept.select("place.*").groupBy("doc_id")
-    marked = columns.add_findings(
-        documents, by_document.agg(F.collect_list("line_no").alias("removed_lines"))
-    )
+    numbers = kept.groupBy("place.doc_id").agg(F.collect_list("place.line_no"))
+    marked = columns.add_findings(documents, numbers.toDF("key", "removed_lines"), F.col("doc_id"))
     rewrite = partial(_rewrite, kept=F.coalesce("removed_lines", F.array()))
     return columns.add_fields(marked, columns.let(F.split("text", "\n"), rewrite))
 

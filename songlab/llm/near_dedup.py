@@ -93,12 +93,12 @@ def drop_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()
     groups = near_duplicate_groups(documents, join).where("doc_id IS NOT NULL")
     by_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     special = Lookup.build(by_id.where("NOT kept OR n > 1").drop("n"), "doc_id")
-    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    packed = documents.select("doc_id", columns.whole_row())
     kept = special.attach(packed).where("kept IS NULL")
     repeated = Lookup.measure(special.table.where("kept"), "doc_id")
     if repeated.n_rows:
         kept = kept.union(repeated.attach(packed, "inner").dropDuplicates(["doc_id"]))
-    return kept.select("row.*")
+    return columns.unpack_row(kept)
 
 
 def _group(documents: DataFrame, join: ChosenPaths) -> tuple[DataFrame, Lookup]:

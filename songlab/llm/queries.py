@@ -1,12 +1,63 @@
 """Each corpus operator applied to the tables of a data folder, as a function of (spark, folder)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songlab.llm import line_dedup, near_dedup
-from songlab.sources.tables import read_table, table_path
+from songlab.llm import (
+    columns,
+    decontamination,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    url_filters,
+)
+from songlab.llm.url_filters import ALLOW, BLOCK, UrlRule
+from songlab.sources.tables import read_table, stage_table, table_path
+
+
+@dataclass(frozen=True)
+class Evaluation:
+    """A column of ``labels``, the fold that is held out, and the score that predicts label 1."""
+
+    label: str
+    folds: int
+    held_out_fold: int
+    threshold: float
+
+    def held_out(self) -> Column:
+        """Whether the CRC-32 of the doc_id's text falls into the held-out fold."""
+        fold = F.crc32(F.col("doc_id").cast("string")) % self.folds
+        return fold.eqNullSafe(self.held_out_fold)
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The doc_id and label of the rows that may be learned from."""
+        labels = load(spark, data_dir, "labels").where(~self.held_out())
+        return labels.select("doc_id", F.col(self.label).alias("label"))
+
+    def report(self, scored: DataFrame) -> DataFrame:
+        """Reduce scored documents to doc_id, held_out, score and predicted."""
+        predicted = (F.col("score") >= self.threshold).cast("int").alias("predicted")
+        return scored.select("doc_id", self.held_out().alias("held_out"), "score", predicted)
+
 
+QUALITY = Evaluation("quality", folds=4, held_out_fold=2, threshold=0.7)
+TOXICITY = Evaluation("toxic", folds=5, held_out_fold=0, threshold=toxicity.THRESHOLD)
 NEAR_COPIES = near_dedup.ChosenPaths(shingle_words=3, similarity=0.85)
+SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +65,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
+def toxic_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
+    """The lexicon learned from the folder's labelled documents outside the held-out fold."""
+    labels = TOXICITY.training_labels(spark, data_dir)
+    return toxicity.learn_lexicon(load(spark, data_dir, "documents"), labels)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are 0.8 similar to an earlier line."""
     cleaned = line_dedup.remove_repeated_lines(load(spark, data_dir, "documents"))
@@ -21,6 +78,90 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a 10-word window of the benchmark, and whose."""
+    marked = decontamination.mark_contamination(
+        load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    )
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return marked.select(
+        "doc_id",
+        columns.count_of(columns.text_or_empty(), decontamination.WORD).alias("n_words"),
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its nearest labelled neighbours, with a quarter held out."""
+    documents, labels = load(spark, data_dir, "documents"), QUALITY.training_labels(spark, data_dir)
+    model = quality_classifier.fit_quality_model(documents, labels)
+    return QUALITY.report(quality_classifier.score_quality(documents, model))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by 3-word shingles and a similarity of 0.85."""
     return near_dedup.near_duplicate_groups(load(spark, data_dir, "documents"), NEAR_COPIES)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences, their category, and the sentences that they were known by."""
+    scanned = licenses.scan_licenses(load(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weigh 1, 2, 3 in turn, up to three copies."""
+    sized = mixing.with_sizes(load(spark, data_dir, "documents"))
+    sized = stage_table(sized.select("doc_id", "source", "size"))
+    plan = mixing.plan_mix(sized, mixing.cyclic_weights(sized, SOURCE_WEIGHTS))
+    return plan.allocate(sized).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by a learned lexicon, with a fifth held out."""
+    lexicon = toxic_lexicon(spark, data_dir)
+    return TOXICITY.report(toxicity.score_toxicity(load(spark, data_dir, "documents"), lexicon))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, with counts and a digest of the fixed kinds."""
+    documents = load(spark, data_dir, "documents")
+    scanned = secret_scan.find_secrets(documents, secret_scan.common_words(documents))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    base = list(secret_scan.BASE_PATTERNS)
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(joined(of_kind(*base)), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+        F.col("secrets.guess_bits"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by the listed rules, or else by templates learned from weak labels."""
+    label = url_filters.weak_label(F.col("url"), F.col("html"))
+    return url_filters.judge_urls(load(spark, data_dir, "pages").withColumn("bad", label), URL_RULES)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and verdict by the quality rules, with its source as its host."""
+    judged = quality_rules.judge_documents(load(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        F.arrays_overlap("failed_rules", F.lit(["too_short", "repetitive"])).alias("base_failed"),
+        *("kept", "failed_rules", "host_failure_rate", "host_rejected"),
+    )
