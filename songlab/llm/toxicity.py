@@ -7,8 +7,8 @@ as independent evidence. Scoring shuffles nothing.
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -63,12 +63,14 @@ class Lexicon:
     """Lower-case words, each with the chance that it marks abuse.
 
     ``harmless`` words lie near a term but never count. ``trust`` lowers the weight of other
-    misspellings for terms that have such neighbours; it is 1 for a term that is not listed.
+    misspellings for terms that have such neighbours. ``alone`` is the part of its weight that an
+    ambiguous term keeps when no other hit backs it up. Both are 1 for a term that is not listed.
     """
 
     weights: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
     trust: Mapping[str, float] = field(default_factory=dict)
+    alone: Mapping[str, float] = field(default_factory=dict)
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The chance that at least one hit is abuse; 0 without hits, as for a null or empty text.
@@ -87,24 +89,25 @@ class Lexicon:
 
     def _score_all(self, trie: Trie, words: Words) -> np.ndarray:
         vocabulary, indices = words.vocabulary()
-        vocabulary, weights = vocabulary.cast(pa.string()), np.zeros(len(vocabulary))
+        vocabulary, matched = vocabulary.cast(pa.string()), {}
         for index, term, edits in trie.matches(vocabulary):
-            weight = self._weight(vocabulary[index].as_py(), term, edits)
-            weights[index] = max(weights[index], weight)
+            if weight := self._weight(vocabulary[index].as_py(), term, edits):
+                matched[index] = max(matched.get(index, ()), (weight, self.alone.get(term, 1.0)))
 
-        bounds, strongest = arrays.bounds_of(words.counts), defaultdict(float)
-        hits = np.flatnonzero(weights[indices])
+        bounds, evidence = arrays.bounds_of(words.counts), defaultdict(dict)
+        hits = np.flatnonzero(np.isin(indices, list(matched)))
         for hit, text in zip(hits.tolist(), (np.searchsorted(bounds, hits, "right") - 1).tolist()):
-            before, after = _surroundings(words, hit, text, bounds)
-            weight = in_context(weights[indices[hit]], before, after)
-            strongest[text, indices[hit]] = max(strongest[text, indices[hit]], weight)
-        innocence = np.ones(len(words.counts))
-        for (text, _), weight in strongest.items():
-            innocence[text] *= 1 - weight
-        return 1 - innocence
+            index, found = indices[hit], evidence[text]
+            weight, alone = matched[index]
+            weight = in_context(weight, *_surroundings(words, hit, text, bounds))
+            found[index] = max(found.get(index, ()), (weight, alone))
+        scores = np.zeros(len(words.counts))
+        for text, found in evidence.items():
+            scores[text] = _combine(found.values())
+        return scores
 
     def _weight(self, word: str, term: str, edits: int) -> float:
-        if edits and word in self.harmless:
+        if edits and (word in self.harmless or word in self.weights):
             return 0.0
         is_plain = edits and not any(map(str.isdigit, word))
         return self.weights[term] * _PER_EDIT**edits * (self.trust.get(term, 1) if is_plain else 1)
@@ -151,8 +154,19 @@ def learn_lexicon(
     weights = _likely_terms(counts, max_terms)
     if not weights:
         return Lexicon({})
-    weights = {term: weights[term] for term in _own_evidence(examples, list(weights))}
-    return Lexicon(weights, *_judge_neighbours(counts, Trie.of(weights)))
+    term_sets = _term_sets(examples, list(weights))
+    holders = _with_own_evidence(list(weights), term_sets)
+    harmless, trust = _judge_neighbours(counts, Trie.of(holders))
+    return Lexicon({t: weights[t] for t in holders}, harmless, trust, _alone(holders, term_sets))
+
+
+def _combine(hits: Iterable[tuple[float, float]]) -> float:
+    """The chance that any hit is abuse, where the strongest other hit backs each one up."""
+    hits, innocence = sorted(hits, reverse=True), 1.0
+    backing = [hits[1][0] if len(hits) > 1 else 0.0, *[hits[0][0]] * (len(hits) - 1)]
+    for (weight, alone), backed in zip(hits, backing):
+        innocence *= 1 - weight * (alone + (1 - alone) * backed)
+    return 1 - innocence
 
 
 def _words(texts: pa.Array) -> Words:
@@ -202,32 +216,56 @@ def _likely_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
     return dict(likely.orderBy(log_odds.desc(), "word").select("word", weight).take(max_terms))
 
 
-def _own_evidence(examples: DataFrame, terms: list[str]) -> list[str]:
-    """Leave out words that only keep stronger terms company, as in copies of one toxic text."""
+def _term_sets(examples: DataFrame, terms: list[str]) -> list[tuple[int, list[str]]]:
+    """The label and the terms of each example that has any; the sample bounds their number."""
     wanted = pa.array(terms, pa.string())
 
-    def term_sets(batches: Batches) -> Batches:
+    def find(batches: Batches) -> Batches:
         for batch, vocabulary, rows, indices in _occurrences(batches):
-            ranks = pc.index_in(vocabulary, wanted).fill_null(-1).to_numpy()[indices]
-            bounds = arrays.bounds_of(np.bincount(rows[ranks >= 0], minlength=len(batch)))
-            yield pa.record_batch({"ranks": pa.ListArray.from_arrays(bounds, ranks[ranks >= 0])})
-
-    # Each term's documents are the bits of one number. They are bounded by the sample.
-    holders = [0] * len(terms)
-    found = examples.where("label = 1").mapInArrow(term_sets, "ranks array<int>")
-    for document, (ranks,) in enumerate(found.collect()):
-        for rank in ranks:
-            holders[rank] |= 1 << document
-
-    accepted = {}
-    for term, own in zip(terms, holders):
+            is_term = np.asarray(pc.is_in(vocabulary, wanted))[indices]
+            bounds = arrays.bounds_of(np.bincount(rows[is_term], minlength=len(batch)))
+            found = pa.ListArray.from_arrays(bounds, vocabulary.take(indices[is_term]))
+            yield pa.record_batch({"label": batch["label"], "terms": found})
+
+    found = examples.mapInArrow(find, "label int, terms array<string>")
+    return found.where(F.size("terms") > 0).collect()
+
+
+def _with_own_evidence(terms: list[str], term_sets: list[tuple]) -> dict[str, int]:
+    """Leave out words that only keep stronger terms company, as in copies of one toxic text.
+
+    Each remaining term comes with its toxic examples, as the bits of one number.
+    """
+    holders, accepted = dict.fromkeys(terms, 0), {}
+    for example, found in enumerate(found for label, found in term_sets if label):
+        for term in found:
+            holders[term] |= 1 << example
+    for term, own in holders.items():
         unexplained = own
         for others in accepted.values():
             if not own & ~others or others.bit_count() >= _MUCH_STRONGER * own.bit_count():
                 unexplained &= ~others
         if unexplained:
             accepted[term] = own
-    return list(accepted)
+    return accepted
+
+
+def _alone(holders: dict[str, int], term_sets: list[tuple]) -> dict[str, float]:
+    """How often an example with just this one term is toxic.
+
+    One term has few such examples, so it borrows those of the terms that it tends to occur with.
+    """
+    n_lone, n_toxic = Counter(), Counter()
+    for label, found in term_sets:
+        if len(terms := holders.keys() & found) == 1:
+            n_lone.update(terms)
+            n_toxic.update(terms if label else ())
+
+    def pooled(counts: Counter, own: int) -> float:
+        shared = sum(n * (own & holders[other]).bit_count() for other, n in counts.items())
+        return 1 + shared / own.bit_count()
+
+    return {term: pooled(n_toxic, own) / pooled(n_lone, own) for term, own in holders.items()}
 
 
 def _judge_neighbours(counts: DataFrame, trie: Trie) -> tuple[frozenset[str], dict[str, float]]:
