@@ -4,9 +4,10 @@ This is an exact set-similarity join. Words are ordered by their rarity in the c
 similar lines must share one of their rarest words, their prefix. Lines meet by prefix word, where
 cheap filters sort out nearly all pairs; the rest is verified on the real words.
 
-A line needs only one earlier match, so the join runs in two passes. The first verifies one likely
-match for each line, which settles crowds of near copies in linear time. The second verifies every
-candidate of the few lines that the first left in doubt.
+A line needs only one earlier match, so the join runs in passes and never lists all pairs. The first
+verifies a line's two likeliest candidates, which settles nearly all lines, crowds of near copies
+included. A line that used its whole quota in vain asks again with a much larger one, until it has
+a match or no candidate is left.
 """
 
 from fractions import Fraction
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from songlab.llm import arrays, columns, line_search
 from songlab.operators.joins import Lookup, balanced_join
+from songlab.operators.ranking import top_per_group
 from songlab.session import HOT_KEY_ROWS
 from songlab.sources.storage import checkpoint
 from songlab.sources.tables import stage_table
 
 SIMILARITY = 0.8
 
+_FIRST_QUOTA, _QUOTA_GROWTH = 2, 32
+
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Remove each line whose Jaccard similarity to any earlier line is ``similarity`` or more.
@@ -39,19 +43,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     """
     threshold = columns.as_threshold(similarity)
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    lines = _distinct_lines(texts, threshold)
-    hot_words = _hot_words(lines)
-
-    guesses = _candidates(_own_cells(_postings(lines, hot_words)), threshold, one_each=True)
-    best = guesses.groupBy("place").agg(F.min_by("earlier", "distance").alias("earlier"))
-    lines = _verify(best, texts, threshold).attach(lines)
-
-    in_doubt = _postings_in_doubt(lines, hot_words)
-    kept = lines.where("matched IS NOT TRUE").select("place")
-    if in_doubt.count():
-        cells = _shared_cells(in_doubt, _postings(lines.drop("matched"), hot_words))
-        pairs = _candidates(cells, threshold, one_each=False).drop("distance").distinct()
-        kept = _verify(pairs, texts, threshold).attach(kept).where("matched IS NOT TRUE")
+    kept = _unmatched(_distinct_lines(texts, threshold), texts, threshold)
 
     # The kept line numbers travel under the name of the column that will replace them.
     numbers = kept.groupBy("place.doc_id").agg(F.collect_list("place.line_no"))
@@ -78,6 +70,25 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _unmatched(lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The places of the distinct lines that no earlier line matches."""
+    hot_words, quota = _hot_words(lines), _FIRST_QUOTA
+    outcomes = _join_pass(_own_cells(_postings(lines, hot_words)), texts, threshold, quota)
+    kept = outcomes.attach(lines.select("place")).where("matched IS NOT TRUE").select("place")
+
+    # Later passes concern only lines that resembled another, or saw just a piece of a hot word.
+    suspects = outcomes.attach(lines, "left" if hot_words.n_rows else "inner")
+    postings = _postings(suspects, hot_words).where("n_tried IS NOT NULL OR pieces > 1")
+    asking = postings.where(f"matched IS NOT TRUE AND (n_tried >= {quota} OR pieces > 1)")
+    while (asking := checkpoint(asking.drop("matched", "n_tried"))).count():
+        quota *= _QUOTA_GROWTH
+        cells = _shared_cells(asking, postings.drop("matched", "n_tried"))
+        outcomes = _join_pass(cells, texts, threshold, quota)
+        kept = outcomes.attach(kept).where("matched IS NOT TRUE").select("place")
+        asking = outcomes.attach(asking, "inner").where(f"NOT matched AND n_tried >= {quota}")
+    return kept
+
+
 def _hot_words(lines: DataFrame) -> Lookup:
     """The words in too many prefixes for one task, and into how many pieces they are cut."""
     common = F.slice("prefix", F.col("n_rare") + 1, F.size("prefix"))
@@ -102,13 +113,6 @@ def _own_cells(postings: DataFrame) -> DataFrame:
     return postings.withColumns({"cell": cell, "asks": F.lit(True)})
 
 
-def _postings_in_doubt(lines: DataFrame, hot_words: Lookup) -> DataFrame:
-    """A line is in doubt if its guess failed, or if it had none but saw only part of a word."""
-    unsettled = lines.where("matched IS NOT TRUE" if hot_words.n_rows else "NOT matched")
-    postings = _postings(unsettled, hot_words).where("NOT matched OR pieces > 1")
-    return checkpoint(postings.drop("matched"))
-
-
 def _shared_cells(asking: DataFrame, postings: DataFrame) -> DataFrame:
     """Let each share of a word's asking lines meet each piece of all its lines."""
     shares = Lookup.build(_piece_counts(asking, "shares"), "word")
@@ -125,21 +129,31 @@ def _dealt_into(count: str) -> Column:
     return F.pmod(F.xxhash64("place"), count)
 
 
-def _candidates(cells: DataFrame, threshold: Fraction, one_each: bool) -> DataFrame:
-    search = partial(line_search.find_candidates, threshold, one_each)
+def _join_pass(cells: DataFrame, texts: DataFrame, threshold: Fraction, quota: int) -> Lookup:
+    """For each asking line that resembles another: n_tried earlier lines, and if one matched."""
+    search = partial(line_search.find_candidates, threshold, quota)
     earlier = F.struct(F.col("earlier_id").alias("doc_id"), F.col("earlier_no").alias("line_no"))
-    return (
+    finds = (
         cells.select("cell", "place.*", "size", "position", "bitmap", "asks")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(search, line_search.CANDIDATES)
-        .select(F.struct("doc_id", "line_no").alias("place"), earlier.alias("earlier"), "distance")
+        .groupBy(
+            F.struct("doc_id", "line_no").alias("place"),
+            F.when(F.isnotnull("earlier_id"), earlier).alias("earlier"),
+        )
+        .agg(F.min("distance").alias("distance"))
     )
+    order = [F.isnull("earlier"), "distance", "earlier"]
+    likeliest = checkpoint(top_per_group(finds, ["place"], order, quota).select("place", "earlier"))
+    tried = _verify(likeliest.where("earlier IS NOT NULL"), texts, threshold)
+    untried = likeliest.where("earlier IS NULL").select("place", F.lit(None))
+    totals = F.bool_or("matches").alias("matched"), F.count("matches").alias("n_tried")
+    return Lookup.build(tried.union(untried).groupBy("place").agg(*totals), "place")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> Lookup:
-    """Tell for each later line whether one of its pairs matches. Only these lines are shuffled."""
-    pairs = checkpoint(pairs)
+def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tell of each pair whether it matches on its real words. Only these lines are shuffled."""
     places = pairs.select(F.inline(F.array("place", "earlier")))
     wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
 
@@ -159,7 +173,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> Lookup:
     shared = F.size(F.array_intersect("words", "others")).cast("long")
     total = F.size("words").cast("long") + F.size("others")
     matches = shared * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
-    return Lookup.build(both.groupBy("place").agg(F.bool_or(matches).alias("matched")), "place")
+    return both.select("place", matches.alias("matches"))
 
 
 def _rewrite(lines: Column, kept: Column) -> Column:

@@ -86,20 +86,21 @@ def describe_lines(
         )
 
 
-def find_candidates(threshold: Fraction, one_each: bool, batches: Batches) -> Batches:
+def find_candidates(threshold: Fraction, quota: int, batches: Batches) -> Batches:
     """In postings sorted by cell, find earlier lines that may match the lines that ask.
 
-    With ``one_each`` a line stops at its first find, so a crowd of near copies takes linear time.
+    A posting stops at ``quota`` finds, so a crowd of near copies takes linear time. One that
+    resembles only later lines gets a row without an earlier line.
     """
     for batch in arrays.whole_groups(batches, "cell", _POSTINGS_AT_ONCE):
         postings = _Postings.of(batch)
         for lanes in np.unique(postings.lanes).tolist():
-            for later, earlier, distance in postings.search(threshold, lanes, one_each):
+            for own, earlier, distance in postings.search(threshold, lanes, quota):
                 yield pa.record_batch(
                     {
-                        "doc_id": postings.doc_id[later],
-                        "line_no": postings.line_no[later],
-                        "earlier_id": postings.doc_id[earlier],
+                        "doc_id": postings.doc_id[own],
+                        "line_no": postings.line_no[own],
+                        "earlier_id": pa.array(postings.doc_id[earlier], mask=own == earlier),
                         "earlier_no": postings.line_no[earlier],
                         "distance": distance.astype(np.int32),
                     }
@@ -129,8 +130,11 @@ class _Postings:
         order = np.argsort(keys)
         return cls(*(v[order] for v in (keys, sizes, *plain, np.diff(bounds), bounds[:-1])), bits)
 
-    def search(self, threshold: Fraction, lanes: int, one_each: bool) -> Iterator[tuple]:
-        """Yield the candidate pairs whose narrower bitmap has this many lanes."""
+    def search(self, threshold: Fraction, lanes: int, quota: int) -> Iterator[tuple]:
+        """Yield (row, earlier row, distance) where the narrower bitmap has this many lanes.
+
+        A row with none but later candidates is paired with itself.
+        """
         above, below = threshold.numerator, threshold.denominator
         rows = np.flatnonzero(self.lanes >= lanes)
         keys, sizes, bitmaps = self.key[rows], self.size[rows], self._folded(rows, lanes)
@@ -144,6 +148,7 @@ class _Postings:
         slack = np.minimum(slack, 64 * lanes).astype(np.uint16)
 
         asking, wave = np.flatnonzero(self.asks[rows] & (start < stop)), _FIRST_WAVE
+        room, has_candidate = np.full(len(rows), quota), np.zeros(len(rows), bool)
         while len(asking):
             counts = np.minimum(stop[asking] - start[asking], wave)
             for part in arrays.portions(counts * lanes, _LANES_AT_ONCE):
@@ -155,28 +160,33 @@ class _Postings:
                 near = np.flatnonzero((distance <= slack[own]) & (own != other))
                 pairs = rows[own[near]], rows[other[near]], distance[near]
                 near = near[self._may_match(threshold, *pairs)]
-                if one_each:
-                    near = near[np.lexsort((distance[near], own[near]))]
-                    near = near[arrays.run_starts(own[near])]
-                    stop[own[near]] = 0
+                has_candidate[own[near]] = True
+                near = near[self._is_earlier(rows[other[near]], rows[own[near]])]
                 if len(near):
+                    near = near[np.lexsort((distance[near], own[near]))]
+                    ranks = np.arange(len(near)) - np.searchsorted(own[near], own[near])
+                    near = near[ranks < room[own[near]]]
+                    np.subtract.at(room, own[near], 1)
                     yield rows[own[near]], rows[other[near]], distance[near]
             start[asking] += counts
-            asking, wave = asking[start[asking] < stop[asking]], 4 * wave
+            asking, wave = asking[(start[asking] < stop[asking]) & (room[asking] > 0)], 4 * wave
+        first = rows[has_candidate & (room == quota)]
+        yield first, first, np.zeros(len(first))
 
     def _may_match(
         self, threshold: Fraction, own: np.ndarray, other: np.ndarray, distance: np.ndarray
     ) -> np.ndarray:
-        """The other line is earlier, and its position and the bitmaps allow enough overlap."""
+        """The other line's position and the bitmaps still allow enough overlap."""
         total = self.size[own] + self.size[other]
         overlap = np.minimum(self.size[other] - self.position[other], (total - distance) // 2)
-        is_earlier = np.where(
-            self.doc_id[other] == self.doc_id[own],
-            self.line_no[other] < self.line_no[own],
-            self.doc_id[other] < self.doc_id[own],
+        return overlap * threshold.denominator >= (total - overlap) * threshold.numerator
+
+    def _is_earlier(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.where(
+            self.doc_id[first] == self.doc_id[second],
+            self.line_no[first] < self.line_no[second],
+            self.doc_id[first] < self.doc_id[second],
         )
-        enough = overlap * threshold.denominator >= (total - overlap) * threshold.numerator
-        return is_earlier & enough
 
     def _folded(self, rows: np.ndarray, lanes: int) -> np.ndarray:
         """The rows' bitmaps as (lane, row). A parity bitmap is narrowed by XOR of its parts."""
