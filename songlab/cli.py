@@ -9,8 +9,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from songlab.errors import UnusableInputError
-from songlab.models.families import FAMILIES
-from songlab.plans import end_to_end, exploration, importing, labelling, preparation, training
+from songlab.models.families import FAMILIES, Family, parse_family
+from songlab.plans import (
+    end_to_end,
+    exploration,
+    importing,
+    labelling,
+    preparation,
+    training,
+    tuning,
+)
 from songlab.plans.reports import REPORTS, run_report, show_table
 from songlab.session import start_session
 from songlab.streaming import genres, intake, monitoring
@@ -27,6 +35,8 @@ JOBS: dict[str, Callable] = {
     "prune-columns": preparation.run_column_pruning,
     "label": labelling.run_labelling,
     "fit-topics": labelling.run_topic_fitting,
+    "fit-named-topics": labelling.run_named_fitting,
+    "label-inferred": labelling.run_inferred_labelling,
     "label-stored": labelling.run_stored_labelling,
     "update-topics": labelling.run_topic_update,
     "refit-topics": labelling.run_topic_refit,
@@ -37,6 +47,9 @@ JOBS: dict[str, Callable] = {
     "search": training.run_grid_search,
     "fit": training.run_fitting,
     "score": training.run_scoring,
+    "assemble": tuning.run_assembly,
+    "tune": tuning.run_tuning,
+    "tree-rules": training.run_rule_tree,
     "all-stages": end_to_end.run_all_stages,
     "report": run_report,
     "show": show_table,
@@ -48,6 +61,19 @@ JOBS: dict[str, Callable] = {
     "stream-predict": genres.start_prediction,
 }
 
+
+def _family(text: str) -> Family:
+    try:
+        return parse_family(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+_FAMILY_HELP = (
+    f"kind of classifier ({', '.join(FAMILIES)}), and any values to search in place of its own, "
+    "as in random_forest:max_depth=6,8:n_trees=15"
+)
+
 # How each parameter of a job function appears on the command line. Defaults are the function's.
 ARGUMENTS: dict[str, dict] = {
     "root": {"help": "folder with per-song containers at any depth"},
@@ -65,11 +91,17 @@ ARGUMENTS: dict[str, dict] = {
     "model_path": {"help": "folder of a saved classifier"},
     "catalog": {"help": "folder of the merged catalogue"},
     "output": {"help": "folder for the job's tables"},
-    "family": {"choices": list(FAMILIES), "help": "kind of classifier"},
+    "matrix_path": {"help": "Parquet table with track_id, features and label"},
+    "family": {"type": _family, "help": _FAMILY_HELP},
+    "grids": {"type": _family, "nargs": "+", "help": _FAMILY_HELP},
     "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "key": {"help": "column that identifies a row (default: %(default)s)"},
     "split_by": {"help": "column whose equal values stay on one side (default: %(default)s)"},
     "genres": {"nargs": "+", "help": "names for the topics, in order"},
+    "topic_count": {"type": int, "help": "number of topics"},
+    "topic_counts": {"type": int, "nargs": "+", "help": "model sizes (default: %(default)s)"},
+    "max_depth": {"type": int, "help": "most splits on a path (default: %(default)s)"},
+    "min_leaf_rows": {"type": int, "help": "fewest tracks in a node (default: %(default)s)"},
     "seed": {"type": int, "help": "seed of all random choices (default: %(default)s)"},
     "folds": {"type": int, "help": "number of cross-validation folds (default: %(default)s)"},
     "rows": {"type": int, "help": "number of rows (default: %(default)s)"},
@@ -95,10 +127,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job to its end."""
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
-    if "family" in arguments:
-        arguments["family"] = FAMILIES[arguments["family"]]
     if "every" in arguments:
-        arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
+        arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("bytes_per_batch"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("songlab").setLevel(logging.INFO)
     try:
@@ -115,7 +145,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(
             "--every", help="keep running at this interval, such as '1 minute', after catching up"
         )
-        command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+        command.add_argument("--bytes-per-batch", type=int, default=CATCH_UP.bytes_per_batch)
     elif parameter.kind is parameter.KEYWORD_ONLY:
         option = f"--{name.replace('_', '-')}"
         command.add_argument(option, default=parameter.default, **ARGUMENTS[name])

@@ -2,6 +2,9 @@
 
 import math
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +63,8 @@ def argmax(items: Column | str) -> Column:
 
 def _add(total: Column, item: Column) -> Column:
     return total + item
+
+
+def literal_list(values: Iterable, item_type: str) -> Column:
+    """A constant list of any length. ``lit`` would make a call to the JVM for every item."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")

@@ -39,7 +39,7 @@ def genre_coefficients(
             standardization=False,
             tol=TOLERANCE * min(counts.values()) / n_tracks,
             maxIter=ITERATION_LIMIT,
-        ).fit(matrix.coalesce(task_count(spark, n_tracks)))
+        ).fit(matrix.coalesce(task_count(n_tracks)))
         table[:, :-1] = model.coefficientMatrix.toArray()
         table[:, -1] = model.interceptVector.toArray()
     rows = [

@@ -1,81 +1,94 @@
 """Prepared songs as feature vectors.
 
-Numbers are standardised, with the mean in place of null and infinite values. The three tonal texts
-are indexed by frequency. Artist names and releases are too many for categories, and their index
-would mean nothing as a number, so each is looked up in a table and replaced by the genre mix of
-its training tracks. A training track never sees its own fold in that mix; otherwise a model would
-learn to read the label off the feature.
+Numbers are standardised, with the mean in place of null and infinite values. All five texts are
+indexed by frequency. The three tonal ones become categories for trees and are one-hot otherwise.
+Artist names and releases are too many for that, so beside its index each gets the genre mix of its
+training tracks. A training track never sees its own fold in that mix; otherwise a model would
+learn to read the label off the feature. The TF-IDF vector of all artist terms may follow.
 """
 
 import json
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from songlab import schemas
-from songlab.errors import UnusableInputError
-from songlab.functions.lists import add_lists, subtract_lists
+from songlab.functions.lists import add_lists, literal_list, subtract_lists
 from songlab.functions.values import finite
+from songlab.operators import terms
+from songlab.operators.indexing import learn_indices
 from songlab.operators.joins import Lookup
 from songlab.operators.statistics import finite_values
 from songlab.session import run_together
-from songlab.sources.tables import OutputFolder, local_table, read_table, table_path
+from songlab.sources.storage import checkpoint
+from songlab.sources.tables import OutputFolder, is_finished, local_table, read_table, table_path
 
 MIXED_COLUMNS = ("artist_name", "release")
-FEATURE_COLUMNS = (*schemas.NUMERIC_FEATURES, *schemas.TONAL_COLUMNS, *MIXED_COLUMNS)
+TEXT_FEATURES = (*schemas.TONAL_COLUMNS, *MIXED_COLUMNS)
+FEATURE_COLUMNS = (*schemas.NUMERIC_FEATURES, *TEXT_FEATURES)
 
 # A genre mix is pulled towards the overall one as if by this many more tracks.
 MIX_SMOOTHING = 1.0
 
-# Models and feature vectors grow with the number of classes, so more than this are refused.
-MAX_GENRES = 1_000
+# A mix has at most so many slots. Further genres share them, but remain classes of their own.
+MIX_SLOTS = 32
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """What was learned about the features from the training tracks."""
+    """What was learned about the features from the training tracks.
+
+    With ``nominal``, a tonal text is one feature that is declared a category.
+    """
 
     genre_counts: Mapping[str, int]
     scales: Mapping[str, Sequence[float]]
     tonal_values: Mapping[str, Sequence[str]]
-    tallies: Mapping[str, Lookup]
+    names: Mapping[str, Lookup]
+    vocabulary: Lookup | None
+    nominal: bool = False
 
     @classmethod
     def fit(cls, tracks: DataFrame) -> "FeatureEncoder":
-        """Learn from tracks with the feature columns, a genre and a fold."""
-        counts = count_genres(tracks)
-        scales, tonal_values, *tallies = run_together(
-            tracks.sparkSession,
+        """Learn from tracks with the feature columns, a genre, a fold and perhaps artist_terms."""
+        spark = tracks.sparkSession
+        counts, scales, indices, vocabulary = run_together(
+            spark,
             [
+                partial(count_genres, tracks),
                 partial(learn_scales, tracks, schemas.NUMERIC_FEATURES),
-                partial(_tonal_values, tracks),
-                *[partial(_tally, tracks, column, list(counts)) for column in MIXED_COLUMNS],
+                lambda: checkpoint(learn_indices(tracks, TEXT_FEATURES)),
+                partial(_vocabulary, tracks),
             ],
         )
-        return cls(counts, scales, tonal_values, dict(zip(MIXED_COLUMNS, tallies)))
+        tables = [partial(_name_table, tracks, indices, name, list(counts)) for name in MIXED_COLUMNS]
+        tonal_values, *names = run_together(spark, [partial(_tonal_values, indices), *tables])
+        return cls(counts, scales, tonal_values, dict(zip(MIXED_COLUMNS, names)), vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
         """Read an encoder that ``save`` wrote."""
+
+        def lookup(on: str) -> Lookup | None:
+            path = table_path(folder, on)
+            return Lookup.measure(read_table(spark, path), on) if is_finished(spark, path) else None
+
         (text,) = read_table(spark, table_path(folder, "encoding"), "json string").first()
-        tallies = {
-            column: Lookup.measure(read_table(spark, table_path(folder, column)), column)
-            for column in MIXED_COLUMNS
-        }
-        return cls(**json.loads(text), tallies=tallies)
+        names = {column: lookup(column) for column in MIXED_COLUMNS}
+        return cls(**json.loads(text), names=names, vocabulary=lookup("term"))
 
     def save(self, folder: OutputFolder) -> None:
         """Write what predicting needs: the lookup tables and then, last of all, ``encoding``."""
-        folder.write_all(
-            **{name: lookup.table.drop(f"_{name}_cells") for name, lookup in self.tallies.items()}
-        )
-        small = {name: value for name, value in vars(self).items() if name != "tallies"}
+        lookups = filter(None, [*self.names.values(), self.vocabulary])
+        folder.write_all(**{each.on: each.table.drop(f"_{each.on}_cells") for each in lookups})
+        small = {key: vars(self)[key] for key in vars(self).keys() - {"names", "vocabulary"}}
         folder.write("encoding", local_table(folder.spark, [[json.dumps(small)]], "json string"))
 
     @property
@@ -83,64 +96,127 @@ class FeatureEncoder:
         """The training genres, commonest first. A genre's position is its class."""
         return list(self.genre_counts)
 
+    @property
+    def n_tracks(self) -> int:
+        """The number of training tracks."""
+        return sum(self.genre_counts.values())
+
     @property
     def sources(self) -> list[str]:
-        """For each position of a feature vector, the column that it comes from."""
-        mixes = [column for column in self.tallies for _ in self.genres]
-        return [*self.scales, *self.tonal_values, *mixes]
-
-    def attach(self, songs: DataFrame) -> DataFrame:
-        """Add the helper columns that ``vector`` reads. This is the only step that joins."""
-        indices = [
-            F.coalesce(position_in(values, column), F.lit(len(values))) / (len(values) + 1) - 0.5
+        """For each position of a feature vector before the terms, the column that it comes from."""
+        tonal = [
+            column
             for column, values in self.tonal_values.items()
+            for _ in range(1 if self.nominal else len(values))
         ]
-        attached = songs.withColumn("_plain", F.array(*standardised(self.scales), *indices))
-        for lookup in self.tallies.values():
-            attached = lookup.attach(attached, keys=songs)
-        return attached
+        named = [column for column in self.names for _ in range(1 + _n_slots(self.genres))]
+        return [*self.scales, *tonal, *named]
 
-    def vector(self, *hidden_folds: Column | int) -> Column:
-        """The feature vector of an attached row, using no labels from the hidden folds."""
-        n_tracks, n_genres = sum(self.genre_counts.values()), len(self.genres)
-        overall = F.lit([n / n_tracks for n in self.genre_counts.values()]).cast("array<double>")
+    @property
+    def n_features(self) -> int:
+        """The length of a feature vector."""
+        return len(self.sources) + (self.vocabulary.n_rows if self.vocabulary else 0)
+
+    def encode(self, songs: DataFrame, hidden_fold: Column | None = None) -> DataFrame:
+        """Add the vector ``features``, whose genre mixes use no label from the hidden fold."""
+        attached = songs
+        for lookup in self.names.values():
+            attached = lookup.attach(attached, keys=songs)
+        parts = [
+            F.array(*standardised(self.scales)),
+            *[self._tonal(column) for column in self.tonal_values],
+            *[self._named(column, hidden_fold) for column in self.names],
+        ]
+        if self.vocabulary:
+            attached, vector = self._attach_terms(attached, songs), self._sparse(F.concat(*parts))
+        else:
+            vector = array_to_vector(F.concat(*parts))
+        return attached.select(*songs.columns, vector.alias("features", metadata=self._metadata()))
+
+    def _n_categories(self, column: str) -> int:
+        """One more than the known values, but Spark ML allows no more categories than tracks."""
+        return min(len(self.tonal_values[column]) + 1, self.n_tracks)
+
+    def _tonal(self, column: str) -> Column:
+        values = self.tonal_values[column]
+        if self.nominal:
+            last = F.lit(self._n_categories(column) - 1)
+            return F.array(F.coalesce(position_in(values, column), last).cast("double"))
+        known = literal_list(values, "string")
+        return F.transform(known, lambda value: value.eqNullSafe(F.col(column)).cast("double"))
+
+    def _named(self, column: str, hidden_fold: Column | None) -> Column:
+        """The name's index, scaled to -0.5 for the commonest and 0.5 if unseen, and its mix."""
+        n_slots, sizes = _n_slots(self.genres), list(self.genre_counts.values())
+        overall = [sum(sizes[slot::n_slots]) / self.n_tracks for slot in range(n_slots)]
 
         def departure_from_overall(counts: Column) -> Column:
-            total = counts[n_genres]
-            unit = (total + MIX_SMOOTHING) / math.sqrt(n_genres or 1)
-            return F.transform(overall, lambda share, at: (counts[at] - total * share) / unit)
-
-        nothing = F.array_repeat(F.lit(0.0), n_genres + 1)
-        mixes = []
-        for column in self.tallies:
-            hidden = F.array().cast("array<array<double>>")
-            if hidden_folds:
-                cells = F.filter(f"_{column}_cells", lambda cell: cell["fold"].isin(*hidden_folds))
-                hidden = F.coalesce(cells["counts"], hidden)
-            counts = F.coalesce(f"_{column}_counts", nothing)
-            mixes.append(F.aggregate(hidden, counts, subtract_lists, departure_from_overall))
-        return array_to_vector(F.concat("_plain", *mixes)).alias("features")
+            total = counts[n_slots]
+            unit = (total + MIX_SMOOTHING) / math.sqrt(n_slots or 1)
+            shares = literal_list(overall, "double")
+            return F.transform(shares, lambda share, at: (counts[at] - total * share) / unit)
+
+        hidden = F.array().cast("array<array<double>>")
+        if hidden_fold is not None:
+            cells = F.filter(f"_{column}_cells", lambda cell: cell["fold"] == hidden_fold)
+            hidden = F.coalesce(cells["counts"], hidden)
+        counts = F.coalesce(f"_{column}_counts", F.array_repeat(F.lit(0.0), n_slots + 1))
+        mix = F.aggregate(hidden, counts, subtract_lists, departure_from_overall)
+        index = F.try_divide(f"_{column}_index", F.lit(self.names[column].n_rows))
+        return F.array_prepend(mix, F.coalesce(index, F.lit(1.0)) - 0.5)
+
+    def _attach_terms(self, rows: DataFrame, songs: DataFrame) -> DataFrame:
+        """Add term_ids and weights. An artist's songs share their terms, which are weighed once."""
+        document = terms.as_document("artist_terms")
+        digest = F.md5(F.to_json(document)).alias("_document")
+        distinct = songs.select(digest, document).distinct()
+        vectors = terms.term_vectors(distinct, self.vocabulary, ["_document"])
+        lookup = Lookup.build(vectors, "_document")
+        return lookup.attach(rows.select("*", digest), keys=songs.select(digest))
+
+    def _sparse(self, dense: Column) -> Column:
+        """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+        n_dense = len(self.sources)
+        shifted = F.transform("term_ids", lambda term_id: term_id + n_dense)
+        vector = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.n_features).alias("size"),
+            F.concat(literal_list(range(n_dense), "int"), shifted).alias("indices"),
+            F.concat(dense, "weights").alias("values"),
+        )
+        text = F.to_json(F.struct(vector.alias("vector")))
+        return F.from_json(text, StructType().add("vector", VectorUDT())).vector
+
+    def _metadata(self) -> dict:
+        categories = [
+            {"idx": self.sources.index(name), "name": name, "num_vals": self._n_categories(name)}
+            for name in (self.tonal_values if self.nominal else ())
+        ]
+        attributes = {"attrs": {"nominal": categories}} if categories else {}
+        return {"ml_attr": {**attributes, "num_attrs": self.n_features}}
 
 
 def count_genres(tracks: DataFrame) -> dict[str, int]:
-    """Return the number of tracks of each genre, commonest first."""
-    counts = tracks.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    found = counts.take(MAX_GENRES + 1)
-    if len(found) > MAX_GENRES:
-        raise UnusableInputError(f"a classifier can tell at most {MAX_GENRES} genres apart")
-    return dict(found)
+    """Return the number of tracks of each genre, commonest first. A model holds all its classes."""
+    counts = tracks.groupBy("genre").count().collect()
+    return dict(sorted(counts, key=lambda row: (-row["count"], row.genre)))
+
+
+def as_label(number: Column, n_classes: int) -> Column:
+    """A class number as Spark ML's ``label``. It declares all classes, in case a fold lacks one."""
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    return number.cast("double").alias("label", metadata=classes)
 
 
 def class_label(genres: Sequence[str]) -> Column:
-    """A row's genre as Spark ML's ``label``. It declares all classes, in case a fold lacks one."""
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(genres), 2)}}
-    return position_in(genres, "genre").cast("double").alias("label", metadata=classes)
+    """A row's genre as a label. Any other genre gets a number that no model predicts."""
+    n_classes = max(len(genres), 2)
+    return as_label(F.coalesce(position_in(genres, "genre"), F.lit(n_classes)), n_classes)
 
 
 def position_in(values: Sequence[str], column: str) -> Column:
-    """Where, from 0, a column's text stands in a short list; null if it is not there."""
-    place = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column))
-    return F.nullifzero(place) - 1
+    """Where, from 0, a column's text stands in a list; null if it is not there."""
+    return F.nullifzero(F.array_position(literal_list(values, "string"), F.col(column))) - 1
 
 
 def learn_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Sequence[float]]:
@@ -160,28 +236,40 @@ def standardised(scales: Mapping[str, Sequence[float]]) -> list[Column]:
     return [F.zeroifnull(finite(value)) for value in scaled]
 
 
-def _tonal_values(tracks: DataFrame) -> dict[str, list[str]]:
-    """Twelve notes and two modes, each possibly unknown, make at most 39 rows to collect."""
-    counts = {column: Counter() for column in schemas.TONAL_COLUMNS}
-    for row in tracks.groupBy(*schemas.TONAL_COLUMNS).count().collect():
-        for column, counter in counts.items():
-            if row[column] is not None:
-                counter[row[column]] += row["count"]
+def _n_slots(genres: Sequence[str]) -> int:
+    return min(len(genres), MIX_SLOTS)
+
+
+def _vocabulary(tracks: DataFrame) -> Lookup | None:
+    if "artist_terms" not in tracks.columns:
+        return None
+    documents = tracks.select(terms.as_document("artist_terms"))
+    return terms.learn_vocabulary(terms.distinct_documents(documents))
+
+
+def _tonal_values(indices: DataFrame) -> dict[str, list[str]]:
+    """Twelve notes, two modes and their pairs make at most 38 rows to collect."""
+    rows = indices.where(F.col("column_name").isin(*schemas.TONAL_COLUMNS)).collect()
+    rows.sort(key=lambda row: row.value_index)
     return {
-        column: sorted(sorted(counter), key=counter.get, reverse=True)
-        for column, counter in counts.items()
+        column: [row.value for row in rows if row.column_name == column]
+        for column in schemas.TONAL_COLUMNS
     }
 
 
-def _tally(tracks: DataFrame, column: str, genres: Sequence[str]) -> Lookup:
-    """For each value, its tracks of each genre followed by their total: by fold, and in all."""
-    counts = [*[F.count_if(F.col("genre") == genre) for genre in genres], F.count("*")]
+def _name_table(tracks: DataFrame, indices: DataFrame, column: str, genres: list[str]) -> Lookup:
+    """Each value's index, and its tracks per slot followed by their total: by fold, and in all."""
+    slots = range(_n_slots(genres))
+    counts = [*[F.count_if(F.col("slot") == slot) for slot in slots], F.count("*")]
     cells = F.sort_array(F.collect_list(F.struct("fold", "counts")))
     in_all = F.aggregate(cells["counts"], F.array_repeat(F.lit(0.0), len(counts)), add_lists)
+    own = indices.where(F.col("column_name") == column).select("value", "value_index")
     table = (
-        tracks.groupBy(column, "fold")
+        tracks.withColumn("slot", position_in(genres, "genre") % MIX_SLOTS)
+        .groupBy(column, "fold")
         .agg(F.array(*counts).cast("array<double>").alias("counts"))
         .groupBy(column)
         .agg(cells.alias(f"_{column}_cells"), in_all.alias(f"_{column}_counts"))
+        .join(own.toDF(column, f"_{column}_index"), column)
     )
     return Lookup.build(table, column)

@@ -38,6 +38,34 @@ def agreed_genres(labels: DataFrame) -> DataFrame:
     )
 
 
+def artist_profiles(tracks: DataFrame) -> DataFrame:
+    """Roll tracks with artist_id, artist_name and perhaps a genre up to their artists.
+
+    Names and genres are counted before they are ranked, so a prolific artist costs no more than any
+    other. Ties go to the first text by code point.
+    """
+    is_name, is_genre = (
+        (F.col("field") == name) & F.isnotnull("value") for name in ("artist_name", "genre")
+    )
+    n, ranking = F.col("count"), F.struct(-F.col("count"), "value")
+    n_labelled = F.sum(F.when(is_genre, n).otherwise(0))
+    return (
+        tracks.where("artist_id IS NOT NULL")
+        .unpivot("artist_id", ["artist_name", "genre"], "field", "value")
+        .groupBy("artist_id", "field", "value")
+        .count()
+        .groupBy("artist_id")
+        .agg(
+            F.min(F.when(is_name, ranking))["value"].alias("artist_name"),
+            F.sum(F.when(F.col("field") == "genre", n)).alias("n_tracks"),
+            n_labelled.alias("n_labelled"),
+            F.count_if(is_genre).alias("n_genres"),
+            F.min(F.when(is_genre, ranking))["value"].alias("main_genre"),
+            F.try_divide(F.max(F.when(is_genre, n)), n_labelled).alias("main_share"),
+        )
+    )
+
+
 def confusion_matrix(rows: DataFrame, truth: str, prediction: str) -> DataFrame:
     """Count each pair of truth and prediction, with its shares and the best name of a prediction.
 

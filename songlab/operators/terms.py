@@ -13,8 +13,6 @@ from songlab.functions.music import leading_terms
 from songlab.operators.joins import Lookup
 from songlab.operators.ranking import number_rows
 
-VOCABULARY_SIZE = 262_144
-
 
 def as_document(items: Column | str) -> Column:
     """A list of terms as a document; a null list gives an empty one."""
@@ -68,19 +66,18 @@ def with_idf(totals: DataFrame) -> DataFrame:
     return totals.where(F.isnotnull("term")).withColumn("idf", idf)
 
 
-def vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` commonest terms: term, term_id from 0, n_occurrences, df and idf.
+def vocabulary(documents: DataFrame, size: int | None = None) -> DataFrame:
+    """All terms, or the ``size`` commonest: term, term_id from 0, n_occurrences, df and idf.
 
     A sort with so large a limit would send nearly all terms to one task, so all are numbered.
     """
     order = [F.isnull("term"), F.desc("n_occurrences"), "term"]
     numbered = with_idf(number_rows(term_totals(documents), [], order, "term_id"))
-    return numbered.where(F.col("term_id") < size).select(
-        "term", F.col("term_id").cast("int"), "n_occurrences", "df", "idf"
-    )
+    kept = numbered if size is None else numbered.where(F.col("term_id") < size)
+    return kept.select("term", F.col("term_id").cast("int"), "n_occurrences", "df", "idf")
 
 
-def learn_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> Lookup:
+def learn_vocabulary(documents: DataFrame, size: int | None = None) -> Lookup:
     """The vocabulary's term, term_id and idf, ready to be joined to documents."""
     return Lookup.build(vocabulary(documents, size).select("term", "term_id", "idf"), "term")
 

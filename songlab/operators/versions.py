@@ -1,38 +1,33 @@
 """Choosing among the versions of a track."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songlab.operators.bloom import split_by_keys
 from songlab.operators.joins import Lookup
 
 
-def newest_versions(songs: DataFrame, **totals: Column) -> DataFrame:
+def newest_versions(songs: DataFrame) -> DataFrame:
     """One row per track: the one written last, then the one delivered last, nulls included.
 
-    Each task keeps only its own newest row of a track before the shuffle. ``totals`` names
-    columns to aggregate over all versions instead of taking them from the newest.
+    Each task keeps only its own newest row of a track before the shuffle. Every column has its own
+    aggregate, so that columns which nobody selects are not even read.
     """
-    carried = [name for name in songs.columns if name != "track_id" and name not in totals]
-    newest = F.max_by(F.struct(*carried), F.struct("modified_at", "file_id"))
-    return (
-        songs.groupBy("track_id")
-        .agg(newest.alias("newest"), *[total.alias(name) for name, total in totals.items()])
-        .select("track_id", "newest.*", *totals)
-    )
+    age = F.struct("modified_at", "file_id")
+    newest = [F.max_by(name, age).alias(name) for name in songs.columns if name != "track_id"]
+    return songs.groupBy("track_id").agg(*newest)
 
 
 def settle_versions(rows: DataFrame) -> DataFrame:
-    """Like ``newest_versions``, for a large table in which most tracks have a single row.
+    """Like ``newest_versions``, for a large table in which most tracks have a single row."""
+    return _settle(rows, newest_versions)
 
-    Only tracks with several rows need a decision. While their ids are few enough to broadcast,
-    all other rows, with their long lists, pass through without a shuffle.
-    """
-    repeated = rows.groupBy("track_id").count().where(F.col("count") > 1).select("track_id")
-    contested = Lookup.build(repeated, "track_id")
-    if not contested.is_small:
-        return newest_versions(rows)
-    decided = newest_versions(contested.attach(rows, "left_semi"))
-    return contested.attach(rows, "left_anti").unionByName(decided)
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each track once, from a large table in which a few tracks have copies of their row."""
+    return _settle(rows, lambda contested: contested.dropDuplicates(["track_id"]))
 
 
 def delivery_actions(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -46,3 +41,10 @@ def delivery_actions(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
         .withColumn("action", F.when(F.col("is_new"), "inserted").otherwise("updated"))
         .select("track_id", "action")
     )
+
+
+def _settle(rows: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Only tracks with several rows need a decision. The rest pass by without a shuffle."""
+    repeated = rows.groupBy("track_id").count().where(F.col("count") > 1).select("track_id")
+    contested, single = split_by_keys(rows, Lookup.build(repeated, "track_id"))
+    return single.unionByName(decide(contested)).select(rows.columns)

@@ -11,7 +11,7 @@ from songlab.functions.music import is_dated
 from songlab.operators import statistics
 from songlab.operators.cleaning import complete_songs, prepared_songs, select_measures
 from songlab.operators.clouds import word_weights
-from songlab.operators.labels import with_genre
+from songlab.operators.labels import artist_profiles, with_genre
 from songlab.operators.ranking import top_per_group
 from songlab.sources.storage import checkpoint, scratch_folder
 from songlab.sources.tables import (
@@ -64,18 +64,18 @@ def run_exploration(
 
     Any table with track_id and genre serves as ``genres_path``, such as the labelled table.
     Writes ``series`` (trends by year and by genre), which is returned, ``histograms``,
-    ``pair_densities``, ``correlations`` and ``topic_clouds``. Each track counts once.
+    ``pair_densities``, ``correlations`` and ``topic_clouds``. Each dated track counts once.
     """
     folder = OutputFolder(spark, output, replace=replace)
     measures = open_source(spark, prepared).select("track_id", "year", *schemas.SONG_MEASURES)
-    tracks = checkpoint(with_genre(measures, read_table(spark, genres_path), "left"))
-    dated = tracks.where(is_dated())
+    genres = read_table(spark, genres_path)
+    dated = checkpoint(with_genre(measures.where(is_dated()), genres, "left"))
     extremes = statistics.extremes_of(dated, PLOTTED_MEASURES)
     written = folder.write_all(
         series=_series(dated, "year", YEAR_MEASURES).union(_series(dated, "genre", GENRE_MEASURES)),
         histograms=statistics.histograms(dated, extremes),
         pair_densities=statistics.pair_densities(dated, extremes),
-        correlations=statistics.correlations(tracks, schemas.SONG_MEASURES),
+        correlations=statistics.correlations(dated, schemas.SONG_MEASURES),
         topic_clouds=_topic_clouds(read_input(spark, topics_path, schemas.TOPIC_TERMS)),
     )
     return written["series"]
@@ -120,6 +120,12 @@ def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n_tracks") / counts.agg(F.sum("n_tracks")).scalar())
 
 
+def artist_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's usual name and main genre, and how many of their labelled tracks carry it."""
+    songs = load(spark, data_dir, "songs").select("track_id", "artist_id", "artist_name")
+    return artist_profiles(with_genre(songs, load(spark, data_dir, "song_genres"), "left"))
+
+
 def genre_feature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots: the exact quartiles, range and mean of eight measures within each genre."""
     tracks = _dated_with_genre(spark, data_dir, GENRE_MEASURES)

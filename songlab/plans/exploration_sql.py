@@ -119,3 +119,17 @@ SELECT topic, word, count(*) AS n, n / max(n) OVER (PARTITION BY topic) AS weigh
 FROM (SELECT topic, {_WORDS} AS word FROM {TOP_TOPIC_TERMS})
 WHERE word NOT IN ('', 'and', 'of', 'the') GROUP BY topic, word
 """
+
+ARTIST_PROFILES = f"""
+WITH tracks AS (
+    SELECT artist_id, artist_name, genre,
+           count(artist_name) OVER (PARTITION BY artist_id, artist_name) AS n_name,
+           count(genre) OVER (PARTITION BY artist_id, genre) AS n_genre
+    FROM {TRACKS} LEFT JOIN {GENRES} USING (track_id) WHERE artist_id IS NOT NULL
+)
+SELECT artist_id, first(artist_name ORDER BY n_name DESC, artist_name) AS artist_name,
+       count(*) AS n_tracks, count(genre) AS n_labelled, count(DISTINCT genre) AS n_genres,
+       first(genre ORDER BY n_genre DESC, genre) AS main_genre,
+       max(n_genre) / nullif(n_labelled, 0) AS main_share
+FROM tracks GROUP BY artist_id
+"""

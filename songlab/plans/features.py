@@ -1,4 +1,4 @@
-"""Model inputs: term vocabularies and weights, text indices, the model matrix and the split."""
+"""Model inputs: term vocabularies and weights, text indices, the matrix, its drift and the split."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,20 @@ from songlab.functions.draws import DEFAULT_SEED, fold_of, split_of
 from songlab.functions.lists import has_bad_number
 from songlab.operators import sketches, terms
 from songlab.operators.cleaning import prepared_songs, select_measures
-from songlab.operators.columns import reshape
+from songlab.operators.columns import cast_numeric, reshape
+from songlab.operators.drift import distribution_distances
 from songlab.operators.indexing import apply_indices, learn_indices
 from songlab.operators.labels import known_genres, with_genre
+from songlab.sources.song_files import readable_songs
 from songlab.sources.storage import checkpoint
 from songlab.sources.tables import load, stage_table
 
 TEXT_COLUMNS = (*schemas.TONAL_COLUMNS, *schemas.NAME_COLUMNS)
 FREQUENT_TERMS = 100
 
+# The width of the published vocabularies and term vectors. The models learn from all terms.
+VOCABULARY_SIZE = 262_144
+
 
 def approx_category_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values the name columns and term lists have, to size encodings."""
@@ -32,19 +37,21 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, k: int = FREQUENT_
 
 def leading_term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading artist terms by falling count, with their inverse document frequencies."""
-    return terms.vocabulary(terms.leading_documents(load(spark, data_dir, "songs")))
+    documents = terms.leading_documents(load(spark, data_dir, "songs"))
+    return terms.vocabulary(documents, VOCABULARY_SIZE)
 
 
 def leading_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each track's leading terms: what the topic models are fitted to."""
     documents = terms.leading_documents(load(spark, data_dir, "songs"))
-    return terms.term_weights(documents, terms.learn_vocabulary(documents), ["track_id"])
+    known = terms.learn_vocabulary(documents, VOCABULARY_SIZE)
+    return terms.term_weights(documents, known, ["track_id"])
 
 
 def all_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's whole term list as a sparse TF-IDF vector."""
     documents = terms.whole_documents(load(spark, data_dir, "songs"))
-    known = terms.learn_vocabulary(documents)
+    known = terms.learn_vocabulary(documents, VOCABULARY_SIZE)
     vectors = terms.term_vectors(documents, known, ["track_id"])
     size = F.lit(known.n_rows).alias("vector_size")
     return vectors.select("track_id", size, "term_ids", "weights")
@@ -72,19 +79,47 @@ def index_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain model matrix: 15 numbers, 8 text indices and a label for each usable track."""
-    songs = prepared_songs(load(spark, data_dir, "songs")).select(
-        *TEXT_COLUMNS, F.array(*schemas.NUMERIC_FEATURES).cast("array<double>").alias("numbers")
-    )
-    tracks = stage_table(
-        with_genre(songs, load(spark, data_dir, "song_genres"))
-        .dropna(subset="tonality")
-        .where(~has_bad_number("numbers"))
+    songs = prepared_songs(load(spark, data_dir, "songs"))
+    return feature_matrix(with_genre(songs, load(spark, data_dir, "song_genres")))
+
+
+def delivery_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature of the delivered songs lies from the catalogue's, from 0 to 1.
+
+    A large distance says that the classifiers now meet other songs than they were trained on.
+    """
+    delivered = readable_songs(load(spark, data_dir, "song_files"), "file_id")
+
+    def each_once(songs: DataFrame, key: str) -> DataFrame:
+        return prepared_songs(songs).select(key, *schemas.NUMERIC_FEATURES).dropDuplicates([key])
+
+    return distribution_distances(
+        schemas.NUMERIC_FEATURES,
+        catalog=each_once(load(spark, data_dir, "songs"), "track_id"),
+        delivered=each_once(delivered, "file_id"),
+    ).withColumnRenamed("measure", "feature")
+
+
+def usable_tracks(labelled: DataFrame) -> DataFrame:
+    """Store each labelled track that has a tonality and only finite numbers, once."""
+    numbers = F.array(*schemas.NUMERIC_FEATURES).cast("array<double>")
+    return stage_table(
+        cast_numeric(labelled, schemas.NUMERIC_FEATURES)
+        .select(*TEXT_COLUMNS, *schemas.NUMERIC_FEATURES, "genre")
+        .dropna(subset=["tonality", "genre"])
+        .where(~has_bad_number(numbers))
+        .dropDuplicates(["track_id"])
     )
+
+
+def feature_matrix(labelled: DataFrame) -> DataFrame:
+    """Turn prepared songs with a genre into track_id, features and label."""
+    tracks = usable_tracks(labelled)
     indexed = [*TEXT_COLUMNS, "genre"]
-    text_numbers = F.array(*[f"{name}_index" for name in TEXT_COLUMNS]).cast("array<double>")
+    features = F.array(*schemas.NUMERIC_FEATURES, *[f"{name}_index" for name in TEXT_COLUMNS])
     return apply_indices(tracks, learn_indices(tracks, indexed), indexed).select(
         "track_id",
-        F.concat("numbers", text_numbers).alias("features"),
+        features.cast("array<double>").alias("features"),
         F.col("genre_index").cast("double").alias("label"),
     )
 

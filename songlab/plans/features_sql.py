@@ -1,15 +1,20 @@
 """What the model-input queries return, stated in DuckDB SQL."""
 
 from songlab.plans.shared_sql import (
+    COMPLETE_FILES,
     COMPLETE_TRACKS,
     GENRES,
     TRACKS,
+    finite_values,
     stacked,
     term_counts,
     term_statistics,
 )
 
 _TEXTS = "key_string mode_string tonality artist_id artist_name release title track_id genre"
+_NUMBERS = """artist_familiarity artist_hotttnesss duration end_of_fade_in key loudness mode
+start_of_fade_out tempo time_signature density fadedness variability avg_bars_start
+avg_beats_start"""
 _CREDITS = "artist_id artist_name release"
 
 
@@ -76,3 +81,19 @@ WITH usable AS (
 )
 SELECT track_id, numbers || indices[1:8] AS features, indices[9] AS label FROM indexed
 """
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT name, value, 1 AS old, 0 AS new FROM {finite_values(COMPLETE_TRACKS, _NUMBERS)}
+    UNION ALL
+    SELECT name, value, 0, 1 FROM {finite_values(COMPLETE_FILES, _NUMBERS)}
+), gaps AS (
+    SELECT *, sum(old) OVER up_to / nullif(sum(old) OVER whole, 0)
+              - sum(new) OVER up_to / nullif(sum(new) OVER whole, 0) AS gap
+    FROM cells WINDOW whole AS (PARTITION BY name), up_to AS (PARTITION BY name ORDER BY value)
+)
+SELECT name AS feature, count(*) FILTER (old = 1) AS n_catalog,
+       count(*) FILTER (new = 1) AS n_delivered, avg(value) FILTER (old = 1) AS mean_catalog,
+       avg(value) FILTER (new = 1) AS mean_delivered, max(abs(gap)) AS distance
+FROM unnest({_NUMBERS.split()}) AS listed(name) LEFT JOIN gaps USING (name) GROUP BY name
+"""

@@ -1,27 +1,41 @@
 """Genre labels from topic models of the artist terms, freshly fitted or stored."""
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab import schemas
+from songlab.errors import UnusableInputError
 from songlab.functions.draws import split_of
 from songlab.functions.lists import has_items
-from songlab.functions.music import GENRES, genre_name
+from songlab.functions.music import GENRES
 from songlab.operators.cleaning import prepared_songs
 from songlab.operators.joins import Lookup
 from songlab.operators.labels import with_genre
 from songlab.operators.terms import leading_document, leading_documents
+from songlab.operators.versions import without_copies
+from songlab.sources.song_files import readable_songs
 from songlab.sources.storage import checkpoint, scratch_folder
-from songlab.sources.tables import OutputFolder, load, read_table, scratch_table, table_path
+from songlab.sources.tables import (
+    OutputFolder,
+    load,
+    read_input,
+    read_table,
+    scratch_table,
+    table_path,
+)
 from songlab.topics import description
-from songlab.topics.inference import infer_mixtures, mixture_rows
+from songlab.topics.inference import infer_mixtures, likeliest_topics, mixture_rows
 from songlab.topics.lda import TOPIC_COUNTS, TOPIC_SEED, Corpus, held_out_fit, stacked_tables
 from songlab.topics.matching import match_genres, match_topics, renumbered
 from songlab.topics.model import TopicModel, with_probability
 from songlab.topics.stored import VotingLabeller, adapt
 
+# Names for a coarser model, by scene rather than by genre.
+SCENES = ("roots", "club", "heavy", "mellow", "street", "rural", "chart", "world")
+
 
 def run_labelling(
     spark: SparkSession,
@@ -30,6 +44,7 @@ def run_labelling(
     *,
     key: str = "track_id",
     genres: Sequence[str] = GENRES,
+    topic_counts: Sequence[int] = TOPIC_COUNTS,
     seed: int = TOPIC_SEED,
     replace: bool = False,
 ) -> DataFrame:
@@ -37,22 +52,24 @@ def run_labelling(
 
     The labels come from the model with one topic per name in ``genres``. The names go to the
     topics in order, so read ``top_terms`` before trusting them, or refit against a stored model.
-    Writes ``top_terms`` of all model sizes, that model as ``topic_terms``, ``song_topics``, which
-    is returned, and ``labelled``: the prepared columns and genre, one row per ``key``.
+    Writes ``top_terms`` of all model sizes, that model with its names as ``topic_terms``,
+    ``song_topics``, which is returned, and ``labelled``: the prepared columns and genre, one row
+    per ``key``.
     """
     folder = OutputFolder(spark, output, replace=replace)
     prepared = read_table(spark, prepared_path)
     corpus = Corpus.of(leading_documents(prepared, key))
-    models = corpus.fit(sorted({*TOPIC_COUNTS, len(genres)}), seed=seed)
-    topics = corpus.best_topics(models[len(genres)])
+    models = corpus.fit(sorted({*topic_counts, len(genres)}), seed=seed)
+    model = models[len(genres)].named(genres)
+    topics = corpus.best_topics(model)
 
     def label(songs: DataFrame) -> DataFrame:
         keys = prepared.select(leading_document())
         with_topic = topics.attach(songs.select("*", leading_document()), keys=keys)
-        return with_topic.withColumn("genre", genre_name("topic", genres))
+        return with_topic.withColumn("genre", model.genre_of("topic"))
 
     labelled = label(prepared.dropDuplicates([key])).drop("terms", "topic")
-    written = folder.write_all(labelled=labelled, **_model_tables(models, len(genres)))
+    written = folder.write_all(labelled=labelled, **_model_tables(models, model))
     return folder.write("song_topics", label(written["labelled"]).select(key, "topic", "genre"))
 
 
@@ -61,6 +78,7 @@ def run_topic_fitting(
     songs_path: str,
     output: str,
     *,
+    topic_counts: Sequence[int] = TOPIC_COUNTS,
     seed: int = TOPIC_SEED,
     replace: bool = False,
 ) -> DataFrame:
@@ -71,20 +89,69 @@ def run_topic_fitting(
     """
     folder = OutputFolder(spark, output, replace=replace)
     corpus = Corpus.of(leading_documents(read_table(spark, songs_path)))
-    models = corpus.fit(TOPIC_COUNTS, seed=seed)
-    return folder.write_all(**_model_tables(models, max(TOPIC_COUNTS)))["top_terms"]
+    models = corpus.fit(sorted(set(topic_counts)), seed=seed)
+    return folder.write_all(**_model_tables(models, models[max(models)]))["top_terms"]
+
+
+def run_named_fitting(
+    spark: SparkSession,
+    songs_path: str,
+    output: str,
+    *,
+    genres: Sequence[str] = GENRES,
+    topic_count: int | None = None,
+    seed: int = TOPIC_SEED,
+    replace: bool = False,
+) -> DataFrame:
+    """Fit one topic per given name, and save the model with those names.
+
+    Writes ``top_terms`` and ``topic_terms``, which is returned. That table holds all that labelling
+    needs: the topics, their names, the terms' idf and the priors.
+    """
+    if topic_count not in (None, len(genres)):
+        raise UnusableInputError(f"{topic_count} topics need as many names, not {len(genres)}")
+    folder = OutputFolder(spark, output, replace=replace)
+    corpus = Corpus.of(leading_documents(read_table(spark, songs_path)))
+    models = corpus.fit([len(genres)], seed=seed)
+    tables = _model_tables(models, models[len(genres)].named(genres))
+    return folder.write_all(**tables)["topic_terms"]
+
+
+def run_inferred_labelling(
+    spark: SparkSession,
+    songs_path: str,
+    files_path: str,
+    topics_path: str,
+    output: str,
+    *,
+    replace: bool = False,
+) -> DataFrame:
+    """Give tracks and readable deliveries their most probable topic under a saved model.
+
+    Writes ``labels``: track_id, file_id (null for a track of the catalogue), topic and the name
+    that the model has for it. Both are null if the model knows none of the leading terms.
+    """
+    folder = OutputFolder(spark, output, replace=replace)
+    model = TopicModel.load(spark, topics_path)
+    files = readable_songs(read_input(spark, files_path, schemas.SONG_FILES), "file_id")
+    deliveries = files.select("track_id", "file_id", leading_document()).dropDuplicates(["file_id"])
+    tracks = leading_documents(read_table(spark, songs_path))
+    documents = checkpoint(deliveries.unionByName(tracks, allowMissingColumns=True))
+    labels = likeliest_topics(documents, model).attach(documents)
+    topic, genre = F.col("topic").cast("int"), model.genre_of("topic").alias("genre")
+    return folder.write("labels", labels.select("track_id", "file_id", topic, genre))
 
 
 def run_stored_labelling(
     spark: SparkSession, songs_path: str, topics_path: str, output: str, *, replace: bool = False
 ) -> DataFrame:
-    """Label songs by a stored topic model, without refitting and without a shuffle.
+    """Label songs by the votes of their terms in a stored topic model, without refitting.
 
-    Writes ``labelled``: every input row with topic, strength and genre, but without onset lists.
+    Writes ``labelled``: each track once and whole, with topic, strength and genre.
     """
     folder = OutputFolder(spark, output, replace=replace)
     labeller = VotingLabeller(TopicModel.load(spark, topics_path))
-    songs = read_table(spark, songs_path).drop(*schemas.ONSET_LISTS)
+    songs = without_copies(read_table(spark, songs_path))
     return folder.write("labelled", labeller.label(songs))
 
 
@@ -107,27 +174,33 @@ def run_topic_refit(
     topics_path: str,
     output: str,
     *,
+    topic_count: int | None = None,
     seed: int = TOPIC_SEED,
     replace: bool = False,
 ) -> DataFrame:
     """Fit topics from scratch and let each inherit the genre of its match in a stored model.
 
-    Writes ``topic_matching``, the new model under the stored numbers as ``topic_terms``, and
+    There are as many topics as in the stored model, unless ``topic_count`` is given. Writes
+    ``topic_matching``, the new model under the stored numbers and names as ``topic_terms``, and
     ``song_topics``, which is returned. Songs without terms get no topic.
     """
     folder = OutputFolder(spark, output, replace=replace)
-    documents, corpus, model = _fit_genre_topics(read_table(spark, songs_path), seed)
-    matching = match_topics(model, TopicModel.load(spark, topics_path))
+    stored = TopicModel.load(spark, topics_path)
+    size = topic_count or len(stored.topics)
+    documents, corpus, model = _fit_genre_topics(read_table(spark, songs_path), seed, size)
+    matching = match_topics(model, stored)
     song_topics = (
         corpus.best_topics(model)
         .attach(documents)
         .withColumnRenamed("topic", "new_topic")
         .join(F.broadcast(matching), "new_topic")
-        .select("track_id", "new_topic", "stored_topic", genre_name("stored_topic").alias("genre"))
+        .select("track_id", "new_topic", "stored_topic")
+        .withColumn("genre", stored.genre_of("stored_topic"))
     )
+    refitted = renumbered(model, matching, first_free=max(stored.topics, default=-1) + 1)
     written = folder.write_all(
         topic_matching=matching.coalesce(1),
-        topic_terms=renumbered(model, matching, first_free=len(GENRES)).to_table(),
+        topic_terms=dataclasses.replace(refitted, genres=stored.genres).to_table(),
         song_topics=song_topics,
     )
     return written["song_topics"]
@@ -154,7 +227,18 @@ def song_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_topics_keep_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's topic in a fresh model, that topic's stored match, and the match's genre."""
-    return run_topic_refit(spark, *_songs_and_topics(data_dir), scratch_folder(spark, "refit"))
+    output = scratch_folder(spark, "refit")
+    return run_topic_refit(spark, *_songs_and_topics(data_dir), output, topic_count=len(GENRES))
+
+
+def label_with_named_topics(
+    spark: SparkSession, data_dir: str, genres: Sequence[str] = SCENES
+) -> DataFrame:
+    """Each track's and delivery's topic and name, by a model that was saved with those names."""
+    songs, files = table_path(data_dir, "songs"), table_path(data_dir, "song_files")
+    fitted, output = scratch_folder(spark, "named-topics"), scratch_folder(spark, "named-labels")
+    run_named_fitting(spark, songs, fitted, genres=genres)
+    return run_inferred_labelling(spark, songs, files, table_path(fitted, "topic_terms"), output)
 
 
 def name_topics_by_known_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +279,7 @@ def label_by_stored_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's strongest stored topic, that topic's share of the votes, and its genre."""
     output = scratch_folder(spark, "stored-labels")
     labelled = run_stored_labelling(spark, *_songs_and_topics(data_dir), output)
-    return labelled.select("track_id", "topic", "strength", "genre").distinct()
+    return labelled.select("track_id", "topic", "strength", "genre")
 
 
 def infer_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,16 +294,16 @@ def infer_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_stored_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every stored term in every stored topic, after adapting to the songs."""
     updated = run_topic_update(spark, *_songs_and_topics(data_dir), scratch_folder(spark, "update"))
-    return with_probability(updated).drop("weight")
+    return with_probability(updated).select("topic", "term", "probability")
 
 
 def _fit_genre_topics(
-    songs: DataFrame, seed: int = TOPIC_SEED
+    songs: DataFrame, seed: int = TOPIC_SEED, size: int = len(GENRES)
 ) -> tuple[DataFrame, Corpus, TopicModel]:
     """Return the documents that have terms, the corpus, and a model with one topic per genre."""
     documents = checkpoint(leading_documents(songs))
     corpus = Corpus.of(documents)
-    (model,) = corpus.fit([len(GENRES)], seed=seed).values()
+    (model,) = corpus.fit([size], seed=seed).values()
     return documents.where(has_items("terms")), corpus, model
 
 
@@ -227,8 +311,8 @@ def _songs_and_topics(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "songs"), table_path(data_dir, "topic_terms")
 
 
-def _model_tables(models: dict[int, TopicModel], kept: int) -> dict[str, DataFrame]:
+def _model_tables(models: dict[int, TopicModel], kept: TopicModel) -> dict[str, DataFrame]:
     top = description.top_terms(stacked_tables(models), ["k", "topic"]).select(
         "k", F.col("topic").cast("int"), "rank", "term", F.col("probability").alias("weight")
     )
-    return {"top_terms": top, "topic_terms": models[kept].to_table()}
+    return {"top_terms": top, "topic_terms": kept.to_table()}

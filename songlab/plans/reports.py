@@ -30,6 +30,7 @@ REPORTS = {
         exploration.feature_histograms,
         exploration.pair_density_grid,
         exploration.genre_counts,
+        exploration.artist_genre_profiles,
         exploration.genre_feature_spread,
         exploration.genre_feature_histograms,
         exploration.genre_year_grid,
@@ -44,6 +45,7 @@ REPORTS = {
         features.category_indices,
         features.index_new_songs,
         features.assemble_feature_vectors,
+        features.delivery_feature_drift,
         features.train_test_split,
         labelling.song_topic_mixtures,
         labelling.choose_topic_count,

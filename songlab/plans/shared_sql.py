@@ -7,7 +7,7 @@ CASE WHEN topic BETWEEN 0 AND 9 THEN ['reggae', 'blues', 'electronic', 'chill',
                                       'rock', 'pop', 'hip hop', 'latin'][topic + 1] END
 """
 
-DERIVED_SONGS = f"""(
+_WITH_DERIVED = f"""
 SELECT *,
        len(segments_start) / nullif(duration, 0) AS density,
        end_of_fade_in + duration - start_of_fade_out AS fadedness,
@@ -17,7 +17,9 @@ SELECT *,
        key_string || ' ' || mode_string AS tonality,
        list_avg(list_filter(bars_start, lambda x: isfinite(x))) AS avg_bars_start,
        list_avg(list_filter(beats_start, lambda x: isfinite(x))) AS avg_beats_start
-FROM songs)"""
+"""
+
+DERIVED_SONGS = f"({_WITH_DERIVED} FROM songs)"
 
 HAS_NO_GAP = """(
     len(list_filter([artist_familiarity, artist_hotttnesss, danceability, duration, end_of_fade_in,
@@ -27,10 +29,12 @@ HAS_NO_GAP = """(
     AND list_count([bars_start, beats_start, sections_start, segments_start, tatums_start]) = 5
     AND artist_terms IS NOT NULL)"""
 
-COMPLETE_SONGS = f"""(
-SELECT * FROM {DERIVED_SONGS}
-WHERE {HAS_NO_GAP} AND len(artist_terms) > 0 AND len(bars_start) > 0 AND len(beats_start) > 0
-      AND len(sections_start) > 0 AND len(tatums_start) > 0)"""
+_IS_COMPLETE = f"""
+{HAS_NO_GAP} AND len(artist_terms) > 0 AND len(bars_start) > 0 AND len(beats_start) > 0
+AND len(sections_start) > 0 AND len(tatums_start) > 0
+"""
+
+COMPLETE_SONGS = f"(SELECT * FROM {DERIVED_SONGS} WHERE {_IS_COMPLETE})"
 
 TRACKS = f"(SELECT DISTINCT ON (track_id) * FROM {DERIVED_SONGS})"
 COMPLETE_TRACKS = f"(SELECT DISTINCT ON (track_id) * FROM {COMPLETE_SONGS})"
@@ -54,6 +58,9 @@ SELECT file_id, modified_at, analysis.track_id, metadata.artist_familiarity,
 FROM song_files
 WHERE ends_with(path, '.h5') AND analysis.track_id IS NOT NULL AND NOT ({HAS_BAD_TERM}))"""
 
+COMPLETE_FILES = f"""(
+SELECT DISTINCT ON (file_id) * FROM ({_WITH_DERIVED} FROM {READABLE_FILES}) WHERE {_IS_COMPLETE})"""
+
 LABEL_FIELDS = """(
 SELECT file_name, line_no, fields[1] AS track_id, fields[2] AS genre, fields[3] AS confidence
 FROM (SELECT *, string_split(line, chr(9)) AS fields FROM label_lines)

@@ -18,11 +18,13 @@ from songlab.functions.lists import has_bad_number
 from songlab.models import families, search
 from songlab.models.classifier import GenreClassifier, TrainingSet
 from songlab.models.coefficients import genre_coefficients
-from songlab.models.encoding import FEATURE_COLUMNS
+from songlab.models.encoding import FEATURE_COLUMNS, TEXT_FEATURES
 from songlab.models.families import Family, Parameters
+from songlab.models.rule_tree import grow_rules
 from songlab.operators import labels
 from songlab.operators.cleaning import prepared_songs
 from songlab.operators.columns import cast_numeric, require_columns
+from songlab.plans.features import usable_tracks
 from songlab.session import run_together
 from songlab.sources import storage
 from songlab.sources.label_files import label_fields
@@ -189,6 +191,25 @@ def run_scoring(
     return folder.write("predictions", scored.select("track_id", "predicted_genre", "probability"))
 
 
+def run_rule_tree(
+    spark: SparkSession,
+    labelled: Source,
+    output: str,
+    *,
+    max_depth: int = 10,
+    min_leaf_rows: int = 25,
+    replace: bool = False,
+) -> DataFrame:
+    """Fit one genre tree that splits texts as categories, and write it as the table ``rules``.
+
+    Each node has a row with its split, in column names and original texts, and its track counts.
+    """
+    folder = OutputFolder(spark, output, replace=replace)
+    tracks = usable_tracks(open_source(spark, labelled))
+    rules = grow_rules(tracks, schemas.NUMERIC_FEATURES, TEXT_FEATURES, max_depth, min_leaf_rows)
+    return folder.write("rules", rules)
+
+
 def model_inputs(
     labelled: DataFrame, extra_columns: Sequence[str] = (), key: str = "track_id"
 ) -> DataFrame:
@@ -275,6 +296,11 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "rank int, feature string, importance double")
 
 
+def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A genre tree of all usable tracks as readable rules: each node's split and track counts."""
+    return run_rule_tree(spark, labelled_tracks(spark, data_dir), scratch_folder(spark, "rules"))
+
+
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of the four kinds of classifier on the same train and test sides."""
     output = scratch_folder(spark, "compare")

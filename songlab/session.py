@@ -42,6 +42,9 @@ BROADCAST_BYTES = Setting("spark.songlab.broadcastBytes", 64 * 1024 * 1024)
 # A join key that yields more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.songlab.hotKeyRows", 100_000)
 
+# A Bloom filter of keys that are too many to broadcast may take up to this size.
+FILTER_BYTES = Setting("spark.songlab.filterBytes", 512 * 1024 * 1024)
+
 # A versioned table of up to this size is rewritten at every step; a larger one gains only changes.
 REWRITE_BYTES = Setting("spark.songlab.rewriteBytes", 4 * 1024 * 1024)
 
@@ -51,11 +54,13 @@ def start_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-def task_count(spark: SparkSession, n_rows: int, concurrent_jobs: int = 1) -> int:
-    """Return the number of partitions for rows that an iterative fit passes over many times."""
-    worthwhile = math.ceil(n_rows / (MIN_ROWS_PER_TASK * concurrent_jobs))
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(worthwhile, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def task_count(n_rows: int) -> int:
+    """Return the number of partitions for rows that an iterative fit passes over many times.
+
+    Spark ML draws its samples per partition. The number follows from the rows alone, so that the
+    same rows and seed give the same model on any cluster.
+    """
+    return max(1, math.isqrt(n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def run_together(

@@ -25,10 +25,13 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up, or for good at an interval such as '1 minute'."""
+    """How a stream runs: until it has caught up, or for good at an interval such as '1 minute'.
+
+    A batch takes files up to ``bytes_per_batch`` in all, but at least one.
+    """
 
     interval: str | None = None
-    files_per_batch: int = 10_000
+    bytes_per_batch: int = 16 * 1024**3
 
 
 CATCH_UP = Pace()
@@ -39,7 +42,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches just the file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.bytes_per_batch)
     return reader.parquet(path)
 
 
@@ -70,15 +73,12 @@ def start_batches(
     """Call ``handle`` with each batch and its number. After a stop the last batch comes again."""
 
     def handle_once(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with storage.cached(batch):
             # The state store advances only if the whole batch is read, even when every table
             # already has it from before a stop.
             n_rows = batch.count()
             handle(batch, number)
             _log.info("added batch %d with %d rows to %s", number, n_rows, output)
-        finally:
-            batch.unpersist()
 
     return _start(stream.sparkSession, stream.writeStream.foreachBatch(handle_once), output, pace)
 

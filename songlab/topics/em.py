@@ -5,12 +5,10 @@ This is the smoothed maximum a posteriori estimate of latent Dirichlet allocatio
 weights, cannot weigh a document by its copies and fits one model at a time, so it is not used.
 
 Documents stay where they are and only sums per term are shuffled. A model too large to broadcast
-is joined to the documents instead, with the same result.
+is joined to the documents instead, all but its hottest terms, with the same result.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -19,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlab.session import BROADCAST_BYTES, task_count
+from songlab.session import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 from songlab.sources.storage import checkpoint
 from songlab.sources.tables import stage_table
 from songlab.topics import tasks
@@ -34,50 +32,52 @@ CHECKPOINT_INTERVAL = 5
 # The term sums of up to this many tasks are fetched as they are; more are combined by a shuffle.
 UNCOMBINED_TASKS = 4
 
+# So many of the most used terms are always broadcast. Each joined term then has under a
+# ten-thousandth of the items.
+MAX_HOT_TERMS = 10_000
+
 _log = logging.getLogger(__name__)
 
 
 def estimate_weights(
-    documents: DataFrame, start: DataFrame, step: Reweighting, iterations: int, warm_up: int = 0
+    documents: DataFrame, start: DataFrame, step: Reweighting, iterations: int
 ) -> DataFrame:
-    """Return term and topic_weights after the iterations.
+    """Return term, idf and topic_weights after the iterations.
 
-    ``documents`` has copies, term_ids and weights. ``start`` has term, a term_id from 0 without
-    gaps, and the positive topic_weights to begin with. All mixtures begin even. In the first
-    ``warm_up`` iterations each document counts once, whatever its copies.
+    ``documents`` has copies, term_ids and weights. ``start`` has term, idf, a term_id from 0
+    without gaps, and the positive topic_weights to begin with. All mixtures begin even.
     """
     spark = documents.sparkSession
     start = checkpoint(start)
     n_terms = start.count()
     if n_terms == 0 or iterations == 0:
-        return start.select("term", "topic_weights")
+        return start.drop("term_id")
     documents = checkpoint(
         documents.where(F.size("term_ids") > 0).select("copies", "term_ids", "weights")
     )
     even = F.lit(step.even_mixtures(1).ravel().tolist())
     n_documents = documents.count()
     _log.info("fitting %s topics to %d documents with %d terms", step.sizes, n_documents, n_terms)
-    n_tasks = task_count(spark, n_documents)
+    n_tasks = task_count(n_documents)
     spread = documents.repartition(n_tasks, "term_ids")
     state = checkpoint(spread.sortWithinPartitions("term_ids").withColumn("theta", even))
 
-    steps = [replace(step, counts_copies=done >= warm_up) for done in range(iterations)]
     weights = start.select("term_id", "topic_weights")
     if n_terms * step.width * np.dtype(float).itemsize <= BROADCAST_BYTES.of(spark):
-        weights = _iterate_by_broadcast(state, weights, steps, n_tasks)
+        weights = _iterate_by_broadcast(state, weights, step, iterations, n_tasks)
     else:
-        weights = _iterate_by_join(state, weights, steps)
-    return checkpoint(start.select("term_id", "term").join(weights, "term_id").drop("term_id"))
+        weights = _iterate_by_join(state, weights, step, iterations)
+    return checkpoint(start.drop("topic_weights").join(weights, "term_id").drop("term_id"))
 
 
 def _iterate_by_broadcast(
-    state: DataFrame, start: DataFrame, steps: Sequence[Reweighting], n_tasks: int
+    state: DataFrame, start: DataFrame, step: Reweighting, iterations: int, n_tasks: int
 ) -> DataFrame:
     spark = state.sparkSession
     first = start.toArrow()
-    weights = _as_matrix(first, (steps[0].width, len(first)))
+    weights = _as_matrix(first, (step.width, len(first)))
     history: list[Broadcast] = []
-    for step in steps:
+    for _ in range(iterations):
         if len(history) == CHECKPOINT_INTERVAL:
             catch_up = partial(tasks.advance_mixtures, step, history)
             state = checkpoint(state.mapInArrow(catch_up, tasks.STATE))
@@ -95,17 +95,20 @@ def _iterate_by_broadcast(
 
 
 def _iterate_by_join(
-    state: DataFrame, weights: DataFrame, steps: Sequence[Reweighting]
+    state: DataFrame, weights: DataFrame, step: Reweighting, iterations: int
 ) -> DataFrame:
-    width = steps[0].width
+    width = step.width
     priors = weights.select("term_id", F.array_repeat(F.lit(TERM_PRIOR), width).alias("units"))
     item = F.arrays_zip(F.col("term_ids").alias("term_id"), F.col("weights").alias("weight"))
     own_units = F.slice("units", F.col("position") * width + 1, width)
     state = checkpoint(state.withColumn("document", F.monotonically_increasing_id()))
-    keys = ["document", "copies", "theta"]
-    for step in steps:
-        phi = term_probabilities(weights, "term_id", width)
-        gathered = gather_items(state.select(*keys, F.inline(item)), keys, phi)
+    keys, hot_terms = ["document", "copies", "theta"], F.broadcast(_hot_terms(state))
+    for _ in range(iterations):
+        phi = term_probabilities(weights, "term_id")
+        items = state.select(*keys, F.inline(item))
+        hot = items.join(F.broadcast(phi.join(hot_terms, "term_id", "left_semi")), "term_id")
+        tail = items.join(hot_terms, "term_id", "left_anti").join(phi, "term_id")
+        gathered = gather_items(hot.union(tail), keys, "term_id")
         stepped = gathered.mapInArrow(partial(tasks.step_joined, step), tasks.JOINED_STATE)
         state = checkpoint(stepped)
         units = state.select("units", F.posexplode("term_ids").alias("position", "term_id"))
@@ -119,6 +122,13 @@ def _iterate_by_join(
     return weights
 
 
+def _hot_terms(state: DataFrame) -> DataFrame:
+    """Documents keep their terms, so the terms that would unbalance a join are found once."""
+    uses = state.select(F.explode("term_ids").alias("term_id")).groupBy("term_id").count()
+    hot = uses.where(F.col("count") > HOT_KEY_ROWS.of(state.sparkSession))
+    return checkpoint(hot.orderBy(F.desc("count"), "term_id").limit(MAX_HOT_TERMS).drop("count"))
+
+
 def _as_matrix(rows: pa.Table, shape: tuple[int, int]) -> np.ndarray:
     """Add rows of a term id and a list up as (topic, term), with zeros for absent terms."""
     matrix = np.zeros(shape)

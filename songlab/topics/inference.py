@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songlab.functions.lists import argmax
 from songlab.operators.joins import Lookup
 from songlab.topics.model import ITERATIONS, TopicModel
 from songlab.topics.tasks import Reweighting, as_lists, padded, padded_phi
@@ -33,17 +34,27 @@ def infer_mixtures(
 
     # Without this mark the optimiser may copy the call into a filter and so run it twice.
     once = mixture.asNondeterministic()
-    documents = gather_items(items, keys, model.probabilities)
+    documents = gather_items(model.probabilities.attach(items), keys, "term")
     return documents.select(*keys, once("weights", "phi").alias("mixture"))
 
 
-def gather_items(items: DataFrame, keys: Sequence[str], probabilities: Lookup) -> DataFrame:
-    """One row per document with its ``known`` terms in order, their weights and their phi."""
-    term = probabilities.on
+def likeliest_topics(documents: DataFrame, model: TopicModel) -> Lookup:
+    """The most probable topic, the lowest on ties, by ``terms``, from nothing but the model.
+
+    Documents without any of the model's terms are left out.
+    """
+    items = documents.select("terms").distinct().select("*", F.explode("terms").alias("term"))
+    weights = Lookup.measure(model.terms.select("term", F.col("idf").alias("weight")), "term")
+    mixtures = infer_mixtures(weights.attach(items, "inner"), ["terms"], model)
+    topic = model.topic_at(argmax("mixture")).alias("topic")
+    return Lookup.build(mixtures.select("terms", topic), "terms")
+
+
+def gather_items(items: DataFrame, keys: Sequence[str], term: str) -> DataFrame:
+    """From items with a phi, make one row per document: its ``known`` terms, weights and phi."""
     entry = F.when(F.isnotnull("phi"), F.struct(term, "weight", "phi"))
     return (
-        probabilities.attach(items)
-        .groupBy(*keys)
+        items.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(
             *keys,

@@ -8,6 +8,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songlab import schemas
+from songlab.errors import UnusableInputError
 from songlab.functions.draws import uniform
 from songlab.functions.lists import argmax, list_sum
 from songlab.operators import terms
@@ -29,7 +31,7 @@ FITTING_PRIOR = 1.0
 
 @dataclass(frozen=True)
 class Corpus:
-    """Distinct documents with their copies, and their vocabulary.
+    """Distinct documents with their copies, and the vocabulary of all their terms.
 
     Equal documents behave alike in every iteration, so each is handled once and counted by its
     copies. That is exact, and it shrinks the artist with a third of all songs to a single row.
@@ -49,20 +51,19 @@ class Corpus:
     ) -> dict[int, TopicModel]:
         """Fit one model for each number of topics. They share every pass over the documents.
 
-        A model does not depend on which others are fitted with it. Copies count only in the second
-        half of the iterations, so that a prolific artist cannot claim a topic before genres form.
+        A model does not depend on which others are fitted with it.
         """
+        if min(sizes) < 1:
+            raise UnusableInputError("a topic model needs at least one topic")
         noise = [
             1 + START_NOISE * uniform("term", seed, f"topic {topic} of {size}")
             for size in sizes
             for topic in range(size)
         ]
-        start = self.vocabulary.table.select(
-            "term", "term_id", F.array(*noise).alias("topic_weights")
-        )
+        start = self.vocabulary.table.withColumn("topic_weights", F.array(*noise))
         vectors = terms.term_vectors(self.documents, self.vocabulary, ["terms", "copies"])
         step = Reweighting(sizes, FITTING_PRIOR)
-        fitted = estimate_weights(vectors, start, step, iterations, warm_up=iterations // 2)
+        fitted = estimate_weights(vectors, start, step, iterations)
         models = {}
         for size, first in zip(sizes, accumulate(sizes, initial=1)):
             own = fitted.withColumn("topic_weights", F.slice("topic_weights", first, size))
@@ -86,7 +87,8 @@ class Corpus:
 
 def stacked_tables(models: dict[int, TopicModel]) -> DataFrame:
     """Return k, topic, term and weight of several models in one table."""
-    tables = [model.to_table().select(F.lit(k).alias("k"), "*") for k, model in models.items()]
+    cells = schemas.TOPIC_TERMS.names
+    tables = [model.to_table().select(F.lit(k).alias("k"), *cells) for k, model in models.items()]
     return reduce(DataFrame.union, tables)
 
 

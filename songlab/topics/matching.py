@@ -13,9 +13,6 @@ from songlab.sources.storage import checkpoint
 from songlab.sources.tables import local_table
 from songlab.topics.model import TopicModel, slot_sums
 
-# The search remembers one best pairing for every subset of the new topics.
-MAX_MATCHED_TOPICS = 16
-
 
 def match_topics(new: TopicModel, stored: TopicModel) -> DataFrame:
     """Pair topics one to one for the largest summed cosine similarity of their term weights.
@@ -86,18 +83,30 @@ def cosine_similarities(new: TopicModel, stored: TopicModel) -> np.ndarray:
 
 
 def best_pairing(gains: np.ndarray) -> dict[int, int]:
-    """Pair as many rows as possible with distinct columns, for the largest total gain."""
+    """Pair as many rows as possible with distinct columns, for the largest total gain.
+
+    This is the Hungarian method: each row in turn takes the cheapest chain of swaps that ends at a
+    free column, and the columns' prices rise so that no swap ever has a negative cost.
+    """
     n_rows, n_columns = gains.shape
-    if n_rows > MAX_MATCHED_TOPICS:
-        raise ValueError(f"at most {MAX_MATCHED_TOPICS} new topics can be matched")
-    best: dict[frozenset[int], tuple[float, dict[int, int]]] = {frozenset(): (0.0, {})}
-    for column in range(n_columns):
-        for taken, (total, pairing) in list(best.items()):
-            for row in sorted(set(range(n_rows)) - taken):
-                grown, gain = taken | {row}, total + gains[row, column]
-                if grown not in best or gain > best[grown][0]:
-                    best[grown] = (gain, {**pairing, row: column})
-    return max(best.values(), key=lambda found: (len(found[1]), found[0]))[1]
+    if n_rows > n_columns:
+        return {row: column for column, row in best_pairing(gains.T).items()}
+    holders, prices = np.full(n_columns, -1), np.zeros(n_columns)
+    for row in range(n_rows):
+        costs, came_from = prices - gains[row], np.full(n_columns, -1)
+        is_open = np.ones(n_columns, bool)
+        while holders[column := np.where(is_open, costs, np.inf).argmin()] >= 0:
+            is_open[column] = False
+            moves = prices - gains[holders[column]]
+            onward = costs[column] + moves - moves[column]
+            cheaper = is_open & (onward < costs)
+            costs[cheaper], came_from[cheaper] = onward[cheaper], column
+        prices[~is_open] += costs[column] - costs[~is_open]
+        while came_from[column] >= 0:
+            holders[column] = holders[came_from[column]]
+            column = came_from[column]
+        holders[column] = row
+    return {row: column for column, row in enumerate(holders.tolist()) if row >= 0}
 
 
 def _lengths(model: TopicModel) -> np.ndarray:

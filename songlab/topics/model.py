@@ -1,70 +1,104 @@
 """A topic model as a table with one row per term."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab import schemas
-from songlab.errors import UnusableInputError
+from songlab.functions.lists import literal_list
+from songlab.functions.music import GENRES, genre_name
 from songlab.functions.values import is_finite
+from songlab.operators.columns import require_columns
 from songlab.operators.joins import Lookup
 from songlab.sources.storage import checkpoint
-from songlab.sources.tables import read_input
+from songlab.sources.tables import read_table
 
 # Pseudo-counts that each term adds to each topic, and each topic to each document.
 TERM_PRIOR = 0.1
 DOCUMENT_PRIOR = 0.1
 ITERATIONS = 50
 
-# Every row carries one number per topic, so a model with more topics than this is refused.
-MAX_TOPICS = 10_000
-
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``terms`` has a term and its ``topic_weights``, unnormalised, in the order of ``topics``."""
+    """``terms`` has a term, its idf and its unnormalised ``topic_weights``, ordered as ``topics``.
+
+    ``genres`` gives topics their names; a topic that it lacks has none.
+    """
 
     topics: Sequence[int]
     terms: DataFrame
     document_prior: float = DOCUMENT_PRIOR
+    genres: Mapping[int, str] = field(default_factory=lambda: dict(enumerate(GENRES)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
-        """Read a model that is stored as a table of topic, term and weight."""
-        return cls.from_table(read_input(spark, path, schemas.TOPIC_TERMS))
+        """Read a model that is stored as a table."""
+        stored = read_table(spark, path)
+        require_columns(stored, schemas.TOPIC_TERMS.names)
+        return cls.from_table(stored)
 
     @classmethod
     def from_table(cls, topic_terms: DataFrame) -> "TopicModel":
-        """Build a model from rows of topic, term and weight; a missing pair weighs 0."""
-        usable = usable_weights(topic_terms)
-        found = usable.select("topic").distinct().orderBy("topic").take(MAX_TOPICS + 1)
-        if len(found) > MAX_TOPICS:
-            raise UnusableInputError(f"a topic model may have at most {MAX_TOPICS} topics")
-        topics = [topic for (topic,) in found]
+        """Build a model from rows of topic, term and weight; a missing pair weighs 0.
+
+        The further columns that ``to_table`` writes are optional. Without them, topics have the
+        built-in genres, all terms count alike, and the document prior is the default one.
+        """
+        defaults = {
+            "genre": genre_name("topic"),
+            "idf": F.lit(1.0),
+            "document_prior": F.lit(DOCUMENT_PRIOR),
+        }
+        usable = usable_weights(topic_terms).withColumns(
+            {name: value for name, value in defaults.items() if name not in topic_terms.columns}
+        )
+        found = sorted(usable.groupBy("topic").agg(F.max("genre"), F.max("document_prior")).collect())
+        topics = [topic for topic, _, _ in found]
         by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "weight")))
         dense = F.transform(
-            _topic_list(topics),
+            literal_list(topics, "bigint"),
             lambda topic: F.coalesce(F.try_element_at("by_topic", topic), F.lit(0.0)),
         )
-        terms = usable.groupBy("term").agg(by_topic.alias("by_topic"))
-        return cls(topics, checkpoint(terms.select("term", dense.alias("topic_weights"))))
+        terms = usable.groupBy("term").agg(by_topic.alias("by_topic"), F.max("idf").alias("idf"))
+        return cls(
+            topics,
+            checkpoint(terms.select("term", "idf", dense.alias("topic_weights"))),
+            max((prior for _, _, prior in found if prior), default=DOCUMENT_PRIOR),
+            {topic: genre for topic, genre, _ in found if genre is not None},
+        )
 
     def to_table(self) -> DataFrame:
-        """Return topic, term and weight for every topic and term, as ``from_table`` reads it."""
-        cells = self.terms.select("term", F.posexplode("topic_weights").alias("slot", "weight"))
-        return cells.select(self.topic_at("slot").alias("topic"), "term", "weight")
+        """Return topic, term and weight for every pair, with the genre, the idf and the priors."""
+        cells = self.terms.select("*", F.posexplode("topic_weights").alias("slot", "weight"))
+        return cells.withColumn("topic", self.topic_at("slot")).select(
+            *schemas.TOPIC_TERMS.names,
+            self.genre_of("topic").alias("genre"),
+            "idf",
+            F.lit(self.document_prior).alias("document_prior"),
+            F.lit(TERM_PRIOR).alias("term_prior"),
+        )
+
+    def named(self, genres: Sequence[str]) -> "TopicModel":
+        """Return the model with these names for its topics, in order."""
+        return replace(self, genres=dict(zip(self.topics, genres, strict=True)))
+
+    def genre_of(self, topic: Column | str) -> Column:
+        """The name of a topic, or null."""
+        names = literal_list(self.genres, "bigint"), literal_list(self.genres.values(), "string")
+        return F.try_element_at(F.map_from_arrays(*names), topic)
 
     def topic_at(self, slot: Column | str) -> Column:
         """The number of the topic at a position in this model's lists."""
-        return F.get(_topic_list(self.topics), slot)
+        return F.get(literal_list(self.topics, "bigint"), slot)
 
     @cached_property
     def probabilities(self) -> Lookup:
         """Each term with ``phi``, its probability in each topic."""
-        return term_probabilities(self.terms, "term", len(self.topics))
+        return Lookup.measure(term_probabilities(self.terms, "term"), "term")
 
 
 def usable_weights(topic_terms: DataFrame) -> DataFrame:
@@ -80,18 +114,15 @@ def with_probability(topic_terms: DataFrame, group: Sequence[str] = ("topic",))
     return totals.attach(keyed).select(*topic_terms.columns, probability)
 
 
-def term_probabilities(terms: DataFrame, on: str, width: int) -> Lookup:
+def term_probabilities(terms: DataFrame, on: str) -> DataFrame:
     """Scale ``topic_weights`` so that each topic sums to 1 over the terms, and call them phi."""
-    (totals,) = terms.agg(slot_sums("topic_weights", width)).first()
-    phi = F.zip_with("topic_weights", F.lit(totals).cast("array<double>"), F.try_divide)
-    return Lookup.measure(terms.select(on, phi.alias("phi")), on)
+    cells = terms.select(F.posexplode("topic_weights").alias("slot", "weight"))
+    totals = [total for _, total in sorted(cells.groupBy("slot").sum("weight").collect())]
+    phi = F.zip_with("topic_weights", literal_list(totals, "double"), F.try_divide)
+    return terms.select(on, phi.alias("phi"))
 
 
 def slot_sums(column: str, width: int) -> Column:
     """Aggregate lists of ``width`` numbers position by position."""
     sums = ", ".join(f"sum({column}[{slot}])" for slot in range(width))
     return F.expr(f"array({sums})").cast("array<double>")
-
-
-def _topic_list(topics: Sequence[int]) -> Column:
-    return F.lit(list(topics)).cast("array<bigint>")

@@ -1,14 +1,13 @@
 """Using a stored topic model: labelling songs with it, and adapting it to a newer catalogue."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlab.functions.lists import add_lists, list_sum
-from songlab.functions.music import GENRES, LEADING_TERMS, genre_name
+from songlab.functions.music import LEADING_TERMS
 from songlab.operators import terms
 from songlab.operators.joins import Lookup
 from songlab.operators.ranking import number_rows
@@ -26,7 +25,6 @@ class VotingLabeller:
     """Labels songs without fitting anything: each leading term splits one vote over the topics."""
 
     model: TopicModel
-    genres: Sequence[str] = GENRES
 
     def label(self, songs: DataFrame) -> DataFrame:
         """Add topic, strength and genre; all null for a song none of whose terms votes.
@@ -55,7 +53,7 @@ class VotingLabeller:
                 self.model.topic_at("_slot").alias("topic"),
                 F.try_divide(F.get("_scores", "_slot"), F.size("_cast")).alias("strength"),
             )
-            .withColumn("genre", genre_name("topic", self.genres))
+            .withColumn("genre", self.model.genre_of("topic"))
         )
 
     @cached_property
@@ -71,16 +69,13 @@ class VotingLabeller:
 def adapt(model: TopicModel, documents: DataFrame, iterations: int = ITERATIONS) -> TopicModel:
     """Re-estimate a model on new documents, starting from its weights so topics keep their roles.
 
-    The model keeps its terms; other terms in the documents are ignored.
+    The model keeps its names, prior, terms and their idf; other terms are ignored.
     """
     numbered = checkpoint(number_rows(model.terms, [], ["term"], "term_id"))
     term_id = F.col("term_id").cast("int")
     smoothed = F.transform("topic_weights", lambda weight: weight + TERM_PRIOR)
-    start = numbered.select("term", term_id, smoothed.alias("topic_weights"))
-    unweighted = Lookup.measure(numbered.select("term", term_id, F.lit(1.0).alias("idf")), "term")
-    counts = terms.term_vectors(
-        terms.distinct_documents(documents), unweighted, ["terms", "copies"]
-    )
+    start = numbered.select("term", "idf", term_id, smoothed.alias("topic_weights"))
+    known = Lookup.measure(numbered.select("term", term_id, "idf"), "term")
+    vectors = terms.term_vectors(terms.distinct_documents(documents), known, ["terms", "copies"])
     step = Reweighting([len(model.topics)], model.document_prior)
-    adapted = estimate_weights(counts, start, step, iterations)
-    return TopicModel(model.topics, adapted, model.document_prior)
+    return replace(model, terms=estimate_weights(vectors, start, step, iterations))

@@ -8,12 +8,17 @@ import pytest
 from songlab import cli, schemas
 from songlab.plans import (
     end_to_end,
+    exploration,
+    exploration_sql,
     importing,
     importing_sql,
+    labelling,
+    labelling_sql,
     preparation,
     preparation_sql,
     training,
 )
+from songlab.plans.shared_sql import COMPLETE_FILES
 from songlab.sources.tables import scratch_table, table_path
 from tests import catalogs
 from tests.catalogs import delivery, song
@@ -68,6 +73,37 @@ def test_pruning_keeps_every_row_but_not_every_column(spark, small_catalog, tmp_
     assert after.num_rows == before.num_rows
 
 
+def test_every_chart_table_is_made_of_the_dated_tracks(spark, odd_catalog, tmp_path, monkeypatch):
+    monkeypatch.setattr(exploration, "scratch_folder", lambda spark, purpose: f"{tmp_path}/charts")
+    exploration.explore_catalog(spark, odd_catalog)
+    tables = catalogs.odd_tables()
+    dated = {row["track_id"]: row for row in tables["songs"] if (row["year"] or 0) > 1920}
+    data_dir = catalogs.write(tmp_path / "dated", **{**tables, "songs": list(dated.values())})
+    statements = {
+        "series": exploration_sql.CHART_SERIES,
+        "histograms": exploration_sql.HISTOGRAMS,
+        "pair_densities": exploration_sql.PAIR_DENSITIES,
+        "correlations": exploration_sql.CORRELATIONS,
+        "topic_clouds": exploration_sql.TOPIC_CLOUDS,
+    }
+    assert {path.stem for path in (tmp_path / "charts").iterdir()} == set(statements)
+    for name, sql in statements.items():
+        assert_same_rows(stored(tmp_path / "charts", name), run_sql(data_dir, sql))
+
+
+def test_stored_labelling_writes_each_track_once_and_whole(spark, odd_catalog, tmp_path):
+    paths = [table_path(odd_catalog, name) for name in ("songs", "topic_terms")]
+    labelling.run_stored_labelling(spark, *paths, str(tmp_path))
+    sql = f"FROM (SELECT DISTINCT * FROM songs) JOIN ({labelling_sql.VOTED_GENRES}) USING (track_id)"
+    assert_same_rows(stored(tmp_path, "labelled"), run_sql(odd_catalog, sql))
+
+
+def test_every_complete_delivery_gets_a_genre_and_a_prediction(spark, odd_catalog):
+    rows = end_to_end.files_to_genre_model(spark, odd_catalog).toArrow()
+    expected = run_sql(odd_catalog, f"SELECT file_id, track_id FROM {COMPLETE_FILES}")
+    assert_same_rows(rows.drop_null().select(["file_id", "track_id"]), expected)
+
+
 @pytest.mark.parametrize("tuning", [{}, AS_IF_LARGE], ids=["small", "large"])
 def test_merges_can_be_repeated_stopped_and_late(spark, tmp_path, tuning):
     base = catalogs.write(tmp_path / "base", songs=[song("A"), song("A"), song("B")])
@@ -128,19 +164,26 @@ def test_the_command_line_chains_the_jobs(spark, tiny_catalog, tmp_path, capsys)
         prepare {out}/raw/songs.parquet {out}/clean
         prepare {data}/songs.parquet {out}/clean --replace
         label {prepared} {out}/topics --genres loud soft --seed 2
-        explore {dated} {labelled} {out}/topics/topic_terms.parquet {out}/charts
-        train {labelled} {out}/tree decision_tree --folds 2
+        label-stored {data}/songs.parquet {topics} {out}/voted
+        update-topics {data}/songs.parquet {topics} {out}/updated
+        refit-topics {data}/songs.parquet {out}/updated/topic_terms.parquet {out}/refitted
+        stream-label {data}/song_files.parquet {out}/refitted/topic_terms.parquet {out}/streamed
+        explore {dated} {labelled} {topics} {out}/charts
+        train {labelled} {out}/tree decision_tree:max_depth=2,4 --folds 2
+        assemble {labelled} {out}/plain
+        tune {out}/plain/matrix.parquet {out}/tuned decision_tree:max_depth=2 --folds 2
         show {out}/tree/report.parquet
         score {out}/tree/model {prepared} {out}/scored
         join-genres {prepared} {data}/song_genres.parquet {out}/known
         report genre_counts {data} {out}/report
-        stream-terms {data}/songs.parquet {out}/terms --files-per-batch 1
+        stream-terms {data}/songs.parquet {out}/terms --bytes-per-batch 1
     """
     paths = {
         "data": tiny_catalog,
         "out": tmp_path,
         "prepared": f"{tmp_path}/clean/prepared.parquet",
         "dated": f"{tmp_path}/clean/prepared_with_year.parquet",
+        "topics": f"{tmp_path}/topics/topic_terms.parquet",
         "labelled": f"{tmp_path}/topics/labelled.parquet",
     }
     for command in commands.strip().splitlines():
@@ -151,6 +194,10 @@ def test_the_command_line_chains_the_jobs(spark, tiny_catalog, tmp_path, capsys)
     labelled = stored(tmp_path / "topics", "labelled")
     assert labelled.column_names == [*prepared.column_names, "genre"]
     assert set(stored(tmp_path / "topics", "top_terms")["k"].to_pylist()) == {2, 3, 5, 8, 10}
+    for named in ("voted/labelled", "refitted/song_topics", "streamed/file_genres"):
+        assert set(stored(tmp_path, named)["genre"].drop_null().to_pylist()) == {"loud", "soft"}
+    assert set(stored(tmp_path / "tree", "search")["max_depth"].to_pylist()) == {2, 4}
+    assert sorted(stored(tmp_path / "tuned", "report")["split"].to_pylist()) == ["test", "train"]
     assert set(stored(tmp_path / "charts", "topic_clouds")["topic"].to_pylist()) == {0, 1}
     assert stored(tmp_path / "charts", "correlations").num_rows == 78
     predictions = stored(tmp_path / "scored", "predictions")

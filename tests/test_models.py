@@ -1,22 +1,24 @@
-"""Feature encoding, and the shortcuts that let the points of a search grid share their fits."""
+"""Feature encoding, the scores of a grid search, and what a fit may depend on."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from songlab import schemas
+from songlab.errors import UnusableInputError
+from songlab.functions.draws import fold_of
 from songlab.models import families, search
 from songlab.models.classifier import GenreClassifier, TrainingSet
 from songlab.models.encoding import FeatureEncoder
-from songlab.models.tree_cuts import cut_predictions
 from songlab.operators.cleaning import prepared_songs
 from songlab.plans import training
 from songlab.plans.shared_sql import GENRES, TRACKS
-from songlab.session import BROADCAST_BYTES
 from songlab.sources.storage import checkpoint
 from songlab.sources.tables import local_table
 from tests import brute_force
@@ -32,26 +34,35 @@ def tracks(spark, small_catalog):
 
 @pytest.fixture(scope="module")
 def training_set(tracks):
-    return TrainingSet.of(tracks, seed=3, folds=2, extra_columns=["artist_terms"])
+    return TrainingSet.of(tracks, seed=3, folds=2)
+
+
+@pytest.fixture(scope="module")
+def four_tracks(spark):
+    known = [("a", "rock", 0), ("b", "rock", 1), ("c", "pop", 2), ("d", "rock", 0)]
+    other = song("d", artist_name="Other", key=0, artist_terms=["rock", "ska", None, "ska"])
+    labels = local_table(spark, known, "track_id string, genre string, fold int")
+    rows = checkpoint(prepared(spark, *map(song, "abc"), other).join(labels, "track_id"))
+    return FeatureEncoder.fit(rows), rows
 
 
 def prepared(spark, *songs):
     return prepared_songs(spark.createDataFrame(as_arrow("songs", list(songs))))
 
 
-def vectors(encoder, rows, *hidden_folds) -> dict[str, list[float]]:
-    vector = vector_to_array(encoder.vector(*hidden_folds))
-    return dict(encoder.attach(rows).select("track_id", vector).collect())
+def vectors(encoder, rows, hidden_fold=None) -> dict[str, list[float]]:
+    encoded = encoder.encode(rows, hidden_fold)
+    return dict(encoded.select("track_id", vector_to_array("features")).collect())
 
 
-def test_a_genre_mix_leaves_out_the_hidden_folds(spark):
-    known = [("a", "rock", 0), ("b", "rock", 1), ("c", "pop", 2), ("d", "rock", 0)]
-    songs = prepared(spark, song("a"), song("b"), song("c"), song("d", artist_name="Other"))
-    labels = local_table(spark, known, "track_id string, genre string, fold int")
-    rows = songs.join(labels, "track_id")
-    encoder = FeatureEncoder.fit(rows)
+def part_of(vector: list[float], encoder, column: str) -> list[float]:
+    return [value for name, value in zip(encoder.sources, vector) if name == column]
+
+
+def test_a_genre_mix_leaves_out_the_hidden_fold(four_tracks):
+    encoder, rows = four_tracks
     assert encoder.genres == ["rock", "pop"]
-    slot = encoder.sources.index("artist_name")
+    slot = encoder.sources.index("artist_name") + 1
 
     def lean_to_rock(n_rock: int, n_tracks: int):
         return pytest.approx(math.sqrt(2) * ((n_rock + 0.75) / (n_tracks + 1) - 0.75))
@@ -61,9 +72,39 @@ def test_a_genre_mix_leaves_out_the_hidden_folds(spark):
     assert own_fold_hidden["a"][slot] == lean_to_rock(1, 2)
     assert own_fold_hidden["c"][slot] == lean_to_rock(2, 2)
     assert own_fold_hidden["d"][slot] == 0
-    two_hidden = vectors(encoder, rows, F.col("fold"), 1)
-    assert two_hidden["a"][slot] == lean_to_rock(0, 1)
-    assert two_hidden["b"][slot] == lean_to_rock(1, 2)
+
+
+def test_texts_are_indexed_and_tonal_ones_are_categories(four_tracks):
+    encoder, rows = four_tracks
+    found = vectors(encoder, rows)
+    assert [part_of(found[track], encoder, "key_string") for track in "ad"] == [[1, 0], [0, 1]]
+    assert [part_of(found[track], encoder, "artist_name")[0] for track in "ad"] == [-0.5, 0]
+
+    for_trees = replace(encoder, nominal=True)
+    found = vectors(for_trees, rows)
+    assert [part_of(found[track], for_trees, "tonality") for track in "ad"] == [[0], [1]]
+    declared = for_trees.encode(rows).schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+    sizes = {for_trees.sources[each["idx"]]: each["num_vals"] for each in declared}
+    assert sizes == {"key_string": 3, "mode_string": 2, "tonality": 3}
+
+
+def test_terms_are_weighed_by_the_training_tracks(spark, four_tracks):
+    encoder, _ = four_tracks
+    new = song("x", artist_terms=["ska", None, "unseen", "pop", "ska", "rock"])
+    (vector,) = vectors(encoder, prepared(spark, new)).values()
+    expected = [math.log(5 / 5), math.log(5 / 4), 2 * math.log(5 / 2)]
+    assert vector[len(encoder.sources) :] == pytest.approx(expected)
+
+
+def test_every_term_of_a_large_vocabulary_is_a_feature(four_tracks):
+    _, rows = four_tracks
+    many = rows.withColumn("track_id", F.explode(F.sequence(F.lit(1), F.lit(530)))).withColumn(
+        "artist_terms", F.expr("transform(sequence(1, 500), n -> concat(track_id, '-', n))")
+    )
+    encoder = FeatureEncoder.fit(many)
+    assert encoder.n_features - len(encoder.sources) == 265_000 > 2**18
+    rarest = encoder.encode(many.where("track_id = 99")).first().features
+    assert np.count_nonzero(rarest.indices >= 2**18) == 500
 
 
 def test_unseen_names_and_bad_numbers_give_finite_features(spark, training_set):
@@ -71,41 +112,50 @@ def test_unseen_names_and_bad_numbers_give_finite_features(spark, training_set):
     encoder = training_set.encoder
     (vector,) = vectors(encoder, prepared(spark, strange)).values()
     assert len(vector) == len(encoder.sources) and np.isfinite(vector).all()
-    neutral = {"artist_name", "release", "loudness", "density"}
-    assert all(value == 0 for name, value in zip(encoder.sources, vector) if name in neutral)
+    for column in ("loudness", "density", "tonality"):
+        assert not any(part_of(vector, encoder, column))
+    for column in ("artist_name", "release"):
+        assert part_of(vector, encoder, column) == [0.5, *[0] * len(encoder.genres)]
 
 
 @pytest.mark.parametrize(
-    ("family", "grid"),
+    "grid",
     [
-        (families.DecisionTree(), {"max_depth": (2, 6, 20), "min_leaf_rows": (5, 25)}),
-        (families.Logistic(), {"max_iterations": (3, 50, 100), "l2_penalty": (0.5,)}),
-        (families.LogisticWithTerms(), {"max_iterations": (2, 5), "l2_penalty": (0.5,)}),
-        (families.Perceptron(), {"hidden_layers": ("5-5",), "max_iterations": (20, 50, 60)}),
+        "decision_tree:max_depth=2,6:min_leaf_rows=5,25",
+        "random_forest:max_depth=2,5:n_trees=2,4",
+        "logistic_regression:max_iterations=3,50,100:l2_penalty=0.5",
+        "perceptron:hidden_layers=5-5:max_iterations=20,60",
     ],
-    ids=["tree", "logistic", "logistic with terms", "perceptron"],
 )
-def test_shared_fits_score_like_separate_fits(training_set, family, grid):
-    family.grid = grid
-    shared = search.cross_validate(training_set, family)
+def test_searched_scores_are_those_of_separate_fits(training_set, grid):
+    family, others = families.parse_family(grid), training_set.without(1)
+    searched = search.cross_validate(training_set, family)
     evaluator = MulticlassClassificationEvaluator(metricName=family.metric)
-    matrix = training_set.matrix(family, 1)
-    problem = training_set.problem(matrix.where("fold = 0"))
-    for parameters in family.candidates():
-        alone = family.fit(problem, parameters).transform(matrix.where("fold = 1"))
-        (found,) = [each for each in shared if (each.parameters, each.fold) == (parameters, 1)]
-        assert found.score == pytest.approx(evaluator.evaluate(alone))
+    held_out = checkpoint(others.matrix(family, training_set.tracks.where("fold = 1")))
+    with others.problem(family) as problem:
+        for parameters in family.candidates():
+            alone = family.fit(problem, parameters).transform(held_out)
+            (found,) = [each for each in searched if (each.parameters, each.fold) == (parameters, 1)]
+            assert found.score == pytest.approx(evaluator.evaluate(alone))
+
+
+def test_a_folds_model_knows_nothing_of_that_fold(tracks):
+    def coefficients(rows) -> np.ndarray:
+        others = TrainingSet.of(rows, seed=3, folds=3, extra_columns=["artist_terms"]).without(1)
+        return others.fit(families.LogisticWithTerms()).model.stages[0].coefficientMatrix.toArray()
+
+    is_held_out = fold_of("track_id", 3, 3) == 1
+    changes = {"genre": "polka", "tempo": 1e9, "tonality": "SI min", "artist_terms": ["new"]}
+    altered = tracks.withColumns(
+        {key: F.when(is_held_out, F.lit(new)).otherwise(F.col(key)) for key, new in changes.items()}
+    )
+    assert coefficients(altered) == pytest.approx(coefficients(tracks))
 
 
-@pytest.mark.parametrize("limit", [0, 25_000, BROADCAST_BYTES.default], ids=["one", "some", "all"])
-def test_cut_forests_predict_alike_however_many_trees_vote_at_once(spark, training_set, limit):
-    family = families.RandomForest()
-    matrix = training_set.matrix(family)
-    forest = family.fit(training_set.problem(matrix), {"max_depth": 5, "n_trees": 4})
-    with settings(spark, {BROADCAST_BYTES.key: limit}):
-        whole, first = cut_predictions(forest, matrix, [(5, 4), (5, 1)])
-    assert_same_rows(whole, forest.transform(matrix).select("label", "prediction"))
-    assert_same_rows(first, forest.trees[0].transform(matrix).select("label", "prediction"))
+@pytest.mark.parametrize("text", ["hedge", "perceptron:depth=3", "decision_tree:max_depth="])
+def test_unknown_classifiers_and_settings_are_refused(text):
+    with pytest.raises(UnusableInputError):
+        families.parse_family(text)
 
 
 def test_the_first_grid_point_wins_a_tie_and_empty_folds_do_not_count():
@@ -118,10 +168,11 @@ def test_the_first_grid_point_wins_a_tie_and_empty_folds_do_not_count():
     assert search.best_parameters(scores, family) == points[2]
 
 
-def test_predictions_survive_reloading_reordering_and_large_tables(spark, tracks, tmp_path):
+def test_a_forest_survives_reloading_reordering_and_more_cores(spark, tracks, tmp_path, monkeypatch):
     def predictions(classifier):
         return classifier.predict(tracks).select("track_id", "predicted_genre", "probability")
 
+    monkeypatch.setattr("songlab.session.MIN_ROWS_PER_TASK", 50)
     family, parameters = families.RandomForest(), {"max_depth": 6, "n_trees": 5}
     original = TrainingSet.of(tracks, seed=1).fit(family, parameters)
     expected = rows_of(predictions(original))
@@ -130,6 +181,7 @@ def test_predictions_survive_reloading_reordering_and_large_tables(spark, tracks
     original.save(spark, folder)
     assert GenreClassifier.is_saved(spark, folder)
     assert_same_rows(predictions(GenreClassifier.load(spark, folder)), expected)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1_000)
     with settings(spark, AS_IF_LARGE):
         reordered = checkpoint(tracks.repartition(5, "tempo"))
         again = TrainingSet.of(reordered, seed=1).fit(family, parameters)

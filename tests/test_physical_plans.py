@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from songlab import schemas
+from songlab.operators.bloom import split_by_keys
 from songlab.operators.cleaning import prepared_songs
+from songlab.operators.joins import Lookup
 from songlab.plans import exploration, importing, preparation
+from songlab.session import FILTER_BYTES
+from songlab.sources.catalog import open_catalog
 from songlab.sources.song_files import readable_songs
 from songlab.sources.tables import load, table_path
 from songlab.topics.model import TopicModel
@@ -63,3 +68,25 @@ def test_the_genre_join_filters_in_the_scan_and_shuffles_each_side_once(spark, t
 def test_a_small_stored_model_labels_songs_where_they_lie(spark, tiny_catalog):
     labeller = VotingLabeller(TopicModel.load(spark, table_path(tiny_catalog, "topic_terms")))
     assert "Exchange" not in steps(plan_of(labeller.label(load(spark, tiny_catalog, "songs"))))
+
+
+def test_a_large_catalogue_shuffles_only_contested_tracks(spark, tiny_catalog, tmp_path):
+    songs = readable_songs(load(spark, tiny_catalog, "song_files"), *schemas.PROVENANCE)
+    with settings(spark, AS_IF_LARGE):
+        catalog = open_catalog(spark, str(tmp_path))
+        catalog.apply(0, songs)
+        catalog.apply(1, songs.limit(5))
+        plan = plan_of(catalog.read().select("track_id", "title"))
+    found = steps(plan)
+    assert "tatums_start" not in plan and "SortMergeJoin" not in found
+    second_branch = plan.split("Scan parquet")[-1]
+    assert found.count("Exchange") == steps(second_branch).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("n_bytes", "most_others"), [(FILTER_BYTES.default, 2_000), (1, 95_000)])
+def test_a_bloom_filter_keeps_every_key_and_few_others(spark, n_bytes, most_others):
+    rows = spark.range(100_000)
+    with settings(spark, {**AS_IF_LARGE, FILTER_BYTES.key: n_bytes}):
+        maybe, never = split_by_keys(rows, Lookup.measure(rows.where("id < 5000"), "id"))
+    assert "Exchange" not in steps(plan_of(never)) and never.where("id < 5000").isEmpty()
+    assert maybe.count() == 100_000 - never.count() <= 5_000 + most_others

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 from songlab.operators import terms
 from songlab.operators.indexing import apply_indices, learn_indices
-from songlab.operators.ranking import first_distinct, number_rows, top_per_group, values_at_shares
+from songlab.operators.ranking import (
+    first_distinct,
+    number_rows,
+    running_totals,
+    top_per_group,
+    values_at_shares,
+)
 from songlab.sources.tables import load, local_table
 from tests.checks import AS_IF_LARGE, assert_same_rows, settings
 
@@ -67,6 +74,15 @@ def test_quantiles_are_exact_with_repeated_values(rows):
     assert_same_rows(values_at_shares(tallies, ["grp"], "value", "count", shares), expected)
 
 
+def test_running_totals_go_on_across_slices(rows):
+    expected = [
+        (group, value, total)
+        for group, values in VALUES.items()
+        for value, total in zip(sorted(values), accumulate(sorted(values)))
+    ]
+    assert_same_rows(running_totals(rows, ["grp"], ["value"], "value", "total"), expected)
+
+
 def test_indices_are_those_of_the_string_indexer(rows):
     texts = rows.select((F.col("value") % 400).cast("string").alias("text"))
     labels = StringIndexer(inputCol="text", outputCol="index").fit(texts).labels

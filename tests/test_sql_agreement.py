@@ -40,6 +40,7 @@ STATEMENTS = {
     exploration.feature_histograms: exploration_sql.HISTOGRAMS,
     exploration.pair_density_grid: exploration_sql.PAIR_DENSITIES,
     exploration.genre_counts: exploration_sql.GENRE_BALANCE,
+    exploration.artist_genre_profiles: exploration_sql.ARTIST_PROFILES,
     exploration.genre_feature_spread: exploration_sql.GENRE_SPREAD,
     exploration.genre_feature_histograms: exploration_sql.GENRE_HISTOGRAMS,
     exploration.genre_year_grid: exploration_sql.GENRES_BY_YEAR,
@@ -51,6 +52,7 @@ STATEMENTS = {
     features.category_indices: features_sql.TEXT_INDICES,
     features.index_new_songs: features_sql.INDEXED_DELIVERIES,
     features.assemble_feature_vectors: features_sql.MODEL_MATRIX,
+    features.delivery_feature_drift: features_sql.FEATURE_DRIFT,
     labelling.stored_topic_top_terms: labelling_sql.TOP_TERMS_IN_USE,
     labelling.label_by_stored_topics: labelling_sql.VOTED_GENRES,
     labelling.topic_coherence: labelling_sql.COHERENCE,

@@ -27,7 +27,7 @@ from tests.checks import (
     usual_genres,
 )
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(bytes_per_batch=1)
 
 
 class Feed:

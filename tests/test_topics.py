@@ -6,20 +6,21 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from songlab.functions.music import GENRES
 from songlab.operators.cleaning import prepared_songs
 from songlab.operators.terms import leading_documents
 from songlab.plans import labelling
-from songlab.plans.shared_sql import COMPLETE_TRACKS
+from songlab.plans.shared_sql import COMPLETE_TRACKS, READABLE_FILES
 from songlab.session import Setting
 from songlab.sources.tables import load, local_table, scratch_table, table_path
 from songlab.topics import em
 from songlab.topics.lda import FITTING_PRIOR, Corpus, held_out_fit
 from songlab.topics.matching import best_pairing, match_genres, match_topics, renumbered
 from songlab.topics.model import TopicModel
-from songlab.topics.stored import adapt
-from tests import brute_force
+from songlab.topics.stored import VotingLabeller, adapt
+from tests import brute_force, catalogs
 from tests.checks import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings, sql_rows, stored
 
 
@@ -28,6 +29,19 @@ def odd_corpus(spark, odd_catalog):
     return Corpus.of(leading_documents(load(spark, odd_catalog, "songs")))
 
 
+@pytest.fixture(scope="module")
+def lopsided_catalog(small_catalog, tmp_path_factory):
+    """The small catalogue's terms, and one more artist who has a third of all tracks."""
+    corpus = brute_force.documents(small_catalog)
+    terms = next(terms for terms in corpus.values() if len(set(terms)) == 5)
+    corpus |= {f"more {number}": terms for number in range(len(corpus) // 2)}
+    return catalogs.write(
+        tmp_path_factory.mktemp("lopsided"),
+        songs=[catalogs.song(track, artist_terms=terms) for track, terms in corpus.items()],
+        topic_terms=stored(small_catalog, "topic_terms").to_pylist(),
+    )
+
+
 def weights_of(model: TopicModel) -> dict[str, np.ndarray]:
     return {row.term: np.array(row.topic_weights) for row in model.terms.collect()}
 
@@ -84,14 +98,13 @@ def test_a_model_too_large_to_broadcast_is_updated_alike(spark, odd_catalog):
 
 @pytest.mark.parametrize("n_tasks", [3, em.UNCOMBINED_TASKS + 3])
 def test_models_fitted_together_match_brute_force(odd_catalog, odd_corpus, monkeypatch, n_tasks):
-    monkeypatch.setattr(em, "task_count", lambda spark, n_rows: n_tasks)
+    monkeypatch.setattr(em, "task_count", lambda n_rows: n_tasks)
     corpus = brute_force.documents(odd_catalog)
     worth = brute_force.idf(corpus)
-    warm_up = em.CHECKPOINT_INTERVAL
-    iterations = 2 * warm_up + 1
+    iterations = 2 * em.CHECKPOINT_INTERVAL + 1
     for size, model in odd_corpus.fit([2, 3], iterations).items():
         start = weights_of(odd_corpus.fit([size], iterations=0)[size])
-        expected = brute_force.estimate(corpus, start, FITTING_PRIOR, worth, iterations, warm_up)
+        expected = brute_force.estimate(corpus, start, FITTING_PRIOR, worth, iterations)
         assert_same_weights(model, expected)
 
 
@@ -183,11 +196,14 @@ def test_top_terms_of_fitted_topics_occur_together(spark, small_catalog):
     assert len(tracks) >= 30 and np.mean(attract) >= 0.5
 
 
-def test_refitted_topics_find_their_stored_genres(spark, small_catalog, tmp_path):
-    paths = [table_path(small_catalog, name) for name in ("songs", "topic_terms")]
+@pytest.mark.parametrize("catalog", ["small_catalog", "large_catalog", "lopsided_catalog"])
+def test_refitted_topics_find_their_stored_genres(spark, request, tmp_path, catalog):
+    data_dir = request.getfixturevalue(catalog)
+    paths = [table_path(data_dir, name) for name in ("songs", "topic_terms")]
     rows = rows_of(labelling.run_topic_refit(spark, *paths, str(tmp_path)))
-    corpus = brute_force.documents(small_catalog)
-    topics, weights = brute_force.stored_model(small_catalog)
+    corpus = brute_force.documents(data_dir)
+    topics, weights = brute_force.stored_model(data_dir)
+    assert_topics_follow_terms({track: new for track, new, _, _ in rows}, corpus)
     assert sorted(row[0] for row in rows) == sorted(track for track in corpus if corpus[track])
     matches = {row[1:] for row in rows}
     assert all(len(set(side)) == len(matches) for side in zip(*matches))
@@ -202,8 +218,48 @@ def test_refitted_topics_find_their_stored_genres(spark, small_catalog, tmp_path
     saved_topics, saved = brute_force.stored_model(tmp_path)
     phi, worth = brute_force.probabilities(saved), brute_force.idf(corpus)
     assert saved_topics == topics
-    for track, _, old, _ in rows:
-        assert old == topics[brute_force.mixture(corpus[track], phi, FITTING_PRIOR, worth).argmax()]
+    for terms, old in {(tuple(corpus[track]), old) for track, _, old, _ in rows}:
+        assert old == topics[brute_force.mixture(terms, phi, FITTING_PRIOR, worth).argmax()]
+
+
+def test_a_saved_model_labels_tracks_and_files_under_its_names(spark, small_catalog):
+    rows = rows_of(labelling.label_with_named_topics(spark, small_catalog))
+    corpus = brute_force.documents(small_catalog)
+    delivered = f"SELECT DISTINCT track_id, file_id, artist_terms[1:5] FROM {READABLE_FILES}"
+    items = {(track, None): terms for track, terms in corpus.items()}
+    items |= {row[:2]: row[2] or [] for row in sql_rows(small_catalog, delivered)}
+    assert Counter(row[:2] for row in rows) == Counter(items.keys())
+
+    names = dict(enumerate("roots club heavy mellow street rural chart world".split()))
+    known, topics_of = brute_force.idf(corpus), defaultdict(set)
+    for track, file_id, topic, genre in rows:
+        document = tuple(sorted(term for term in items[track, file_id] if term in known))
+        assert genre == names.get(topic) and (genre is None) == (not document)
+        topics_of[document].add(topic)
+    assert all(len(topics) == 1 for topics in topics_of.values())
+    topic_of = {row[0]: row[2] for row in rows if row[1] is None and row[2] is not None}
+    assert_topics_follow_terms(topic_of, corpus)
+
+
+def test_a_model_comes_back_with_its_names_weighting_and_prior(odd_corpus):
+    model = odd_corpus.fit([2], iterations=1)[2].named(["loud", "soft"])
+    loaded = TopicModel.load(model.terms.sparkSession, scratch_table(model.to_table()))
+    assert (loaded.genres, loaded.document_prior) == ({0: "loud", 1: "soft"}, FITTING_PRIOR)
+    assert_same_rows(loaded.terms, model.terms)
+
+
+def test_every_term_of_a_large_vocabulary_reaches_the_model(spark):
+    own_terms = F.array(*[F.format_string(f"%d-{n}", "id") for n in range(5)]).alias("terms")
+    corpus = Corpus.of(spark.range(53_000).select(own_terms))
+    model = corpus.fit([2], iterations=1)[2]
+    assert model.terms.count() == 265_000 > 2**18
+    assert corpus.mixtures(model).where("mixture[0] = 0.5").isEmpty()
+
+
+def test_a_stored_model_may_have_very_many_topics(spark):
+    cells = spark.range(10_001).selectExpr("id AS topic", "'rock' AS term", "id + 1D AS weight")
+    songs = local_table(spark, [[["rock"]]], "artist_terms array<string>")
+    assert VotingLabeller(TopicModel.from_table(cells)).label(songs).first().topic == 10_000
 
 
 def test_the_topic_count_with_the_lowest_perplexity_is_chosen(spark, small_catalog):
@@ -241,7 +297,7 @@ def test_renumbered_topics_are_matched_and_a_spare_one_is_not(spark):
     assert renumbered(models[0], matching, first_free=10).topics == [8, 7, 10]
 
 
-@pytest.mark.parametrize("shape", [(4, 4), (3, 6), (6, 3), (2, 0)])
+@pytest.mark.parametrize("shape", [(4, 4), (7, 7), (3, 6), (6, 3), (2, 0)])
 def test_the_best_pairing_beats_every_other(shape):
     gains = np.random.default_rng(1).random(shape)
     pairing = best_pairing(gains)
@@ -254,6 +310,14 @@ def test_the_best_pairing_beats_every_other(shape):
     assert sum(gains[cell] for cell in pairing.items()) == pytest.approx(max(totals))
 
 
+def test_many_topics_are_paired_where_greed_fails():
+    # Every row prefers the same column. Pairing them in order of size is best.
+    rng = np.random.default_rng(2)
+    rows, columns = rng.permutation(200) + 1, rng.permutation(200) + 1
+    pairing = best_pairing(np.outer(rows, columns))
+    assert [columns[pairing[row]] for row in range(200)] == rows.tolist()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -261,6 +325,7 @@ def test_the_best_pairing_beats_every_other(shape):
         labelling.fit_topic_models,
         labelling.song_topic_mixtures,
         labelling.refit_topics_keep_labels,
+        labelling.label_with_named_topics,
         labelling.infer_topic_mixtures,
         labelling.update_stored_topics,
     ],

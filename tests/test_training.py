@@ -1,5 +1,6 @@
 """Training jobs: accuracy on held-out tracks, what they write, and how they resume."""
 
+import itertools
 import json
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -10,14 +11,37 @@ from pyspark.sql import functions as F
 from songlab.functions.draws import DEFAULT_SEED, split_of
 from songlab.models import families
 from songlab.models.encoding import FEATURE_COLUMNS
-from songlab.plans import training
+from songlab.plans import end_to_end, features_sql, training, tuning
 from songlab.plans.shared_sql import COMPLETE_TRACKS, GENRES
 from songlab.sources.tables import read_table, scratch_table
 from tests import brute_force, catalogs
-from tests.checks import assert_same_rows, rows_of, sql_rows, stored, usual_genres
+from tests.checks import assert_same_rows, rows_of, run_sql, sql_rows, stored, usual_genres
 
 LABELLED_TRACKS = f"SELECT track_id, genre FROM {COMPLETE_TRACKS} JOIN {GENRES} USING (track_id)"
 
+# The score that each tuned job goes by, and its grid.
+SEARCHES = {
+    training.train_decision_tree: (
+        "weighted_f1",
+        {"max_depth": (10, 15, 20), "min_leaf_rows": (25, 50, 75)},
+    ),
+    training.train_random_forest: (
+        "accuracy",
+        {"max_depth": (10, 15, 20), "n_trees": (10, 20, 30)},
+    ),
+    training.train_logistic_regression: (
+        "weighted_f1",
+        {"max_iterations": (50, 100), "l2_penalty": (0.5, 0.05, 0.005, 0.0005)},
+    ),
+    training.train_perceptron: (
+        "weighted_f1",
+        {
+            "hidden_layers": ("15-16-16-16", "15-16", "10-10", "5-5"),
+            "max_iterations": (50, 100, 150),
+        },
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def labelled(spark, small_catalog):
@@ -41,9 +65,10 @@ def majority_share(pairs: list[tuple[str, str]]) -> float:
     return max(Counter(truth for truth, _ in pairs).values()) / len(pairs)
 
 
-@pytest.mark.parametrize("family", families.COMPARED_FAMILIES, ids=lambda family: family.name)
-def test_a_tuned_classifier_learns_and_reports(spark, small_catalog, labelled, tmp_path, family):
-    predictions = training.run_training(spark, labelled, str(tmp_path), family).toArrow()
+@pytest.mark.parametrize("query", SEARCHES, ids=lambda query: query.__name__)
+def test_a_tuned_classifier_learns_and_reports(spark, small_catalog, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(training, "scratch_folder", lambda spark, purpose: str(tmp_path))
+    (score_column, grid), predictions = SEARCHES[query], query(spark, small_catalog).toArrow()
     expected = sql_rows(small_catalog, LABELLED_TRACKS)
     assert_same_rows(predictions.select(["track_id", "genre"]), expected)
     rows = predictions.to_pylist()
@@ -53,9 +78,10 @@ def test_a_tuned_classifier_learns_and_reports(spark, small_catalog, labelled, t
 
     scores = defaultdict(list)
     for row in stored(tmp_path, "search").to_pylist():
-        scores[tuple(row[name] for name in family.grid)].append(row[family.score_column])
-    assert [len(own) for own in scores.values()] == [10] * len(family.candidates())
-    (chosen,) = set(rows_of(predictions.select(list(family.grid))))
+        scores[tuple(row[name] for name in grid)].append(row[score_column])
+    n_scores = {point: len(own) for point, own in scores.items()}
+    assert n_scores == dict.fromkeys(itertools.product(*grid.values()), 10)
+    (chosen,) = set(rows_of(predictions.select(list(grid))))
     assert fmean(scores[chosen]) == max(map(fmean, scores.values()))
 
     report = stored(tmp_path, "report").to_pylist()
@@ -80,6 +106,63 @@ def test_external_labels_can_be_learned(spark, small_catalog):
     assert accuracy(test) >= majority_share(test) + 0.05
 
 
+def test_over_a_thousand_free_text_genres_can_be_learned(spark, tmp_path):
+    songs = [catalogs.song(f"T{number}", tempo=float(number)) for number in range(1_400)]
+    lines = [
+        {"file_name": "a.txt", "line_no": number + 2, "line": f"T{number}\tgenre {number}\t1"}
+        for number in range(len(songs))
+    ]
+    data_dir = catalogs.write(tmp_path, songs=songs, label_lines=lines)
+    rows = training.train_on_external_labels(spark, data_dir).toArrow().to_pylist()
+    trained = {genre for genre, _ in pairs_of(rows, "train")}
+    assert len(rows) == len(songs) and len(trained) > 1_000
+    assert {row["predicted_genre"] for row in rows} <= trained
+
+
+def test_the_users_candidates_are_compared_on_shared_folds(spark, small_catalog):
+    rows = tuning.tune_on_feature_matrix(spark, small_catalog).collect()
+    labels = sql_rows(small_catalog, f"SELECT track_id, label FROM ({features_sql.MODEL_MATRIX})")
+    assert sorted((row.track_id, row.label) for row in rows if row.is_best) == sorted(labels)
+    pairs = defaultdict(list)
+    for row in rows:
+        pairs[row.candidate, row.fold].append((row.label, row.prediction))
+    uses = Counter((row.track_id, row.fold) for row in rows)
+    assert all(n == (1 if fold is None else 5) for (_, fold), n in uses.items())
+
+    verdicts = sorted({(row.candidate, row.mean_f1, row.is_best) for row in rows})
+    means = {
+        number: fmean(brute_force.weighted_f1(pairs[number, fold]) for fold in range(10))
+        for number in range(1, 6)
+    }
+    best = max(means, key=means.get)
+    assert verdicts == [(number, pytest.approx(means[number]), number == best) for number in means]
+    assert accuracy(pairs[best, None]) >= majority_share(pairs[best, None]) + 0.2
+
+
+@pytest.mark.parametrize("catalog", ["small_catalog", "odd_catalog"])
+def test_tracks_that_follow_the_rules_give_the_published_counts(spark, request, catalog):
+    data_dir = request.getfixturevalue(catalog)
+    rules = {row.node: row for row in training.decision_tree_rules(spark, data_dir).collect()}
+    usable = f"""SELECT * FROM {COMPLETE_TRACKS} JOIN {GENRES} USING (track_id)
+                 SEMI JOIN ({features_sql.MODEL_MATRIX}) USING (track_id)"""
+    reaching = defaultdict(Counter)
+    for track in run_sql(data_dir, usable).to_pylist():
+        reaching[node := 1][track["genre"]] += 1
+        while (rule := rules[node]).feature:
+            assert (rule.threshold is None) != (rule.left_values is None)
+            value = track[rule.feature]
+            left = value in rule.left_values if rule.left_values else value <= rule.threshold
+            reaching[node := 2 * node + (not left)][track["genre"]] += 1
+
+    assert reaching.keys() == rules.keys() and 1 < max(rules) < 2**11
+    for node, counts in reaching.items():
+        commonest = min(counts, key=lambda genre: (-counts[genre], genre))
+        assert rules[node][-3:] == (counts.total(), commonest, counts[commonest])
+        assert counts.total() >= 25
+    gain = sum(rule.n_genre for rule in rules.values() if not rule.feature) - rules[1].n_genre
+    assert gain >= (0.3 * rules[1].n_tracks if rules[1].n_tracks >= 1_000 else 0)
+
+
 def test_nothing_is_learned_from_test_tracks(spark, odd_labelled, tmp_path):
     def train_side(path: str, name: str):
         family = families.LogisticWithTerms()
@@ -216,6 +299,9 @@ def test_a_few_equal_tracks_of_one_genre_can_be_learned(spark, tmp_path):
         training.score_unlabelled_songs,
         training.logistic_coefficients,
         training.forest_feature_importances,
+        training.decision_tree_rules,
+        tuning.tune_on_feature_matrix,
+        end_to_end.files_to_genre_model,
     ],
 )
 def test_an_empty_catalogue_trains_nothing(spark, empty_catalog, query):
