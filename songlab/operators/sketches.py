@@ -1,19 +1,23 @@
 """Approximate counts. Each task sends one small sketch instead of its distinct values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songlab.operators.ranking import first_rows
-from songlab.session import MAX_SKETCHES
+from songlab.sources.storage import checkpoint
 from songlab.sources.tables import local_table
 
-# The relative standard error of a distinct count.
-DISTINCT_ERROR = 0.01
+# Values are split by hash into parts whose distinct counts add up. A task then merges only small
+# sketches, however wide the scan. The parts' standard error averages out to under 1% in the sum.
+DISTINCT_PARTS = 64
+PART_ERROR = 0.05
 
-# With this many counters, an item's count is off by less than 0.00025 of all items.
+# With this many counters, an item's count is off by less than 0.0001 of all items.
 TRACKED_ITEMS = 10_000
 
 
@@ -28,28 +32,41 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         values = values.union(rows.unpivot([], texts, "column_name", "value"))
     for name in lists:
         values = values.union(rows.select(F.lit(name), F.explode(name)))
+    part = F.pmod(F.hash("value"), F.lit(DISTINCT_PARTS))
+    estimate = F.approx_count_distinct("value", PART_ERROR).alias("estimate")
     return (
-        values.coalesce(MAX_SKETCHES)
+        values.groupBy("column_name", part)
+        .agg(F.count("value").alias("n_values"), estimate)
         .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.approx_count_distinct("value", DISTINCT_ERROR).alias("approx_distinct"),
-        )
+        .agg(F.sum("n_values").alias("n_values"), F.sum("estimate").alias("approx_distinct"))
     )
 
 
 def frequent_items(rows: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` commonest items of a list column of text: rank, item, approx_count, n_total.
 
-    The sketch reports only items that stand out from its error. Where fewer than ``k`` do, and
-    they are not all there is, the items are counted exactly instead.
+    Each task keeps a Misra-Gries summary of ``TRACKED_ITEMS`` counters, or ``k`` if that is more.
+    Summaries merge by adding up, and each holds ``k`` candidates however flat the counts are.
     """
-    items = rows.select(F.explode(column).alias("item")).dropna()
-    sketch = F.call_function("approx_top_k", "item", F.lit(k), F.lit(max(TRACKED_ITEMS, k)))
-    found, n_total = items.coalesce(MAX_SKETCHES).agg(sketch, F.count("*")).first()
-    if len(found) == k or sum(count for _, count in found) == n_total:
-        counts = local_table(rows.sparkSession, found, "item string, approx_count long")
-    else:
-        counts = items.groupBy("item").agg(F.count("*").alias("approx_count"))
-    ranked = first_rows(counts, [F.desc("approx_count"), "item"], k, "rank")
-    return ranked.withColumn("n_total", F.lit(n_total).cast("long"))
+    capacity = max(TRACKED_ITEMS, k)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, n_items, floor = pd.DataFrame({"n": [], "missed": []}, dtype="int64"), 0, 0
+        for batch in batches:
+            items, counts = batch[0].flatten().drop_null().value_counts().flatten()
+            fresh = pd.Series(counts.to_numpy(), items.to_pandas())
+            seen = summary["n"].add(fresh, fill_value=0)
+            summary = pd.DataFrame({"n": seen, "missed": summary["missed"]}).fillna(floor)
+            n_items += fresh.sum()
+            if len(summary) > capacity:
+                ceilings = (summary["n"] + summary["missed"]).nlargest(capacity + 1)
+                summary, floor = summary.loc[ceilings.index[:capacity]], ceilings.iloc[capacity]
+        # The row without an item carries the exact total.
+        items, counts = [*summary.index, None], [*summary["n"].astype("int64"), n_items]
+        yield pa.record_batch({"item": pa.array(items, pa.string()), "n": counts})
+
+    summaries = rows.select(column).mapInArrow(summarise, "item string, n long")
+    merged = checkpoint(summaries.groupBy("item").agg(F.sum("n").alias("approx_count")))
+    n_total = merged.where("item IS NULL").select("approx_count").scalar()
+    ranked = first_rows(merged.dropna(), [F.desc("approx_count"), "item"], k, "rank")
+    return ranked.withColumn("n_total", n_total)

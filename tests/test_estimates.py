@@ -69,12 +69,19 @@ def test_frequent_terms_are_the_commonest(spark, data_dir):
 def test_common_items_stand_out_from_a_tail_longer_than_the_sketch(spark, k):
     size = 5 * sketches.TRACKED_ITEMS
     items = F.array(F.format_string("common %d", F.col("id") % 5), F.col("id").cast("string"))
-    lists = spark.range(size).select(items.alias("items"))
+    lists = spark.range(size, numPartitions=2).select(items.alias("items"))
     rows = sorted(rows_of(sketches.frequent_items(lists, "items", k)))
     assert len(rows) == k and all(item.startswith("common") for _, item, _, _ in rows[:5])
     assert all(abs(count - size / 5) <= 0.0005 * total for _, _, count, total in rows[:5])
 
 
+def test_flat_counts_still_give_a_full_list_within_the_error(spark):
+    size = 3 * sketches.TRACKED_ITEMS
+    lists = spark.range(2 * size, numPartitions=1).selectExpr(f"array(string(id % {size})) AS items")
+    _, items, counts, totals = zip(*rows_of(sketches.frequent_items(lists, "items", 100)))
+    assert len(set(items)) == 100 and set(counts) <= {1, 2} and set(totals) == {2 * size}
+
+
 def test_a_sample_holds_the_own_values_of_distinct_eligible_tracks(spark, data_dir):
     eligible = sql_rows(
         data_dir,
