@@ -1,8 +1,8 @@
 """Opening per-song container files across the cluster.
 
 A container holds named arrays: a one-row table ``<group>/songs`` for each record group, and the
-six lists. HDF5 containers need the h5py package on the executors. NumPy archives with the same
-array names need nothing extra.
+six lists. Containers are HDF5 files, and opening them needs the h5py package on the executors.
+Onset times are narrowed to the single precision of the table ``song_files``.
 """
 
 import io
@@ -25,7 +25,6 @@ from songlab.sources.song_files import SONG_FILE_ENDING
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HDF5_SIGNATURE = b"\x89HDF\r\n\x1a\n"
-ZIP_SIGNATURE = b"PK"
 
 # Where each column of a song record lies inside a container.
 ARRAY_NAMES = {
@@ -90,15 +89,13 @@ def _decode(content: bytes, schema: pa.Schema) -> pa.StructArray:
 
 
 def _open(content: bytes) -> Mapping:
-    if content.startswith(HDF5_SIGNATURE):
-        try:
-            import h5py
-        except ImportError as error:
-            raise ImportError("HDF5 song files need h5py on every executor") from error
-        return h5py.File(io.BytesIO(content), "r")
-    if content.startswith(ZIP_SIGNATURE):
-        return np.load(io.BytesIO(content), allow_pickle=False)
-    raise ValueError("neither an HDF5 file nor a NumPy archive")
+    if not content.startswith(HDF5_SIGNATURE):
+        raise ValueError("not an HDF5 file")
+    try:
+        import h5py
+    except ImportError as error:
+        raise ImportError("HDF5 song files need h5py on every executor") from error
+    return h5py.File(io.BytesIO(content), "r")
 
 
 def _read(array: np.ndarray, kind: pa.DataType) -> list | dict:

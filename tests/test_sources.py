@@ -38,12 +38,6 @@ def put(path: Path, content: bytes) -> None:
     path.write_bytes(content)
 
 
-def numpy_archive() -> bytes:
-    content = io.BytesIO()
-    np.savez(content, **ARRAYS)
-    return content.getvalue()
-
-
 def hdf5_file() -> bytes:
     content = io.BytesIO()
     with pytest.importorskip("h5py").File(content, "w") as container:
@@ -51,13 +45,12 @@ def hdf5_file() -> bytes:
     return content.getvalue()
 
 
-@pytest.mark.parametrize("container", [numpy_archive, hdf5_file])
-def test_containers_become_raw_songs_and_damaged_ones_are_set_aside(spark, tmp_path, container):
+def test_containers_become_raw_songs_and_damaged_ones_are_set_aside(spark, tmp_path):
     # The second and third file are damaged on purpose.
-    put(tmp_path / "in/A/B/C/good.h5", container())
-    put(tmp_path / "in/A/cut.h5", container()[:100])
+    put(tmp_path / "in/A/B/C/good.h5", hdf5_file())
+    put(tmp_path / "in/A/cut.h5", hdf5_file()[:100])
     put(tmp_path / "in/text.h5", b"not a container")
-    put(tmp_path / "in/A/notes.txt", container())
+    put(tmp_path / "in/A/notes.txt", hdf5_file())
     files = importing.run_unpacking(spark, str(tmp_path / "in"), str(tmp_path / "files"))
     assert sorted(error is None for (error,) in rows_of(files.select("error"))) == [0, 0, 1]
 
@@ -69,6 +62,12 @@ def test_containers_become_raw_songs_and_damaged_ones_are_set_aside(spark, tmp_p
     assert stored(tmp_path / "raw", "rejected_files")["reason"].to_pylist() == ["unreadable"] * 2
 
 
+def test_a_file_of_another_format_is_marked_and_fails_no_job(spark, tmp_path):
+    put(tmp_path / "in/deep/down/text.h5", b"not a container")
+    files = importing.run_unpacking(spark, str(tmp_path / "in"), str(tmp_path / "files"))
+    assert_same_rows(files.select("analysis", "error"), [(None, "ValueError('not an HDF5 file')")])
+
+
 @pytest.mark.skipif(find_spec("h5py") is not None, reason="h5py is installed")
 def test_a_missing_hdf5_library_fails_the_job_instead_of_rejecting_files(spark, tmp_path):
     put(tmp_path / "in/song.h5", HDF5_SIGNATURE)
