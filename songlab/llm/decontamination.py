@@ -15,8 +15,11 @@ from songlab.operators.joins import Lookup
 WINDOW_WORDS = 10
 
 # ASCII letters and digits, and everything beyond ASCII, make up words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-WORD = f"[^{_SEPARATORS}]+"
+_IN_WORD = r"\p{Alnum}\P{ASCII}"
+WORD = f"[{_IN_WORD}]+"
+
+# A long text is scanned in blocks of so many windows, which bounds the rows that carry its words.
+_BLOCK_WINDOWS = 512
 
 
 def mark_contamination(
@@ -66,8 +69,8 @@ def cut_contaminated_spans(
         kept = F.array_except(columns.one_to(F.size(pieces)), "hit_words")
         return F.array_join(F.transform(kept, lambda n: F.element_at(pieces, n)), "")
 
-    lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
-    pieces = columns.words_of(F.col("text"), f"{WORD}[{_SEPARATORS}]*")
+    lead = F.regexp_extract("text", f"^[^{_IN_WORD}]*", 0)
+    pieces = columns.words_of(F.col("text"), f"{WORD}[^{_IN_WORD}]*")
     text = F.when(F.size("hit_words") > 0, F.concat(lead, columns.let(pieces, rest)))
     row = F.col("row").withField("text", text.otherwise(F.col("text")))
     packed = documents.select("doc_id", "text", columns.whole_row())
@@ -79,10 +82,6 @@ def _words() -> Column:
     return columns.words_of(columns.ascii_lower(columns.text_or_empty()), WORD)
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
 def _starts(words: Column, length: Column) -> Column:
     return columns.one_to(F.size(words) - length + 1)
 
@@ -98,7 +97,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         benchmark.select("item_id", F.explode(columns.let(_words(), cut)).alias("words"))
         .where(F.size("words") > 0)
         .groupBy(
-            F.xxhash64(_word_hashes(F.col("words"))).alias("hash"),
+            F.xxhash64("words").alias("hash"),
             F.size("words").alias("length"),
             F.array_join("words", " ").alias("words"),
         )
@@ -107,14 +106,23 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _scan(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """The hash of every window of these lengths. Each word is hashed once."""
-    words, length = F.col("words"), F.col("length")
-    hashes = F.transform(_starts(words, length), lambda i: F.xxhash64(F.slice(words, i, length)))
+    """The hash of every window of these lengths.
+
+    Lambdas over lists are interpreted, whereas these generators and the hash stay in compiled code.
+    Hashing a window's words one after the other gives the hash of their list.
+    """
+    words, block, longest = F.col("words"), F.col("block"), max(lengths, default=1)
+    offsets = F.sequence(F.lit(0), F.size(words), F.lit(_BLOCK_WINDOWS))
+    overlapping = F.slice(words, F.col("offset") + 1, _BLOCK_WINDOWS + F.col("length") - 1)
+    window = [F.when(F.col("length") > n, F.get(block, F.col("i") + n - 1)) for n in range(longest)]
+    start = (F.col("offset") + F.col("i")).alias("start")
     return (
-        texts.select("key", _word_hashes(_words()).alias("words"))
+        texts.select("key", F.explode(F.array(_words())).alias("words"))
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .select("key", F.posexplode(hashes).alias("offset", "hash"))
-        .select("key", (F.col("offset") + 1).alias("start"), "hash")
+        .withColumn("offset", F.explode(offsets))
+        .select("key", "length", "offset", F.explode(F.array(overlapping)).alias("block"))
+        .withColumn("i", F.explode(_starts(block, F.col("length"))))
+        .select("key", start, F.xxhash64(*window).alias("hash"))
     )
 
 
