@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from songlab.llm.arrays import Batches
 from songlab.llm.guessing import MAX_WORD_LENGTH, guess_bits
@@ -54,14 +56,11 @@ _TEMPLATE = re.compile(r"\$\{.*|\$[A-Z_]+|\{\{.*|<.*>|%\(.*|[\w.]+[(\[].*")
 # A text in which no pattern can match is skipped by Arrow's much faster matcher.
 _ANY_SIGN = rf"(?i:{_NAME}|bearer)|AKIA|[0-9a-f]{{24}}|://[^ /@]+:[^ /@]+@"
 
-_SPANS = "array<struct<kind: string, start: long, end: long, guess_bits: double>>"
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64()}
-)
+_SPANS = "array<struct<kind string, start long, end long, value_start long, guess_bits double>>"
 
 
 def common_words(documents: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]:
-    """Count the words of all texts and return the ``size`` commonest, ties in alphabetical order."""
+    """Count the words of all texts and return the ``size`` commonest, ties by code point."""
 
     def count(batches: Batches) -> Batches:
         for batch in small_batches(batches, 1 << 23):
@@ -76,30 +75,32 @@ def common_words(documents: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]
 def find_secrets(
     documents: DataFrame, dictionary: Sequence[str] = (), min_bits: float = MIN_GUESS_BITS
 ) -> DataFrame:
-    """Add ``secrets``, a list of (kind, start, end, guess_bits), in place of any such column.
+    """Add ``secrets``, a list of (kind, start, end, value_start, guess_bits), replacing any such.
 
-    Spans cover the secret value, count code points from 0 and exclude their end. They are ordered
-    by start, then by kind: assign, access, hex, credential. Spans of different kinds may overlap.
-    A credential is a value of at least ``min_bits`` that no other span covers. ``dictionary`` lists
-    words that an attacker tries after the well-known weak ones, the likeliest first.
+    Spans count code points from 0 and exclude their end. An assignment's span begins with its
+    keyword; the secret itself runs from ``value_start``. Spans are ordered by start, then by kind:
+    assign, access, hex, credential. Those of different kinds may overlap. A credential is a value
+    of at least ``min_bits`` that no other span covers. ``dictionary`` lists words that an attacker
+    tries after the well-known weak ones, the likeliest first.
 
     A null or empty text has an empty list. Each row is judged by its own text alone.
     """
     words = dict.fromkeys([*WEAK_WORDS, *dictionary])
     ranks = documents.sparkSession.sparkContext.broadcast({w: n for n, w in enumerate(words, 1)})
+    span_lists = to_arrow_type(DataType.fromDDL(_SPANS))
 
     def secrets(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
             spans = _spans(texts[row].as_py(), ranks.value, min_bits)
             found[row] = sorted(spans, key=lambda span: span[1])
-        return pa.array(found, pa.list_(_SPAN))
+        return pa.array(found, span_lists)
 
     return documents.withColumn("secrets", F.arrow_udf(secrets, _SPANS)("text"))
 
 
 def redact_secrets(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
-    """In rows from ``find_secrets``, put one marker in place of each run of overlapping spans."""
+    """In rows from ``find_secrets``, put one marker in place of each run of overlapping values."""
     text = F.col("text")
 
     def state(done: Column, reached: Column) -> Column:
@@ -113,7 +114,8 @@ def redact_secrets(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     def finish(so_far: Column) -> Column:
         return F.concat(so_far.done, F.substr(text, so_far.reached + 1))
 
-    redacted = F.aggregate("secrets", state(F.lit(""), F.lit(0)), skip, finish)
+    values = F.transform("secrets", lambda s: F.struct(s.value_start.alias("start"), s.end))
+    redacted = F.aggregate(F.sort_array(values), state(F.lit(""), F.lit(0)), skip, finish)
     return scanned.withColumn("text", redacted)
 
 
@@ -123,10 +125,11 @@ def _spans(text: str, ranks: Mapping[str, int], min_bits: float) -> Iterator[tup
         for match in pattern.finditer(text):
             if len(match[1]) >= _MIN_LENGTH:
                 covered[slice(*match.span(1))] = True
-                yield kind, *match.span(1), guess_bits(match[1], ranks)
+                yield kind, *match.span(), match.start(1), guess_bits(match[1], ranks)
     for match in (match for pattern in _CONTEXTS for match in pattern.finditer(text)):
         value, place = match[1], slice(*match.span(1))
-        if len(value) >= _MIN_LENGTH and not covered[place].all() and not _TEMPLATE.fullmatch(value):
-            if (bits := guess_bits(value, ranks)) >= min_bits:
-                covered[place] = True
-                yield GUESSED_KIND, *match.span(1), bits
+        if len(value) < _MIN_LENGTH or covered[place].all() or _TEMPLATE.fullmatch(value):
+            continue
+        if (bits := guess_bits(value, ranks)) >= min_bits:
+            covered[place] = True
+            yield GUESSED_KIND, *match.span(1), match.start(1), bits

@@ -23,7 +23,7 @@ BASE_KINDS = {
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, length)) in enumerate(BASE_KINDS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= length
