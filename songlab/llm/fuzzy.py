@@ -59,7 +59,7 @@ class Trie:
                 yield int(usable[alive[i]]), term, int(reached[:, i].argmax())
 
     def _walk(self, positions: "_Positions", alive: np.ndarray, states: list) -> Iterator[tuple]:
-        """Bit i of ``states[e]`` says: the path so far is e edits from the word's first i letters."""
+        """Bit i of ``states[e]`` says that the path is e edits from the word's first i letters."""
         if self.term:
             yield alive, self.term, states
         for letter, child in self.children.items():

@@ -122,7 +122,8 @@ def _shared_cells(asking: DataFrame, postings: DataFrame) -> DataFrame:
         return placed.withColumns({"cell": F.xxhash64("word", "i", "j"), "asks": F.lit(asks)})
 
     askers = side(asking, True, columns.each_below("pieces"), _dealt_into("shares"))
-    return askers.unionByName(side(postings, False, _dealt_into("pieces"), columns.each_below("shares")))
+    answerers = side(postings, False, _dealt_into("pieces"), columns.each_below("shares"))
+    return askers.unionByName(answerers)
 
 
 def _dealt_into(count: str) -> Column:

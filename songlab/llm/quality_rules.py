@@ -46,7 +46,9 @@ class Rules:
         }
 
 
-def judge_documents(documents: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
+def judge_documents(
+    documents: DataFrame, host: str = "source", rules: Rules = Rules()
+) -> DataFrame:
     """Return for every row its doc_id, host, measures, ``failed_rules`` and verdicts.
 
     ``host_failure_rate`` is the shrunk share of the host's rows that fail any rule. A row is

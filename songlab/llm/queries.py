@@ -152,8 +152,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict by the listed rules, or else by templates learned from weak labels."""
+    pages = load(spark, data_dir, "pages")
     label = url_filters.weak_label(F.col("url"), F.col("html"))
-    return url_filters.judge_urls(load(spark, data_dir, "pages").withColumn("bad", label), URL_RULES)
+    return url_filters.judge_urls(pages.withColumn("bad", label), URL_RULES)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ class TemplateTree:
     """When a branch keeps its name, and when a template is blocked.
 
     A branch stands out if its share of bad labels is ``min_z`` standard errors from its siblings'.
-    Purity is a template's share of bad labels, with ``smoothing`` labels' worth of its host's share,
-    which in turn is smoothed with the corpus's. Level ``depth`` takes the whole rest of a path.
+    Purity is a template's share of bad labels, with ``smoothing`` labels' worth of its host's
+    share, itself smoothed with the corpus's. Level ``depth`` takes the whole rest of a path.
     """
 
     min_z: float = 3.0
@@ -117,7 +117,8 @@ def weak_label(url: Column, html: Column, limits: Rules = Rules()) -> Column:
         return 100 * columns.count_of(text, SYMBOL) > limits.max_symbol_percent * n_words
 
     markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w{1,10};"
-    return F.when(is_spam, True).otherwise(columns.let(F.regexp_replace(html, markup, " "), is_junk))
+    visible = F.regexp_replace(html, markup, " ")
+    return F.when(is_spam, True).otherwise(columns.let(visible, is_junk))
 
 
 def _generalise(path: Column) -> Column:
@@ -147,8 +148,9 @@ def _templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
 
     templates = shapes.groupBy("node", "node.host").agg(*_tallies())
     host_rate = smoothed(n_bad / n_labelled if n_labelled else 0.0).alias("host_rate")
-    hosts = Lookup.build(templates.groupBy("host").agg(*_tallies()).select("host", host_rate), "host")
-    purities = hosts.attach(templates).select("node", smoothed(F.col("host_rate")).alias("purity"))
+    hosts = templates.groupBy("host").agg(*_tallies()).select("host", host_rate)
+    purity = smoothed(F.col("host_rate")).alias("purity")
+    purities = Lookup.build(hosts, "host").attach(templates).select("node", purity)
     return Lookup.build(purities, "node").attach(shapes).select("shape", "node.template", "purity")
 
 
@@ -165,12 +167,10 @@ def _descend(shapes: DataFrame, segment: Column, tree: TemplateTree) -> DataFram
 def _branch_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """Name the branches that stand out, by a two-proportion test, or that have no sibling."""
     nodes = branches.groupBy("node").agg(*_tallies("all_"), F.count("*").alias("n_branches"))
-    own, bad, total, all_bad = (
-        F.col(name).cast("double") for name in ("n_labelled", "n_bad", "all_n_labelled", "all_n_bad")
-    )
-    z_squared = F.try_divide(
-        total * (bad * total - own * all_bad) ** 2, own * (total - own) * all_bad * (total - all_bad)
-    )
+    counts = ("n_labelled", "n_bad", "all_n_labelled", "all_n_bad")
+    own, bad, total, all_bad = (F.col(name).cast("double") for name in counts)
+    margins = own * (total - own) * all_bad * (total - all_bad)
+    z_squared = F.try_divide(total * (bad * total - own * all_bad) ** 2, margins)
     band = F.round(F.try_divide(bad, own) * _RATE_BANDS)
     distinct = checkpoint(
         Lookup.build(nodes, "node")

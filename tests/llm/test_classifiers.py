@@ -39,7 +39,7 @@ def test_held_out_labels_are_predicted(spark, large_catalog, query, column, fold
 @pytest.mark.parametrize(
     ("query", "folds", "fold"), [(queries.quality_scores, 4, 2), (queries.toxicity_scores, 5, 0)]
 )
-def test_scores_ignore_held_out_labels_language_and_source(spark, tmp_path_factory, query, folds, fold):
+def test_scores_ignore_held_out_labels_and_origins(spark, tmp_path_factory, query, folds, fold):
     rng = random.Random(1)
     texts = [corpora.prose(rng, 40) for _ in range(150)]
     texts[::3] = [corpora.insulting(rng, text).upper() for text in texts[::3]]
@@ -79,7 +79,8 @@ def test_votes_are_those_of_the_nearest_examples_with_all_ties():
 
 def test_without_labels_every_odd_row_gets_the_neutral_score(spark):
     rows = [*enumerate(corpora.ODD_TEXTS), (None, "a " * 600_000), (0, None)]
-    documents, labels = corpora.with_clashes(corpora.table(spark, rows)), corpora.table(spark, [], LABELS)
+    documents = corpora.with_clashes(corpora.table(spark, rows))
+    labels = corpora.table(spark, [], LABELS)
     for scored, neutral in [
         (score_quality(documents, fit_quality_model(documents, labels)), 0.5),
         (toxicity.score_toxicity(documents, toxicity.learn_lexicon(documents, labels)), 0.0),
@@ -94,9 +95,9 @@ def test_without_labels_every_odd_row_gets_the_neutral_score(spark):
     words=st.lists(st.text("abé𝄞", min_size=1, max_size=12), max_size=30),
 )
 def test_the_automata_find_exactly_the_words_within_reach(terms, words):
-    words += [variant for term in terms for variant in (term, f"b{term[2:]}", f"{term}a", term * 40)]
-    distances = [(n, t, brute_force.edit_distance(w, t)) for n, w in enumerate(words) for t in terms]
-    expected = [found for found in distances if found[2] <= allowed_edits(found[1])]
+    words += [word for term in terms for word in (term, f"b{term[2:]}", f"{term}a", term * 40)]
+    pairs = [(n, t, brute_force.edit_distance(w, t)) for n, w in enumerate(words) for t in terms]
+    expected = [(n, term, edits) for n, term, edits in pairs if edits <= allowed_edits(term)]
     assert sorted(Trie.of(terms).matches(pa.array(words, pa.string()))) == sorted(expected)
 
 

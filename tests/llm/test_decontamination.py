@@ -28,7 +28,7 @@ def test_the_sample_corpus_matches_its_sql(spark, tiny_catalog):
 def test_short_shared_and_odd_items_match_the_sql(spark, tmp_path, tuning):
     rng = random.Random(1)
     item = " ".join(f"q{number}" for number in range(14))
-    benchmark = [(9, item), (10, item), (10, item), (2, "É, é!"), (3, None), (4, "?!"), (None, "one")]
+    benchmark = [(9, item), *[(10, item)] * 2, (2, "É, é!"), (3, None), (4, "?!"), (None, "one")]
     texts = [
         *corpora.ODD_TEXTS,
         item.upper().replace(" ", "-_\n"),

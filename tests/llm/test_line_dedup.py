@@ -27,7 +27,8 @@ def families(seed: int) -> dict:
     rng, lines = random.Random(seed), []
     for n_words, n_variants in [(3, 20), (9, 40), (40, 150), (72, 25), (145, 12), (600, 8)]:
         base = " ".join(f"w{number}" for number in rng.sample(range(900), n_words))
-        lines += [corpora.edited(rng, base, rng.randint(0, n_words // 6 + 1)) for _ in range(n_variants)]
+        most_edits = n_words // 6 + 1
+        lines += [corpora.edited(rng, base, rng.randint(0, most_edits)) for _ in range(n_variants)]
     lines += [corpora.prose(rng, rng.randint(1, 12), 15) for _ in range(150)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]

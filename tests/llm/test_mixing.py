@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def test_the_mix_repeats_whole_rows_and_skips_unweighted_sources(spark):
     rows = [(1, "a " * 100_000, "long"), (2, "b c", "short"), (3, None, "short"), (4, "d", None)]
     documents = corpora.table(spark, rows, "doc_id long, text string, source string")
     weights = [("short", 1.0), ("short", 1.0), ("long", float("nan")), ("absent", 9.0), (None, 1.0)]
-    mixed = mixing.mix_sources(corpora.with_clashes(documents), corpora.table(spark, weights, WEIGHTS))
+    weighted = corpora.table(spark, weights, WEIGHTS)
+    mixed = mixing.mix_sources(corpora.with_clashes(documents), weighted)
     corpora.assert_clashes_survive(mixed, "copy")
-    assert rows_of(mixed.select("doc_id", "copy")) == [(n, copy) for n in (2, 4) for copy in (1, 2, 3)]
+    assert rows_of(mixed.select("doc_id", "copy")) == list(product((2, 4), (1, 2, 3)))

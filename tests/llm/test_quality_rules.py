@@ -25,8 +25,8 @@ def measures(text: str | None) -> tuple:
 
 def test_measures_of_odd_texts_match_brute_force(spark, tmp_path):
     rng = random.Random(1)
-    repetitive = ["".join(rng.choices(["a ", "b ", "a\n"], [6, 2, 1], k=n)) for n in range(0, 90, 3)]
-    texts = [*corpora.ODD_TEXTS, *repetitive, "x\nx\r\nx\n \n \n<#>", corpora.prose(rng, 30_000) * 2]
+    texts = ["".join(rng.choices(["a ", "b ", "a\n"], [6, 2, 1], k=n)) for n in range(0, 90, 3)]
+    texts += [*corpora.ODD_TEXTS, "x\nx\r\nx\n \n \n<#>", corpora.prose(rng, 30_000) * 2]
     documents = [(n % 40 or None, text, None, None, None) for n, text in enumerate(texts)]
     judged = queries.quality_verdicts(spark, corpora.write(tmp_path, documents=documents))
     expected = [(row[0], *measures(row[1])) for row in documents]

@@ -50,9 +50,9 @@ def test_templates_generalise_merge_and_need_evidence(spark, tuning):
     }
     rows = [(None, f"http://{url}", bad) for url, bad in labelled]
     rows += [(n, f"http://{url}", None) for n, url in enumerate(unlabelled)] * 2
-    pages = corpora.with_clashes(corpora.table(spark, rows, "page_id long, url string, bad boolean"))
+    pages = corpora.table(spark, rows, "page_id long, url string, bad boolean")
     with settings(spark, tuning):
-        judged = judge_urls(pages, tree=TemplateTree(depth=2)).toArrow()
+        judged = judge_urls(corpora.with_clashes(pages), tree=TemplateTree(depth=2)).toArrow()
     assert judged.num_rows == len(rows)
     expected = [(n, *verdict) for n, verdict in enumerate(unlabelled.values())] * 2
     assert_same_rows(judged.select(["page_id", "template", "verdict"]).drop_null(), expected)
