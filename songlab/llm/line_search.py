@@ -109,7 +109,11 @@ def find_candidates(threshold: Fraction, quota: int, batches: Batches) -> Batche
 
 @dataclass(frozen=True)
 class _Postings:
-    """One row per line and prefix word, sorted by ``key``: the cell, then the line's set size."""
+    """One row per line and prefix word, sorted by ``key``: the cell, then the line's set size.
+
+    Ties are sorted by place. A lost task then finds the same candidates again, in whatever order
+    its rows arrive; a mix of two attempts could make a full quota look unused.
+    """
 
     key: np.ndarray
     size: np.ndarray
@@ -126,9 +130,12 @@ class _Postings:
         sizes = batch["size"].to_numpy().astype(np.int64)
         keys = (np.cumsum(arrays.run_starts(batch["cell"].to_numpy())) << 32) + sizes
         bits, bounds = arrays.from_binary(batch["bitmap"], np.uint64)
-        plain = [np.asarray(batch[name]) for name in ("doc_id", "line_no", "position", "asks")]
-        order = np.argsort(keys)
-        return cls(*(v[order] for v in (keys, sizes, *plain, np.diff(bounds), bounds[:-1])), bits)
+        doc_id, line_no, position, asks = (
+            np.asarray(batch[name]) for name in ("doc_id", "line_no", "position", "asks")
+        )
+        fields = keys, sizes, doc_id, line_no, position, asks, np.diff(bounds), bounds[:-1]
+        order = np.lexsort((line_no, doc_id, keys))
+        return cls(*(values[order] for values in fields), bits)
 
     def search(self, threshold: Fraction, lanes: int, quota: int) -> Iterator[tuple]:
         """Yield (row, earlier row, distance) where the narrower bitmap has this many lanes.

@@ -1,11 +1,13 @@
 """Line deduplication is exact: it removes what comparing all pairs of lines removes."""
 
 import random
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from songlab.errors import UnusableInputError
-from songlab.llm import line_dedup, queries
+from songlab.llm import line_dedup, line_search, queries
 from songlab.llm.line_dedup import remove_repeated_lines
 from tests.checks import AS_IF_LARGE, assert_same_rows, rows_of, settings, stored
 from tests.llm import brute_force, corpora
@@ -78,6 +80,16 @@ def test_ties_copies_missing_ids_long_texts_and_clashing_columns(spark):
     assert_same_rows(cleaned.select(RESULT), expected)
 
 
+def test_a_repeated_task_finds_the_same_candidates_in_any_row_order():
+    def finds(seed: int) -> list[tuple]:
+        alike = dict(cell=1, line_no=0, size=10, position=0, bitmap=bytes(8), asks=True)
+        rows = [{"doc_id": n, **alike} for n in random.Random(seed).sample(range(300), 300)]
+        found = line_search.find_candidates(Fraction(4, 5), 2, [pa.RecordBatch.from_pylist(rows)])
+        return rows_of(pa.Table.from_batches(found))
+
+    assert finds(1) == finds(2) and len(finds(1)) <= 2 * 300
+
+
 def test_a_similarity_out_of_range_is_refused(spark):
     with pytest.raises(UnusableInputError, match="similarity"):
         remove_repeated_lines(corpora.table(spark, {}), 0.2)
