@@ -8,8 +8,9 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from songlab.llm import queries
+from songlab.llm.__main__ import main
 from songlab.sources.tables import stage_table
-from tests.checks import plan_of
+from tests.checks import plan_of, stored
 from tests.llm import corpora
 
 BUILT_IN_ONLY = [
@@ -68,3 +69,8 @@ def test_empty_tables_give_no_rows_by_a_lean_plan(spark, tmp_path, monkeypatch,
     assert result.collect() == [] and not re.search("Cartesian|NestedLoop|BatchEvalPython", steps)
     assert query not in BUILT_IN_ONLY or not re.search("Python|Arrow|Pandas", steps)
     assert query not in ROW_BY_ROW or "Exchange" not in steps
+
+
+def test_the_command_line_writes_a_querys_result(spark, tiny_catalog, tmp_path):
+    main(["document_licenses", tiny_catalog, str(tmp_path)])
+    assert len(stored(tmp_path, "document_licenses")) == len(stored(tiny_catalog, "documents"))
