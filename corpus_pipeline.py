@@ -4,13 +4,21 @@ Each stage is a function of (spark, docs, data_dir) that sees only what the one
 The data folder holds the tables ``documents``, ``labels`` and ``benchmark``. Rows with a null or
 empty text pass the four cleaning stages and add nothing to the mix. Columns beyond those of
 ``documents`` are carried along. For ties and repeated rows see each stage's operator.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab.llm import columns, decontamination, line_dedup, mixing, near_dedup, queries, toxicity
-from songlab.sources.tables import stage_table
+from songlab.session import start_session
+from songlab.sources.resume import ResumableFolder
+from songlab.sources.storage import scratch_folder
+from songlab.sources.tables import OutputFolder, read_table, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,9 +60,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with a Parquet table between each two."""
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents and return the mix.
+
+    Each stage writes ``documents`` into a folder of its name below ``output``, or else in scratch
+    space, and the next reads that. Started again, the job goes on after its last finished stage.
+    """
+    job = ResumableFolder(spark, output or scratch_folder(spark, "corpus"), data=data_dir)
+
+    def write(stage, docs: DataFrame, folder: str) -> None:
+        OutputFolder(spark, folder).write("documents", stage(spark, docs, data_dir))
+
     docs = queries.load(spark, data_dir, "documents")
-    for position, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, stage_table(docs) if position else docs, data_dir)
+    for name, stage in STAGES:
+        folder = job.stage(name, partial(write, stage, docs))
+        docs = read_table(spark, table_path(folder, "documents"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="folder for the stages' tables")
+    arguments = parser.parse_args()
+    run(start_session("corpus pipeline"), arguments.data_dir, arguments.output)
