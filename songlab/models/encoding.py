@@ -68,7 +68,8 @@ class FeatureEncoder:
                 partial(_vocabulary, tracks),
             ],
         )
-        tables = [partial(_name_table, tracks, indices, name, list(counts)) for name in MIXED_COLUMNS]
+        genres = list(counts)
+        tables = [partial(_name_table, tracks, indices, name, genres) for name in MIXED_COLUMNS]
         tonal_values, *names = run_together(spark, [partial(_tonal_values, indices), *tables])
         return cls(counts, scales, tonal_values, dict(zip(MIXED_COLUMNS, names)), vocabulary)
 

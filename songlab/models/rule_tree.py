@@ -88,8 +88,11 @@ def grow_rules(
 
     values = F.sort_array(F.collect_list("value")).alias("left_values")
     listed = reduce(DataFrame.union, left_texts).groupBy("node").agg(values)
-    rules = local_table(spark, map(describe, counts), _NODES).join(listed, "node", "left")
-    return rules.select("node", "feature", "threshold", "left_values", "n_tracks", "genre", "n_genre")
+    return (
+        local_table(spark, map(describe, counts), _NODES)
+        .join(listed, "node", "left")
+        .select("node", "feature", "threshold", "left_values", "n_tracks", "genre", "n_genre")
+    )
 
 
 def _bin_edges(tracks: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
@@ -112,12 +115,13 @@ def _leanings(placed: DataFrame, texts: Sequence[str], counts: dict[int, np.ndar
     def shortfall(cell: Column) -> Column:
         return F.struct(F.col("total") * F.col("shares")[cell.label] - cell["count"], cell.label)
 
+    cells = F.collect_list(F.struct("label", "count")).alias("cells")
     return checkpoint(
         placed.unpivot(["node", "label"], list(texts), "feature", "value")
         .groupBy("node", "feature", "value", F.col("label").cast("int").alias("label"))
         .count()
         .groupBy("node", "feature", "value")
-        .agg(F.collect_list(F.struct("label", "count")).alias("cells"), F.sum("count").alias("total"))
+        .agg(cells, F.sum("count").alias("total"))
         .join(F.broadcast(shares), "node")
         .withColumn("bin", F.array_min(F.transform("cells", shortfall)).label)
         .drop("shares", "total")
@@ -182,7 +186,8 @@ def _descend(
     def own(names: Sequence[str]) -> Column:
         return F.coalesce(*[F.when(F.col("feature") == name, F.col(name)) for name in names])
 
-    asked = placed.join(splits, "node").withColumn("text", F.struct("node", own(texts).alias("value")))
+    text = F.struct("node", own(texts).alias("value"))
+    asked = placed.join(splits, "node").withColumn("text", text)
     goes_left = F.array_contains("left_bins", F.coalesce("bin", own(numbers)))
     child = 2 * F.col("node") + F.when(goes_left, 0).otherwise(1)
     moved = sides.attach(asked).withColumn("node", child)

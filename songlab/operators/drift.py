@@ -16,7 +16,7 @@ def distribution_distances(measures: Sequence[str], **sides: DataFrame) -> DataF
 
     Each side gets ``n_<name>`` and ``mean_<name>``. ``distance`` is the exact Kolmogorov-Smirnov
     statistic, the largest gap between the sides' shares of values up to any number; it is null if
-    a side has no values. Equal values are counted before any sort, and no task sorts a whole measure.
+    a side has no values. Equal values are counted first, and no task sorts a whole measure.
     """
     (first, first_rows), (second, second_rows) = sides.items()
     values = finite_values(first_rows, measures).withColumn("side", F.lit(first))

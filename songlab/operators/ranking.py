@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlab.operators.joins import Lookup
-from songlab.session import MAX_SKETCHES
 from songlab.sources.storage import checkpoint
 
 # Up to this rank Spark itself trims each task's rows before it shuffles them to a window.
@@ -111,7 +110,9 @@ def first_distinct(rows: DataFrame, key: str, n: int, name: str) -> DataFrame:
     A scan of the key alone nearly always finds the last key wanted, so that only rows up to it
     are read and shuffled. If a heap of copies hides that key, all rows are.
     """
-    keys = rows.select(key).coalesce(MAX_SKETCHES).orderBy(key).take(_LOOKAHEAD * n)
+    heats = rows.select(key, (F.spark_partition_id() % _HEATS).alias("_heat"))
+    winners = top_per_group(heats, ["_heat"], [key], _LOOKAHEAD * n, "_place")
+    keys = winners.select(key).orderBy(key).take(_LOOKAHEAD * n)
     smallest = list(dict.fromkeys(value for (value,) in keys))
     if 0 < n <= len(smallest):
         rows = rows.where(F.col(key) <= smallest[n - 1])

@@ -1,4 +1,4 @@
-"""Model inputs: term vocabularies and weights, text indices, the matrix, its drift and the split."""
+"""Model inputs: vocabularies, term weights, text indices, the matrix, its drift and the split."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

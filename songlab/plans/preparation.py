@@ -86,8 +86,12 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and quartiles of the cleaned songs' numeric columns."""
-    return _summary(cleaning.cleaned_songs(cleaning.with_derived(load(spark, data_dir, "songs"))))
+    """Count, mean, deviation, extremes and quartiles of the cleaned songs' numeric columns.
+
+    The raw lists are read at full width. Only the stored numbers go to the fewer sketching tasks.
+    """
+    cleaned = cleaning.cleaned_songs(cleaning.with_derived(load(spark, data_dir, "songs")))
+    return _summary(stage_table(cleaned.select(*SUMMARISED_COLUMNS)))
 
 
 def validate_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

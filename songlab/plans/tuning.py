@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from songlab.errors import UnusableInputError
 from songlab.functions.draws import DEFAULT_SEED, FOLDS, fold_of, split_of
+from songlab.functions.lists import literal_list
 from songlab.models import families, search
 from songlab.models.classifier import dealt_out
 from songlab.models.encoding import as_label
@@ -81,16 +82,16 @@ def run_tuning(
     refitted = _predict({best: candidates[best]}, train, matrix, seed)
     family, parameters = candidates[best]
     chosen = F.lit(family.name).alias("model"), F.lit(json.dumps(parameters)).alias("parameters")
-    mean_f1 = F.lit([means.get(number) for number in candidates]).cast("array<double>")
+    mean_f1 = literal_list(map(means.get, candidates), "double")[F.col("candidate") - 1]
     predictions = validated.union(refitted.where("split = 'test'")).withColumns(
-        {"mean_f1": F.element_at(mean_f1, F.col("candidate")), "is_best": F.col("candidate") == best}
+        {"mean_f1": mean_f1, "is_best": F.col("candidate") == best}
     )
     report = _scores(refitted, ["candidate", "split"]).select(*chosen, "*")
     return folder.write_all(predictions=predictions.drop("split"), report=report)["predictions"]
 
 
 def tune_on_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five small classifiers' held-out predictions on the stored matrix, and the best one's test."""
+    """Five small classifiers' held-out predictions on the stored matrix, and the winner's test."""
     stored, output = scratch_folder(spark, "matrix"), scratch_folder(spark, "tune")
     run_assembly(spark, labelled_tracks(spark, data_dir), stored)
     return run_tuning(spark, table_path(stored, "matrix"), output, FIRST_LOOK)

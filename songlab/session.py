@@ -19,8 +19,7 @@ RECOMMENDED_SETTINGS = {
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
 
-# A scan whose tasks each end in a sketch or a short list is coalesced to this many tasks, which
-# bounds what has to be merged at the end.
+# Quantile sketches are made by at most this many tasks, which bounds what has to be merged.
 MAX_SKETCHES = 4_096
 
 

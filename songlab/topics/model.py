@@ -56,7 +56,8 @@ class TopicModel:
         usable = usable_weights(topic_terms).withColumns(
             {name: value for name, value in defaults.items() if name not in topic_terms.columns}
         )
-        found = sorted(usable.groupBy("topic").agg(F.max("genre"), F.max("document_prior")).collect())
+        described = usable.groupBy("topic").agg(F.max("genre"), F.max("document_prior"))
+        found = sorted(described.collect())
         topics = [topic for topic, _, _ in found]
         by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "weight")))
         dense = F.transform(

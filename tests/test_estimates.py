@@ -77,7 +77,8 @@ def test_common_items_stand_out_from_a_tail_longer_than_the_sketch(spark, k):
 
 def test_flat_counts_still_give_a_full_list_within_the_error(spark):
     size = 3 * sketches.TRACKED_ITEMS
-    lists = spark.range(2 * size, numPartitions=1).selectExpr(f"array(string(id % {size})) AS items")
+    numbers = spark.range(2 * size, numPartitions=1)
+    lists = numbers.selectExpr(f"array(string(id % {size})) AS items")
     _, items, counts, totals = zip(*rows_of(sketches.frequent_items(lists, "items", 100)))
     assert len(set(items)) == 100 and set(counts) <= {1, 2} and set(totals) == {2 * size}
 

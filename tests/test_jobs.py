@@ -94,7 +94,7 @@ def test_every_chart_table_is_made_of_the_dated_tracks(spark, odd_catalog, tmp_p
 def test_stored_labelling_writes_each_track_once_and_whole(spark, odd_catalog, tmp_path):
     paths = [table_path(odd_catalog, name) for name in ("songs", "topic_terms")]
     labelling.run_stored_labelling(spark, *paths, str(tmp_path))
-    sql = f"FROM (SELECT DISTINCT * FROM songs) JOIN ({labelling_sql.VOTED_GENRES}) USING (track_id)"
+    sql = f"SELECT DISTINCT * FROM songs JOIN ({labelling_sql.VOTED_GENRES}) USING (track_id)"
     assert_same_rows(stored(tmp_path, "labelled"), run_sql(odd_catalog, sql))
 
 

@@ -129,13 +129,13 @@ def test_unseen_names_and_bad_numbers_give_finite_features(spark, training_set):
 )
 def test_searched_scores_are_those_of_separate_fits(training_set, grid):
     family, others = families.parse_family(grid), training_set.without(1)
-    searched = search.cross_validate(training_set, family)
+    searched = [each for each in search.cross_validate(training_set, family) if each.fold == 1]
     evaluator = MulticlassClassificationEvaluator(metricName=family.metric)
     held_out = checkpoint(others.matrix(family, training_set.tracks.where("fold = 1")))
     with others.problem(family) as problem:
         for parameters in family.candidates():
             alone = family.fit(problem, parameters).transform(held_out)
-            (found,) = [each for each in searched if (each.parameters, each.fold) == (parameters, 1)]
+            (found,) = [each for each in searched if each.parameters == parameters]
             assert found.score == pytest.approx(evaluator.evaluate(alone))
 
 
@@ -168,7 +168,7 @@ def test_the_first_grid_point_wins_a_tie_and_empty_folds_do_not_count():
     assert search.best_parameters(scores, family) == points[2]
 
 
-def test_a_forest_survives_reloading_reordering_and_more_cores(spark, tracks, tmp_path, monkeypatch):
+def test_a_forest_survives_reloading_reordering_and_cores(spark, tracks, tmp_path, monkeypatch):
     def predictions(classifier):
         return classifier.predict(tracks).select("track_id", "predicted_genre", "probability")
 
