@@ -71,18 +71,16 @@ def from_binary(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return values, (offsets - offsets[0]) // values.itemsize
 
 
-def whole_groups(batches: Batches, key: str, min_rows: int = 1) -> Batches:
+def whole_groups(batches: Batches, key: str) -> Batches:
     """Re-cut batches that are sorted by a key, so that no key's rows lie in two batches."""
-    held, n_held = [], 0
+    held = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         cut = int(np.searchsorted(keys, keys[-1]))
-        is_border = cut > 0 or (bool(held) and held[-1][key][-1].as_py() != keys[0])
-        if is_border and n_held + cut >= min_rows:
+        if cut > 0 or (held and held[-1][key][-1].as_py() != keys[0]):
             yield pa.concat_batches([*held, batch[:cut]])
-            held, n_held, batch = [], 0, batch[cut:]
+            held, batch = [], batch[cut:]
         held.append(batch)
-        n_held += len(batch)
     if held:
         yield pa.concat_batches(held)
 

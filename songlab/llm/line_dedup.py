@@ -10,9 +10,11 @@ included. A line that used its whole quota in vain asks again with a much larger
 a match or no candidate is left.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ SIMILARITY = 0.8
 
 _FIRST_QUOTA, _QUOTA_GROWTH = 2, 32
 
+# In the first pass, cells share buckets of about so many postings. Later, each cell has its own.
+_BUCKET_POSTINGS, _OWN_BUCKETS = 1 << 16, 1 << 62
+_LINE_COLUMNS = ("place.*", "size", "bitmap")
+
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Remove each line whose Jaccard similarity to any earlier line is ``similarity`` or more.
@@ -53,7 +59,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
 
 
 def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Describe each distinct line once, at the ``place`` where it first occurs."""
+    """Describe lines with the same words once, at the ``place`` where they first occur."""
     spark = texts.sparkSession
     counts = arrays.sum_over_tasks(
         texts.select("text"), line_search.count_words, line_search.COUNT_SLOTS
@@ -61,9 +67,7 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     classes = spark.sparkContext.broadcast(line_search.frequency_class(counts))
     describe = partial(line_search.describe_lines, threshold, classes, HOT_KEY_ROWS.of(spark))
     return stage_table(
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .withColumn("digest", F.xxhash64("text"))
-        .mapInArrow(describe, line_search.DESCRIBED)
+        texts.mapInArrow(describe, line_search.DESCRIBED)
         .groupBy("digest", "size", "bitmap", "prefix", "n_rare")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
         .drop("digest")
@@ -73,7 +77,7 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
 def _unmatched(lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The places of the distinct lines that no earlier line matches."""
     hot_words, quota = _hot_words(lines), _FIRST_QUOTA
-    outcomes = _join_pass(_own_cells(_postings(lines, hot_words)), texts, threshold, quota)
+    outcomes = _join_pass(_own_cells(lines, hot_words, threshold), texts, threshold, quota)
     kept = outcomes.attach(lines.select("place")).where("matched IS NOT TRUE").select("place")
 
     # Later passes concern only lines that resembled another, or saw just a piece of a hot word.
@@ -82,8 +86,8 @@ def _unmatched(lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataF
     asking = postings.where(f"matched IS NOT TRUE AND (n_tried >= {quota} OR pieces > 1)")
     while (asking := checkpoint(asking.drop("matched", "n_tried"))).count():
         quota *= _QUOTA_GROWTH
-        cells = _shared_cells(asking, postings.drop("matched", "n_tried"))
-        outcomes = _join_pass(cells, texts, threshold, quota)
+        bundles = _shared_cells(asking, postings.drop("matched", "n_tried"))
+        outcomes = _join_pass(bundles, texts, threshold, quota)
         kept = outcomes.attach(kept).where("matched IS NOT TRUE").select("place")
         asking = outcomes.attach(asking, "inner").where(f"NOT matched AND n_tried >= {quota}")
     return kept
@@ -107,10 +111,22 @@ def _postings(lines: DataFrame, hot_words: Lookup) -> DataFrame:
     return hot_words.attach(postings).fillna(1, ["pieces"])
 
 
-def _own_cells(postings: DataFrame) -> DataFrame:
-    """Every line asks, but only within its own piece of a hot word."""
-    cell = F.shiftleft(_dealt_into("pieces"), 32) + F.col("word") + (1 << 31)
-    return postings.withColumns({"cell": cell, "asks": F.lit(True)})
+def _own_cells(lines: DataFrame, hot_words: Lookup, threshold: Fraction) -> DataFrame:
+    """Every line asks, but only within its own piece of a hot word. Rare words need no lookup."""
+    unsplit = F.slice("prefix", 1, F.col("n_rare")) if hot_words.n_rows else F.col("prefix")
+    rows = lines.select(*_LINE_COLUMNS, F.lit(0).alias("position"), unsplit.alias("cells"))
+    if hot_words.n_rows:
+        cell = F.shiftleft(_dealt_into("pieces"), 32) + F.col("word")
+        common = _postings(lines, hot_words).where("position >= n_rare")
+        rows = rows.union(common.select(*_LINE_COLUMNS, "position", F.array(cell)))
+    (n_postings,) = lines.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(math.ceil((n_postings or 0) / _BUCKET_POSTINGS), 8 * n_tasks)
+    return _bundled(rows.withColumn("asks", F.lit(True)), n_buckets)
+
+
+def _bundled(rows: DataFrame, n_buckets: int) -> DataFrame:
+    return rows.mapInArrow(partial(line_search.bundle_postings, n_buckets), line_search.BUNDLES)
 
 
 def _shared_cells(asking: DataFrame, postings: DataFrame) -> DataFrame:
@@ -119,25 +135,25 @@ def _shared_cells(asking: DataFrame, postings: DataFrame) -> DataFrame:
 
     def side(rows: DataFrame, asks: bool, piece: Column, share: Column) -> DataFrame:
         placed = shares.attach(rows, "inner").select("*", piece.alias("i"), share.alias("j"))
-        return placed.withColumns({"cell": F.xxhash64("word", "i", "j"), "asks": F.lit(asks)})
+        cells = F.array(F.xxhash64("word", "i", "j")).alias("cells")
+        return placed.select(*_LINE_COLUMNS, "position", cells, F.lit(asks).alias("asks"))
 
     askers = side(asking, True, columns.each_below("pieces"), _dealt_into("shares"))
     answerers = side(postings, False, _dealt_into("pieces"), columns.each_below("shares"))
-    return askers.unionByName(answerers)
+    return _bundled(askers.union(answerers), _OWN_BUCKETS)
 
 
 def _dealt_into(count: str) -> Column:
     return F.pmod(F.xxhash64("place"), count)
 
 
-def _join_pass(cells: DataFrame, texts: DataFrame, threshold: Fraction, quota: int) -> Lookup:
+def _join_pass(bundles: DataFrame, texts: DataFrame, threshold: Fraction, quota: int) -> Lookup:
     """For each asking line that resembles another: n_tried earlier lines, and if one matched."""
     search = partial(line_search.find_candidates, threshold, quota)
     earlier = F.struct(F.col("earlier_id").alias("doc_id"), F.col("earlier_no").alias("line_no"))
     finds = (
-        cells.select("cell", "place.*", "size", "position", "bitmap", "asks")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
+        bundles.repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(search, line_search.CANDIDATES)
         .groupBy(
             F.struct("doc_id", "line_no").alias("place"),
@@ -162,25 +178,27 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFram
         return F.transform("numbers", lambda n: F.struct(n, F.get(lines, n)))
 
     picked = F.inline(columns.let(F.split("text", "\n"), pick)).alias("line_no", "line")
-    words = F.array_distinct(columns.words_of(columns.ascii_lower(F.col("line"))))
-    sets = stage_table(
+    lines = checkpoint(
         Lookup.build(wanted, "doc_id")
         .attach(texts, "inner")
         .select("doc_id", picked)
         .distinct()
-        .select(F.struct("doc_id", "line_no").alias("place"), words.alias("words"))
+        .select(F.struct("doc_id", "line_no").alias("place"), F.col("line").cast("binary"))
     )
-    both = balanced_join(pairs, sets.toDF("earlier", "others"), "earlier").join(sets, "place")
-    shared = F.size(F.array_intersect("words", "others")).cast("long")
-    total = F.size("words").cast("long") + F.size("others")
-    matches = shared * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
-    return both.select("place", matches.alias("matches"))
+
+    @F.arrow_udf("boolean")
+    def matches(own: pa.Array, others: pa.Array) -> pa.Array:
+        return line_search.are_similar(threshold, own, others)
+
+    both = balanced_join(pairs, lines.toDF("earlier", "other"), "earlier").join(lines, "place")
+    return both.select("place", matches("line", "other").alias("matches"))
 
 
 def _rewrite(lines: Column, kept: Column) -> Column:
     """The text without the lines that have a word and are not among the ``kept``."""
     numbers = F.transform(lines, lambda _, n: n)
-    judged = F.filter(numbers, lambda n: F.isnotnull("doc_id") & lines[n].rlike(columns.WORD))
+    others = F.array_except(numbers, kept)
+    going = F.filter(others, lambda n: F.isnotnull("doc_id") & lines[n].rlike(columns.WORD))
 
     def record(removed: Column) -> Column:
         rest = F.transform(F.array_except(numbers, removed), lambda n: lines[n])
@@ -190,4 +208,4 @@ def _rewrite(lines: Column, kept: Column) -> Column:
             F.coalesce(removed, F.array()).alias("removed_lines"),
         )
 
-    return columns.let(F.array_except(judged, kept), record)
+    return columns.let(going, record)

@@ -21,6 +21,7 @@ from songlab.llm.tokens import Words, small_batches
 DESCRIBED = (
     "doc_id long, line_no int, digest long, size int, bitmap binary, prefix array<int>, n_rare int"
 )
+BUNDLES = "bucket long, postings binary, bitmaps binary"
 CANDIDATES = "doc_id long, line_no int, earlier_id long, earlier_no int, distance int"
 
 # Words are counted by hash in this many slots. Words that share a slot look more common than they
@@ -34,7 +35,11 @@ _LINE_SHIFT, _CLASS_SHIFT = np.uint64(48), np.uint64(40)
 _WORDS_PER_LANE = 72
 _MAX_LANES = 64
 
-_POSTINGS_AT_ONCE = 1 << 16
+# A posting says that a line has a cell's word at some position of its prefix.
+_LINE_FIELDS = {"doc_id": "<i8", "line_no": "<i4", "size": "<i4", "asks": "?"}
+_POSTING = np.dtype([("cell", "<i8"), ("position", "<i4"), *_LINE_FIELDS.items()])
+
+_BYTES_AT_ONCE = 1 << 22
 _LANES_AT_ONCE = 1 << 17
 _FIRST_WAVE = 64
 
@@ -55,13 +60,15 @@ def frequency_class(counts: np.ndarray | int) -> np.ndarray:
 def describe_lines(
     threshold: Fraction, classes: Broadcast, hot_count: int, batches: Batches
 ) -> Batches:
-    """Give each line that has a word its set size, its bitmap and its prefix of rarest words.
+    """Give each line that has a word a digest, its set size, bitmap and prefix of rarest words.
 
     The first ``n_rare`` words of the prefix occur at most ``hot_count`` times in the corpus.
     """
     for batch in small_batches(batches):
-        words = Words.of(pc.ascii_lower(batch["text"]))
+        lines = pc.split_pattern(pc.ascii_lower(batch["text"]).fill_null(""), "\n")
+        words, n_lines = Words.of(lines.flatten()), lines.value_lengths().to_numpy()
         hashes, has_words = words.hashes(), words.counts > 0
+        digests = np.add.reduceat(hashes, arrays.bounds_of(words.counts[has_words])[:-1])
         keys = arrays.owners(words.counts[has_words]).view(np.uint64) << _LINE_SHIFT
         keys |= classes.value[_slots(hashes)].astype(np.uint64) << _CLASS_SHIFT
         keys |= hashes >> (np.uint64(64) - _CLASS_SHIFT)
@@ -74,10 +81,11 @@ def describe_lines(
         lengths = sizes - _shortest_partner(sizes, threshold) + 1
         prefixes, ends = keys[arrays.ranges(bounds[:-1], lengths)], arrays.bounds_of(lengths)
         is_rare = (prefixes >> _CLASS_SHIFT).astype(np.uint8) < frequency_class(hot_count)
-        lines = batch.select(["doc_id", "line_no", "digest"]).filter(has_words)
         yield pa.record_batch(
             {
-                **dict(zip(lines.column_names, lines.columns)),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), n_lines)[has_words],
+                "line_no": arrays.ranges(0, n_lines)[has_words].astype(np.int32),
+                "digest": digests.view(np.int64),
                 "size": sizes.astype(np.int32),
                 "bitmap": _bitmaps(keys.view(np.int64), sizes),
                 "prefix": pa.ListArray.from_arrays(ends, prefixes.astype(np.int32)),
@@ -86,14 +94,37 @@ def describe_lines(
         )
 
 
+def bundle_postings(n_buckets: int, batches: Batches) -> Batches:
+    """Post each line to its ``cells``, whose words stand in its prefix from ``position`` on.
+
+    The postings for one bucket of cells travel as a single row. That spares the shuffle most of its
+    work, which goes by rows and fields rather than by bytes.
+    """
+    for batch in batches:
+        counts = batch["cells"].value_lengths().to_numpy().astype(np.int64)
+        n_bytes = counts * (_POSTING.itemsize + pc.binary_length(batch["bitmap"]).to_numpy())
+        for rows in arrays.portions(n_bytes, _BYTES_AT_ONCE):
+            if counts[rows].any():
+                yield _bundles(batch[rows], counts[rows], n_buckets)
+
+
+def are_similar(threshold: Fraction, lines: pa.Array, others: pa.Array) -> pa.Array:
+    """Compare pairs of lines, given as bytes, by the sets of their real words."""
+
+    def matches(line: pa.Scalar, other: pa.Scalar) -> bool:
+        left, right = (set((each.as_py() or b"").lower().split()) for each in (line, other))
+        return len(left & right) * threshold.denominator >= len(left | right) * threshold.numerator
+
+    return pa.array(map(matches, lines, others), pa.bool_())
+
+
 def find_candidates(threshold: Fraction, quota: int, batches: Batches) -> Batches:
-    """In postings sorted by cell, find earlier lines that may match the lines that ask.
+    """In bundles sorted by bucket, find earlier lines that may match the lines that ask.
 
     A posting stops at ``quota`` finds, so a crowd of near copies takes linear time. One that
     resembles only later lines gets a row without an earlier line.
     """
-    for batch in arrays.whole_groups(batches, "cell", _POSTINGS_AT_ONCE):
-        postings = _Postings.of(batch)
+    for postings in map(_Postings.of, _few_buckets_at_a_time(batches)):
         for lanes in np.unique(postings.lanes).tolist():
             for own, earlier, distance in postings.search(threshold, lanes, quota):
                 yield pa.record_batch(
@@ -127,14 +158,13 @@ class _Postings:
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "_Postings":
-        sizes = batch["size"].to_numpy().astype(np.int64)
-        keys = (np.cumsum(arrays.run_starts(batch["cell"].to_numpy())) << 32) + sizes
-        bits, bounds = arrays.from_binary(batch["bitmap"], np.uint64)
-        doc_id, line_no, position, asks = (
-            np.asarray(batch[name]) for name in ("doc_id", "line_no", "position", "asks")
-        )
-        fields = keys, sizes, doc_id, line_no, position, asks, np.diff(bounds), bounds[:-1]
-        order = np.lexsort((line_no, doc_id, keys))
+        postings = arrays.from_binary(batch["postings"], _POSTING)[0]
+        sizes, lanes = postings["size"].astype(np.int64), _lanes(postings["size"])
+        keys = (np.unique(postings["cell"], return_inverse=True)[1] << 32) + sizes
+        plain = [postings[name] for name in ("doc_id", "line_no", "position", "asks")]
+        fields = keys, sizes, *plain, lanes, arrays.bounds_of(lanes)[:-1]
+        order = np.lexsort((postings["line_no"], postings["doc_id"], keys))
+        bits = arrays.from_binary(batch["bitmaps"], np.uint64)[0]
         return cls(*(values[order] for values in fields), bits)
 
     def search(self, threshold: Fraction, lanes: int, quota: int) -> Iterator[tuple]:
@@ -205,6 +235,38 @@ class _Postings:
         return folded
 
 
+def _bundles(lines: pa.RecordBatch, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    cells = lines["cells"].flatten().to_numpy().astype(np.int64)
+    buckets = (arrays.scramble(cells.view(np.uint64)) % np.uint64(n_buckets)).view(np.int64)
+    order = np.argsort(buckets, kind="stable")
+    postings, line = np.empty(len(order), _POSTING), arrays.owners(counts)[order]
+    postings["cell"] = cells[order]
+    postings["position"] = arrays.ranges(lines["position"].to_numpy(), counts)[order]
+    for name in _LINE_FIELDS:
+        postings[name] = np.asarray(lines[name])[line]
+    bits, bounds = arrays.from_binary(lines["bitmap"].take(line), np.uint64)
+    edges = np.append(np.flatnonzero(arrays.run_starts(buckets[order])), len(order))
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[edges[:-1]]],
+            "postings": arrays.to_binary(postings, np.diff(edges)),
+            "bitmaps": arrays.to_binary(bits, np.diff(bounds[edges])),
+        }
+    )
+
+
+def _few_buckets_at_a_time(batches: Batches) -> Batches:
+    for batch in arrays.whole_groups(batches, "bucket"):
+        edges = np.append(np.flatnonzero(arrays.run_starts(batch["bucket"].to_numpy())), len(batch))
+        n_bytes = np.add.reduceat(pc.binary_length(batch["postings"]).to_numpy(), edges[:-1])
+        for buckets in arrays.portions(n_bytes, _BYTES_AT_ONCE):
+            yield batch[edges[buckets.start] : edges[buckets.stop]]
+
+
+def _lanes(sizes: np.ndarray) -> np.ndarray:
+    return 1 << np.ceil(np.log2(np.clip(sizes / _WORDS_PER_LANE, 1, _MAX_LANES))).astype(np.int64)
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (COUNT_SLOTS - 1)
 
@@ -215,8 +277,7 @@ def _shortest_partner(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Each word flips one bit, so two sets differ in at least as many words as bits."""
-    doublings = np.ceil(np.log2(np.clip(sizes / _WORDS_PER_LANE, 1, _MAX_LANES)))
-    n_bits = 64 << doublings.astype(np.int64)
+    n_bits = 64 * _lanes(sizes)
     bounds = arrays.bounds_of(n_bits)
     flips = np.repeat(bounds[:-1], sizes) + (hashes & np.repeat(n_bits - 1, sizes))
     parities = np.bincount(flips, minlength=bounds[-1]).astype(np.uint8) & 1

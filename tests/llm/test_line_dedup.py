@@ -82,9 +82,10 @@ def test_ties_copies_missing_ids_long_texts_and_clashing_columns(spark):
 
 def test_a_repeated_task_finds_the_same_candidates_in_any_row_order():
     def finds(seed: int) -> list[tuple]:
-        alike = dict(cell=1, line_no=0, size=10, position=0, bitmap=bytes(8), asks=True)
+        alike = dict(cells=[1], line_no=0, size=10, position=0, bitmap=bytes(8), asks=True)
         rows = [{"doc_id": n, **alike} for n in random.Random(seed).sample(range(300), 300)]
-        found = line_search.find_candidates(Fraction(4, 5), 2, [pa.RecordBatch.from_pylist(rows)])
+        bundles = line_search.bundle_postings(1, [pa.RecordBatch.from_pylist(rows)])
+        found = line_search.find_candidates(Fraction(4, 5), 2, bundles)
         return rows_of(pa.Table.from_batches(found))
 
     assert finds(1) == finds(2) and len(finds(1)) <= 2 * 300

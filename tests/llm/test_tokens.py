@@ -32,8 +32,8 @@ def test_words_and_shingles_are_told_apart_like_texts(texts, width):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(-3, 3)).map(sorted), st.integers(1, 5), st.integers(1, 6))
-def test_no_group_is_cut_in_two(keys, batch_rows, min_rows):
+@given(st.lists(st.integers(-3, 3)).map(sorted), st.integers(1, 5))
+def test_no_group_is_cut_in_two(keys, batch_rows):
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(batch_rows)
-    parts = [batch["key"].to_pylist() for batch in arrays.whole_groups(batches, "key", min_rows)]
+    parts = [batch["key"].to_pylist() for batch in arrays.whole_groups(batches, "key")]
     assert sum(parts, []) == keys and all(a[-1] != b[0] for a, b in pairwise(parts))
