@@ -89,7 +89,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
             "n_symbols": columns.count_of(text, SYMBOL),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": columns.let(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in measures.items()])
 
@@ -131,24 +131,44 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean, min(max(most / excess - 1, _MIN_STRENGTH), _MAX_STRENGTH)
 
 
-def _windows(words: Column) -> Column:
-    starts = columns.one_to(F.size(words) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, REPEAT_WINDOW)))
+def _words_in_repeats(words: Column) -> Column:
+    """Hashes clear most texts at once. Only windows whose hash repeats are compared as texts."""
 
-
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; most texts have none and are spared the sort."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window.words.isin(F.get(ordered, i - 1).words, F.get(ordered, i + 1).words)
-
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelt_out(start: Column) -> Column:
+        window = F.concat_ws(" ", *[words[start + n] for n in range(REPEAT_WINDOW)])
+        return F.struct(window.alias("key"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda at, i: F.get(starts, i + 1) - at)
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    placed = F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("start")))
-    n_covered = columns.let(columns.let(F.sort_array(placed), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), n_covered).otherwise(0)
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda key, i: F.struct(key.alias("key"), i.alias("start")))
+        n_words = columns.let(_twins(F.transform(_twins(placed), spelt_out)), covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), n_words).otherwise(0)
+
+    return columns.let(_window_hashes(words), count)
+
+
+def _window_hashes(words: Column) -> Column:
+    """Hash pairs of words, then windows of pairs. Slicing a list inside a lambda is far slower."""
+
+    def of_windows(pairs: Column) -> Column:
+        firsts = F.slice(pairs, 1, F.greatest(F.size(pairs) - REPEAT_WINDOW + 1, F.lit(0)))
+        onward = range(2, REPEAT_WINDOW, 2)
+        return F.transform(firsts, lambda own, i: F.hash(own, *[pairs[i + n] for n in onward]))
+
+    of_pairs = F.transform(words, lambda own, i: F.hash(own, F.get(words, i + 1)))
+    return columns.let(of_pairs, of_windows)
+
+
+def _twins(windows: Column) -> Column:
+    """Of a list of (key, start), the sorted starts whose key occurs more than once."""
+
+    def starts(ordered: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return (own.key == F.get(ordered, i - 1).key) | (own.key == F.get(ordered, i + 1).key)
+
+        return F.sort_array(F.filter(ordered, has_twin).start)
+
+    return columns.let(F.sort_array(windows), starts)
