@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 from songlab.llm.arrays import Batches
 from songlab.llm.guessing import MAX_WORD_LENGTH, guess_bits
 from songlab.llm.tokens import Words, letter_or_digit, small_batches
+from songlab.operators.ranking import number_rows
 
 MIN_GUESS_BITS = 33.0
 DICTIONARY_SIZE = 30_000
@@ -60,7 +61,10 @@ _SPANS = "array<struct<kind string, start long, end long, value_start long, gues
 
 
 def common_words(documents: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]:
-    """Count the words of all texts and return the ``size`` commonest, ties by code point."""
+    """Count the words of all texts and return the ``size`` commonest, ties by code point.
+
+    A sort with a limit would fetch that many words from every task, so all words are numbered.
+    """
 
     def count(batches: Batches) -> Batches:
         for batch in small_batches(batches, 1 << 23):
@@ -69,7 +73,9 @@ def common_words(documents: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]
 
     counts = documents.select("text").mapInArrow(count, "word string, n long")
     totals = counts.where(F.length("word").between(3, MAX_WORD_LENGTH)).groupBy("word").sum("n")
-    return [word for word, _ in totals.orderBy(F.desc("sum(n)"), "word").take(size)]
+    ranked = number_rows(totals.toDF("word", "n"), [], [F.desc("n"), "word"], "rank")
+    commonest = ranked.where(F.col("rank") < size).select("rank", "word")
+    return [word for _, word in sorted(commonest.collect())]
 
 
 def find_secrets(
