@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songlab.operators.joins import Lookup
+from songlab.operators.joins import Lookup, common_key
 from songlab.session import FILTER_BYTES
 from songlab.sources.storage import checkpoint
 
@@ -24,7 +24,7 @@ def split_by_keys(rows: DataFrame, keys: Lookup) -> tuple[DataFrame, DataFrame]:
         return keys.attach(rows, "left_semi"), keys.attach(rows, "left_anti")
     n_bytes = min(keys.n_rows * _BITS_PER_KEY / 8, FILTER_BYTES.of(rows.sparkSession))
     n_rows = max(1, math.ceil(n_bytes / (8 * _WORDS_PER_ROW)))
-    row, word, bits = _address(keys.on, n_rows)
+    row, word, bits = _address(common_key(rows, keys.table, keys.on), n_rows)
 
     by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
     words = F.sequence(F.lit(0), F.lit(_WORDS_PER_ROW - 1))
@@ -41,7 +41,20 @@ def split_by_keys(rows: DataFrame, keys: Lookup) -> tuple[DataFrame, DataFrame]:
     return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 
-def _address(key: str, n_rows: int) -> tuple[Column, Column, Column]:
+def attach_sparsely(rows: DataFrame, lookup: Lookup, how: str = "left") -> DataFrame:
+    """Like ``Lookup.attach``, for wide rows of which only some have an entry in the table.
+
+    If the table is too large to broadcast, only the rows that pass its Bloom filter are shuffled.
+    A left join pays for that by reading the rows twice.
+    """
+    if lookup.is_small:
+        return lookup.attach(rows, how)
+    maybe, never = split_by_keys(rows, lookup)
+    joined = lookup.attach(maybe, how)
+    return joined.unionByName(never, allowMissingColumns=True) if how == "left" else joined
+
+
+def _address(key: Column, n_rows: int) -> tuple[Column, Column, Column]:
     """A key's row of the filter, its word in that row, and the bits that it sets there."""
     choices = F.xxhash64(F.lit("bits"), key)
     word, *probes = [

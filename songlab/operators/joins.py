@@ -66,15 +66,21 @@ def balanced_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    hot_keys = _hot_keys(left if keys is None else keys, right, on, how)
+    key = common_key(left, right, on)
+    hot_keys = _hot_keys(left if keys is None else keys, right, key, how)
     if not hot_keys:
         return left.join(right, on, how)
     pieces = local_table(left.sparkSession, hot_keys, "_hash long, _pieces int, _deal_left boolean")
-    left = _salt(left, on, pieces, dealt=F.col("_deal_left"))
-    right = _salt(right, on, pieces, dealt=~F.col("_deal_left"))
+    left = _salt(left, key, pieces, dealt=F.col("_deal_left"))
+    right = _salt(right, key, pieces, dealt=~F.col("_deal_left"))
     return left.join(right, [on, "_salt"], how).drop("_salt")
 
 
+def common_key(left: DataFrame, right: DataFrame, on: str) -> Column:
+    """The key in a type that fits both sides. Equal values of different types hash differently."""
+    return F.col(on).cast(left.select(on).union(right.select(on)).schema[0].dataType)
+
+
 def merge_with_suffixes(
     left: DataFrame, right: DataFrame, on: str, suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:
@@ -88,12 +94,14 @@ def merge_with_suffixes(
     return balanced_join(left, right, on)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: str, how: str) -> list[tuple[int, int, bool]]:
+def _hot_keys(
+    left: DataFrame, right: DataFrame, key: Column, how: str
+) -> list[tuple[int, int, bool]]:
     """Return key hash, number of pieces and whether the left side is the one to deal out."""
     limit = HOT_KEY_ROWS.of(left.sparkSession)
-    key_hash = F.xxhash64(on).alias("hash")
+    key_hash = F.xxhash64(key).alias("hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(
-        right.where(F.isnotnull(on)).select(key_hash, F.lit(False))
+        right.where(F.isnotnull(key)).select(key_hash, F.lit(False))
     )
     dealable = ["n_left"] if how == "left" else ["n_left", "n_right"]
     work = F.greatest(F.col("n_left").cast("double") * F.col("n_right"), *dealable)
@@ -115,7 +123,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: str, how: str) -> list[tupl
     ]
 
 
-def _salt(rows: DataFrame, on: str, pieces: DataFrame, dealt: Column) -> DataFrame:
+def _salt(rows: DataFrame, key: Column, pieces: DataFrame, dealt: Column) -> DataFrame:
     # Content and input partition decide a row's piece. Both are the same when a lost task is
     # repeated, and the partition number separates rows that are exact copies.
     piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_pieces")
@@ -125,7 +133,7 @@ def _salt(rows: DataFrame, on: str, pieces: DataFrame, dealt: Column) -> DataFra
         .otherwise(F.sequence(F.lit(0), F.col("_pieces") - 1))
     )
     return (
-        rows.withColumn("_hash", F.xxhash64(on))
+        rows.withColumn("_hash", F.xxhash64(key))
         .join(F.broadcast(pieces), "_hash", "left")
         .withColumn("_salts", salts)
         .select(*rows.columns, F.explode("_salts").alias("_salt"))

@@ -14,13 +14,15 @@ from songlab.plans.shared_sql import COMPLETE_TRACKS, GENRES
 from songlab.session import BROADCAST_BYTES, HOT_KEY_ROWS, REWRITE_BYTES
 from songlab.sources.tables import CATALOG_TABLES
 
+# Makes every looked-up table count as too large to broadcast.
+NO_BROADCASTS = {BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 # Makes a few hundred rows take the paths of a large catalogue: no broadcasts of looked-up tables,
 # split hot keys, many slices, and versioned tables that store changes.
 AS_IF_LARGE = {
-    BROADCAST_BYTES.key: -1,
+    **NO_BROADCASTS,
     HOT_KEY_ROWS.key: 10,
     REWRITE_BYTES.key: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 

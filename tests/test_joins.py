@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songlab.operators import joins
+from songlab.operators.bloom import attach_sparsely
 from songlab.operators.joins import Lookup, balanced_join, merge_with_suffixes
 from songlab.session import BROADCAST_BYTES
 from songlab.sources.tables import local_table
@@ -33,6 +34,31 @@ def test_a_hot_key_is_spread_over_tasks(spark, payload):
     assert sum(sizes) == 4_000 and max(sizes) < 4_000 / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_and_filtered_keys_match_across_integer_widths(spark, how):
+    rows = local_table(spark, enumerate([7] * 40 + [None, *range(30)]), "a int, id int")
+    table = local_table(spark, [(7, 1), (9, 2), (None, 3), (2**40, 4)], "id long, b int")
+    with settings(spark, AS_IF_LARGE):
+        expected = rows.join(table, "id", how).toArrow()
+        assert_same_rows(balanced_join(rows, table, "id", how), expected)
+        assert_same_rows(attach_sparsely(rows, Lookup.measure(table, "id"), how), expected)
+
+
+def test_a_sparse_join_shuffles_few_rows_without_an_entry(spark, monkeypatch):
+    shuffled = []
+
+    def counting(left, *others):
+        shuffled.append(left.count())
+        return balanced_join(left, *others)
+
+    monkeypatch.setattr(joins, "balanced_join", counting)
+    table = spark.range(0, 20_000, 20).withColumn("found", F.lit(True))
+    with settings(spark, AS_IF_LARGE):
+        joined = attach_sparsely(spark.range(20_000), Lookup.measure(table, "id"))
+        assert joined.agg(F.count("*"), F.count("found")).first() == (20_000, 1_000)
+    assert 1_000 <= sum(shuffled) < 1_400
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark):
     def table(length: int):
         return local_table(spark, [("x", ["a" * length, None])], "id string, tags array<string>")
