@@ -95,10 +95,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder in the shared scratch space. It goes when the application ends."""
     folder = f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files, location = _locate(spark, folder)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return folder
+    make_folder(spark, folder)
+    return _until_exit(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -122,12 +120,19 @@ def _scratch_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="songlab-")
+        root = _until_exit(spark, tempfile.mkdtemp(prefix="songlab-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    """Have a folder that was just created removed when the application ends."""
+    files, location = _locate(spark, new_folder)
+    files.deleteOnExit(location)
+    return new_folder
+
+
 def _beside(spark: SparkSession, path: str, prefix: str) -> str:
     files, location = _locate(spark, path)
     parent = files.makeQualified(location).getParent().toString().rstrip("/")
