@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlab.errors import UnusableInputError
+from songlab.operators.bloom import attach_sparsely
 from songlab.operators.joins import Lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,11 +68,11 @@ def add_findings(documents: DataFrame, findings: DataFrame, key: Column) -> Data
     """Left-join one row of findings per ``key``, in place of any columns with the same names.
 
     The findings are measured. If they are small they are broadcast, and no text is shuffled.
+    Otherwise a Bloom filter spares nearly all documents without findings the shuffle.
     """
-    measured = Lookup.build(findings, "key")
-    table = F.broadcast(measured.table) if measured.is_small else measured.table
-    others = documents.drop(*findings.drop("key").columns)
-    return others.join(table, key == table["key"], "left").drop(table["key"])
+    packed = documents.select(key.alias("key"), whole_row())
+    joined = attach_sparsely(packed, Lookup.build(findings, "key"))
+    return unpack_row(joined, *findings.drop("key").columns)
 
 
 def whole_row() -> Column:

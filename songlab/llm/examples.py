@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from songlab.functions import draws
 from songlab.operators.joins import Lookup
+from songlab.operators.ranking import number_rows
 
 
 def labelled_sample(
@@ -14,16 +15,18 @@ def labelled_sample(
 
     ``labels`` has doc_id and label. Labels other than 0 and 1, null included, are ignored, and so
     are documents with both labels or without a text. Only the chosen texts are shuffled.
+
+    A sort with a limit would send that many ids from every task to one, so all are numbered.
     """
     label = F.col("label").cast("int")
-    chosen = (
+    labelled = (
         labels.where(label.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where("label = highest")
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(draws.draw("doc_id", seed, "examples"), "doc_id")
-        .limit(max_examples)
     )
+    drawn = number_rows(labelled, [], [draws.draw("doc_id", seed, "examples"), "doc_id"], "turn")
+    chosen = drawn.where(F.col("turn") < max_examples).select("doc_id", "label")
     texts = documents.select("doc_id", "text").where("text IS NOT NULL")
     return Lookup.build(chosen, "doc_id").attach(texts, "inner").select("text", "label").distinct()

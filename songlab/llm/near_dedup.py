@@ -20,6 +20,7 @@ from songlab.errors import UnusableInputError
 from songlab.functions import draws
 from songlab.llm import columns, minhash
 from songlab.llm.components import LINKS, connected_components
+from songlab.operators.bloom import attach_sparsely
 from songlab.operators.joins import Lookup
 from songlab.sources.storage import checkpoint
 from songlab.sources.tables import stage_table
@@ -93,11 +94,11 @@ def drop_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()
     groups = near_duplicate_groups(documents, join).where("doc_id IS NOT NULL")
     by_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     special = Lookup.build(by_id.where("NOT kept OR n > 1").drop("n"), "doc_id")
-    packed = documents.select("doc_id", columns.whole_row())
-    kept = special.attach(packed).where("kept IS NULL")
+    packed = documents.select(F.col("doc_id").cast("long"), columns.whole_row())
+    kept = attach_sparsely(packed, special).where("kept IS NULL")
     repeated = Lookup.measure(special.table.where("kept"), "doc_id")
     if repeated.n_rows:
-        kept = kept.union(repeated.attach(packed, "inner").dropDuplicates(["doc_id"]))
+        kept = kept.union(attach_sparsely(packed, repeated, "inner").dropDuplicates(["doc_id"]))
     return columns.unpack_row(kept)
 
 
@@ -124,7 +125,7 @@ def _link(texts: DataFrame, sets: DataFrame, join: ChosenPaths) -> Lookup:
     suspects = _screen(leaves, sets, join)
 
     wanted = suspects.select("doc_id").union(crowds.select("doc_id")).distinct()
-    suspect_texts = Lookup.build(wanted, "doc_id").attach(texts, "inner").distinct()
+    suspect_texts = attach_sparsely(texts, Lookup.build(wanted, "doc_id"), "inner").distinct()
     shingle = partial(minhash.full_sets, join.shingle_words)
     full = stage_table(suspect_texts.mapInArrow(shingle, minhash.FULL_SETS))
 
@@ -151,7 +152,7 @@ def _grow_trees(tokens: DataFrame, join: ChosenPaths) -> tuple[DataFrame, DataFr
         if not crowds.n_rows:
             break
         if depth < join.max_depth:
-            frontier = crowds.attach(tokens, "inner")
+            frontier = attach_sparsely(tokens, crowds, "inner")
     leaves.append(crowds.table.select("doc_id", F.xxhash64("node", _dealt_into("blocks"))))
     return reduce(DataFrame.union, leaves).toDF("doc_id", "leaf"), crowds.table
 
@@ -228,8 +229,7 @@ def _dealt_into(count: str) -> Column:
 def _confirm(cells: DataFrame, full_sets: DataFrame, join: ChosenPaths) -> DataFrame:
     confirm = partial(minhash.confirm_cells, columns.as_threshold(join.similarity))
     return (
-        Lookup.build(cells, "doc_id")
-        .attach(full_sets, "inner")
+        attach_sparsely(full_sets, Lookup.build(cells, "doc_id"), "inner")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(confirm, LINKS)

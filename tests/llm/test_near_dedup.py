@@ -8,7 +8,7 @@ from songlab.errors import UnusableInputError
 from songlab.llm import queries
 from songlab.llm.components import connected_components
 from songlab.llm.near_dedup import ChosenPaths, drop_near_duplicates, near_duplicate_groups
-from tests.checks import AS_IF_LARGE, assert_same_rows, rows_of, settings, stored
+from tests.checks import AS_IF_LARGE, NO_BROADCASTS, assert_same_rows, rows_of, settings, stored
 from tests.llm import brute_force, corpora
 
 
@@ -47,10 +47,14 @@ def test_pairs_right_on_the_threshold_reach_the_recall_and_those_below_never_lin
     assert len(removed) >= 990
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("tuning", [{}, NO_BROADCASTS], ids=["small", "large"])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, tuning):
     rows = [*[(2, "a b c")] * 3, (3, "A  b\nc"), *[(4, None)] * 2, (5, None), (None, "a b c")]
-    kept = drop_near_duplicates(corpora.with_clashes(corpora.table(spark, rows)))
+    documents = corpora.with_clashes(corpora.table(spark, rows, "doc_id int, text string"))
+    with settings(spark, tuning):
+        kept = drop_near_duplicates(documents)
     corpora.assert_clashes_survive(kept)
+    assert kept.dtypes == documents.dtypes
     expected = [(2, "a b c"), (4, None), (5, None), (None, "a b c")]
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
