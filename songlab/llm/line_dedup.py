@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlab.llm import arrays, columns, line_search
+from songlab.operators.bloom import attach_sparsely
 from songlab.operators.joins import Lookup, balanced_join
 from songlab.operators.ranking import top_per_group
 from songlab.session import HOT_KEY_ROWS
@@ -47,15 +48,14 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     Rows with the same doc_id are copies of one document and get the same result. A row without a
     doc_id has no place in the order: it stays whole and removes nothing.
     """
-    threshold = columns.as_threshold(similarity)
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    threshold, doc_id = columns.as_threshold(similarity), F.col("doc_id").cast("long")
+    texts = documents.select(doc_id, "text").where("doc_id IS NOT NULL")
     kept = _unmatched(_distinct_lines(texts, threshold), texts, threshold)
 
     # The kept line numbers travel under the name of the column that will replace them.
-    numbers = kept.groupBy("place.doc_id").agg(F.collect_list("place.line_no"))
-    marked = columns.add_findings(documents, numbers.toDF("key", "removed_lines"), F.col("doc_id"))
-    rewrite = partial(_rewrite, kept=F.coalesce("removed_lines", F.array()))
-    return columns.add_fields(marked, columns.let(F.split("text", "\n"), rewrite))
+    shortened = _shortened(kept, texts).toDF("key", "removed_lines")
+    marked = columns.add_findings(documents, shortened, doc_id)
+    return columns.add_fields(marked, _rewrite(F.col("text"), F.col("removed_lines")))
 
 
 def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -69,26 +69,28 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return stage_table(
         texts.mapInArrow(describe, line_search.DESCRIBED)
         .groupBy("digest", "size", "bitmap", "prefix", "n_rare")
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
-        .drop("digest")
+        .agg(F.min(F.struct("doc_id", "line_no", "n_worded")).alias("first"))
+        .select("*", "first.n_worded", F.col("first").dropFields("n_worded").alias("place"))
+        .drop("digest", "first")
     )
 
 
 def _unmatched(lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The places of the distinct lines that no earlier line matches."""
+    """The place and n_worded of the distinct lines that no earlier line matches."""
+    kept, lines = lines.select("place", "n_worded"), lines.drop("n_worded")
     hot_words, quota = _hot_words(lines), _FIRST_QUOTA
     outcomes = _join_pass(_own_cells(lines, hot_words, threshold), texts, threshold, quota)
-    kept = outcomes.attach(lines.select("place")).where("matched IS NOT TRUE").select("place")
+    kept = outcomes.attach(kept).where("matched IS NOT TRUE").select(kept.columns)
 
     # Later passes concern only lines that resembled another, or saw just a piece of a hot word.
-    suspects = outcomes.attach(lines, "left" if hot_words.n_rows else "inner")
+    suspects = attach_sparsely(lines, outcomes, "left" if hot_words.n_rows else "inner")
     postings = _postings(suspects, hot_words).where("n_tried IS NOT NULL OR pieces > 1")
     asking = postings.where(f"matched IS NOT TRUE AND (n_tried >= {quota} OR pieces > 1)")
     while (asking := checkpoint(asking.drop("matched", "n_tried"))).count():
         quota *= _QUOTA_GROWTH
         bundles = _shared_cells(asking, postings.drop("matched", "n_tried"))
         outcomes = _join_pass(bundles, texts, threshold, quota)
-        kept = outcomes.attach(kept).where("matched IS NOT TRUE").select("place")
+        kept = outcomes.attach(kept).where("matched IS NOT TRUE").select(kept.columns)
         asking = outcomes.attach(asking, "inner").where(f"NOT matched AND n_tried >= {quota}")
     return kept
 
@@ -170,7 +172,7 @@ def _join_pass(bundles: DataFrame, texts: DataFrame, threshold: Fraction, quota:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Tell of each pair whether it matches on its real words. Only these lines are shuffled."""
+    """Tell of each pair whether it matches on its real words. Other documents stay in place."""
     places = pairs.select(F.inline(F.array("place", "earlier")))
     wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
 
@@ -179,8 +181,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFram
 
     picked = F.inline(columns.let(F.split("text", "\n"), pick)).alias("line_no", "line")
     lines = checkpoint(
-        Lookup.build(wanted, "doc_id")
-        .attach(texts, "inner")
+        attach_sparsely(texts, Lookup.build(wanted, "doc_id"), "inner")
         .select("doc_id", picked)
         .distinct()
         .select(F.struct("doc_id", "line_no").alias("place"), F.col("line").cast("binary"))
@@ -194,18 +195,38 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFram
     return both.select("place", matches("line", "other").alias("matches"))
 
 
-def _rewrite(lines: Column, kept: Column) -> Column:
-    """The text without the lines that have a word and are not among the ``kept``."""
-    numbers = F.transform(lines, lambda _, n: n)
-    others = F.array_except(numbers, kept)
-    going = F.filter(others, lambda n: F.isnotnull("doc_id") & lines[n].rlike(columns.WORD))
+def _shortened(kept: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each document's kept line numbers, leaving out those that keep every line with a word."""
+    return (
+        kept.select("place.*", "n_worded")
+        .unionByName(texts.select("doc_id"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.collect_list("line_no").alias("numbers"), F.max("n_worded").alias("n_worded"))
+        .where("size(numbers) IS DISTINCT FROM n_worded")
+        .drop("n_worded")
+    )
+
+
+def _rewrite(text: Column, kept: Column) -> Column:
+    """The text without the lines that have a word and are not ``kept``; whole if that is null."""
+    n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
 
-    def record(removed: Column) -> Column:
-        rest = F.transform(F.array_except(numbers, removed), lambda n: lines[n])
+    def record(rest: Column, removed: Column) -> Column:
         return F.struct(
-            F.array_join(rest, "\n").alias("text"),
-            F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
-            F.coalesce(removed, F.array()).alias("removed_lines"),
+            rest.alias("text"),
+            F.zeroifnull(n_lines).cast("long").alias("n_lines"),
+            removed.alias("removed_lines"),
         )
 
-    return columns.let(going, record)
+    def cut(lines: Column) -> Column:
+        numbers = F.transform(lines, lambda _, n: n)
+
+        def without(removed: Column) -> Column:
+            rest = F.transform(F.array_except(numbers, removed), lambda n: lines[n])
+            return record(F.array_join(rest, "\n"), removed)
+
+        going = F.filter(F.array_except(numbers, kept), lambda n: lines[n].rlike(columns.WORD))
+        return columns.let(going, without)
+
+    whole = F.when(F.isnull(kept) | F.isnull(text), record(text, F.array().cast("array<int>")))
+    return whole.otherwise(columns.let(F.split(text, "\n"), cut))

@@ -19,7 +19,8 @@ from songlab.llm.arrays import Batches
 from songlab.llm.tokens import Words, small_batches
 
 DESCRIBED = (
-    "doc_id long, line_no int, digest long, size int, bitmap binary, prefix array<int>, n_rare int"
+    "doc_id long, line_no int, n_worded int, "
+    "digest long, size int, bitmap binary, prefix array<int>, n_rare int"
 )
 BUNDLES = "bucket long, postings binary, bitmaps binary"
 CANDIDATES = "doc_id long, line_no int, earlier_id long, earlier_no int, distance int"
@@ -63,6 +64,7 @@ def describe_lines(
     """Give each line that has a word a digest, its set size, bitmap and prefix of rarest words.
 
     The first ``n_rare`` words of the prefix occur at most ``hot_count`` times in the corpus.
+    ``n_worded`` is the number of such lines in the line's document.
     """
     for batch in small_batches(batches):
         lines = pc.split_pattern(pc.ascii_lower(batch["text"]).fill_null(""), "\n")
@@ -81,10 +83,12 @@ def describe_lines(
         lengths = sizes - _shortest_partner(sizes, threshold) + 1
         prefixes, ends = keys[arrays.ranges(bounds[:-1], lengths)], arrays.bounds_of(lengths)
         is_rare = (prefixes >> _CLASS_SHIFT).astype(np.uint8) < frequency_class(hot_count)
+        document = arrays.owners(n_lines)[has_words]
         yield pa.record_batch(
             {
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), n_lines)[has_words],
+                "doc_id": batch["doc_id"].to_numpy()[document],
                 "line_no": arrays.ranges(0, n_lines)[has_words].astype(np.int32),
+                "n_worded": np.bincount(document)[document].astype(np.int32),
                 "digest": digests.view(np.int64),
                 "size": sizes.astype(np.int32),
                 "bitmap": _bitmaps(keys.view(np.int64), sizes),

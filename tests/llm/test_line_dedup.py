@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from songlab.errors import UnusableInputError
-from songlab.llm import line_dedup, line_search, queries
+from songlab.llm import columns, line_dedup, line_search, queries
 from songlab.llm.line_dedup import remove_repeated_lines
 from tests.checks import AS_IF_LARGE, assert_same_rows, rows_of, settings, stored
 from tests.llm import brute_force, corpora
@@ -80,6 +80,18 @@ def test_ties_copies_missing_ids_long_texts_and_clashing_columns(spark):
     assert_same_rows(cleaned.select(RESULT), expected)
 
 
+def test_only_documents_that_lose_a_line_have_findings(spark, monkeypatch):
+    joined, add_findings = [], columns.add_findings
+
+    def recording(documents, findings, key):
+        joined.extend(rows_of(findings))
+        return add_findings(documents, findings, key)
+
+    monkeypatch.setattr(columns, "add_findings", recording)
+    remove_repeated_lines(corpora.table(spark, {1: "a b\n\nc d", 2: "e\nb a", 3: "c d", 4: "f\n"}))
+    assert joined == [(2, [0]), (3, [])]
+
+
 def test_a_repeated_task_finds_the_same_candidates_in_any_row_order():
     def finds(seed: int) -> list[tuple]:
         alike = dict(cells=[1], line_no=0, size=10, position=0, bitmap=bytes(8), asks=True)
