@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-Batches = Iterator[pa.RecordBatch]
+from songlab.llm.workers import Batches, map_batches
 
 _SUM_BLOCK = 4_096
 
@@ -116,7 +116,7 @@ def sum_over_tasks(
         yield as_batch(blocks)
 
     schema = "start long, sums binary"
-    merged = rows.mapInArrow(split, schema).repartition("start").mapInArrow(merge, schema)
+    merged = map_batches(map_batches(rows, split, schema).repartition("start"), merge, schema)
     result = np.zeros(length, np.int64)
     for start, block in blocks_in(merged.toArrow()):
         result[start : start + len(block)] = block

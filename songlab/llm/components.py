@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlab.llm.arrays import Batches
+from songlab.llm.workers import Batches, map_batches
 from songlab.operators.joins import Lookup
 from songlab.session import HOT_KEY_ROWS
 from songlab.sources.storage import checkpoint
@@ -38,10 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if held:
             yield _stars(pa.concat_batches(held))
 
-    links = checkpoint(links.mapInArrow(contract, LINKS))
+    links = checkpoint(map_batches(links, contract, LINKS))
     n_tasks = math.ceil(links.count() / limit)
     while n_tasks:
-        links = checkpoint(links.repartition(n_tasks, "doc_id").mapInArrow(contract, LINKS))
+        links = checkpoint(map_batches(links.repartition(n_tasks, "doc_id"), contract, LINKS))
         if _are_stars(links):
             break
         targets = links.groupBy("doc_id").agg(F.min("component_id")).toDF("component_id", "next")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songlab.llm import arrays, columns, line_search
+from songlab.llm.workers import column_function, map_batches
 from songlab.operators.bloom import attach_sparsely
 from songlab.operators.joins import Lookup, balanced_join
 from songlab.operators.ranking import top_per_group
@@ -67,7 +68,7 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     classes = spark.sparkContext.broadcast(line_search.frequency_class(counts))
     describe = partial(line_search.describe_lines, threshold, classes, HOT_KEY_ROWS.of(spark))
     return stage_table(
-        texts.mapInArrow(describe, line_search.DESCRIBED)
+        map_batches(texts, describe, line_search.DESCRIBED)
         .groupBy("digest", "size", "bitmap", "prefix", "n_rare")
         .agg(F.min(F.struct("doc_id", "line_no", "n_worded")).alias("first"))
         .select("*", "first.n_worded", F.col("first").dropFields("n_worded").alias("place"))
@@ -128,7 +129,7 @@ def _own_cells(lines: DataFrame, hot_words: Lookup, threshold: Fraction) -> Data
 
 
 def _bundled(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return rows.mapInArrow(partial(line_search.bundle_postings, n_buckets), line_search.BUNDLES)
+    return map_batches(rows, partial(line_search.bundle_postings, n_buckets), line_search.BUNDLES)
 
 
 def _shared_cells(asking: DataFrame, postings: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def _join_pass(bundles: DataFrame, texts: DataFrame, threshold: Fraction, quota:
     finds = (
         bundles.repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(search, line_search.CANDIDATES)
+        .transform(map_batches, search, line_search.CANDIDATES)
         .groupBy(
             F.struct("doc_id", "line_no").alias("place"),
             F.when(F.isnotnull("earlier_id"), earlier).alias("earlier"),
@@ -187,12 +188,12 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFram
         .select(F.struct("doc_id", "line_no").alias("place"), F.col("line").cast("binary"))
     )
 
-    @F.arrow_udf("boolean")
     def matches(own: pa.Array, others: pa.Array) -> pa.Array:
         return line_search.are_similar(threshold, own, others)
 
     both = balanced_join(pairs, lines.toDF("earlier", "other"), "earlier").join(lines, "place")
-    return both.select("place", matches("line", "other").alias("matches"))
+    compare = column_function(texts.sparkSession, matches, "boolean")
+    return both.select("place", compare("line", "other").alias("matches"))
 
 
 def _shortened(kept: DataFrame, texts: DataFrame) -> DataFrame:

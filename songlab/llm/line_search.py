@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from songlab.llm import arrays
-from songlab.llm.arrays import Batches
 from songlab.llm.tokens import Words, small_batches
+from songlab.llm.workers import Batches
 
 DESCRIBED = (
     "doc_id long, line_no int, n_worded int, "

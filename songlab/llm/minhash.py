@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from songlab.llm import arrays
-from songlab.llm.arrays import Batches
 from songlab.llm.components import least_reachable, spanning_stars
 from songlab.llm.tokens import Words, small_batches
+from songlab.llm.workers import Batches
 
 SKETCHES = "doc_id long, n_shingles long, fingerprint binary, tokens binary, sketch binary"
 SUSPECTS = "cell long, doc_id long, partner long, mismatches int"

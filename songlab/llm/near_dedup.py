@@ -20,6 +20,7 @@ from songlab.errors import UnusableInputError
 from songlab.functions import draws
 from songlab.llm import columns, minhash
 from songlab.llm.components import LINKS, connected_components
+from songlab.llm.workers import map_batches
 from songlab.operators.bloom import attach_sparsely
 from songlab.operators.joins import Lookup
 from songlab.sources.storage import checkpoint
@@ -106,7 +107,7 @@ def _group(documents: DataFrame, join: ChosenPaths) -> tuple[DataFrame, Lookup]:
     """Return every row's sketch, and the component of each set that is not alone in its own."""
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketch = partial(minhash.sketch_documents, join.shingle_words, join.seed)
-    sketched = stage_table(texts.mapInArrow(sketch, minhash.SKETCHES))
+    sketched = stage_table(map_batches(texts, sketch, minhash.SKETCHES))
     sets = stage_table(
         sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("fingerprint", "n_shingles", "tokens", "sketch")
@@ -127,7 +128,7 @@ def _link(texts: DataFrame, sets: DataFrame, join: ChosenPaths) -> Lookup:
     wanted = suspects.select("doc_id").union(crowds.select("doc_id")).distinct()
     suspect_texts = attach_sparsely(texts, Lookup.build(wanted, "doc_id"), "inner").distinct()
     shingle = partial(minhash.full_sets, join.shingle_words)
-    full = stage_table(suspect_texts.mapInArrow(shingle, minhash.FULL_SETS))
+    full = stage_table(map_batches(suspect_texts, shingle, minhash.FULL_SETS))
 
     known = Lookup.measure(connected_components(_confirm(_closest(suspects), full, join)), "doc_id")
     cells = _divided_cells(_labelled(suspects.select("cell", "doc_id"), known))
@@ -177,7 +178,7 @@ def _screen(leaves: DataFrame, sets: DataFrame, join: ChosenPaths) -> DataFrame:
         leaves.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
         .repartition("leaf")
         .sortWithinPartitions("leaf", "doc_id")
-        .mapInArrow(screen, minhash.SUSPECTS)
+        .transform(map_batches, screen, minhash.SUSPECTS)
     )
 
 
@@ -232,5 +233,5 @@ def _confirm(cells: DataFrame, full_sets: DataFrame, join: ChosenPaths) -> DataF
         attach_sparsely(full_sets, Lookup.build(cells, "doc_id"), "inner")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(confirm, LINKS)
+        .transform(map_batches, confirm, LINKS)
     )

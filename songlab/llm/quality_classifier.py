@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from songlab.functions.draws import DEFAULT_SEED
 from songlab.llm import arrays
-from songlab.llm.arrays import Batches
 from songlab.llm.examples import labelled_sample
 from songlab.llm.tokens import Words, text_portions
+from songlab.llm.workers import Batches, column_function, map_batches
 
 MAX_EXAMPLES = 8_192
 DIMENSIONS = 48
@@ -67,7 +67,7 @@ class QualityModel:
             scores = [model.vote(block) for block in _embed(texts, model.projection)]
             return pa.array(np.concatenate([[], *scores]))
 
-        return F.arrow_udf(quality, "double")(text)
+        return column_function(spark, quality, "double")(text)
 
     def vote(self, block: np.ndarray) -> np.ndarray:
         """Score a block of unit vectors by their cosines with every example."""
@@ -104,7 +104,7 @@ def fit_quality_model(
             yield pa.record_batch({"vector": vectors, "label": batch["label"]})
 
     sample = labelled_sample(documents, labels, max_examples, seed)
-    examples = sorted(sample.mapInArrow(embed, "vector binary, label int").collect())
+    examples = sorted(map_batches(sample, embed, "vector binary, label int").collect())
     vectors = np.frombuffer(b"".join(vector for vector, _ in examples), np.float32)
     marks = np.array([label for _, label in examples], np.float64)
     return QualityModel(projection, vectors.reshape(-1, projection.shape[1]), marks, neighbours)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from songlab.llm.arrays import Batches
 from songlab.llm.guessing import MAX_WORD_LENGTH, guess_bits
 from songlab.llm.tokens import Words, letter_or_digit, small_batches
+from songlab.llm.workers import Batches, column_function, map_batches
 from songlab.operators.ranking import number_rows
 
 MIN_GUESS_BITS = 33.0
@@ -71,7 +71,7 @@ def common_words(documents: DataFrame, size: int = DICTIONARY_SIZE) -> list[str]
             words, indices = Words.of(pc.ascii_lower(batch["text"]), letter_or_digit).vocabulary()
             yield pa.record_batch({"word": words.cast(pa.string()), "n": np.bincount(indices)})
 
-    counts = documents.select("text").mapInArrow(count, "word string, n long")
+    counts = map_batches(documents.select("text"), count, "word string, n long")
     totals = counts.where(F.length("word").between(3, MAX_WORD_LENGTH)).groupBy("word").sum("n")
     ranked = number_rows(totals.toDF("word", "n"), [], [F.desc("n"), "word"], "rank")
     commonest = ranked.where(F.col("rank") < size).select("rank", "word")
@@ -91,8 +91,8 @@ def find_secrets(
 
     A null or empty text has an empty list. Each row is judged by its own text alone.
     """
-    words = dict.fromkeys([*WEAK_WORDS, *dictionary])
-    ranks = documents.sparkSession.sparkContext.broadcast({w: n for n, w in enumerate(words, 1)})
+    spark, words = documents.sparkSession, dict.fromkeys([*WEAK_WORDS, *dictionary])
+    ranks = spark.sparkContext.broadcast({w: n for n, w in enumerate(words, 1)})
     span_lists = to_arrow_type(DataType.fromDDL(_SPANS))
 
     def secrets(texts: pa.Array) -> pa.Array:
@@ -102,7 +102,7 @@ def find_secrets(
             found[row] = sorted(spans, key=lambda span: span[1])
         return pa.array(found, span_lists)
 
-    return documents.withColumn("secrets", F.arrow_udf(secrets, _SPANS)("text"))
+    return documents.withColumn("secrets", column_function(spark, secrets, _SPANS)("text"))
 
 
 def redact_secrets(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from songlab.llm import arrays
+from songlab.llm.workers import Batches
 
 # Texts are handled about a megabyte at a time, which keeps the working arrays in the CPU's cache.
 # A row counts for some bytes besides its text, so a portion's rows are bounded too.
@@ -26,7 +27,7 @@ def text_portions(
     return arrays.portions(pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes, n_bytes)
 
 
-def small_batches(batches: arrays.Batches, n_bytes: int = PORTION_BYTES) -> arrays.Batches:
+def small_batches(batches: Batches, n_bytes: int = PORTION_BYTES) -> Batches:
     """Cut batches into portions by the size of their text column."""
     for batch in batches:
         for rows in text_portions(batch["text"], n_bytes):

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from songlab.functions.draws import DEFAULT_SEED
 from songlab.llm import arrays
-from songlab.llm.arrays import Batches
 from songlab.llm.examples import labelled_sample
 from songlab.llm.fuzzy import MAX_TERM_LENGTH, Trie
 from songlab.llm.tokens import Words, letter_or_digit, small_batches, text_portions
+from songlab.llm.workers import Batches, column_function, map_batches
 from songlab.sources.tables import stage_table
 
 MAX_EXAMPLES = 40_000
@@ -85,7 +85,7 @@ class Lexicon:
             scores = [lexicon._score_all(trie, _words(texts[rows])) for rows in portions]
             return pa.array(np.concatenate([[], *scores]))
 
-        return F.arrow_udf(toxicity, "double")(text)
+        return column_function(spark, toxicity, "double")(text)
 
     def _score_all(self, trie: Trie, words: Words) -> np.ndarray:
         vocabulary, indices = words.vocabulary()
@@ -147,7 +147,7 @@ def learn_lexicon(
     """
     examples = stage_table(labelled_sample(documents, labels, max_examples, seed))
     counts = stage_table(
-        examples.mapInArrow(_count_documents, "word string, n_toxic long, n_clean long")
+        map_batches(examples, _count_documents, "word string, n_toxic long, n_clean long")
         .groupBy("word")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     )
@@ -227,7 +227,7 @@ def _term_sets(examples: DataFrame, terms: list[str]) -> list[tuple[int, list[st
             found = pa.ListArray.from_arrays(bounds, vocabulary.take(indices[is_term]))
             yield pa.record_batch({"label": batch["label"], "terms": found})
 
-    found = examples.mapInArrow(find, "label int, terms array<string>")
+    found = map_batches(examples, find, "label int, terms array<string>")
     return found.where(F.size("terms") > 0).collect()
 
 
@@ -280,7 +280,7 @@ def _judge_neighbours(counts: DataFrame, trie: Trie) -> tuple[frozenset[str], di
                 yield near.append_column("term", pa.array(terms))
 
     harmless, abusive = defaultdict(set), defaultdict(int)
-    near = counts.mapInArrow(neighbours, "word string, n_clean long, term string")
+    near = map_batches(counts, neighbours, "word string, n_clean long, term string")
     for word, n_clean, term in near.collect():
         if n_clean:
             harmless[term].add(word)
