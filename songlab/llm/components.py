@@ -38,16 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         if held:
             yield _stars(pa.concat_batches(held))
 
-    links = checkpoint(map_batches(links, contract, LINKS))
-    n_tasks = math.ceil(links.count() / limit)
-    while n_tasks:
+    # Links often come from a Python step, and two such steps in one task take two workers.
+    links = checkpoint(links)
+    n_tasks = max(1, math.ceil(links.count() / limit))
+    links = map_batches(links, contract, LINKS)
+    while True:
         links = checkpoint(map_batches(links.repartition(n_tasks, "doc_id"), contract, LINKS))
         if _are_stars(links):
-            break
+            return links
         targets = links.groupBy("doc_id").agg(F.min("component_id")).toDF("component_id", "next")
         jumped = Lookup.build(targets, "component_id").attach(links)
         links = jumped.select("doc_id", F.coalesce("next", "component_id").alias("component_id"))
-    return links
 
 
 def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
