@@ -14,19 +14,21 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from songlab.functions.draws import DEFAULT_SEED
 from songlab.llm import arrays
 from songlab.llm.examples import labelled_sample
 from songlab.llm.fuzzy import MAX_TERM_LENGTH, Trie
+from songlab.llm.near_dedup import ChosenPaths, near_duplicate_groups
 from songlab.llm.tokens import Words, letter_or_digit, small_batches, text_portions
 from songlab.llm.workers import Batches, column_function, map_batches
+from songlab.operators.bloom import attach_sparsely
+from songlab.operators.joins import Lookup
 from songlab.sources.tables import stage_table
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 5_000
 THRESHOLD = 0.5
 
 # Before any label is seen, this share of words is taken to be abusive, and a document with such a
@@ -136,28 +138,24 @@ def learn_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     seed: int = DEFAULT_SEED,
 ) -> Lexicon:
-    """Learn at most ``max_terms`` terms from at most ``max_examples`` labelled documents.
+    """Learn all the terms that show in at most ``max_examples`` labelled documents.
 
-    A term is a word that is too rare in clean documents, and too common in toxic ones, for chance.
-    For ``labels`` (doc_id, label) see ``labelled_sample``. Without both clean and toxic examples
-    the lexicon is empty.
+    A term is a word that is too rare in clean examples, and too common in toxic ones, for chance.
+    Near copies with the same label are one example, which has the words of them all. For ``labels``
+    (doc_id, label) see ``labelled_sample``. Without both clean and toxic examples the lexicon is
+    empty.
     """
-    examples = stage_table(labelled_sample(documents, labels, max_examples, seed))
-    counts = stage_table(
-        map_batches(examples, _count_documents, "word string, n_toxic long, n_clean long")
-        .groupBy("word")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-    )
-    weights = _likely_terms(counts, max_terms)
-    if not weights:
+    examples = _as_examples(labelled_sample(documents, labels, max_examples, seed), seed)
+    counts = stage_table(_count_examples(examples))
+    likely = Lookup.build(_likely_terms(counts), "word")
+    if not likely.n_rows:
         return Lexicon({})
-    term_sets = _term_sets(examples, list(weights))
-    holders = _with_own_evidence(list(weights), term_sets)
-    harmless, trust = _judge_neighbours(counts, Trie.of(holders))
-    return Lexicon({t: weights[t] for t in holders}, harmless, trust, _alone(holders, term_sets))
+    terms = _with_own_evidence(_with_examples(likely, examples).toLocalIterator())
+    weights = {term.word: term.weight for term in terms}
+    harmless, trust = _judge_neighbours(counts, Trie.of(weights))
+    return Lexicon(weights, harmless, trust, _alone(terms))
 
 
 def _combine(hits: Iterable[tuple[float, float]]) -> float:
@@ -182,6 +180,20 @@ def _surroundings(words: Words, hit: int, text: int, bounds: np.ndarray) -> tupl
     return sides[0].tobytes().decode(), sides[1].tobytes().decode()
 
 
+def _as_examples(sample: DataFrame, seed: int) -> DataFrame:
+    """Add ``has_copies`` and ``example``, an id that near copies with the same label share."""
+    texts = stage_table(sample.withColumn("doc_id", F.xxhash64("text", "label")))
+    later = near_duplicate_groups(texts, ChosenPaths(seed=seed)).where("NOT kept")
+    member = F.explode(F.array("doc_id", "component_id")).alias("doc_id")
+    copies = Lookup.build(later.select(member, "component_id").distinct(), "doc_id")
+    return attach_sparsely(texts, copies).select(
+        "text",
+        "label",
+        F.isnotnull("component_id").alias("has_copies"),
+        F.xxhash64(F.coalesce("component_id", "doc_id"), "label").alias("example"),
+    )
+
+
 def _occurrences(batches: Batches) -> Iterator[tuple]:
     """For each portion: itself, its vocabulary, and its distinct pairs of row and word index."""
     for batch in small_batches(batches, _PORTION_BYTES):
@@ -200,11 +212,36 @@ def _count_documents(batches: Batches) -> Batches:
         yield pa.record_batch({"word": vocabulary, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
-def _likely_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """Weigh each word by the posterior odds that it is abusive; the strongest come first."""
+def _postings(examples: DataFrame) -> DataFrame:
+    """The example, label and word for each distinct word of each text."""
+
+    def list_words(batches: Batches) -> Batches:
+        for batch, vocabulary, rows, indices in _occurrences(batches):
+            bounds = arrays.bounds_of(np.bincount(rows, minlength=len(batch)))
+            words = pa.ListArray.from_arrays(bounds, vocabulary.take(indices))
+            yield batch.select(["example", "label"]).append_column("words", words)
+
+    listed = map_batches(examples, list_words, "example long, label int, words array<string>")
+    return listed.select("example", "label", F.explode("words").alias("word"))
+
+
+def _count_examples(examples: DataFrame) -> DataFrame:
+    """Count each word's toxic and clean examples. Only near copies must be folded by a shuffle."""
+    schema = "word string, n_toxic long, n_clean long"
+    single = map_batches(examples.where("NOT has_copies"), _count_documents, schema)
+    folded = _postings(examples.where("has_copies")).distinct()
+    return (
+        single.union(folded.select("word", "label", 1 - F.col("label")))
+        .groupBy("word")
+        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+    )
+
+
+def _likely_terms(counts: DataFrame) -> DataFrame:
+    """The words that are likely to be abusive, with their posterior ``log_odds`` and ``weight``."""
     n_toxic, n_clean = counts.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
     if not n_toxic or not n_clean or n_toxic >= _TERM_PRECISION * (n_toxic + n_clean):
-        return {}
+        return counts.select("word").where(F.lit(False))
     by_chance = n_toxic / (n_toxic + n_clean)
     log_odds = (
         math.log(_TERM_PRIOR)
@@ -213,59 +250,65 @@ def _likely_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
     )
     weight = _TERM_PRECISION / (1 + F.exp(-log_odds))
     likely = counts.where((weight >= _LEAST_WEIGHT) & (F.length("word") <= MAX_TERM_LENGTH))
-    return dict(likely.orderBy(log_odds.desc(), "word").select("word", weight).take(max_terms))
+    return likely.select("word", log_odds.alias("log_odds"), weight.alias("weight"))
 
 
-def _term_sets(examples: DataFrame, terms: list[str]) -> list[tuple[int, list[str]]]:
-    """The label and the terms of each example that has any; the sample bounds their number."""
-    wanted = pa.array(terms, pa.string())
+def _with_examples(likely: Lookup, examples: DataFrame) -> DataFrame:
+    """The likely words with their ``toxic`` and ``clean`` examples; the strongest come first.
 
-    def find(batches: Batches) -> Batches:
-        for batch, vocabulary, rows, indices in _occurrences(batches):
-            is_term = np.asarray(pc.is_in(vocabulary, wanted))[indices]
-            bounds = arrays.bounds_of(np.bincount(rows[is_term], minlength=len(batch)))
-            found = pa.ListArray.from_arrays(bounds, vocabulary.take(indices[is_term]))
-            yield pa.record_batch({"label": batch["label"], "terms": found})
+    Of words with the same toxic examples only the strongest is listed, since it leaves the others
+    no evidence of their own.
+    """
 
-    found = map_batches(examples, find, "label int, terms array<string>")
-    return found.where(F.size("terms") > 0).collect()
+    def labelled(label: int) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("label") == label, F.col("example"))))
+
+    strongest = F.min(F.struct((-F.col("log_odds")).alias("doubt"), "word", "weight", "clean"))
+    return (
+        attach_sparsely(_postings(examples), likely, "inner")
+        .groupBy("word", "log_odds", "weight")
+        .agg(labelled(1).alias("toxic"), labelled(0).alias("clean"))
+        .groupBy("toxic")
+        .agg(strongest.alias("strongest"))
+        .select("strongest.*", "toxic")
+        .orderBy("doubt", "word")
+    )
 
 
-def _with_own_evidence(terms: list[str], term_sets: list[tuple]) -> dict[str, int]:
-    """Leave out words that only keep stronger terms company, as in copies of one toxic text.
+def _with_own_evidence(likely: Iterable[Row]) -> list[Row]:
+    """Leave out words that only keep stronger terms company, as in variants of one toxic text.
 
-    Each remaining term comes with its toxic examples, as the bits of one number.
+    The words pass by one at a time, and only those that become terms are held.
     """
-    holders, accepted = dict.fromkeys(terms, 0), {}
-    for example, found in enumerate(found for label, found in term_sets if label):
-        for term in found:
-            holders[term] |= 1 << example
-    for term, own in holders.items():
-        unexplained = own
-        for others in accepted.values():
-            if not own & ~others or others.bit_count() >= _MUCH_STRONGER * own.bit_count():
-                unexplained &= ~others
-        if unexplained:
-            accepted[term] = own
-    return accepted
-
-
-def _alone(holders: dict[str, int], term_sets: list[tuple]) -> dict[str, float]:
+    terms, terms_in, widest = [], defaultdict(set), Counter()
+    for term in likely:
+        n_toxic = len(term.toxic)
+        is_outweighed = all(widest[example] >= _MUCH_STRONGER * n_toxic for example in term.toxic)
+        if is_outweighed or set.intersection(*(terms_in[example] for example in term.toxic)):
+            continue
+        terms.append(term)
+        for example in term.toxic:
+            terms_in[example].add(term.word)
+            widest[example] = max(widest[example], n_toxic)
+    return terms
+
+
+def _alone(terms: list[Row]) -> dict[str, float]:
     """How often an example with just this one term is toxic.
 
     One term has few such examples, so it borrows those of the terms that it tends to occur with.
     """
+    n_terms = Counter(example for term in terms for example in term.toxic + term.clean)
     n_lone, n_toxic = Counter(), Counter()
-    for label, found in term_sets:
-        if len(terms := holders.keys() & found) == 1:
-            n_lone.update(terms)
-            n_toxic.update(terms if label else ())
+    for term in terms:
+        toxic, clean = (sum(n_terms[e] == 1 for e in own) for own in (term.toxic, term.clean))
+        n_lone.update(dict.fromkeys(term.toxic, toxic + clean))
+        n_toxic.update(dict.fromkeys(term.toxic, toxic))
 
-    def pooled(counts: Counter, own: int) -> float:
-        shared = sum(n * (own & holders[other]).bit_count() for other, n in counts.items())
-        return 1 + shared / own.bit_count()
+    def pooled(counts: Counter, term: Row) -> float:
+        return 1 + sum(counts[example] for example in term.toxic) / len(term.toxic)
 
-    return {term: pooled(n_toxic, own) / pooled(n_lone, own) for term, own in holders.items()}
+    return {term.word: pooled(n_toxic, term) / pooled(n_lone, term) for term in terms}
 
 
 def _judge_neighbours(counts: DataFrame, trie: Trie) -> tuple[frozenset[str], dict[str, float]]:
