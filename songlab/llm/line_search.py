@@ -29,8 +29,10 @@ CANDIDATES = "doc_id long, line_no int, earlier_id long, earlier_no int, distanc
 # are, which costs time but no match: any fixed order of the words keeps the filters exact.
 COUNT_SLOTS = 1 << 21
 
-# A sort key packs a word's line within its portion, its frequency class and part of its hash.
+# A sort key packs a word's line within its slice, its frequency class and part of its hash. Lines
+# are described in slices so short that the number after their last line still fits into a key.
 _LINE_SHIFT, _CLASS_SHIFT = np.uint64(48), np.uint64(40)
+_LINES_AT_ONCE = (1 << (64 - int(_LINE_SHIFT))) - 1
 
 # A bitmap has a power of two of 64-bit lanes, about one for every so many distinct words.
 _WORDS_PER_LANE = 72
@@ -70,32 +72,17 @@ def describe_lines(
         lines = pc.split_pattern(pc.ascii_lower(batch["text"]).fill_null(""), "\n")
         words, n_lines = Words.of(lines.flatten()), lines.value_lengths().to_numpy()
         hashes, has_words = words.hashes(), words.counts > 0
-        digests = np.add.reduceat(hashes, arrays.bounds_of(words.counts[has_words])[:-1])
-        keys = arrays.owners(words.counts[has_words]).view(np.uint64) << _LINE_SHIFT
-        keys |= classes.value[_slots(hashes)].astype(np.uint64) << _CLASS_SHIFT
-        keys |= hashes >> (np.uint64(64) - _CLASS_SHIFT)
-        keys.sort()
-        keys = keys[arrays.run_starts(keys)]
-        first_keys = np.arange(has_words.sum() + 1, dtype=np.uint64) << _LINE_SHIFT
-        bounds = np.searchsorted(keys, first_keys)
-        sizes = np.diff(bounds)
-
-        lengths = sizes - _shortest_partner(sizes, threshold) + 1
-        prefixes, ends = keys[arrays.ranges(bounds[:-1], lengths)], arrays.bounds_of(lengths)
-        is_rare = (prefixes >> _CLASS_SHIFT).astype(np.uint8) < frequency_class(hot_count)
-        document = arrays.owners(n_lines)[has_words]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].to_numpy()[document],
-                "line_no": arrays.ranges(0, n_lines)[has_words].astype(np.int32),
-                "n_worded": np.bincount(document)[document].astype(np.int32),
-                "digest": digests.view(np.int64),
-                "size": sizes.astype(np.int32),
-                "bitmap": _bitmaps(keys.view(np.int64), sizes),
-                "prefix": pa.ListArray.from_arrays(ends, prefixes.astype(np.int32)),
-                "n_rare": np.diff(arrays.bounds_of(is_rare)[ends]).astype(np.int32),
-            }
-        )
+        counts, document = words.counts[has_words], arrays.owners(n_lines)[has_words]
+        places = {
+            "doc_id": batch["doc_id"].to_numpy()[document],
+            "line_no": arrays.ranges(0, n_lines)[has_words].astype(np.int32),
+            "n_worded": np.bincount(document)[document].astype(np.int32),
+        }
+        bounds = arrays.bounds_of(counts)
+        for rows in arrays.portions(np.ones_like(counts), _LINES_AT_ONCE):
+            own = hashes[bounds[rows.start] : bounds[rows.stop]]
+            sets = _describe_sets(own, counts[rows], threshold, classes.value, hot_count)
+            yield pa.record_batch({name: values[rows] for name, values in places.items()} | sets)
 
 
 def bundle_postings(n_buckets: int, batches: Batches) -> Batches:
@@ -239,6 +226,30 @@ class _Postings:
         return folded
 
 
+def _describe_sets(
+    hashes: np.ndarray, counts: np.ndarray, threshold: Fraction, classes: np.ndarray, hot_count: int
+) -> dict:
+    """The columns that follow from the words alone, for a slice of lines with ``counts`` words."""
+    keys = arrays.owners(counts).view(np.uint64) << _LINE_SHIFT
+    keys |= classes[_slots(hashes)].astype(np.uint64) << _CLASS_SHIFT
+    keys |= hashes >> (np.uint64(64) - _CLASS_SHIFT)
+    keys.sort()
+    keys = keys[arrays.run_starts(keys)]
+    bounds = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << _LINE_SHIFT)
+    sizes = np.diff(bounds)
+
+    lengths = sizes - _shortest_partner(sizes, threshold) + 1
+    prefixes, ends = keys[arrays.ranges(bounds[:-1], lengths)], arrays.bounds_of(lengths)
+    is_rare = (prefixes >> _CLASS_SHIFT).astype(np.uint8) < frequency_class(hot_count)
+    return {
+        "digest": np.add.reduceat(hashes, arrays.bounds_of(counts)[:-1]).view(np.int64),
+        "size": sizes.astype(np.int32),
+        "bitmap": _bitmaps(keys.view(np.int64), sizes),
+        "prefix": pa.ListArray.from_arrays(ends, prefixes.astype(np.int32)),
+        "n_rare": np.diff(arrays.bounds_of(is_rare)[ends]).astype(np.int32),
+    }
+
+
 def _bundles(lines: pa.RecordBatch, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     cells = lines["cells"].flatten().to_numpy().astype(np.int64)
     buckets = (arrays.scramble(cells.view(np.uint64)) % np.uint64(n_buckets)).view(np.int64)

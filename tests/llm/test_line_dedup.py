@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -80,6 +81,31 @@ def test_ties_copies_missing_ids_long_texts_and_clashing_columns(spark):
     assert_same_rows(cleaned.select(RESULT), expected)
 
 
+def test_a_document_of_very_many_short_lines_is_deduplicated_whole(spark):
+    lines = ["a b c d", "", *map(str, range(70_000))]
+    repeats = ["a b c d e", "7", "69999"]
+    texts = {1: "\n".join(lines + repeats), 2: "again\n" * 70_000, 3: "69000\nz"}
+    expected = [
+        (1, "\n".join(lines), 70_005, [70_002, 70_003, 70_004]),
+        (2, "again\n", 70_001, list(range(1, 70_000))),
+        (3, "z", 2, [0]),
+    ]
+    assert_same_rows(remove_repeated_lines(corpora.table(spark, texts)).select(RESULT), expected)
+
+
+@pytest.mark.parametrize(("n_documents", "n_lines"), [(1, 65_535), (1, 65_536), (140, 1_000)])
+def test_a_portion_is_described_whatever_its_number_of_lines(spark, n_documents, n_lines):
+    classes = spark.sparkContext.broadcast(np.zeros(line_search.COUNT_SLOTS, np.uint8))
+    texts = [{"doc_id": n, "text": "a b\n\n" * n_lines} for n in range(n_documents)]
+    batches = [pa.RecordBatch.from_pylist(texts)]
+    lines = pa.Table.from_batches(line_search.describe_lines(Fraction(4, 5), classes, 9, batches))
+    places = ["doc_id", "line_no", "n_worded"]
+    expected = [(n, 2 * i, n_lines) for n in range(n_documents) for i in range(n_lines)]
+    assert list(zip(*lines.select(places).to_pydict().values())) == expected
+    first, *others = lines.drop_columns(places).to_pylist()
+    assert first["size"] == 2 and all(other == first for other in others)
+
+
 def test_only_documents_that_lose_a_line_have_findings(spark, monkeypatch):
     joined, add_findings = [], columns.add_findings
 
