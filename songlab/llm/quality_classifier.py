@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songlab.errors import UnusableInputError
 from songlab.functions.draws import DEFAULT_SEED
 from songlab.llm import arrays
 from songlab.llm.examples import labelled_sample
@@ -23,6 +24,7 @@ from songlab.llm.workers import Batches, column_function, map_batches
 MAX_EXAMPLES = 8_192
 DIMENSIONS = 48
 NEIGHBOURS = 9
+WORD_SLOTS = 512
 
 # A shape is the kind of a word's first and last byte, its length class, and whether it repeats
 # the word before. Kinds: other symbols; small letters and non-ASCII; capitals; digits; punctuation.
@@ -33,9 +35,7 @@ _KINDS[ord("0") : ord("9") + 1] = 3
 _KINDS[list(b".,;:!?'\"()-")] = 4
 _LENGTH_CLASSES = np.searchsorted([1, 4, 16], np.arange(18))
 _SHAPES = (5, 5, 4, 2)
-
-_WORD_SLOTS = 512
-N_TERMS = _WORD_SLOTS + int(np.prod(_SHAPES))
+_N_SHAPES = int(np.prod(_SHAPES))
 
 # Term frequencies are rounded to whole multiples of one over this. Their sums are then exact, so
 # the model does not depend on the order in which tasks finish.
@@ -90,13 +90,19 @@ def fit_quality_model(
     dimensions: int = DIMENSIONS,
     neighbours: int = NEIGHBOURS,
     seed: int = DEFAULT_SEED,
+    word_slots: int = WORD_SLOTS,
 ) -> QualityModel:
     """Fit the latent space to all texts, and place at most ``max_examples`` labelled ones in it.
 
     For ``labels`` (doc_id, label) see ``labelled_sample``. The model's size is bounded by
     ``max_examples`` times ``dimensions`` numbers, whatever the corpus.
+
+    Words are hashed into ``word_slots`` terms, and those that share a slot count as one. More slots
+    tell more words apart, but the fit's memory grows with their square, in every task.
     """
-    projection = _latent_projection(documents.select("text"), dimensions)
+    if word_slots < 1:
+        raise UnusableInputError(f"words need at least one slot, not {word_slots}")
+    projection = _latent_projection(documents.select("text"), dimensions, word_slots)
 
     def embed(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -115,33 +121,35 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.withColumn("score", model.score(documents.sparkSession, F.col("text")))
 
 
-def _latent_projection(texts: DataFrame, dimensions: int) -> np.ndarray:
+def _latent_projection(texts: DataFrame, dimensions: int, word_slots: int) -> np.ndarray:
     """One pass sums the terms' products and document counts; the SVD follows from those."""
+    n_terms = word_slots + _N_SHAPES
 
     def tally(batches: Batches) -> np.ndarray:
-        sums = np.zeros((N_TERMS + 2, N_TERMS))
+        sums = np.zeros((n_terms + 2, n_terms))
         for batch in batches:
-            for frequencies in _term_frequencies(batch["text"]):
-                sums[:N_TERMS] += frequencies.T @ frequencies
+            for frequencies in _term_frequencies(batch["text"], word_slots):
+                sums[:n_terms] += frequencies.T @ frequencies
                 sums[-2] += np.count_nonzero(frequencies, axis=0)
                 sums[-1] += len(frequencies)
         return sums.ravel()
 
-    sums = arrays.sum_over_tasks(texts, tally, (N_TERMS + 2) * N_TERMS).reshape(-1, N_TERMS)
+    sums = arrays.sum_over_tasks(texts, tally, (n_terms + 2) * n_terms).reshape(-1, n_terms)
     idf = 1 + np.log((1 + sums[-1]) / (1 + sums[-2]))
-    _, directions = np.linalg.eigh(sums[:N_TERMS] * idf * idf[:, None])
+    _, directions = np.linalg.eigh(sums[:n_terms] * idf * idf[:, None])
     return idf[:, None] * directions[:, -dimensions:]
 
 
 def _embed(texts: pa.Array, projection: np.ndarray) -> Iterator[np.ndarray]:
-    for frequencies in _term_frequencies(texts):
+    for frequencies in _term_frequencies(texts, len(projection) - _N_SHAPES):
         vectors = frequencies @ projection
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
         yield (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
 
-def _term_frequencies(texts: pa.Array) -> Iterator[np.ndarray]:
+def _term_frequencies(texts: pa.Array, word_slots: int) -> Iterator[np.ndarray]:
     """Yield blocks of at most 256 texts, with the square root of each term's share of the words."""
+    n_terms = word_slots + _N_SHAPES
     for rows in text_portions(texts, 1 << 21, 1 << 13):
         words = Words.of(texts[rows])
         hashes = words.hashes()
@@ -151,9 +159,9 @@ def _term_frequencies(texts: pa.Array) -> Iterator[np.ndarray]:
             _LENGTH_CLASSES.take(words.ends - words.starts, mode="clip"),
             ~arrays.run_starts(hashes) & ~arrays.run_starts(arrays.owners(words.counts)),
         )
-        slots = hashes.view(np.int64) & (_WORD_SLOTS - 1)
-        terms = np.stack([slots, _WORD_SLOTS + np.ravel_multi_index(traits, _SHAPES)])
-        cells = terms + arrays.owners(words.counts) * N_TERMS
-        counts = np.bincount(cells.ravel(), minlength=len(words.counts) * N_TERMS)
-        shares = counts.reshape(-1, N_TERMS) / np.maximum(words.counts, 1)[:, None]
+        slots = (hashes % np.uint64(word_slots)).view(np.int64)
+        terms = np.stack([slots, word_slots + np.ravel_multi_index(traits, _SHAPES)])
+        cells = terms + arrays.owners(words.counts) * n_terms
+        counts = np.bincount(cells.ravel(), minlength=len(words.counts) * n_terms)
+        shares = counts.reshape(-1, n_terms) / np.maximum(words.counts, 1)[:, None]
         yield np.rint(np.sqrt(shares) * _RESOLUTION)

@@ -14,6 +14,7 @@ from songlab.llm import queries, toxicity
 from songlab.llm.examples import labelled_sample
 from songlab.llm.fuzzy import Trie, allowed_edits
 from songlab.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
+from songlab.llm.tokens import Words
 from tests.checks import assert_same_rows, rows_of, stored
 from tests.llm import brute_force, corpora
 
@@ -77,6 +78,22 @@ def test_votes_are_those_of_the_nearest_examples_with_all_ties():
         assert score == pytest.approx(np.average(marks, weights=weights), abs=1e-6)
 
 
+def test_more_word_slots_tell_apart_words_that_shared_one(spark):
+    words = [f"w{number}" for number in range(1_000, 9_000)]
+    hashes = dict(zip(words, Words.of(pa.array(words)).hashes().tolist()))
+    gaps = {word: value - hashes[words[0]] for word, value in hashes.items()}
+    twin = next(word for word, gap in gaps.items() if gap % 512 == 0 and gap % 700)
+    documents = corpora.table(spark, {0: words[0], 1: twin})
+    labels = corpora.table(spark, [(0, 0), (1, 1)], LABELS)
+
+    def scores(word_slots: int) -> list[float]:
+        model = fit_quality_model(documents, labels, neighbours=1, word_slots=word_slots)
+        return [row.score for row in sorted(score_quality(documents, model).collect())]
+
+    assert scores(512) == [0.5, 0.5]
+    assert scores(700) == pytest.approx([0, 1], abs=0.01)
+
+
 def test_without_labels_every_odd_row_gets_the_neutral_score(spark):
     rows = [*enumerate(corpora.ODD_TEXTS), (None, "a " * 600_000), (0, None)]
     documents = corpora.with_clashes(corpora.table(spark, rows))
