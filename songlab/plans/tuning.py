@@ -20,7 +20,7 @@ from songlab.operators import labels
 from songlab.operators.columns import require_columns
 from songlab.plans.features import feature_matrix
 from songlab.plans.training import labelled_tracks
-from songlab.session import run_together
+from songlab.session import run_together, task_count
 from songlab.sources.storage import cached, checkpoint, scratch_folder
 from songlab.sources.tables import OutputFolder, Source, open_source, read_table, table_path
 
@@ -123,7 +123,8 @@ def _predict(candidates: Candidates, known: DataFrame, unknown: DataFrame, seed:
         return reduce(DataFrame.union, [result(number, guessed) for number in candidates])
     scaler = StandardScaler(withMean=True, inputCol="numbers", outputCol="features").fit(known)
     n_classes = known.schema["label"].metadata["ml_attr"]["num_vals"]
-    with cached(dealt_out(scaler.transform(known), F.xxhash64("track_id"), n_rows)) as rows:
+    dealt = dealt_out(scaler.transform(known), F.xxhash64("track_id"), task_count(n_rows))
+    with cached(dealt) as rows:
         problem, scaled = Problem(rows, len(scaler.std), n_classes, seed), scaler.transform(unknown)
         results = [
             result(number, family.fit(problem, parameters).transform(scaled))

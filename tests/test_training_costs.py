@@ -1,5 +1,7 @@
 """Work that fits share or avoid, and that their models stay the same for it."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -55,3 +57,15 @@ def test_a_logistic_regression_gets_dense_rows_and_predicts_the_same(tracks, tra
     assert np.count_nonzero(matrix) > 0.9 * matrix.size
     found, expected = (predictions(training_set.fit(each), tracks) for each in (dense, plain))
     assert_same_rows(found, expected, tolerance=1e-7)
+
+
+def test_one_deep_tree_gives_the_trees_of_all_lower_limits(training_set):
+    family = families.DecisionTree().with_grid(max_depth=[0, 3, 6, 20], min_leaf_rows=[1, 6])
+    family.fit = Mock(wraps=family.fit)
+    with training_set.problem(family) as problem:
+        unseen = checkpoint(training_set.matrix(family, training_set.tracks))
+        found = list(family.fit_all(problem, family.candidates()))
+        assert (len(found), family.fit.call_count) == (8, 2)
+        for (parameters,), model in found:
+            both = model.transform(unseen), family.fit(problem, parameters).transform(unseen)
+            assert_same_rows(*[each.select("track_id", "prediction") for each in both])
