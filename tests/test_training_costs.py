@@ -69,3 +69,17 @@ def test_one_deep_tree_gives_the_trees_of_all_lower_limits(training_set):
         for (parameters,), model in found:
             both = model.transform(unseen), family.fit(problem, parameters).transform(unseen)
             assert_same_rows(*[each.select("track_id", "prediction") for each in both])
+
+
+def test_perceptrons_share_their_passes_and_get_the_weights_of_separate_fits(spark, training_set):
+    family = families.Perceptron().with_grid(hidden_layers=["6", "5-4"], max_iterations=[15, 25])
+    context = spark.sparkContext
+    with training_set.problem(family, n_tasks=2) as problem:
+        context.setJobGroup("perceptrons", "")
+        found = list(family.fit_all(problem, family.candidates()))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(found) == 4
+        assert len(context.statusTracker().getJobIdsForGroup("perceptrons")) < 2 * (15 + 25)
+        for (parameters,), model in found:
+            alone = family.fit(problem, parameters)
+            assert model.weights.toArray() == pytest.approx(alone.weights.toArray(), abs=1e-6)
