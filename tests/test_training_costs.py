@@ -83,3 +83,20 @@ def test_perceptrons_share_their_passes_and_get_the_weights_of_separate_fits(spa
         for (parameters,), model in found:
             alone = family.fit(problem, parameters)
             assert model.weights.toArray() == pytest.approx(alone.weights.toArray(), abs=1e-6)
+
+
+@pytest.mark.parametrize(("gigabytes", "expected"), [(0.5, 1), (2, 3), (8, 10)])
+def test_forests_run_side_by_side_as_memory_allows(
+    spark, twelve_cores, monkeypatch, gigabytes, expected
+):
+    monkeypatch.setattr(search, "heap_bytes", lambda spark: gigabytes * 2**30)
+    assert search.folds_at_once(spark, 110_000, 10, [families.RandomForest()]) == expected
+
+
+def test_a_small_fold_is_scored_by_one_copy_of_a_forest(training_set, monkeypatch):
+    def count_tasks(evaluator, scored):
+        return scored.rdd.getNumPartitions()
+
+    monkeypatch.setattr(search.MulticlassClassificationEvaluator, "evaluate", count_tasks)
+    family = families.RandomForest().with_grid(max_depth=[2], n_trees=[2])
+    assert [each.score for each in search.cross_validate(training_set, family)] == [1, 1, 1]
