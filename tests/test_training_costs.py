@@ -1,5 +1,6 @@
 """Work that fits share or avoid, and that their models stay the same for it."""
 
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -11,7 +12,7 @@ from songlab import schemas
 from songlab.models import families, search
 from songlab.models.classifier import TrainingSet
 from songlab.sources.storage import checkpoint
-from tests.checks import assert_same_rows
+from tests.checks import NO_BROADCASTS, assert_same_rows, plan_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,15 @@ def test_a_small_fold_is_scored_by_one_copy_of_a_forest(training_set, monkeypatc
     monkeypatch.setattr(search.MulticlassClassificationEvaluator, "evaluate", count_tasks)
     family = families.RandomForest().with_grid(max_depth=[2], n_trees=[2])
     assert [each.score for each in search.cross_validate(training_set, family)] == [1, 1, 1]
+
+
+def test_tracks_carry_no_counts_by_fold_through_a_shuffle(spark, training_set):
+    def matrix():
+        rows = training_set.matrix(families.Logistic(), training_set.tracks, F.col("fold"))
+        return rows.select("track_id", "features")
+
+    expected = dict(matrix().collect())
+    with settings(spark, NO_BROADCASTS):
+        shuffled = re.findall(r"\) Exchange\n(Input .*track_id.*)", plan_of(matrix()))
+        assert shuffled and not any("_cells" in columns for columns in shuffled)
+        assert dict(matrix().collect()) == expected
