@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from songlab import schemas
 from songlab.models import families, search
 from songlab.models.classifier import TrainingSet
+from songlab.plans import tuning
 from songlab.sources.storage import checkpoint
 from tests.checks import NO_BROADCASTS, assert_same_rows, plan_of, settings
 
@@ -113,3 +114,11 @@ def test_tracks_carry_no_counts_by_fold_through_a_shuffle(spark, training_set):
         shuffled = re.findall(r"\) Exchange\n(Input .*track_id.*)", plan_of(matrix()))
         assert shuffled and not any("_cells" in columns for columns in shuffled)
         assert dict(matrix().collect()) == expected
+
+
+def test_a_shallow_forest_does_not_hold_back_the_folds(spark, twelve_cores, monkeypatch):
+    monkeypatch.setattr(search, "heap_bytes", lambda spark: 2**30)
+    for n_rows in (150_000, 1_000_000):
+        unhindered = search.folds_at_once(spark, n_rows, 10, [families.Logistic()])
+        assert search.folds_at_once(spark, n_rows, 10, tuning.FIRST_LOOK) == unhindered > 1
+        assert search.folds_at_once(spark, n_rows, 10, [families.RandomForest()]) == 1
