@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from songlab import schemas
 from songlab.models import families, search
 from songlab.models.classifier import TrainingSet
-from songlab.plans import tuning
+from songlab.operators.joins import Lookup
+from songlab.plans import training, tuning
 from songlab.sources.storage import checkpoint
 from tests.checks import NO_BROADCASTS, assert_same_rows, plan_of, settings
 
@@ -122,3 +123,28 @@ def test_a_shallow_forest_does_not_hold_back_the_folds(spark, twelve_cores, monk
         unhindered = search.folds_at_once(spark, n_rows, 10, [families.Logistic()])
         assert search.folds_at_once(spark, n_rows, 10, tuning.FIRST_LOOK) == unhindered > 1
         assert search.folds_at_once(spark, n_rows, 10, [families.RandomForest()]) == 1
+
+
+def test_a_comparison_joins_each_name_once_to_fit_and_once_to_score(
+    spark, tracks, tmp_path, monkeypatch
+):
+    joined, attach = [], Lookup.attach
+
+    def noting(lookup, *args, **options):
+        joined.append(lookup.on)
+        return attach(lookup, *args, **options)
+
+    monkeypatch.setattr(Lookup, "attach", noting)
+    assert training.run_comparison(spark, tracks, str(tmp_path)).count() == 8
+    assert joined.count("artist_name") == joined.count("release") == 2
+
+
+def test_shared_rows_reach_a_fit_in_the_same_tasks_and_order(training_set, monkeypatch):
+    def tasks(source):
+        with source.problem(families.RandomForest()) as problem:
+            return problem.rows.select("*", F.spark_partition_id()).collect()
+
+    monkeypatch.setattr("songlab.session.MIN_ROWS_PER_TASK", 50)
+    expected = tasks(training_set)
+    with training_set.shared() as shared:
+        assert tasks(shared) == expected
