@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from songlab.functions.music import leading_terms
 from songlab.operators.joins import Lookup
 from songlab.operators.ranking import number_rows
+from songlab.session import fewest_tasks
 
 
 def as_document(items: Column | str) -> Column:
@@ -104,8 +105,20 @@ def term_vectors(documents: DataFrame, known: Lookup, keys: Sequence[str]) -> Da
 
 def _weigh(documents: DataFrame, known: Lookup, keys: Sequence[str], how: str) -> DataFrame:
     counts = (
-        documents.select(*keys, F.explode_outer("terms").alias("term"))
+        _in_portions(documents, keys)
+        .select(*keys, F.explode_outer("terms").alias("term"))
         .groupBy(*keys, "term")
         .agg(F.count("*").cast("int").alias("tf"))
     )
     return known.attach(counts, how).withColumn("tfidf", F.col("tf") * F.col("idf"))
+
+
+def _in_portions(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each task a bounded number of terms, since it groups a row for every one of them.
+
+    Spark sizes tasks by the compressed documents, which are a small part of those rows.
+    """
+    (n_rows,) = documents.agg(F.sum(F.greatest(F.size("terms"), F.lit(1)))).first()
+    n_tasks = fewest_tasks(n_rows or 0)
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents if n_tasks == 1 else documents.repartition(max(n_tasks, n_cores), *keys)

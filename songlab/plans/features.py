@@ -50,7 +50,7 @@ def leading_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's whole term list as a sparse TF-IDF vector."""
-    documents = terms.whole_documents(load(spark, data_dir, "songs"))
+    documents = stage_table(terms.whole_documents(load(spark, data_dir, "songs")))
     known = terms.learn_vocabulary(documents, VOCABULARY_SIZE)
     vectors = terms.term_vectors(documents, known, ["track_id"])
     size = F.lit(known.n_rows).alias("vector_size")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from songlab import schemas
+from songlab.operators import terms
 from songlab.operators.bloom import split_by_keys
 from songlab.operators.cleaning import prepared_songs
 from songlab.operators.joins import Lookup
@@ -15,7 +16,7 @@ from songlab.sources.song_files import readable_songs
 from songlab.sources.tables import load, table_path
 from songlab.topics.model import TopicModel
 from songlab.topics.stored import VotingLabeller
-from tests.checks import AS_IF_LARGE, plan_of, settings
+from tests.checks import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings
 
 
 def steps(plan: str) -> list[str]:
@@ -90,3 +91,15 @@ def test_a_bloom_filter_keeps_every_key_and_few_others(spark, n_bytes, most_othe
         maybe, never = split_by_keys(rows, Lookup.measure(rows.where("id < 5000"), "id"))
     assert "Exchange" not in steps(plan_of(never)) and never.where("id < 5000").isEmpty()
     assert maybe.count() == 100_000 - never.count() <= 5_000 + most_others
+
+
+def test_a_task_weighs_a_bounded_number_of_terms(spark, monkeypatch):
+    listed = "transform(sequence(1, 20), n -> string(id * n % 50)) AS artist_terms"
+    documents = terms.whole_documents(spark.range(2_000).selectExpr("id AS track_id", listed))
+    known = terms.learn_vocabulary(documents)
+    expected = rows_of(terms.term_vectors(documents, known, ["track_id"]))
+    monkeypatch.setattr("songlab.session.MAX_ROWS_PER_TASK", 2_000)
+    vectors = terms.term_vectors(documents, known, ["track_id"])
+    tasks = vectors.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert 20 * max(n_documents for _, n_documents in tasks) < 3_000
+    assert_same_rows(vectors, expected)
